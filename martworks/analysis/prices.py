@@ -13,6 +13,7 @@ from martworks.marts import stages
 from martworks.operators.joins import lookup
 from martworks.operators.ranking import lower_median, top_rows
 from martworks.operators.rows import stack
+from martworks.sources.scratch import materialize
 
 
 def _priced(cells: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def price_outliers(prices: DataFrame, factor: int = 5) -> DataFrame:
     """The prices more than ``factor`` times above or below the median of their product's positive prices."""
     price, median = F.col("price"), F.col("median_price")
     positive = prices.select("product_id", F.when(price > 0, price).alias("price"))
-    medians = lower_median(positive, ["product_id"], "price", "median_price")
+    medians = materialize(lower_median(positive, ["product_id"], "price", "median_price"))
     side = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return lookup(prices, medians, ["product_id"], "inner").withColumn("side", side).where("side IS NOT NULL")
 

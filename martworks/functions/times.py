@@ -20,6 +20,8 @@ ENDLESS_MICROS = 2**63 - 1
 # Ages count 365.25 days to the year, which is exactly this many days to four years.
 DAYS_PER_FOUR_YEARS = 1461
 
+_ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def instant(moment: datetime) -> Column:
     """A wall-clock time as a literal."""
@@ -28,8 +30,8 @@ def instant(moment: datetime) -> Column:
 
 def epoch_micros(timestamp: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    elapsed = F.to_timestamp_ntz(timestamp) - instant(datetime(1970, 1, 1))
-    return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    elapsed = F.to_timestamp_ntz(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.call_function("div", elapsed, F.expr(_ONE_MICROSECOND))
 
 
 def end_micros(timestamp: Column | str) -> Column:
@@ -39,7 +41,7 @@ def end_micros(timestamp: Column | str) -> Column:
 
 def last_date_before(end: Column) -> Column:
     """The date of the last instant of a period that excludes its ``end``."""
-    return F.to_date(end - F.expr("INTERVAL 1 MICROSECOND"))
+    return F.to_date(end - F.expr(_ONE_MICROSECOND))
 
 
 def midnight(day: Column) -> Column:

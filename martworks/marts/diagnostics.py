@@ -19,17 +19,16 @@ def stage_row_counts(
 
     Joins that multiply rows are counted from totals per key and never carried out.
     """
-    watched = stages.watched_prices(prices, watchlist)
     cells = materialize(stages.price_cells(prices, watchlist))
     stats = stages.price_stats(cells)
-    per_product = watched.groupBy("product_id").count()
+    per_product = cells.groupBy("product_id").agg(F.sum("row_cnt").alias("row_cnt"))
     dear_cities = having_key_in(cities, stages.above_average_cities(cells, stats), ["city_id"])
     residents = stages.city_totals(stages.location_totals(people), city_map)
 
     counts = {
         "prices": prices.agg(F.count("*")),
-        "watchlist_pairs": lookup(watchlist, per_product, ["product_id"], "inner").agg(count_total("count")),
-        "watched_prices": per_product.agg(count_total("count")),
+        "watchlist_pairs": lookup(watchlist, per_product, ["product_id"], "inner").agg(count_total("row_cnt")),
+        "watched_prices": per_product.agg(count_total("row_cnt")),
         "above_average": stages.with_average(prices, stats).agg(F.count_if(F.col("price") > F.col("avg_price"))),
         "people": people.agg(F.count("*")),
         "people_in_cities": lookup(dear_cities, residents, ["city_id"], "inner").agg(count_total("people_cnt")),

@@ -52,8 +52,9 @@ def watched_prices(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def price_totals(prices: DataFrame, *keys: str) -> DataFrame:
-    """The count, sum and extremes of the readable prices per key. Works on streams too."""
+    """Per key, the number of rows and the count, sum and extremes of the readable prices. Works on streams too."""
     return prices.groupBy(*keys).agg(
+        F.count("*").alias("row_cnt"),
         F.count("price").alias("price_cnt"),
         F.sum("price").alias("price_sum"),
         F.max("price").alias("max_price"),

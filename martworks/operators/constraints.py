@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.times import end_micros, epoch_micros
-from martworks.operators.ordered import running_max, time_slice, with_running
+from martworks.operators.ordered import Ordered, running_max
 from martworks.operators.rows import filled, stack
 
 
@@ -67,7 +67,9 @@ def cardinality_breaches(pairs: DataFrame, parent: str, child: str, least: int,
     return counts.where(too_few if most is None else too_few | (F.col("child_cnt") > most))
 
 
-def period_problems(rows: DataFrame, keys: Sequence[str], start: str, end: str, row_id: str) -> DataFrame:
+def period_problems(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, row_id: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """The rows that keep a key's periods from following each other seamlessly, with the ``problem``.
 
     That is no_start, inverted, or an overlap or gap with respect to all sound periods that start
@@ -82,7 +84,9 @@ def period_problems(rows: DataFrame, keys: Sequence[str], start: str, end: str,
         .when(since > covered, "gap")
     )
     return (
-        with_running(rows, keys, [start, row_id], time_slice(since, spread=row_id), reach, include_own=False)
+        Ordered.of(rows, keys, [start, row_id], sized_by)
+        .with_running(reach)
+        .rows()
         .select(*rows.columns, problem.alias("problem"))
         .where("problem IS NOT NULL")
     )

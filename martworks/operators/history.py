@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.times import epoch_micros, instant, last_date_before, midnight, months_through
-from martworks.operators.ordered import EDGE, SLICE, across_edges, inside_slice, time_slice
+from martworks.functions.times import instant, last_date_before, midnight, months_through
+from martworks.operators.ordered import Ordered
 from martworks.operators.rows import latest
 
 VALID_FROM = "valid_from_dttm"
@@ -25,28 +25,16 @@ def build_history(
     """One row per run of changes in which the ``tracked`` columns stay the same, null equal to null.
 
     Of the changes in one instant, that with the greatest ``record_id`` counts. The ``carried`` columns
-    come from the change that starts the version. Long keys are sliced as in ``operators.ordered``.
+    come from the change that starts the version.
     """
     instants = latest(changes, [*keys, "changed_dttm"], [*tracked, *carried], order=["record_id"])
     state = F.struct(*tracked)
-    inside = inside_slice(keys).orderBy(VALID_FROM)
-    across = across_edges(keys).orderBy(VALID_FROM)
-
-    local_versions = (
-        instants.withColumnRenamed("changed_dttm", VALID_FROM)
-        .withColumn(SLICE, time_slice(epoch_micros(VALID_FROM)))
-        .withColumn("_repeats", state.eqNullSafe(F.lag(state).over(inside)))
-        .where("NOT _repeats")
-        .withColumns({"_first": F.lag(VALID_FROM).over(inside).isNull(), VALID_TO: F.lead(VALID_FROM).over(inside)})
-        .withColumn(EDGE, F.col("_first") | F.col(VALID_TO).isNull())
-    )
-    # A slice's first version may only continue the one before it, which then ends where it ends.
-    next_change = F.when(F.col("_continues"), F.col(VALID_TO)).otherwise(F.col(VALID_FROM))
     return (
-        local_versions.withColumn("_continues", F.col("_first") & state.eqNullSafe(F.lag(state).over(across)))
-        .where(next_change.isNotNull())
-        .withColumn(VALID_TO, F.coalesce(VALID_TO, F.lead(next_change).over(across)))
-        .where("NOT _continues")
+        Ordered.of(instants.withColumnRenamed("changed_dttm", VALID_FROM), keys, [VALID_FROM], changes.select(*keys))
+        .with_previous("_state_before", state)
+        .where(~state.eqNullSafe(F.col("_state_before")))
+        .with_next(VALID_TO, F.col(VALID_FROM))
+        .rows()
         .select(*keys, VALID_FROM, VALID_TO, *tracked, *carried)
     )
 

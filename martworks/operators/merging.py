@@ -21,7 +21,7 @@ from martworks.sources.table import Table
 
 
 def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-    """Put ``rows`` in the place of the stored rows with the same keys, null equal to null.
+    """Put ``rows`` in the place of the stored rows with the same non-null keys.
 
     In a table stored by month, only the months that lose or gain a row are rewritten.
     """
@@ -32,9 +32,8 @@ def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: str
         if table.by_month_of in (None, *keys):
             months = table.months_of(added)
         else:
-            months = table.months_of(added.unionByName(having_key_in(table.read(), added, keys, nulls_match=True)))
-        kept = lacking_key_in(table.read(months), added, keys, nulls_match=True)
-        table.replace(kept.unionByName(added), batch, months)
+            months = table.months_of(added.unionByName(having_key_in(table.read(), added, keys)))
+        table.replace(added, batch, months, carried=lacking_key_in(table.read(months), added, keys))
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:

@@ -1,8 +1,8 @@
-"""Ordered windows that never put a whole key into one task.
+"""Ordered windows that never put a large key into one task.
 
-A key's rows are cut into *slices*, consecutive ranges of their order such as clock hours. The window
-runs inside each slice, and only the rows at the edges of slices meet to pass values on. A task then
-holds one slice of a key, or one or two rows for each of its slices, however large the key is.
+A sample finds the large keys. All others take a plain window: one shuffle, one sort. The rows of the
+large keys are range-partitioned into *slices* of about equal size, however they bunch up in time. The
+window then runs inside each slice, and one summary row per slice passes values across the cuts.
 """
 
 from __future__ import annotations
@@ -13,34 +13,30 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martworks.functions.arithmetic import divide_truncating
-from martworks.functions.times import ENDLESS_MICROS, MICROS_PER_HOUR, epoch_micros
+from martworks.operators.joins import lookup
+from martworks.operators.rows import filled
+from martworks.sources.scratch import materialize
 
-SLICE = "_slice"
-EDGE = "_edge"
+LARGE_KEY_ROWS_SETTING = "spark.martworks.largeKeyRows"
+DEFAULT_LARGE_KEY_ROWS = 10_000
+# A key that is not among this many of the largest holds less than a 10,000th of the rows.
+MAX_LARGE_KEYS = 10_000
 
-_UNTIMED_SLICES = 4096
-_SLICES_PER_E_FOLD = 64
+_SAMPLED_PER_LARGE_KEY = 20
+_SLICE = "_slice"
 
 
-def time_slice(micros: Column, spread: Column | str | None = None) -> Column:
-    """Slices of one hour. Rows without a time come first, scattered by the value of ``spread``."""
-    hour = divide_truncating(micros, F.lit(MICROS_PER_HOUR))
-    return hour if spread is None else F.coalesce(hour, F.pmod(F.xxhash64(spread), _UNTIMED_SLICES) - ENDLESS_MICROS)
+def large_key_test(keys: DataFrame) -> Column | None:
+    """A test for the rows of those keys that occur very often in ``keys``; None if no key does.
 
-
-def magnitude_slice(value: Column) -> Column:
-    """Slices of numbers within about 1.6% of each other; a few thousand cover any decimal."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_E_FOLD)
-
-
-def inside_slice(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, SLICE)
-
-
-def across_edges(keys: Sequence[str]) -> WindowSpec:
-    """Brings a key's edge rows together. The other rows stay in their slices and ignore the result."""
-    return Window.partitionBy(*keys, EDGE, F.when(~F.col(EDGE), F.col(SLICE)))
+    The sample only decides how a key is processed, never what its result is.
+    """
+    threshold = int(keys.sparkSession.conf.get(LARGE_KEY_ROWS_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_PER_LARGE_KEY / threshold)
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    sizes = keys.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
+    large = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_LARGE_KEYS)
+    return F.expr(f"{digest} IN ({', '.join(f'{row[0]}L' for row in large)})") if large else None
 
 
 @dataclass(frozen=True)
@@ -64,77 +60,109 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    slices: Column,
-    measures: Mapping[str, Running],
-    include_own: bool = True,
-) -> DataFrame:
-    """Add each measure over the key's rows so far. ``slices`` must never decrease along ``order``."""
-    inside = inside_slice(keys).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    earlier_slices = across_edges(keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-    local, carried, merged = {EDGE: F.lead(F.lit(1)).over(inside).isNull()}, {}, {}
-    for name, measure in measures.items():
-        local[name] = measure.aggregate(measure.value).over(so_far)
-        slice_total = F.col(name) if include_own else measure.merge(F.col(name), measure.value)
-        carried[f"_before_{name}"] = F.when(F.col(EDGE), measure.aggregate(slice_total).over(earlier_slices))
-        merged[name] = measure.merge(F.max(f"_before_{name}").over(inside_slice(keys)), F.col(name))
-
-    sliced = rows.withColumn(SLICE, slices)
-    return sliced.withColumns(local).withColumns(carried).withColumns(merged).select(*rows.columns, *measures)
-
-
-def with_next_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the time of the key's next row, null for its last. ``order`` starts with that non-null time."""
-    time = order[0]
-    inside = inside_slice(keys).orderBy(*order)
-    following = F.lead(time).over(inside)
-    across = F.lead(time).over(across_edges(keys).orderBy(*order))
-    return (
-        rows.withColumn(SLICE, time_slice(epoch_micros(time)))
-        .withColumns({name: following, EDGE: following.isNull() | F.lag(time).over(inside).isNull()})
-        .withColumn(name, F.coalesce(name, across))
-        .drop(SLICE, EDGE)
-    )
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in ascending ``order`` per key, a null key being a key: small keys ``whole``, large ones ``sliced``."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    ) -> Ordered:
+        """Prepare ``rows`` for windows.
+
+        If they are costly to compute, pass ``sized_by``: one or more key columns of the input that they
+        derive from, which is then sampled in their place.
+        """
+        is_large = large_key_test(rows.select(*keys) if sized_by is None else sized_by)
+        if is_large is None:
+            return cls(keys, order, rows, None)
+        # The cuts come from a sample. Storing the slices fixes them for all readers and retries.
+        slices = rows.where(is_large).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(keys, order, rows.where(~is_large), materialize(slices))
+
+    def rows(self) -> DataFrame:
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
+
+    def where(self, condition: Column) -> Ordered:
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
+    def with_previous(self, name: str, value: Column) -> Ordered:
+        """Add the non-null ``value`` of the key's previous row; null for its first."""
+        last = Running(value, lambda column: F.max_by(column, F.struct(*self.order)), F.coalesce)
+        return self._with({name: last}, lambda _, column, window: F.lag(column).over(window))
+
+    def with_next(self, name: str, value: Column) -> Ordered:
+        """Add the non-null ``value`` of the key's next row; null for its last."""
+        first = Running(value, lambda column: F.min_by(column, F.struct(*self.order)), F.coalesce)
+        return self._with({name: first}, lambda _, column, window: F.lead(column).over(window))
+
+    def with_running(self, measures: Mapping[str, Running]) -> Ordered:
+        """Add each measure over the key's earlier rows, the row's own value left out."""
+
+        def before(measure: Running, column: Column, window: WindowSpec) -> Column:
+            return measure.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        return self._with(measures, before)
+
+    def _with(self, measures: Mapping[str, Running], look: Callable[[Running, Column, WindowSpec], Column]) -> Ordered:
+        """Apply ``look`` to the rows of each key or slice, and again to the summaries of a key's slices."""
+
+        def within(*partition: str) -> dict[str, Column]:
+            window = Window.partitionBy(*partition).orderBy(*self.order)
+            return {name: look(measure, measure.value, window) for name, measure in measures.items()}
+
+        whole = self.whole.withColumns(within(*self.keys))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+
+        slice_key = [*self.keys, _SLICE]
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+        carries = (
+            self.sliced.groupBy(*slice_key)
+            .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in carried.items()))
+            .withColumns({name: look(measure, F.col(name), slices) for name, measure in carried.items()})
+            .dropna("all", subset=list(carried))
+        )
+        # Only one key can run across a cut, so there are fewer carries than shuffle partitions.
+        joined = lookup(self.sliced.withColumns(within(*slice_key)), F.broadcast(carries), slice_key, nulls_match=True)
+        merged = {name: measure.merge(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+        return replace(self, whole=whole, sliced=joined.withColumns(merged).drop(*carried))
 
 
 def with_totals_so_far(
     probes: DataFrame,
-    probe_micros: Column,
+    probe_at: Column,
     events: DataFrame,
-    event_micros: Column,
+    event_at: Column,
     keys: Sequence[str],
     measures: Mapping[str, Running],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each probe the measures over its key's events at or before its time.
+    """Add to each probe the measures over its key's events at or before its position, such as a time.
 
     Both sides are merged into one timeline, so the work is the sum of their sizes and not the product.
-    Null keys and null times match nothing.
+    Null keys and null positions match nothing.
     """
-    usable = events.dropna(subset=list(keys)).where(event_micros.isNotNull())
     values = [measure.value.alias(f"_value_{name}") for name, measure in measures.items()]
-    timeline = probes.withColumns({"_at": probe_micros, "_is_probe": F.lit(True)}).unionByName(
-        usable.select(*keys, event_micros.alias("_at"), F.lit(False).alias("_is_probe"), *values),
-        allowMissingColumns=True,
-    )
-    totals = with_running(
-        timeline,
-        keys,
-        order=["_at", "_is_probe"],
-        slices=time_slice(F.col("_at"), spread=F.struct(*probes.columns)),
-        measures={name: replace(measure, value=F.col(f"_value_{name}")) for name, measure in measures.items()},
-    )
-    return totals.where("_is_probe").select(*probes.columns, *measures)
-
-
-def as_of_join(facts: DataFrame, at: str, versions: DataFrame, since: str, keys: Sequence[str]) -> DataFrame:
+    usable = filled(events.select(*keys, event_at.alias("_at"), *values), *keys, "_at")
+    # Null for events, which therefore come first in an instant. The hash lets equal probes be sliced apart.
+    timeline = probes.withColumns({"_at": probe_at, "_probe": F.hash(*probes.columns)})
+    totals = Ordered.of(timeline.unionByName(usable, allowMissingColumns=True), keys, ["_at", "_probe"], sized_by)
+    over_events = {name: replace(measure, value=F.col(f"_value_{name}")) for name, measure in measures.items()}
+    return filled(totals.with_running(over_events).rows(), "_probe").select(*probes.columns, *measures)
+
+
+def as_of_join(
+    facts: DataFrame, at: str, versions: DataFrame, since: str, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """Add to each fact the columns of its key's last version that began at or before ``at``, else nulls."""
-    version = F.struct(since, *(name for name in versions.columns if name not in (*keys, since)))
-    joined = with_totals_so_far(
-        facts, epoch_micros(at), versions, epoch_micros(since), keys, {"_version": running_max(version)}
-    )
+    version = running_max(F.struct(since, *(name for name in versions.columns if name not in (*keys, since))))
+    joined = with_totals_so_far(facts, F.col(at), versions, F.col(since), keys, {"_version": version}, sized_by)
     return joined.select(*facts.columns, "_version.*")

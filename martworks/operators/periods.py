@@ -1,7 +1,8 @@
 """Overlaps, coverage and concurrency of periods, without comparing all periods of a key.
 
 Every function takes frames with the timestamp columns ``period_start`` and ``period_end``, as
-``as_periods`` makes them. A period includes its start and excludes its end.
+``as_periods`` makes them. A period includes its start and excludes its end. For ``sized_by``, see
+``Ordered.of``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from martworks.functions.times import (
     months_through,
 )
 from martworks.operators.joins import lookup
-from martworks.operators.ordered import Running, running_max, time_slice, with_running, with_totals_so_far
+from martworks.operators.ordered import Ordered, Running, running_max, with_totals_so_far
 
 START = "period_start"
 END = "period_end"
@@ -88,7 +89,12 @@ def self_overlaps(periods: DataFrame, keys: Sequence[str], row_id: str) -> DataF
 
 
 def with_covering_totals(
-    probes: DataFrame, at: str, periods: DataFrame, keys: Sequence[str], measures: Mapping[str, Running]
+    probes: DataFrame,
+    at: str,
+    periods: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Running],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each distinct probe the measures over its key's periods that hold the instant ``at``.
 
@@ -111,17 +117,18 @@ def with_covering_totals(
         position,
         [*keys, "_grid", "_cell"],
         measures,
+        sized_by,
     )
     totals = [measure.aggregate(F.col(name)).alias(name) for name, measure in measures.items()]
     return per_grid.groupBy(*probes.columns).agg(*totals)
 
 
-def without_overlaps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_overlaps(periods: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
     """Disjoint periods that cover the same time per key: each keeps what no earlier one covers."""
-    longest = periods.groupBy(*keys, START).agg(F.max(END).alias(END))
-    reach = {"_covered_until": running_max(F.col(END))}
     return (
-        with_running(longest, keys, [START], time_slice(epoch_micros(START)), reach, include_own=False)
+        Ordered.of(periods.withColumn("_tie", F.hash("*")), keys, [START, "_tie"], sized_by)
+        .with_running({"_covered_until": running_max(F.col(END))})
+        .rows()
         .select(*keys, F.greatest(START, "_covered_until").alias(START), END)
         .where(F.col(START) < F.col(END))
     )

@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup
-from martworks.operators.ordered import SLICE, magnitude_slice, running_sum, with_running
+from martworks.operators.ordered import Ordered, running_sum
+from martworks.sources.scratch import materialize
+
+# Values in one band lie within about 1.6% of each other, and a few thousand bands cover any decimal.
+_BANDS_PER_E_FOLD = 64
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
@@ -19,28 +23,33 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater ``value``. A null key is a key."""
-    ties = rows.groupBy(*keys, value).count()
-    greater = {name: running_sum(F.col("count"))}
-    ranks = with_running(ties, keys, [F.desc(value)], -magnitude_slice(F.col(value)), greater, include_own=False)
-    ranks = ranks.select(*keys, value, (F.coalesce(name, F.lit(0)) + 1).cast("int").alias(name))
+    ties = rows.groupBy(*keys, value).count().withColumn("_negated", -F.col(value))
+    ranks = (
+        Ordered.of(ties, keys, ["_negated"], sized_by=rows.select(*keys))
+        .with_running({"_greater": running_sum(F.col("count"))})
+        .rows()
+        .select(*keys, value, (F.coalesce("_greater", F.lit(0)) + 1).cast("int").alias(name))
+    )
     return lookup(rows, ranks, [*keys, value], nulls_match=True)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per non-null key, the exact middle one of its non-null values; the lower one if there are two.
 
-    A coarse histogram finds the slice that holds the middle, and only that slice is sorted. The rows
-    are read twice, but hardly any of them are shuffled.
+    A coarse histogram finds the band that holds the middle, and only the distinct values in that band are
+    sorted. The rows are read twice, but hardly any of them are shuffled.
     """
-    sliced = rows.select(*keys, value, magnitude_slice(F.col(value)).alias(SLICE))
+    number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
     per_key = Window.partitionBy(*keys)
 
     def holding_middle(counts: DataFrame, order: str) -> DataFrame:
         below = F.sum("count").over(per_key.orderBy(order)) - F.col("count")
         return counts.withColumn("_middle", F.col("_middle") - below).where("_middle BETWEEN 1 AND count")
 
-    histogram = sliced.groupBy(*keys, SLICE).agg(F.count(value).alias("count"))
+    histogram = rows.groupBy(*keys, band.alias("_band")).agg(F.count(value).alias("count"))
     histogram = histogram.withColumn("_middle", F.shiftright(F.sum("count").over(per_key) + 1, 1))
-    middle_slices = holding_middle(histogram, SLICE).drop("count")
-    candidates = lookup(sliced, middle_slices, [*keys, SLICE], "inner").groupBy(*keys, "_middle", value).count()
-    return holding_middle(candidates, value).select(*keys, F.col(value).alias(name))
+    middle_bands = materialize(holding_middle(histogram, "_band").drop("count"))
+    in_band = lookup(rows, middle_bands, keys, "inner").where(band.eqNullSafe(F.col("_band")))
+    medians = holding_middle(in_band.groupBy(*keys, "_middle", value).count(), value)
+    return medians.select(*keys, F.col(value).alias(name))

@@ -43,6 +43,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def mentions(key: str, *frames: DataFrame) -> DataFrame:
+    """The ``key`` column of several frames, one under the other."""
+    return union_all(frame.select(key) for frame in frames)
+
+
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of like frames, with each frame's name in a new first column."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

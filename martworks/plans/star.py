@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators.constraints import key_violations, require_none
-from martworks.operators.rows import row_counts, stack, union_all
+from martworks.operators.rows import mentions, row_counts, stack, union_all
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
 from martworks.star import dimensions, doors, fact
@@ -43,7 +43,7 @@ def _load_fact(star: Star, feeds: Feeds, batch: str) -> None:
     customers, cars = star.read(CUSTOMER.name), star.read(CAR.name)
     if table.exists:
         fact.repair_keys(table, customers, cars)
-        touched = union_all(feeds[name].select("rent_id") for name in ("rent_feed", "door_feed"))
+        touched = mentions("rent_id", feeds["rent_feed"], feeds["door_feed"])
         fact.rebuild_rentals(table, touched, feeds["rent_feed"], signals, customers, cars, batch)
     else:
         table.replace(fact.build_fact(feeds["rent_feed"], signals, customers, cars), batch)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.constraints import cardinality_breaches, key_violations, orphans, period_problems
-from martworks.operators.rows import current, filled, stack, union_all
+from martworks.operators.rows import current, filled, mentions, stack, union_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -85,7 +85,7 @@ def cardinality_problems(tables: Tables) -> DataFrame:
         rule: cardinality_breaches(tables[feed], parent, child, least=1, most=1)
         for rule, (feed, parent, child) in EXACTLY_ONE.items()
     }
-    cars_in_use = union_all(tables[name].select("car_id") for name in ("rent_feed", "maintenance_feed"))
+    cars_in_use = mentions("car_id", tables["rent_feed"], tables["maintenance_feed"])
     rates = tables["car_feed"].select("car_id", F.lit(True).alias("has_rate"))
     pairs = rates.unionByName(cars_in_use, allowMissingColumns=True)
     found["car_cost"] = cardinality_breaches(pairs, "car_id", "has_rate", least=1, most=None)
@@ -110,5 +110,6 @@ def licence_period_problems(customer_feed: DataFrame) -> DataFrame:
     """Licences without a start, inverted, or overlapping or leaving a gap after their holder's earlier ones."""
     period = ["licence_from_dttm", "licence_to_dttm"]
     licences = filled(current(customer_feed, "licence_id", "customer_id", *period), "customer_id")
-    problems = period_problems(licences, ["customer_id"], *period, row_id="licence_id")
+    holders = customer_feed.select("customer_id")
+    problems = period_problems(licences, ["customer_id"], *period, row_id="licence_id", sized_by=holders)
     return problems.select("licence_id", "customer_id", "problem", *period)

@@ -1,4 +1,4 @@
-"""Rentals against the hourly rates of their cars. ``rates`` is a ``vault.rates.rate_history``."""
+"""Rentals against the hourly rates of their cars."""
 
 from __future__ import annotations
 
@@ -10,18 +10,20 @@ from martworks.functions.times import MICROS_PER_HOUR, epoch_micros
 from martworks.operators.history import VALID_FROM, VALID_TO
 from martworks.operators.ordered import as_of_join, running_sum, with_totals_so_far
 from martworks.operators.periods import END, START
-from martworks.operators.rows import current, filled
+from martworks.operators.rows import current, filled, mentions
 from martworks.reports.fleet import rental_periods
+from martworks.vault.rates import rate_history
 
 
-def rate_at_start(rent_feed: DataFrame, rates: DataFrame) -> DataFrame:
+def rate_at_start(rent_feed: DataFrame, car_feed: DataFrame) -> DataFrame:
     """Every rental with the version of its car's rate that held when it started, if there was one."""
     rentals = current(rent_feed, "rent_id", "car_id", "start_rent_dttm")
-    versions = rates.select("car_id", VALID_FROM, "cost_per_hour")
-    return as_of_join(rentals, "start_rent_dttm", versions, VALID_FROM, ["car_id"])
+    versions = rate_history(car_feed).select("car_id", VALID_FROM, "cost_per_hour")
+    cars = mentions("car_id", rent_feed, car_feed)
+    return as_of_join(rentals, "start_rent_dttm", versions, VALID_FROM, ["car_id"], sized_by=cars)
 
 
-def billing_audit(rent_feed: DataFrame, rates: DataFrame) -> DataFrame:
+def billing_audit(rent_feed: DataFrame, car_feed: DataFrame) -> DataFrame:
     """Each finished rental priced at the rates in force while it ran, against what was charged.
 
     Rentals are not paired with rate versions. Think of a meter that has run at the car's rate for ever:
@@ -31,7 +33,7 @@ def billing_audit(rent_feed: DataFrame, rates: DataFrame) -> DataFrame:
     """
     at = epoch_micros("at").cast("decimal(19,0)")
     sign = F.col("sign")
-    steps = filled(rates, "cost_per_hour").selectExpr(
+    steps = filled(rate_history(car_feed), "cost_per_hour").selectExpr(
         "car_id", "cost_per_hour", f"stack(2, {VALID_FROM}, 1, {VALID_TO}, -1) AS (at, sign)"
     )
     ends = rental_periods(rent_feed, "car_id", "cost").selectExpr(
@@ -49,8 +51,9 @@ def billing_audit(rent_feed: DataFrame, rates: DataFrame) -> DataFrame:
 
     rated_cost = (divide_half_up(metered("cents"), F.lit(MICROS_PER_HOUR)) / 100).cast(MONEY_TOTAL)
     unrated_hours = (F.sum(sign * at) - metered("time")).cast("double") / MICROS_PER_HOUR
+    cars = mentions("car_id", rent_feed, car_feed)
     return (
-        with_totals_so_far(ends, epoch_micros("at"), steps, epoch_micros("at"), ["car_id"], sums)
+        with_totals_so_far(ends, F.col("at"), steps, F.col("at"), ["car_id"], sums, sized_by=cars)
         .groupBy("rent_id", "cost")
         .agg(rated_cost.alias("rated_cost"), unrated_hours.alias("unrated_hours"))
         .withColumn("difference", (F.col("cost") - F.col("rated_cost")).cast(MONEY_TOTAL))

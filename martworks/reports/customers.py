@@ -10,7 +10,7 @@ from martworks.functions.times import days_through, end_micros, epoch_micros, mo
 from martworks.operators.joins import lookup
 from martworks.operators.ordered import running_max, with_totals_so_far
 from martworks.operators.periods import END, START
-from martworks.operators.rows import current, filled, latest
+from martworks.operators.rows import current, filled, latest, mentions
 from martworks.reports.fleet import rental_periods
 
 
@@ -23,11 +23,12 @@ def rentals_outside_licence(rent_feed: DataFrame, customer_feed: DataFrame) -> D
     licences = lookup(held, current(customer_feed, "licence_id", "licence_from_dttm", "licence_to_dttm"), ["licence_id"])
     uncovered = with_totals_so_far(
         rental_periods(rent_feed, "customer_id"),
-        epoch_micros(START),
+        F.col(START),
         licences,
-        epoch_micros("licence_from_dttm"),
+        F.col("licence_from_dttm"),
         ["customer_id"],
         {"licensed_until": running_max(end_micros("licence_to_dttm"))},
+        sized_by=mentions("customer_id", rent_feed, customer_feed),
     ).where(F.isnull("licensed_until") | (F.col("licensed_until") < epoch_micros(END)))
     return lookup(uncovered, held.groupBy("customer_id").count(), ["customer_id"]).selectExpr(
         "rent_id",

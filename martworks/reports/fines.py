@@ -11,7 +11,7 @@ from martworks.functions.arithmetic import money_total
 from martworks.functions.times import instant
 from martworks.operators.ordered import running_max, running_sum
 from martworks.operators.periods import START, with_covering_totals
-from martworks.operators.rows import current
+from martworks.operators.rows import current, mentions
 from martworks.reports.fleet import rental_periods
 
 
@@ -23,6 +23,7 @@ def trace_to_rentals(fine_feed: DataFrame, rent_feed: DataFrame) -> DataFrame:
         rental_periods(rent_feed, "customer_id", "car_id"),
         ["customer_id"],
         {"running": running_sum(F.lit(1)), "newest": running_max(F.struct(START, "rent_id", "car_id"))},
+        sized_by=mentions("customer_id", fine_feed, rent_feed),
     )
     return traced.selectExpr(
         "fine_id", "customer_id", "coalesce(running, 0) AS candidate_cnt", "newest.rent_id", "newest.car_id"

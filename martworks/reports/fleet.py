@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martworks.functions.times import MICROS_PER_HOUR, epoch_micros
 from martworks.operators import periods
 from martworks.operators.periods import END, START
-from martworks.operators.rows import current, filled, stack
+from martworks.operators.rows import current, filled, mentions, stack
 
 _SHARED_TIME = (f"{START} AS overlap_from_dttm", f"{END} AS overlap_to_dttm")
 
@@ -44,14 +44,15 @@ def double_bookings(rent_feed: DataFrame) -> DataFrame:
 def utilization(rent_feed: DataFrame, maintenance_feed: DataFrame) -> DataFrame:
     """Per car and month, the hours rented and in the workshop, and the rented share; overlaps count once."""
     uses = {"rented": rental_periods(rent_feed, "car_id"), "maintenance": workshop_periods(maintenance_feed)}
-    claimed = stack("use", {use: filled(rows, "car_id").select("car_id", START, END) for use, rows in uses.items()})
+    claimed = stack("use", {use: filled(rows, "car_id").toDF("id", "car_id", START, END) for use, rows in uses.items()})
+    cars = mentions("car_id", rent_feed, maintenance_feed)
 
     def hours(use: str) -> Column:
         micros = F.when(F.col("use") == use, epoch_micros(END) - epoch_micros(START)).otherwise(0)
         return (F.sum(micros) / MICROS_PER_HOUR).alias(f"{use}_hours")
 
     return (
-        periods.split_by_month(periods.without_overlaps(claimed, ["car_id", "use"]))
+        periods.split_by_month(periods.without_overlaps(claimed, ["car_id", "use"], sized_by=cars))
         .groupBy("car_id", "month_start")
         .agg(*map(hours, uses))
         .withColumn("utilization", F.expr("rented_hours / (24 * day(last_day(month_start)))"))

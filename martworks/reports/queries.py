@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.reports import billing, customers, fines, fleet, revenue, trips
 from martworks.sources.dataset import Dataset
-from martworks.vault.rates import rate_history
 
 DEFAULT_REPORT_DATE = date(2023, 3, 1)
 
@@ -35,14 +34,12 @@ def car_profitability(spark: SparkSession, folder: str) -> DataFrame:
 
 def rent_rate_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every rental with the hourly rate of its car when it started."""
-    rent_feed, car_feed = Dataset(spark, folder).tables("rent_feed", "car_feed")
-    return billing.rate_at_start(rent_feed, rate_history(car_feed))
+    return billing.rate_at_start(*Dataset(spark, folder).tables("rent_feed", "car_feed"))
 
 
 def rent_billing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each finished rental priced at the rates in force while it ran, against what was charged."""
-    rent_feed, car_feed = Dataset(spark, folder).tables("rent_feed", "car_feed")
-    return billing.billing_audit(rent_feed, rate_history(car_feed))
+    return billing.billing_audit(*Dataset(spark, folder).tables("rent_feed", "car_feed"))
 
 
 def rent_maintenance_overlaps(spark: SparkSession, folder: str) -> DataFrame:

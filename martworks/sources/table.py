@@ -58,13 +58,22 @@ class Table:
             return None
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
-    def replace(self, rows: DataFrame, batch: str | None = None, months: Collection[int] | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows, or of those in ``months``."""
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        months: Collection[int] | None = None,
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of all stored rows, or of those in ``months``.
+
+        ``carried`` are those of the replaced rows that are to stay. They are copied without a shuffle.
+        """
         replaced = set(self._folders(months))
-        self._write(rows, batch, kept=[folder for folder in self._folders() if folder not in replaced])
+        self._write(rows, carried, batch, kept=[folder for folder in self._folders() if folder not in replaced])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, batch, kept=self._folders())
+        self._write(rows, None, batch, kept=self._folders())
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as few large ones."""
@@ -89,12 +98,16 @@ class Table:
     def _month_folders(self, name: str) -> list[str]:
         return [f"{name}/{month}" for month in (self._root / name).names() if month.startswith(_MONTH)]
 
-    def _write(self, rows: DataFrame, batch: str | None, kept: list[str]) -> None:
+    def _write(self, rows: DataFrame, carried: DataFrame | None, batch: str | None, kept: list[str]) -> None:
         name = f"rows-{uuid4().hex}"
         path = (self._root / name).uri
         if self.by_month_of:
             # Rebalancing gives few files per month, yet splits a large month over many tasks.
-            rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH).write.parquet(path, partitionBy=_MONTH)
+            rows = rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH).drop(_MONTH)
+        if carried is not None:
+            rows = carried.unionByName(rows)
+        if self.by_month_of:
+            rows.withColumn(_MONTH, self._month()).write.parquet(path, partitionBy=_MONTH)
             written = self._month_folders(name)
         else:
             rows.write.parquet(path)

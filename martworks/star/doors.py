@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martworks.operators.bridges import with_weights
 from martworks.operators.joins import having_key_in
 from martworks.operators.merging import replace_keys
-from martworks.operators.ordered import with_next_time
+from martworks.operators.ordered import Ordered
 from martworks.operators.rows import filled, union_all
 from martworks.session import run_concurrently
 from martworks.sources.schemas import CHANGE_ORDER, CLOSED, OPENED
@@ -56,8 +56,9 @@ def load_door_dimensions(star: Star, door_feed: DataFrame, batch: str | None = N
     pending = [side for side in DOOR_SIDES if not star.table(side.dimension).has_batch(batch)]
     if not pending:
         return
-    events = _all_signals_of_touched_rentals(star, door_feed).distinct()
-    with materialized(with_next_time(events, ["rent_id"], CHANGE_ORDER, "valid_to_dttm")) as periods:
+    signals = _all_signals_of_touched_rentals(star, door_feed)
+    events = Ordered.of(signals.distinct(), ["rent_id"], CHANGE_ORDER, sized_by=signals.select("rent_id"))
+    with materialized(events.with_next("valid_to_dttm", F.col("changed_dttm")).rows()) as periods:
         tables = {}
         for side in pending:
             rows = periods.where(F.col("opened_or_closed") == side.state).selectExpr(

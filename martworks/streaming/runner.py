@@ -41,7 +41,7 @@ def feed_stream(spark: SparkSession, name: str, folder: str, pace: Pace) -> Data
 def start(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``apply`` with the rows and the name of each micro-batch.
+    """Call ``apply`` with the rows and the name of the first micro-batch and of each later one that has rows.
 
     A batch that Spark replays after a stop has the same rows and name, and no other batch of any stream
     has that name. Tables record it when they commit, which makes every write happen exactly once.
@@ -49,7 +49,13 @@ def start(
 
     def apply_named(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, f"{stream_id}/{number}")
+        # A batch is used several times. Caching it reads its files and updates the state store only once.
+        rows.persist()
+        try:
+            if rows.count() or number == 0:
+                apply(rows, f"{stream_id}/{number}")
+        finally:
+            rows.unpersist()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
