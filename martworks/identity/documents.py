@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.graphs import connected_groups
 from martworks.operators.joins import lookup
-from martworks.operators.rows import filled
+from martworks.operators.rows import current, filled
+from martworks.sources.schemas import CHANGE_ORDER
+
+PERSONAL_DETAILS = ("full_name", "passport", "birth_date", "gender", "residence")
 
 
 def masters(customer_feed: DataFrame) -> DataFrame:
@@ -30,3 +33,19 @@ def same_as_groups(customer_feed: DataFrame) -> DataFrame:
     """``masters`` with the number of accounts in each group."""
     accounts = masters(customer_feed)
     return lookup(accounts, accounts.groupBy("master_id").agg(F.count("*").alias("group_size")), ["master_id"])
+
+
+def last_known(column: str) -> Column:
+    """Aggregate over changes: the most recent value that is neither null nor blank."""
+    is_known = F.trim(F.col(column).cast("string")) != ""
+    return F.max_by(column, F.when(is_known, F.struct(*CHANGE_ORDER))).alias(column)
+
+
+def golden_records(customer_feed: DataFrame) -> DataFrame:
+    """One row per person, taking each detail from the most recently changed of their accounts that has it."""
+    accounts = current(customer_feed, "customer_id", *PERSONAL_DETAILS, *CHANGE_ORDER)
+    return (
+        accounts.join(masters(customer_feed), "customer_id")
+        .groupBy("master_id")
+        .agg(F.count("*").alias("account_cnt"), *map(last_known, PERSONAL_DETAILS))
+    )

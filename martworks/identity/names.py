@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.identity.documents import last_known
 from martworks.operators.joins import lookup
 from martworks.operators.rows import filled
-from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.scratch import materialize
 
 # In shorter words, one letter makes another name and not a typo.
@@ -58,10 +58,6 @@ def likely_matches(customer_feed: DataFrame, masters: DataFrame) -> DataFrame:
     or they had one residence and no two such namesakes there have different birth dates. Each account of
     a matching set is proposed for the set's first account only, so n look-alikes make n - 1 proposals.
     """
-
-    def last_known(column: str) -> Column:
-        return F.max_by(column, F.when(F.isnotnull(column), F.struct(*CHANGE_ORDER))).alias(column)
-
     rows = filled(customer_feed, "customer_id")
     details = rows.groupBy("customer_id").agg(*map(last_known, ("full_name", "birth_date", "residence")))
     accounts = materialize(details.join(masters, "customer_id"))

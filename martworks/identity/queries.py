@@ -13,6 +13,11 @@ def customer_same_as_groups(spark: SparkSession, folder: str) -> DataFrame:
     return documents.same_as_groups(Dataset(spark, folder).table("customer_feed"))
 
 
+def customer_golden_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One merged row of personal details for each person, however many accounts they have."""
+    return documents.golden_records(Dataset(spark, folder).table("customer_feed"))
+
+
 def customer_fuzzy_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that share no document but probably belong to one person, for someone to confirm."""
     customer_feed = Dataset(spark, folder).table("customer_feed")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from martworks.identity.documents import PERSONAL_DETAILS
+from martworks.sources.sql import CUSTOMERS
+
 CUSTOMER_SAME_AS_GROUPS = f"""
 WITH RECURSIVE documents AS (
     SELECT DISTINCT customer_id, kind,
@@ -17,3 +20,13 @@ chains AS (
     UNION SELECT chains.customer_id, ties.other_id FROM chains JOIN ties ON chains.other_id = ties.customer_id)
 SELECT customer_id, min(other_id) AS master_id, count(*) AS group_size FROM chains GROUP BY customer_id
 """
+
+_LAST_KNOWN_DETAILS = ", ".join(
+    f"last({name} ORDER BY changed_dttm, record_id) FILTER (replace({name}::VARCHAR, ' ', '') <> '') AS {name}"
+    for name in PERSONAL_DETAILS
+)
+
+CUSTOMER_GOLDEN_RECORDS = f"""
+SELECT master_id, count(*) AS account_cnt, {_LAST_KNOWN_DETAILS}
+FROM {CUSTOMERS} JOIN ({CUSTOMER_SAME_AS_GROUPS}) USING (customer_id) GROUP BY master_id
+"""

@@ -44,13 +44,13 @@ def orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> D
 
     One aggregate over all the tables reads the parent once and needs no join.
     """
-    mentions = stack("origin", {name: rows.select(key) for name, rows in {"": parent, **children}.items()})
+    ids = stack("origin", {name: rows.select(key) for name, rows in {"": parent, **children}.items()})
     counts = [
         F.struct(F.lit(name).alias("child_table"), F.count_if(F.col("origin") == name).alias("row_cnt"))
         for name in children
     ]
     return (
-        filled(mentions, key)
+        filled(ids, key)
         .groupBy(F.col(key).alias("missing_id"))
         .agg(F.bool_or(F.col("origin") == "").alias("has_parent"), F.array(*counts).alias("counts"))
         .where("NOT has_parent")

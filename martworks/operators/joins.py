@@ -17,18 +17,14 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to the one row that ``table`` has for their key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which a
-    table that was just grouped by the key does not. ``greatest(key, key)`` is the same key in a form
-    whose partitioning the planner does not know, so that side is shuffled too and the split applies.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no later
+    step counts on the join's partitioning. A grouping by the key before or after the join would prevent
+    that. ``greatest(key, key)`` is the same key in a form that no such grouping matches.
     """
-    probes = [f"_lookup_{key}" for key in keys]
-    table = table.select(
-        *(F.greatest(key, key).alias(probe) for key, probe in zip(keys, probes)),
-        *(name for name in table.columns if name not in keys),
-    )
+    renamed = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"`{key}` {equals} `{probe}`" for key, probe in zip(keys, probes))
-    return rows.join(table, F.expr(condition), how).drop(*probes)
+    tests = [f"greatest(`{key}`, `{key}`) {equals} greatest(`{other}`, `{other}`)" for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how).drop(*renamed.values())
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:

@@ -150,13 +150,21 @@ def with_totals_so_far(
     Both sides are merged into one timeline, so the work is the sum of their sizes and not the product.
     Null keys and null positions match nothing.
     """
+
+    def position(rows: DataFrame, at: Column, is_probe: bool) -> list[Column]:
+        """Events come first within an instant, and the hash lets a crowded instant be cut into slices."""
+        return [at.alias("_at"), F.lit(is_probe).alias("_is_probe"), F.hash(*rows.columns).alias("_tie")]
+
     values = [measure.value.alias(f"_value_{name}") for name, measure in measures.items()]
-    usable = filled(events.select(*keys, event_at.alias("_at"), *values), *keys, "_at")
-    # Null for events, which therefore come first in an instant. The hash lets equal probes be sliced apart.
-    timeline = probes.withColumns({"_at": probe_at, "_probe": F.hash(*probes.columns)})
-    totals = Ordered.of(timeline.unionByName(usable, allowMissingColumns=True), keys, ["_at", "_probe"], sized_by)
-    over_events = {name: replace(measure, value=F.col(f"_value_{name}")) for name, measure in measures.items()}
-    return filled(totals.with_running(over_events).rows(), "_probe").select(*probes.columns, *measures)
+    usable = filled(events.select(*keys, *position(events, event_at, False), *values), *keys, "_at")
+    timeline = probes.select("*", *position(probes, probe_at, True)).unionByName(usable, allowMissingColumns=True)
+    return (
+        Ordered.of(timeline, keys, ["_at", "_is_probe", "_tie"], sized_by)
+        .with_running({name: replace(measure, value=F.col(f"_value_{name}")) for name, measure in measures.items()})
+        .rows()
+        .where("_is_probe")
+        .select(*probes.columns, *measures)
+    )
 
 
 def as_of_join(

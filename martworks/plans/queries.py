@@ -5,16 +5,41 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martworks.plans.star import load_star, star_row_counts
 from martworks.plans.vault import load_vault, vault_row_counts
 from martworks.sources.dataset import DEFAULT_CUTOFF, Dataset, load_batches
 from martworks.sources.scratch import scratch_path
+from martworks.star.model import CLOSINGS, Star
+from martworks.star.reading import rentals_with, through_bridge
+
+
+def _loaded_star(spark: SparkSession, folder: str, *cutoffs: datetime) -> Star:
+    output = scratch_path(spark, "star")
+    for batch, feeds in load_batches(Dataset(spark, folder).feeds(), cutoffs).items():
+        load_star(spark, feeds, output, batch)
+    return Star(spark, output)
 
 
 def star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole dimensional model, and count the rows of its ten stored tables."""
-    return star_row_counts(load_star(spark, Dataset(spark, folder).feeds(), scratch_path(spark, "star"), batch="all"))
+    return star_row_counts(_loaded_star(spark, folder))
+
+
+def star_incremental_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Load the whole dimensional model up to the cutoff, merge the rest into all tables, and return the fact."""
+    return rentals_with(_loaded_star(spark, folder, cutoff))
+
+
+def star_revenue_by_closing_place(spark: SparkSession, folder: str) -> DataFrame:
+    """From the stored star: revenue by the places where cars were locked, by brand and licence category."""
+    star = _loaded_star(spark, folder)
+    return (
+        through_bridge(star, rentals_with(star, "car", "licence"), CLOSINGS)
+        .groupBy("place", "car.brand", "licence.category")
+        .agg(F.count("*").alias("closing_cnt"), F.expr("sum(coalesce(cost, 0) * weight) AS revenue"))
+    )
 
 
 def vault_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The row counts of both whole models in plain DuckDB SQL."""
+"""What the loads of both whole models return, in plain DuckDB SQL."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from martworks.sources.sql import CARS, CUSTOMERS, DOOR_EVENTS, FINES, JOBS, LICENCES, RATES, RENTALS
+from martworks.star.sql import FCT_RENT_BUILD
 from martworks.vault import sql as vault
 from martworks.vault.model import HUBS, LINKS
 
@@ -33,6 +34,18 @@ STAR_LOAD = _counts(
     }
 )
 
+STAR_INCREMENTAL_LOAD = FCT_RENT_BUILD
+
+STAR_REVENUE_BY_CLOSING_PLACE = f"""
+SELECT place, brand, l.category, count(*) AS closing_cnt, sum(coalesce(cost, 0)::DOUBLE / closings) AS revenue
+FROM (SELECT rent_id, place, count(*) OVER (PARTITION BY rent_id) AS closings FROM {_CLOSINGS})
+JOIN {RENTALS} r USING (rent_id)
+LEFT JOIN {CARS} k ON k.car_id = nullif(r.car_id, -1)
+LEFT JOIN {CUSTOMERS} c ON c.customer_id = nullif(r.customer_id, -1)
+LEFT JOIN {LICENCES} l ON l.licence_id = c.licence_id
+GROUP BY ALL
+"""
+
 VAULT_LOAD = _counts(
     {
         **{hub.name: f"({vault.VAULT_HUBS_LOAD}) WHERE hub_name = '{hub.name}'" for hub in HUBS},

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.operators.constraints import orphans, require_none
-from martworks.operators.rows import row_counts, union_all
+from martworks.operators.constraints import require_none
+from martworks.operators.rows import row_counts
 from martworks.sources.dataset import Feeds
+from martworks.vault.audit import keys_without_hub
 from martworks.vault.loaders import load_tables
-from martworks.vault.model import HUBS, LINKS, SATELLITES, TABLES, Vault
+from martworks.vault.model import TABLES, Vault
 
 
 def load_vault(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify: bool = True) -> Vault:
@@ -25,15 +26,6 @@ def load_vault(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verif
     return vault
 
 
-def keys_without_hub(vault: Vault) -> DataFrame:
-    """The surrogate keys in links and satellites that their hub lacks."""
-    children = {spec: vault.read(spec) for spec in (*LINKS, *SATELLITES)}
-    return union_all(
-        orphans(vault.read(hub), {spec.name: rows for spec, rows in children.items() if hub in spec.hubs}, hub.sk)
-        for hub in HUBS
-    )
-
-
 def vault_row_counts(vault: Vault) -> DataFrame:
     """The number of stored rows per table."""
     return row_counts("table_name", {spec.name: vault.read(spec) for spec in TABLES})

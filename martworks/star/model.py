@@ -81,10 +81,9 @@ FINE = Dimension(
 )
 DIMENSIONS = (CUSTOMER, LICENCE, CAR, MAINTENANCE, FINE)
 
-DOOR_SIDES = (
-    DoorSide(OPENED, "dim_car_open", "rent_car_open", "car_open", "car_open_id", "is_opened"),
-    DoorSide(CLOSED, "dim_car_close", "rent_car_close", "car_close", "car_close_id", "is_closed"),
-)
+OPENINGS = DoorSide(OPENED, "dim_car_open", "rent_car_open", "car_open", "car_open_id", "is_opened")
+CLOSINGS = DoorSide(CLOSED, "dim_car_close", "rent_car_close", "car_close", "car_close_id", "is_closed")
+DOOR_SIDES = (OPENINGS, CLOSINGS)
 
 FACT = "fct_rent"
 FACT_COLUMNS = ("rent_id", "customer_id", "car_id", "car_open", "car_close", "cost", "start_rent_dttm", "end_rent_dttm")

@@ -60,16 +60,19 @@ def follow_pickups(
         openings = Table(spark, f"{output}/openings", by_month_of="opened_dttm")
         pickups = Table(spark, f"{output}/pickups", by_month_of="start_rent_dttm")
         if not openings.has_batch(batch):
-            openings.append(events.where("NOT is_start").selectExpr("rent_id", "at AS opened_dttm"), batch)
+            openings.append(events.where("NOT is_start").selectExpr("rent_id", "at AS opened_dttm").distinct(), batch)
         if pickups.has_batch(batch):
             return
 
         at = F.col("at")
         months = openings.months_of(events.select(F.explode(F.array(at - within, at, at + within)).alias("opened_dttm")))
         affected = events.where("is_start").select("rent_id", "at").toDF(*_START_KEY)
-        if pickups.exists:
-            affected = affected.unionByName(having_key_in(pickups.read(months).select(*_START_KEY), events, ["rent_id"]))
         nearby = having_key_in(openings.read(months), events, ["rent_id"])
+        if pickups.exists:
+            stored = having_key_in(pickups.read(months), events, ["rent_id"])
+            affected = affected.unionByName(stored.select(*_START_KEY))
+            # A stored match may lie in a month that this batch does not touch.
+            nearby = nearby.unionByName(stored.select(*nearby.columns))
         replace_keys(pickups, with_first_opening(affected.distinct(), nearby, within), _START_KEY, batch)
 
     return start(timely, match, f"{output}/_checkpoints/pickups", pace)

@@ -35,11 +35,12 @@ class Hub:
 
 @dataclass(frozen=True)
 class Link:
-    """Every pair of ids ever seen on one row of ``feed``."""
+    """Every pair of ids ever seen on one row of ``feed``. The ``driving`` end has one partner at a time."""
 
     left: Hub
     right: Hub
     feed: str
+    driving: Hub
 
     @property
     def name(self) -> str:
@@ -49,6 +50,10 @@ class Link:
     def hubs(self) -> tuple[Hub, ...]:
         return (self.left, self.right)
 
+    @property
+    def partner(self) -> Hub:
+        return self.right if self.driving == self.left else self.left
+
 
 @dataclass(frozen=True)
 class Satellite:
@@ -96,10 +101,10 @@ RENT = Hub("rent", ("rent_feed", "door_feed"))
 MAINTENANCE = Hub("maintenance", ("maintenance_feed",))
 HUBS = (CUSTOMER, LICENCE, CAR, RENT, MAINTENANCE)
 
-CUSTOMER_LICENCE = Link(CUSTOMER, LICENCE, "customer_feed")
-RENT_CAR = Link(RENT, CAR, "rent_feed")
-RENT_CUSTOMER = Link(RENT, CUSTOMER, "rent_feed")
-MAINTENANCE_CAR = Link(MAINTENANCE, CAR, "maintenance_feed")
+CUSTOMER_LICENCE = Link(CUSTOMER, LICENCE, "customer_feed", driving=LICENCE)
+RENT_CAR = Link(RENT, CAR, "rent_feed", driving=RENT)
+RENT_CUSTOMER = Link(RENT, CUSTOMER, "rent_feed", driving=RENT)
+MAINTENANCE_CAR = Link(MAINTENANCE, CAR, "maintenance_feed", driving=MAINTENANCE)
 LINKS = (CUSTOMER_LICENCE, RENT_CAR, RENT_CUSTOMER, MAINTENANCE_CAR)
 
 CUSTOMER_INFO = CurrentSatellite(

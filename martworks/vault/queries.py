@@ -19,15 +19,18 @@ from martworks.sources.dataset import DEFAULT_CUTOFF, Dataset, Feeds, load_batch
 from martworks.sources.schemas import AUDIT
 from martworks.sources.scratch import scratch_path
 from martworks.sources.table import Table
-from martworks.star import model as star_model
 from martworks.star.fact import RENTAL
-from martworks.vault import model, rates, reading, to_star
+from martworks.star.model import Star
+from martworks.star.reading import rentals_with
+from martworks.vault import audit, model, rates, reading, to_star
 from martworks.vault.loaders import load_table, load_tables
-from martworks.vault.staging import stage
+from martworks.vault.staging import link_effectivity, stage
 
 DEFAULT_SNAPSHOT_TIME = datetime(2022, 10, 1)
 DEFAULT_RATE_TIME = datetime(2023, 3, 1)
 
+_LINK_FEEDS = {link.feed for link in model.LINKS}
+
 
 def _new_vault(spark: SparkSession) -> model.Vault:
     return model.Vault(spark, scratch_path(spark, "vault"))
@@ -72,7 +75,7 @@ def vault_hubs_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT
 
 def vault_links_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The four links: every pair of hub keys, with where and when it was first seen."""
-    vault = _loaded(spark, Dataset(spark, folder).by_name(*{link.feed for link in model.LINKS}), model.LINKS, cutoff)
+    vault = _loaded(spark, Dataset(spark, folder).by_name(*_LINK_FEEDS), model.LINKS, cutoff)
     links = {
         link.name: vault.read(link)
         .select(link.left.id, link.right.id, link.left.sk, link.right.sk, *AUDIT)
@@ -82,6 +85,13 @@ def vault_links_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAUL
     return stack("link_name", links)
 
 
+def vault_link_effectivity(spark: SparkSession, folder: str) -> DataFrame:
+    """When each pair of the four links held; the pair without an end is the current one."""
+    feeds = Dataset(spark, folder).by_name(*_LINK_FEEDS)
+    columns = ("left_id", "right_id", VALID_FROM, VALID_TO)
+    return stack("link_name", {link.name: link_effectivity(link, feeds).toDF(*columns) for link in model.LINKS})
+
+
 def sat_customer_info_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """One descriptive row per customer, replaced only when an attribute really changes."""
     return _satellite(spark, folder, model.CUSTOMER_INFO, cutoff)
@@ -135,20 +145,21 @@ def vault_customer_maintenance_paths(spark: SparkSession, folder: str) -> DataFr
     return reading.customer_maintenance_paths(_loaded(spark, feeds, specs))
 
 
+def vault_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each table of the loaded vault breaks a rule of the model."""
+    return audit.rule_breaches(_loaded(spark, Dataset(spark, folder).feeds(), model.TABLES))
+
+
 def vault_to_star(spark: SparkSession, folder: str, at: datetime = DEFAULT_RATE_TIME) -> DataFrame:
     """The rental fact derived from the vault, beside its customer's name and its car's brand and rate."""
     hubs = [model.RENT, model.CUSTOMER, model.CAR, model.LICENCE]
     links = [model.RENT_CUSTOMER, model.RENT_CAR, model.CUSTOMER_LICENCE]
     satellites = [model.CAR_COST, model.RENT_INFO, model.CUSTOMER_INFO, model.CAR_INFO]
     feeds = Dataset(spark, folder).by_name("rent_feed", "customer_feed", "car_feed")
-    star = star_model.Star(spark, scratch_path(spark, "star"))
+    star = Star(spark, scratch_path(spark, "star"))
     to_star.publish_star(_loaded(spark, feeds, satellites + links + hubs), star, at)
-
-    facts = star.read(star_model.FACT).select("rent_id", *RENTAL)
-    for dimension, columns in {star_model.CUSTOMER: ["full_name"], star_model.CAR: ["brand", "cost_per_hour"]}.items():
-        members = star.read(dimension.name).where(f"{dimension.key} != {star_model.UNKNOWN}")
-        facts = lookup(facts, members.select(dimension.key, *columns), [dimension.key])
-    return facts
+    facts = rentals_with(star, "customer", "car")
+    return facts.select("rent_id", *RENTAL, "customer.full_name", "car.brand", "car.cost_per_hour")
 
 
 def vault_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from martworks.sources.sql import CARS, CUSTOMERS, JOBS, RATES, RENTALS, current, early, total, versions
-from martworks.vault.model import HUBS, LINKS
+from martworks.vault.model import CAR, CUSTOMER, HUBS, LINKS, Hub
 
 
 def _key(entity: str) -> str:
@@ -52,6 +52,15 @@ VAULT_LINKS_LOAD = " UNION ALL ".join(
     for link in LINKS
 )
 
+VAULT_LINK_EFFECTIVITY = " UNION ALL ".join(
+    f"""
+    SELECT '{link.name}' AS link_name, {link.left.id} AS left_id, {link.right.id} AS right_id,
+           valid_from_dttm, valid_to_dttm
+    FROM {versions(link.feed, link.driving.id, link.partner.id)} WHERE {link.partner.id} IS NOT NULL
+    """
+    for link in LINKS
+)
+
 SAT_CUSTOMER_INFO_LOAD = f"""
 SELECT customer_id, {_key("customer")} AS customer_sk, c.full_name, c.passport, c.birth_date, c.gender, c.residence,
        coalesce(e.load_dttm, c.load_dttm) AS load_dttm, coalesce(e.source_id, c.source_id) AS source_id
@@ -148,3 +157,28 @@ FROM (SELECT start_rent_dttm, cost, r.customer_id IS DISTINCT FROM renter.custom
       LEFT JOIN {_newest("customer_id")} renter USING (rent_id) LEFT JOIN {_newest("car_id")} rented USING (rent_id))
 GROUP BY rent_month
 """
+
+
+def _breaches(rule: str, table: str, hub: Hub, sound_ids: str) -> str:
+    return f"""
+    SELECT '{rule}' AS rule_name, '{table}' AS table_name, count(*) AS breach_cnt
+    FROM ({VAULT_HUBS_LOAD}) ANTI JOIN {sound_ids} ON business_id = {hub.id} WHERE hub_name = '{hub.name}'
+    """
+
+
+def _with_one(partner: str, key: str, feed: str) -> str:
+    return f"(SELECT {key} FROM {feed} GROUP BY {key} HAVING count(DISTINCT {partner}) = 1)"
+
+
+VAULT_RULE_AUDIT = " UNION ALL ".join(
+    [
+        *(_breaches("exactly_one", f"s_{hub.entity}_info", hub, hub.feeds[0]) for hub in HUBS),
+        *(
+            _breaches("exactly_one", link.name, link.driving, _with_one(link.partner.id, link.driving.id, link.feed))
+            for link in LINKS
+        ),
+        _breaches("one_or_many", "s_car_cost", CAR, "car_feed"),
+        _breaches("one_or_many", "s_customer_isactive", CUSTOMER, "customer_feed"),
+        "SELECT 'seamless', unnest(['s_car_cost', 's_customer_isactive', 's_rent_is_car_opened']), 0",
+    ]
+)

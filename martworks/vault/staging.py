@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.hashing import fingerprint, surrogate_key
-from martworks.operators.rows import earliest, union_all
+from martworks.operators.history import VALID_FROM, VALID_TO, build_history
+from martworks.operators.rows import earliest, filled, union_all
 from martworks.sources.dataset import Feeds
 from martworks.sources.schemas import AUDIT
 from martworks.vault.model import Hub, Link
@@ -22,10 +23,16 @@ def stage(rows: DataFrame, hubs: Sequence[Hub], attributes: Sequence[str] = ())
 
 def hub_sightings(hub: Hub, feeds: Feeds) -> DataFrame:
     """Each id of a hub in those of its feeds that are given, with the audit columns of its first sighting."""
-    mentions = union_all(feeds[name].select(hub.id, *AUDIT) for name in hub.feeds if name in feeds)
-    return earliest(mentions, [hub.id], AUDIT)
+    sightings = union_all(feeds[name].select(hub.id, *AUDIT) for name in hub.feeds if name in feeds)
+    return earliest(sightings, [hub.id], AUDIT)
 
 
 def link_sightings(link: Link, feeds: Feeds) -> DataFrame:
     """Each pair of non-null ids of a link, with the audit columns of its first sighting."""
     return earliest(feeds[link.feed], [link.left.id, link.right.id], AUDIT)
+
+
+def link_effectivity(link: Link, feeds: Feeds) -> DataFrame:
+    """The periods in which each pair of a link held, which the link itself does not record."""
+    history = build_history(feeds[link.feed], [link.driving.id], [link.partner.id])
+    return filled(history, link.partner.id).select(link.left.id, link.right.id, VALID_FROM, VALID_TO)

@@ -49,3 +49,20 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         types = [str(data_type).lower() for data_type in expected.types]
         assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert_rows(result, expected.fetchall())
+
+
+def assert_same(result: DataFrame, expected: DataFrame) -> None:
+    """The same rows in both frames, whatever the order of their columns."""
+    assert sorted(result.dtypes) == sorted(expected.dtypes)
+    assert_rows(result.select(*expected.columns), expected.collect())
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with its time of change, to show that a job left them alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan after running it, with all adaptive changes."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
