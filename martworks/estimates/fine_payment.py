@@ -46,9 +46,11 @@ def payment_probabilities(fine_feed: DataFrame, customer_feed: DataFrame, score_
     examples = materialize(_examples(fine_feed, customer_feed))
     is_new = F.col("fixed_dttm") >= instant(score_from)
     is_training = ~is_new & F.isnotnull("is_paid")
-    total, paid, *means = examples.where(is_training).agg(F.count("*"), F.count_if("is_paid"), *map(F.avg, _NUMBERS)).first()
+    summary = examples.where(is_training).agg(F.count("*"), F.count_if("is_paid"), *map(F.avg, _NUMBERS))
+    total, paid, *means = summary.first()
     if paid in (0, total):
-        return examples.where(is_new).select("fine_id", "is_paid", F.lit((paid + 1) / (total + 2)).alias("paid_probability"))
+        smoothed_share = F.lit((paid + 1) / (total + 2))
+        return examples.where(is_new).select("fine_id", "is_paid", smoothed_share.alias("paid_probability"))
 
     centred = examples.withColumns({name: F.col(name) - (mean or 0.0) for name, mean in zip(_NUMBERS, means)})
     hasher = FeatureHasher(inputCols=[*_NUMBERS, *_CATEGORIES], outputCol="features", numFeatures=_HASH_BUCKETS)

@@ -50,7 +50,7 @@ def city_price_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """What each watched product would cost in each city. A tenth of the cells is held out to judge the model."""
+    """What each watched product would cost in each city. A tenth of the cells is held out to test the model."""
     held_out = F.expr("(city_id % 10 + product_id % 10) % 10 = 0")
     return price_levels.estimate_baskets(_watched_log_cells(spark, folder), held_out)
 

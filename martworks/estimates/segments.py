@@ -33,8 +33,9 @@ def segment_cities(cells: DataFrame, segments: int = 5) -> DataFrame:
     """Each city's ``segment`` by k-means over its profile, and its ``distance`` from the segment's centre."""
     assigned = _assign(materialize(city_profiles(cells)), segments)
     centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    distance = "sqrt(aggregate(zip_with(profile, centre, (x, y) -> pow(x - y, 2)), 0d, (sum, square) -> sum + square))"
-    return lookup(assigned, centres, ["segment"]).selectExpr("city_id", "product_cnt", "segment", f"{distance} AS distance")
+    squares = F.zip_with("profile", "centre", lambda value, centre: (value - centre) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    return lookup(assigned, centres, ["segment"]).select("city_id", "product_cnt", "segment", distance)
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
@@ -47,7 +48,8 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     # K-means draws its first centres per partition, so the layout must follow from the data alone.
     laid_out = vectors.repartition(city_cnt // _CITIES_PER_TASK + 1, "city_id").sortWithinPartitions("city_id")
     for seed in range(_MAX_ATTEMPTS):
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.0, predictionCol="segment").fit(laid_out)
+        k_means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.0, predictionCol="segment")
+        model = k_means.fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(vectors)
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_ATTEMPTS} attempts")

@@ -23,6 +23,7 @@ _DISTINCT_SKETCH_BITS = 14
 def price_quantiles(prices: DataFrame) -> DataFrame:
     """Per product, the exact number of readable prices and the ``QUANTILES``, each one of those prices."""
     cents = (F.col("price") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint("cents", _QUANTILE_SKETCH_SIZE)
     quantiles = [
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100).cast(MONEY).alias(name)
         for name, rank in QUANTILES.items()
@@ -31,7 +32,7 @@ def price_quantiles(prices: DataFrame) -> DataFrame:
         filled(prices, "product_id")
         .select("product_id", cents.alias("cents"))
         .groupBy("product_id")
-        .agg(F.count("cents").alias("price_cnt"), F.kll_sketch_agg_bigint("cents", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(F.count("cents").alias("price_cnt"), sketch.alias("sketch"))
         .where("price_cnt > 0")
         .select("product_id", "price_cnt", *quantiles)
     )
@@ -53,7 +54,8 @@ def distinct_renters(sketches: DataFrame) -> DataFrame:
         count_total("rent_cnt").alias("rent_cnt"),
         F.hll_sketch_estimate(F.hll_union_agg("renters")).alias("renter_estimate"),
     ]
-    totals = with_subtotals(sketches.withColumn("month", month_start("day")), {"day": ["day"], "month": ["month"]}, measures)
+    levels = {"day": ["day"], "month": ["month"]}
+    totals = with_subtotals(sketches.withColumn("month", month_start("day")), levels, measures)
     return totals.selectExpr("level", "coalesce(day, month) AS period_start", "rent_cnt", "renter_estimate")
 
 

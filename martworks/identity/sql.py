@@ -14,7 +14,8 @@ WITH RECURSIVE documents AS (
     FROM (SELECT customer_id, 'passport' AS kind, passport AS number FROM customer_feed
           UNION ALL SELECT customer_id, 'licence', licence_num FROM customer_feed)
     WHERE customer_id IS NOT NULL),
-ties AS (SELECT DISTINCT a.customer_id, b.customer_id AS other_id FROM documents a JOIN documents b USING (kind, number)),
+ties AS (
+    SELECT DISTINCT a.customer_id, b.customer_id AS other_id FROM documents a JOIN documents b USING (kind, number)),
 chains AS (
     SELECT customer_id, customer_id AS other_id FROM documents
     UNION SELECT chains.customer_id, ties.other_id FROM chains JOIN ties ON chains.other_id = ties.customer_id)

@@ -71,4 +71,5 @@ def crosswalk_coverage(people: DataFrame, city_map: DataFrame, cities: DataFrame
         .otherwise("multiplied")
     )
     locations = stages.location_totals(people).select("location_id", "people_cnt")
-    return locations.join(routes, "location_id", "left").fillna(0, ["map_row_cnt", "match_cnt"]).withColumn("status", status)
+    covered = locations.join(routes, "location_id", "left").fillna(0, ["map_row_cnt", "match_cnt"])
+    return covered.withColumn("status", status)

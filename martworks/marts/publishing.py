@@ -39,7 +39,8 @@ class Mart:
 
     def publish(self, rows: DataFrame, order: Sequence[Column | str], parameters: Parameters) -> None:
         """Replace the mart. The receipt is voided first and written last, so it never describes other rows."""
-        self._receipt_file.write_json({}, overwrite=True)
+        if self._receipt_file.exists():
+            self._receipt_file.write_json({}, overwrite=True)
         export_csv(rows.select(*self.layout.columns), self.folder, order)
         receipt = {"build_id": uuid4().hex, "parameters": dict(parameters), "bytes": self._file.size()}
         self._receipt_file.write_json(receipt, overwrite=True)

@@ -20,7 +20,9 @@ FROM {WATCHED_PRICES} GROUP BY product_id
 
 _ABOVE_AVERAGE = f"(SELECT * FROM {WATCHED_PRICES} JOIN ({PRICE_STATS}) USING (product_id) WHERE price > avg_price)"
 
-ABOVE_AVERAGE_CITIES = f"SELECT city_id, count(DISTINCT product_id) AS product_cnt FROM {_ABOVE_AVERAGE} GROUP BY city_id"
+ABOVE_AVERAGE_CITIES = f"""
+SELECT city_id, count(DISTINCT product_id) AS product_cnt FROM {_ABOVE_AVERAGE} GROUP BY city_id
+"""
 
 DEAR_CITIES = f"(SELECT * FROM {NAMED_CITIES} WHERE city_id IN (SELECT city_id FROM {_ABOVE_AVERAGE}))"
 

@@ -154,7 +154,8 @@ def extreme_cities(demographics: DataFrame) -> DataFrame:
     }
     extremes = demographics.agg(F.struct(*(pick(column).alias(flag) for flag, (pick, column) in criteria.items())))
     flags = [f"({column} = extremes.{flag}) IS TRUE AS {flag}" for flag, (_, column) in criteria.items()]
-    return demographics.withColumn("extremes", extremes.scalar()).selectExpr("city_name", *flags).where(" OR ".join(criteria))
+    flagged = demographics.withColumn("extremes", extremes.scalar()).selectExpr("city_name", *flags)
+    return flagged.where(" OR ".join(criteria))
 
 
 def city_price_spread(chosen: DataFrame, cities: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
@@ -164,13 +165,15 @@ def city_price_spread(chosen: DataFrame, cities: DataFrame, cells: DataFrame, pr
     a name count for the gap but give no label, and a city with no label at all is left out.
     """
     ids = having_key_in(cities.withColumnRenamed("city", "city_name"), chosen, ["city_name"])
-    names = products.groupBy("product_id").agg(F.max("product").alias("last_name"), F.min("product").alias("first_name"))
+    names = products.groupBy("product_id").agg(
+        F.max("product").alias("greatest_name"), F.min("product").alias("smallest_name")
+    )
     ends = (
         lookup(cells.where("price_cnt > 0"), names, ["product_id"], "inner")
         .groupBy("city_id")
         .agg(
-            F.max(F.struct("max_price", "last_name")).alias("dearest"),
-            F.min(F.struct("min_price", F.isnull("first_name"), "first_name")).alias("cheapest"),
+            F.max(F.struct("max_price", "greatest_name")).alias("dearest"),
+            F.min(F.struct("min_price", F.isnull("smallest_name"), "smallest_name")).alias("cheapest"),
         )
     )
     return (
@@ -179,8 +182,8 @@ def city_price_spread(chosen: DataFrame, cities: DataFrame, cells: DataFrame, pr
         .agg(F.max("dearest").alias("dearest"), F.min("cheapest").alias("cheapest"))
         .selectExpr(
             "city_name",
-            "dearest.last_name AS most_expensive_product_name",
-            "cheapest.first_name AS cheapest_product_name",
+            "dearest.greatest_name AS most_expensive_product_name",
+            "cheapest.smallest_name AS cheapest_product_name",
             "dearest.max_price - cheapest.min_price AS price_difference",
         )
         .where("most_expensive_product_name IS NOT NULL OR cheapest_product_name IS NOT NULL")

@@ -62,7 +62,8 @@ def orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> D
 
 def cardinality_breaches(pairs: DataFrame, parent: str, child: str, least: int, most: int | None) -> DataFrame:
     """Each non-null ``parent_id`` whose ``child_cnt`` of distinct non-null children is out of bounds."""
-    counts = filled(pairs, parent).groupBy(F.col(parent).alias("parent_id")).agg(F.count_distinct(child).alias("child_cnt"))
+    parents = filled(pairs, parent).groupBy(F.col(parent).alias("parent_id"))
+    counts = parents.agg(F.count_distinct(child).alias("child_cnt"))
     too_few = F.col("child_cnt") < least
     return counts.where(too_few if most is None else too_few | (F.col("child_cnt") > most))
 

@@ -42,7 +42,8 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | N
         return
     candidates = changes.withColumn("_stored", F.lit(False))
     if table.exists:
-        candidates = candidates.unionByName(having_key_in(table.read(), changes, keys).withColumn("_stored", F.lit(True)))
+        stored = having_key_in(table.read(), changes, keys)
+        candidates = candidates.unionByName(stored.withColumn("_stored", F.lit(True)))
     columns = [name for name in candidates.columns if name not in keys]
     winners = latest(candidates, keys, columns, order=[*CHANGE_ORDER, "_stored"])
     replace_keys(table, winners.where("NOT _stored").select(*changes.columns), keys, batch)

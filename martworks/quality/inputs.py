@@ -30,7 +30,8 @@ def field_validation(untyped: Mapping[str, DataFrame]) -> DataFrame:
     def counts(field: str, found_type: str, data_type: str) -> Column:
         missing, unreadable = f"{field} IS NULL", "false"
         if found_type == "string":
-            missing, unreadable = f"{missing} OR {field} = ''", f"{field} != '' AND {parse_sql(field, data_type)} IS NULL"
+            missing = f"{field} IS NULL OR {field} = ''"
+            unreadable = f"{field} != '' AND {parse_sql(field, data_type)} IS NULL"
         return F.expr(
             f"struct('{field}' AS column_name, count(*) AS row_cnt, "
             f"count_if({missing}) AS missing_cnt, count_if({unreadable}) AS unreadable_cnt)"

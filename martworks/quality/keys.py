@@ -68,7 +68,9 @@ def primary_key_problems(tables: Tables) -> DataFrame:
         rows = tables[name].withColumnsRenamed({key: "key_id", "changed_dttm": "key_dttm"})
         found[name] = key_violations(rows, ["key_id", "key_dttm"], identity=["record_id"])
     problem = "if(has_null, 'null_key', 'duplicate') AS problem"
-    return stack("table_name", found).selectExpr("table_name", "key_id", "key_dttm", problem, "row_cnt", "distinct_row_cnt")
+    return stack("table_name", found).selectExpr(
+        "table_name", "key_id", "key_dttm", problem, "row_cnt", "distinct_row_cnt"
+    )
 
 
 def foreign_key_problems(tables: Tables) -> DataFrame:

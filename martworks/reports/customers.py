@@ -20,11 +20,11 @@ def rentals_outside_licence(rent_feed: DataFrame, customer_feed: DataFrame) -> D
     Of the licences that began by the rental's start, only the one that ends last has to be tried.
     """
     held = filled(customer_feed, "customer_id", "licence_id").select("customer_id", "licence_id").distinct()
-    licences = lookup(held, current(customer_feed, "licence_id", "licence_from_dttm", "licence_to_dttm"), ["licence_id"])
+    licences = current(customer_feed, "licence_id", "licence_from_dttm", "licence_to_dttm")
     uncovered = with_totals_so_far(
         rental_periods(rent_feed, "customer_id"),
         F.col(START),
-        licences,
+        lookup(held, licences, ["licence_id"]),
         F.col("licence_from_dttm"),
         ["customer_id"],
         {"licensed_until": running_max(end_micros("licence_to_dttm"))},
@@ -41,11 +41,12 @@ def rentals_outside_licence(rent_feed: DataFrame, customer_feed: DataFrame) -> D
 
 def cohort_retention(rent_feed: DataFrame) -> DataFrame:
     """By month of first rental: how many customers rent again in each later month, and what they spend."""
-    rentals = filled(current(rent_feed, "rent_id", "customer_id", "cost", "start_rent_dttm"), "customer_id", "start_rent_dttm")
+    rentals = current(rent_feed, "rent_id", "customer_id", "cost", "start_rent_dttm")
     # Both windows see one row per calendar month of their key.
     cohort_size = F.max("customer_cnt").over(Window.partitionBy("cohort_month"))
     return (
-        rentals.groupBy("customer_id", month_start("start_rent_dttm").alias("month"))
+        filled(rentals, "customer_id", "start_rent_dttm")
+        .groupBy("customer_id", month_start("start_rent_dttm").alias("month"))
         .agg(F.sum("cost").alias("spent"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))

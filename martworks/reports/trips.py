@@ -14,11 +14,12 @@ from martworks.star.doors import door_signals
 def flows(door_feed: DataFrame) -> DataFrame:
     """The number and mean length of trips between two places: from a rental's first opening to its last closing."""
     event, state = F.struct(*CHANGE_ORDER, "place"), F.col("opened_or_closed")
+    opening, closing = F.when(state == OPENED, event), F.when(state == CLOSED, event)
     minutes = (epoch_micros("dropoff.changed_dttm") - epoch_micros("pickup.changed_dttm")) / MICROS_PER_MINUTE
     return (
         door_signals(door_feed)
         .groupBy("rent_id")
-        .agg(F.min(F.when(state == OPENED, event)).alias("pickup"), F.max(F.when(state == CLOSED, event)).alias("dropoff"))
+        .agg(F.min(opening).alias("pickup"), F.max(closing).alias("dropoff"))
         .where("pickup.changed_dttm < dropoff.changed_dttm AND pickup.place IS NOT NULL AND dropoff.place IS NOT NULL")
         .groupBy(F.col("pickup.place").alias("from_place"), F.col("dropoff.place").alias("to_place"))
         .agg(F.count("*").alias("trip_cnt"), F.avg(minutes).alias("avg_minutes"))

@@ -28,9 +28,8 @@ class Dataset:
     folder: str
 
     def fields(self, name: str) -> DataFrame:
-        """A text input as it was delivered: ids are numbers already, all other fields are text."""
-        columns = TEXT_INPUTS[name].columns.items()
-        return self._scan(name, ", ".join(f"{field} {kind if kind == 'bigint' else 'string'}" for field, kind in columns))
+        """A text input as it was delivered, before its fields are typed."""
+        return self._scan(name, TEXT_INPUTS[name].delivered_schema)
 
     def table(self, name: str) -> DataFrame:
         """A feed, or a text input with its fields typed."""

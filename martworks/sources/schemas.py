@@ -26,6 +26,11 @@ class Layout:
         """Whether a field is free text, which may hold line breaks inside quotes."""
         return "string" in self.columns.values()
 
+    @property
+    def delivered_schema(self) -> str:
+        """The schema of these fields when they come as Parquet: ids are numbers already, all else is text."""
+        return ", ".join(f"{name} {kind if kind == 'bigint' else 'string'}" for name, kind in self.columns.items())
+
 
 PRICES = Layout({"city_id": "bigint", "product_id": "bigint", "price": MONEY})
 WATCHLIST = Layout({"product_id": "bigint"})

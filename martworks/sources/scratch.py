@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.sources.files import Location
 
-_application_folders: dict[str, str] = {}
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,12 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses. What is written there lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _own_folders:
         folder = Location(spark, shared_folder(spark)) / f"martworks-{uuid4().hex}"
         folder.make_until_exit()
-        _application_folders[application] = folder.uri
-    return f"{_application_folders[application]}/{purpose}-{uuid4().hex}"
+        _own_folders[owner] = folder.uri
+    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ WATCHED_PRICES = f"(SELECT * FROM {TYPED_PRICES} WHERE product_id IN (SELECT pro
 TYPED_PEOPLE = f"(SELECT * REPLACE ({BIRTH_DAY} AS birth_day, {GENDER} AS gender) FROM people)"
 NAMED_CITIES = "(SELECT nullif(city, '') AS city, city_id FROM cities)"
 NAMED_PRODUCTS = "(SELECT nullif(product, '') AS product, product_id FROM products)"
-DOOR_EVENTS = "(SELECT DISTINCT * FROM door_feed WHERE rent_id IS NOT NULL AND opened_or_closed IN ('opened', 'closed'))"
+DOOR_EVENTS = """(
+    SELECT DISTINCT * FROM door_feed WHERE rent_id IS NOT NULL AND opened_or_closed IN ('opened', 'closed'))"""
 
 
 def hundredths(dividend: str, divisor: str) -> str:

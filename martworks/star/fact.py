@@ -33,7 +33,8 @@ def resolve_keys(rentals: DataFrame, customers: DataFrame, cars: DataFrame) -> D
     for key, members in (("customer_id", customers), ("car_id", cars)):
         known = members.select(key).distinct().withColumn("_known", F.lit(True))
         resolved = F.when(F.col("_known"), F.col(key)).otherwise(UNKNOWN)
-        rentals = lookup(rentals, known, [key]).withColumns({_SOURCE_IDS[key]: F.col(key), key: resolved}).drop("_known")
+        matched = lookup(rentals, known, [key])
+        rentals = matched.withColumns({_SOURCE_IDS[key]: F.col(key), key: resolved}).drop("_known")
     return rentals
 
 

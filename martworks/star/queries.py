@@ -55,7 +55,8 @@ def dim_car_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_rent_build(spark: SparkSession, folder: str) -> DataFrame:
     """The rental fact, with resolved dimension keys, door group keys, cost and period."""
-    rents, door_feed, customers, cars = Dataset(spark, folder).tables("rent_feed", "door_feed", "customer_feed", "car_feed")
+    data = Dataset(spark, folder)
+    rents, door_feed, customers, cars = data.tables("rent_feed", "door_feed", "customer_feed", "car_feed")
     table = _new_star(spark).table(model.FACT)
     table.replace(fact.build_fact(rents, doors.door_signals(door_feed), customers, cars))
     return table.read().select(*model.FACT_COLUMNS)
@@ -77,7 +78,8 @@ def fct_rent_key_repair(spark: SparkSession, folder: str, cutoff: datetime = DEF
     feeds = Dataset(spark, folder).by_name("rent_feed", "customer_feed", "car_feed")
     early, _ = load_batches(feeds, [cutoff]).values()
     table = _new_star(spark).table(model.FACT)
-    table.replace(fact.resolve_keys(fact.current_rentals(early["rent_feed"]), early["customer_feed"], early["car_feed"]))
+    rentals = fact.current_rentals(early["rent_feed"])
+    table.replace(fact.resolve_keys(rentals, early["customer_feed"], early["car_feed"]))
     before = table.read()
     fact.repair_keys(table, feeds["customer_feed"], feeds["car_feed"])
     compared = with_outcome(before, table.read(), ["rent_id"], ["customer_id", "car_id"])

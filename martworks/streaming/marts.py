@@ -23,10 +23,12 @@ def follow_price_stats(
 ) -> StreamingQuery:
     """Keep the table ``price_stats`` current: each watched product's count, highest, mean and lowest price."""
     require_apart(spark, output, [prices, watchlist])
-    watched = stages.watched_prices(text_stream(spark, "prices", prices, pace), read_input(spark, "watchlist", watchlist))
+    arriving = text_stream(spark, "prices", prices, pace)
+    watched = stages.watched_prices(arriving, read_input(spark, "watchlist", watchlist))
 
     def publish(totals: DataFrame, batch: str) -> None:
-        stats = totals.select("product_id", "price_cnt", "max_price", stages.mean_price().alias("avg_price"), "min_price")
+        mean = stages.mean_price().alias("avg_price")
+        stats = totals.select("product_id", "price_cnt", "max_price", mean, "min_price")
         Table(spark, f"{output}/price_stats").replace(stats, batch)
 
     totals = stages.price_totals(watched, "product_id")

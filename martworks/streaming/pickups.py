@@ -27,7 +27,12 @@ def with_first_opening(starts: DataFrame, openings: DataFrame, within: timedelta
     opened = F.col("opened_dttm")
     # Time runs backward here, so "so far" means at or after the start.
     matched = with_totals_so_far(
-        starts, -epoch_micros("start_rent_dttm"), openings, -epoch_micros(opened), ["rent_id"], {"opened_dttm": running_min(opened)}
+        starts,
+        -epoch_micros("start_rent_dttm"),
+        openings,
+        -epoch_micros(opened),
+        ["rent_id"],
+        {"opened_dttm": running_min(opened)},
     )
     return matched.withColumn("opened_dttm", F.when(opened - F.col("start_rent_dttm") < within, opened))
 
@@ -65,7 +70,8 @@ def follow_pickups(
             return
 
         at = F.col("at")
-        months = openings.months_of(events.select(F.explode(F.array(at - within, at, at + within)).alias("opened_dttm")))
+        in_reach = events.select(F.explode(F.array(at - within, at, at + within)).alias("opened_dttm"))
+        months = openings.months_of(in_reach)
         affected = events.where("is_start").select("rent_id", "at").toDF(*_START_KEY)
         nearby = having_key_in(openings.read(months), events, ["rent_id"])
         if pickups.exists:

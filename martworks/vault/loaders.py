@@ -14,7 +14,16 @@ from martworks.operators.rows import current
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
 from martworks.sources.schemas import AUDIT, CHANGE_ORDER
-from martworks.vault.model import CurrentSatellite, EventSatellite, Hub, Link, Satellite, Spec, Vault, VersionedSatellite
+from martworks.vault.model import (
+    CurrentSatellite,
+    EventSatellite,
+    Hub,
+    Link,
+    Satellite,
+    Spec,
+    Vault,
+    VersionedSatellite,
+)
 from martworks.vault.staging import hub_sightings, link_sightings, stage
 
 

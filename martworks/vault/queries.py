@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators.history import VALID_FROM, VALID_TO
-from martworks.operators.joins import lookup
 from martworks.operators.merging import with_outcome
 from martworks.operators.rows import stack
 from martworks.sources.dataset import DEFAULT_CUTOFF, Dataset, Feeds, load_batches

@@ -106,7 +106,8 @@ WITH snapshots AS (
 grid AS (SELECT * FROM (SELECT DISTINCT car_id FROM car_feed WHERE car_id IS NOT NULL), snapshots)
 SELECT grid.car_id, snapshot_dttm, valid_from_dttm, cost_per_hour
 FROM grid LEFT JOIN {RATES} r
-    ON grid.car_id = r.car_id AND valid_from_dttm <= snapshot_dttm AND snapshot_dttm < coalesce(valid_to_dttm, 'infinity')
+    ON grid.car_id = r.car_id AND valid_from_dttm <= snapshot_dttm
+    AND snapshot_dttm < coalesce(valid_to_dttm, 'infinity')
 """
 
 VAULT_CUSTOMER_SNAPSHOT = f"""
@@ -121,7 +122,8 @@ WHERE customer_id IS NOT NULL
 """
 
 VAULT_CUSTOMER_MAINTENANCE_PATHS = f"""
-WITH rents AS (SELECT DISTINCT customer_id, rent_id FROM rent_feed WHERE customer_id IS NOT NULL AND rent_id IS NOT NULL),
+WITH rents AS (
+    SELECT DISTINCT customer_id, rent_id FROM rent_feed WHERE customer_id IS NOT NULL AND rent_id IS NOT NULL),
 cars AS (
     SELECT DISTINCT customer_id, car_id
     FROM rents JOIN (SELECT DISTINCT rent_id, car_id FROM rent_feed WHERE car_id IS NOT NULL) USING (rent_id)),

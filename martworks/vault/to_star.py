@@ -75,10 +75,16 @@ def rentals(vault: Vault) -> DataFrame:
 
 def publish_star(vault: Vault, star: star_model.Star, at: datetime) -> None:
     """Replace the star's customer and car dimensions and its fact with those derived from the vault."""
-    members = {star_model.CUSTOMER: customer_dimension(vault), star_model.CAR: car_dimension(vault, at)}
-    steps = [partial(star.table(spec.name).replace, with_unknown_member(rows, spec.key)) for spec, rows in members.items()]
-    run_concurrently(vault.spark, steps)
-    customers, cars = (star.read(spec.name) for spec in members)
+
+    def publish(dimension: star_model.Dimension, members: DataFrame) -> DataFrame:
+        star.table(dimension.name).replace(with_unknown_member(members, dimension.key))
+        return star.read(dimension.name)
+
+    steps = [
+        partial(publish, star_model.CUSTOMER, customer_dimension(vault)),
+        partial(publish, star_model.CAR, car_dimension(vault, at)),
+    ]
+    customers, cars = run_concurrently(vault.spark, steps)
     star.table(star_model.FACT).replace(resolve_keys(rentals(vault), customers, cars))
 
 
@@ -86,9 +92,10 @@ def reconcile(rent_feed: DataFrame) -> DataFrame:
     """Per month, the rentals and revenue that the vault assigns to another customer or car than the star."""
     compared = current(rent_feed, "rent_id", "customer_id", "car_id", "cost", "start_rent_dttm")
     for link in (model.RENT_CUSTOMER, model.RENT_CAR):
-        picks = newest_partners(link_sightings(link, {link.feed: rent_feed}), link).toDF("rent_id", "picked")
-        differs = ~F.col(link.right.id).eqNullSafe(F.col("picked"))
-        compared = compared.join(picks, "rent_id", "left").withColumn(f"{link.right.entity}_differs", differs).drop("picked")
+        picked = f"vault_{link.right.id}"
+        picks = newest_partners(link_sightings(link, {link.feed: rent_feed}), link).toDF("rent_id", picked)
+        differs = ~F.col(link.right.id).eqNullSafe(F.col(picked))
+        compared = compared.join(picks, "rent_id", "left").withColumn(f"{link.right.entity}_differs", differs)
     return compared.groupBy(month_start("start_rent_dttm").alias("rent_month")).agg(
         F.count("*").alias("rent_cnt"),
         F.count_if("customer_differs").alias("customer_diff_cnt"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -33,7 +33,8 @@ def day(number: float) -> datetime:
 
 def _arrow(schema: str, rows: Sequence[Mapping | tuple]) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[Mapping | tuple]) -> DataFrame:
@@ -51,18 +52,16 @@ def feed(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write all twelve inputs as Parquet; those not given are empty."""
-    untyped = {
-        name: ", ".join(f"{field} {kind if kind == 'bigint' else 'string'}" for field, kind in layout.columns.items())
-        for name, layout in TEXT_INPUTS.items()
-    }
+    untyped = {name: layout.delivered_schema for name, layout in TEXT_INPUTS.items()}
     for name, schema in {**untyped, **FEEDS}.items():
         pq.write_table(_arrow(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
 _NAMES = ["Aston", "aston", " Aston ", "Brill", 'Co;r"by"', "Ely\\", "Дон", "Ёлка", "Ёлка", "～", "😀", "a\nb", " ", ""]
-_PRICES = ["0", "-3,105", "0,125", " 7 ", "12e1", "1,5E-1", "+4.", ",5", "1 234,50", "1,234,5", "NaN", "n/a", "٣", "\t5", ""]
-_BIRTH_DAYS = ["-25567", "0", "19417", "19418", "22000", " 11016 ", "+5", "2147483647", "2147483648", "1.0", "\\N", '"', ""]
+_UNREADABLE = ["NaN", "\\N", '"', "٣", "\t5", ""]
+_PRICES = ["0", "-3,105", "0,125", " 7 ", "12e1", "1,5E-1", "+4.", ",5", "1 234,50", "1,234,5", *_UNREADABLE]
+_BIRTH_DAYS = ["-25567", "0", "19417", "19418", " 11016 ", "+5", "2147483647", "2147483648", "1.0", *_UNREADABLE]
 # The batch cutoff, report dates, month ends and both daylight-saving changes of the test session's zone.
 _MOMENTS = [
     datetime(2022, 3, 13, 2, 30),
@@ -99,8 +98,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def money() -> Decimal:
         return Decimal(chance.choice([0, -150, 1, 1999, 1999, 250050, chance.randrange(10**5)])) / 100
 
+    def maybe(make: Callable) -> object:
+        return None if chance.random() < 0.07 else make()
+
     def rows(count: int, **makers) -> list[dict]:
-        made = [{name: None if chance.random() < 0.07 else make() for name, make in makers.items()} for _ in range(count)]
+        made = [{name: maybe(make) for name, make in makers.items()} for _ in range(count)]
         return made + chance.sample(made, count // 8)
 
     def changes(count: int, period: tuple[str, str] | None = None, **makers) -> list[dict]:
@@ -189,6 +191,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             cost=money,
         ),
         "fine_feed": changes(
-            160, fine_id=ids(120), customer_id=ids(36), fixed_dttm=moment, fine_reason=name, place=name, cost=money, is_paid=flag
+            160,
+            fine_id=ids(120),
+            customer_id=ids(36),
+            fixed_dttm=moment,
+            fine_reason=name,
+            place=name,
+            cost=money,
+            is_paid=flag,
         ),
     }

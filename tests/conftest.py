@@ -20,12 +20,17 @@ class Stopped(Exception):
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session west of UTC and with daylight saving, which no result may depend on."""
+    """A session west of UTC and with daylight saving, which no result may depend on.
+
+    The other settings shorten the start-up of the many tiny jobs that tests run.
+    """
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

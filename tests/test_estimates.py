@@ -40,10 +40,10 @@ def tables(request):
 
 
 def test_quantiles_are_prices_of_nearly_the_right_rank(spark, tables):
-    usable = "product_id IS NOT NULL AND price IS NOT NULL"
-    exact = dict(fetch(tables, f"SELECT product_id, list(price ORDER BY price) FROM {sql.TYPED_PRICES} WHERE {usable} GROUP BY 1"))
+    usable = f"{sql.TYPED_PRICES} WHERE product_id IS NOT NULL AND price IS NOT NULL"
+    exact = dict(fetch(tables, f"SELECT product_id, list(price ORDER BY price) FROM {usable} GROUP BY 1"))
     rows = queries.approx_price_quantiles(spark, tables).collect()
-    assert {row.product_id: row.price_cnt for row in rows} == {product: len(prices) for product, prices in exact.items()}
+    assert sorted(row[:2] for row in rows) == sorted((product, len(prices)) for product, prices in exact.items())
     for row in rows:
         prices, slack = exact[row.product_id], 0.01 * row.price_cnt + 1
         for name, rank in sketches.QUANTILES.items():
@@ -97,7 +97,7 @@ def test_estimated_prices_beat_the_product_mean_on_held_out_cells(spark, larger_
     cities, products, values = log_price_matrix(larger_tables, sql.WATCHED_PRICES)
     rows = sorted(queries.missing_price_estimates(spark, larger_tables).collect())
     assert [row[:2] for row in rows] == [(city, product) for city in cities for product in products]
-    observed, held_out, estimated = (np.array(column, dtype=float).reshape(values.shape) for column in list(zip(*rows))[2:])
+    observed, held_out, estimated = np.array(rows, dtype=float).T[2:].reshape(3, *values.shape)
     np.testing.assert_allclose(np.log(observed), values, atol=1e-9)
 
     hidden = np.isfinite(values) & (np.add.outer(cities, products) % 10 == 0)
@@ -149,7 +149,8 @@ def test_payment_model_beats_the_training_share(spark, larger_tables):
 def test_every_new_fine_is_scored_without_a_look_at_its_label(spark, odd_tables):
     fines, customers = Dataset(spark, odd_tables).tables("fine_feed", "customer_feed")
     flipped = fines.withColumn("is_paid", F.expr("is_paid != (fixed_dttm >= TIMESTAMP_NTZ '2022-11-01')"))
-    one, other = (fine_payment.payment_probabilities(rows, customers, datetime(2022, 11, 1)) for rows in (fines, flipped))
+    score_from = datetime(2022, 11, 1)
+    one, other = (fine_payment.payment_probabilities(rows, customers, score_from) for rows in (fines, flipped))
     assert_same(one.drop("is_paid"), other.drop("is_paid"))
     new_fines = fetch(odd_tables, f"SELECT fine_id, is_paid FROM {sql.FINES} WHERE fixed_dttm >= '2022-11-01'")
     assert_rows(one.where("paid_probability BETWEEN 0 AND 1").drop("paid_probability"), new_fines)
@@ -160,17 +161,19 @@ def test_without_earlier_fines_payment_is_a_toss_up(spark):
     assert_rows(fine_payment.payment_probabilities(fines, feed(spark, "customer_feed"), day(1)), [(1, None, 0.5)])
 
 
-def test_forecast_beats_each_brand_s_daily_mean(spark, larger_tables):
+def test_forecast_beats_the_daily_mean_of_each_brand(spark, larger_tables):
     starts = f"(SELECT brand, start_rent_dttm::DATE AS day FROM {sql.RENTALS} JOIN {sql.CARS} USING (car_id))"
     mean = "count(*) / (DATE '2023-02-01' - min(min(day)) OVER ())"
-    means = dict(fetch(larger_tables, f"SELECT brand, {mean} FROM {starts} WHERE brand IS NOT NULL AND day < '2023-02-01' GROUP BY 1"))
-    actual = {row[:2]: row[2] for row in fetch(larger_tables, f"SELECT brand, day, count(*) FROM {starts} GROUP BY ALL")}
+    training = f"{starts} WHERE brand IS NOT NULL AND day < '2023-02-01'"
+    means = dict(fetch(larger_tables, f"SELECT brand, {mean} FROM {training} GROUP BY 1"))
+    actual = dict(fetch(larger_tables, f"SELECT (brand, day), count(*) FROM {starts} GROUP BY 1"))
 
     forecast = queries.rental_demand_forecast(spark, larger_tables)
     wanted = [(brand, date(2023, 2, number)) for brand in means for number in range(1, 29)]
     assert_rows(forecast.drop("forecast_cnt"), [(*key, actual.get(key, 0)) for key in wanted])
     rows = forecast.collect()
-    assert sum(abs(row.forecast_cnt - row.actual_cnt) for row in rows) < sum(abs(means[row.brand] - row.actual_cnt) for row in rows)
+    error = sum(abs(row.forecast_cnt - row.actual_cnt) for row in rows)
+    assert error < sum(abs(means[row.brand] - row.actual_cnt) for row in rows)
 
 
 def test_forecast_ignores_the_days_that_it_forecasts(spark, odd_tables):

@@ -28,7 +28,8 @@ PRICES = {
     "1e-999999999": "0.00",
     "9999999999999999,994": "9999999999999999.99",
 }
-UNREADABLE_PRICES = ["", " ", ",", "NaN", "1 234,5", "1,234,5", "5 rub", "1e", "1d", "٣", "\t5", "5\n", "1e16", "1e999999999"]
+UNREADABLE_PRICES = ["", " ", ",", "NaN", "1 234,5", "1,234,5", "5 rub", "1e", "1d", "٣", "\t5", "5\n"]
+OVERSIZED_PRICES = ["9999999999999999,995", "1e16", "1e999999999"]
 
 
 def parsed(spark, texts, data_type):
@@ -41,7 +42,7 @@ def test_prices_are_rounded_half_up_to_cents(spark):
 
 
 def test_unreadable_prices_are_null(spark):
-    texts = [*UNREADABLE_PRICES, "9999999999999999,995", None]
+    texts = [*UNREADABLE_PRICES, *OVERSIZED_PRICES, None]
     assert parsed(spark, texts, arithmetic.MONEY) == dict.fromkeys(texts)
 
 
@@ -83,7 +84,8 @@ def test_mean_age_is_cut_toward_zero(spark):
 
 def test_a_time_that_the_session_zone_skips_stays_as_it_is(spark):
     skipped = datetime(2022, 3, 13, 2, 30, 0, 7)
-    row = frame(spark, "at timestamp_ntz", [(skipped,)]).select(times.epoch_micros("at"), times.hour_start("at")).first()
+    moments = frame(spark, "at timestamp_ntz", [(skipped,)])
+    row = moments.select(times.epoch_micros("at"), times.hour_start("at")).first()
     assert row == ((skipped - datetime(1970, 1, 1)) // timedelta(microseconds=1), datetime(2022, 3, 13, 2))
 
 

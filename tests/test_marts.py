@@ -98,6 +98,8 @@ def test_handing_results_on_in_memory_gives_the_same_files(spark, inputs, output
 def test_a_stopped_refresh_resumes_and_a_finished_one_touches_nothing(spark, inputs, output):
     with pytest.raises(AnalysisException):
         refresh(spark, replace(inputs, people=f"{inputs.people}-missing"), output)
+    (output / "city_demographics").mkdir()
+    (output / "city_demographics" / EXPORT_FILE).write_text("city_name;user")
     first_mart = file_states(output / "price_stats")
     assert refresh(spark, inputs, output) == "reused built built"
     assert file_states(output / "price_stats") == first_mart
@@ -115,7 +117,7 @@ def test_stale_and_damaged_marts_are_rebuilt(spark, inputs, output):
     (output / "city_price_spread" / EXPORT_FILE).write_text("city_name;most")
     assert refresh(spark, inputs, output, as_of=later) == "reused reused built"
 
-    jobs.publish_price_stats(spark, prices=inputs.prices, watchlist=inputs.watchlist, output=str(output / "price_stats"))
+    jobs.publish_price_stats(spark, prices=inputs.prices, watchlist=inputs.watchlist, output=f"{output}/price_stats")
     assert refresh(spark, inputs, output, as_of=later) == "reused built built"
     assert refresh(spark, inputs, output, as_of=later, force=True) == "built built built"
 

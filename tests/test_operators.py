@@ -61,8 +61,10 @@ def test_a_late_change_splits_a_stored_version(spark, tmp_path):
 
 
 def test_a_version_applies_from_its_first_instant(spark):
-    versions = frame(spark, "key bigint, since timestamp_ntz, value int", [(1, day(1), 10), (1, day(5), 15), (None, day(0), 7)])
-    expected = [(1, day(0), None), (1, day(1), 10), (1, day(5), 15), (1, day(9), 15), (1, None, None), (None, day(9), None)]
+    changed = [(1, day(1), 10), (1, day(5), 15), (None, day(0), 7)]
+    versions = frame(spark, "key bigint, since timestamp_ntz, value int", changed)
+    unmatched = [(1, day(0), None), (1, None, None), (None, day(9), None)]
+    expected = [(1, day(1), 10), (1, day(5), 15), (1, day(9), 15), *unmatched]
     facts = frame(spark, "key bigint, at timestamp_ntz", expected)
     assert_rows(as_of_join(facts, "at", versions, "since", ["key"]).drop("since"), expected)
 
@@ -124,9 +126,10 @@ def test_an_amount_is_shared_among_the_members_of_its_bridge(spark):
 
 def test_the_median_is_exact_at_every_magnitude(spark):
     chance = random.Random(5)
-    centres = [0, 100, -(10**6), 10**17]
-    rows = [(key, Decimal(centre + chance.randrange(-50, 50)) / 100) for key, centre in enumerate(centres) for _ in range(40 + key)]
-    medians = lower_median(frame(spark, "key bigint, value decimal(18,2)", [*rows, (0, None), (9, None)]), ["key"], "value", "m")
+    centres = list(enumerate([0, 100, -(10**6), 10**17]))
+    rows = [(key, Decimal(cents + chance.randrange(-50, 50)) / 100) for key, cents in centres for _ in range(40 + key)]
+    values = frame(spark, "key bigint, value decimal(18,2)", [*rows, (0, None), (9, None)])
+    medians = lower_median(values, ["key"], "value", "median")
     assert_rows(medians, [(key, median_low(value for other, value in rows if other == key)) for key in range(4)])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from martworks.catalogue import QUERIES
 from tests.comparing import assert_matches_sql
 
-# These are compared with brute force or judged on held-out rows, in the tests of their packages.
+# These are compared with brute force or measured on held-out rows, in the tests of their packages.
 WITHOUT_SQL = {
     "approx_distinct_renters",
     "approx_hot_keys",
@@ -41,9 +42,19 @@ def check(spark, name, folder):
     assert_matches_sql(query(spark, folder), getattr(statements, name.upper()), folder)
 
 
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
+def comparisons(request, spark):
+    """The finished comparisons of all selected queries on one folder, run side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, name, any_tables):
-    check(spark, name, any_tables)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_ORDERED_WINDOWS)

@@ -75,7 +75,14 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["city_price_spread", "rent_billing_audit", "rent_maintenance_overlaps", "fines_to_rentals", "missing_price_estimates"]
+    "name",
+    [
+        "city_price_spread",
+        "rent_maintenance_overlaps",
+        "fines_to_rentals",
+        "missing_price_estimates",
+        "rent_billing_audit",
+    ],
 )
 def test_no_nested_loops_and_no_python(spark, sample_tables, name):
     plan = QUERIES[name](spark, sample_tables)._jdf.queryExecution().executedPlan().toString()

@@ -36,7 +36,7 @@ def assert_same_star(star, expected):
         assert_same(star.table(name).read(), expected.table(name).read())
 
 
-def test_batches_out_of_order_with_a_stop_and_a_replay_equal_one_load(spark, feeds, whole_star, star, stop_before_commit):
+def test_reordered_stopped_and_replayed_batches_equal_one_load(spark, feeds, whole_star, star, stop_before_commit):
     early, late = load_batches(feeds, [datetime(2022, 12, 1)]).values()
     load_star(spark, late, star.folder, "late")
     stop_before_commit("dim_car_close")

@@ -39,7 +39,7 @@ def load(vault, spec, name, *rows):
     load_table(spec, vault, {name: feed(vault.spark, name, *rows)})
 
 
-def test_increments_with_a_stop_and_a_replay_equal_one_load(spark, feeds, whole_vault, vault, tmp_path, stop_before_commit):
+def test_stopped_and_replayed_batches_equal_one_load(spark, feeds, whole_vault, vault, tmp_path, stop_before_commit):
     early, late = load_batches(feeds, [datetime(2022, 11, 6, 1, 30)]).values()
     load_vault(spark, early, vault.folder, "early")
     stopped = (model.CAR, model.DOOR_STATE)
@@ -91,8 +91,8 @@ def test_a_repeat_keeps_the_audit_columns_and_still_outdates_older_changes(vault
 
 def test_a_late_unpaid_row_does_not_undo_a_payment(vault):
     for number, is_paid in ((1, False), (3, True), (2, False)):
-        row = {"customer_id": 7, "fixed_dttm": day(0), "is_paid": is_paid, "changed_dttm": day(number), "record_id": number}
-        load(vault, model.CUSTOMER_FINE, "fine_feed", row)
+        change = {"is_paid": is_paid, "changed_dttm": day(number), "record_id": number}
+        load(vault, model.CUSTOMER_FINE, "fine_feed", {"customer_id": 7, "fixed_dttm": day(0), **change})
     assert_rows(vault.read(model.CUSTOMER_FINE).select("is_paid"), [(True,)])
 
 
