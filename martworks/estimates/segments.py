@@ -48,7 +48,7 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     # K-means draws its first centres per partition, so the layout must follow from the data alone.
     laid_out = vectors.repartition(city_cnt // _CITIES_PER_TASK + 1, "city_id").sortWithinPartitions("city_id")
     for seed in range(_MAX_ATTEMPTS):
-        k_means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.0, predictionCol="segment")
+        k_means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-9, predictionCol="segment")
         model = k_means.fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(vectors)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.history import build_history
-from martworks.operators.joins import having_key_in, lacking_key_in
+from martworks.operators.joins import having_key_in, lacking_key_in, lookup
 from martworks.operators.rows import filled, latest
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.scratch import materialized
@@ -50,12 +50,13 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | N
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-    """Append those of ``rows`` whose key is not stored yet. Stored rows are never altered."""
+    """Append those of ``rows``, one per key, whose key is not stored yet. Stored rows are never altered."""
     if table.has_batch(batch):
         return
     if table.exists:
         # Narrowing the table to the batch's keys first lets a small batch pass without shuffling the table.
-        rows = lacking_key_in(rows, having_key_in(table.read(), rows, keys), keys)
+        seen = having_key_in(table.read().select(*keys), rows, keys)
+        rows = lookup(rows, seen, keys, "left_anti")
     table.append(rows, batch)
 
 

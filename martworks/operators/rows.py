@@ -54,5 +54,7 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def row_counts(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per frame, with its name and ``row_cnt``."""
-    return stack(label, {name: frame.selectExpr("count(*) AS row_cnt") for name, frame in frames.items()})
+    """One row per frame, empty or not, with its name and ``row_cnt``."""
+    ones = stack(label, {name: frame.selectExpr("1 AS row_cnt") for name, frame in frames.items()})
+    zeros = ones.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(frames))), F.lit(0))
+    return ones.union(zeros).groupBy(label).agg(F.sum("row_cnt").alias("row_cnt"))

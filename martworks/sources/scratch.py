@@ -40,19 +40,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also tells the planner the
     true size of the rows, so that it broadcasts them only if they really are small.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, so that a long-running job leaves nothing behind."""
-    path = scratch_path(rows.sparkSession, "rows")
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a long-running job leaves nothing behind.
+
+    The table is read back in the session ``spark``, which by default is that of the rows.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "rows")
     try:
-        yield _stored(rows, path)
+        yield _stored(rows, path, spark)
     finally:
-        Location(rows.sparkSession, path).discard()
+        Location(spark, path).discard()
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -81,7 +81,9 @@ def load_door_bridges(star: Star, door_feed: DataFrame, batch: str | None = None
         if bridge.has_batch(batch):
             continue
         signals = door_signals(door_feed).where(F.col("opened_or_closed") == side.state)
-        members = signals.select("rent_id", "record_id").toDF(side.group_key, side.door_key)
+        members = signals.selectExpr(
+            f"rent_id AS {side.group_key}", f"record_id AS {side.door_key}", "changed_dttm AS valid_from_dttm"
+        )
         if bridge.exists:
             members = members.unionByName(having_key_in(bridge.read().drop("weight"), members, [side.group_key]))
         tables[side.bridge] = (with_weights(members.distinct(), [side.group_key]), side.group_key)

@@ -95,16 +95,22 @@ PRIMARY_KEYS = {
     **{side.bridge: (side.group_key, side.door_key) for side in DOOR_SIDES},
 }
 
+# The tables that grow with events are stored by the month of this column, so an increment rewrites few months.
+STORED_BY_MONTH = {
+    FACT: "start_rent_dttm",
+    **{name: "valid_from_dttm" for side in DOOR_SIDES for name in (side.dimension, side.bridge)},
+}
+
 
 @dataclass(frozen=True)
 class Star:
-    """A folder with one subfolder per table. The fact is stored by the month in which the rental starts."""
+    """A folder with one subfolder per table."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", by_month_of="start_rent_dttm" if name == FACT else None)
+        return Table(self.spark, f"{self.folder}/{name}", by_month_of=STORED_BY_MONTH.get(name))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, without the placeholder for the unknown member."""

@@ -101,5 +101,8 @@ def door_bridges_build(spark: SparkSession, folder: str) -> DataFrame:
     """Both bridges from a rental to its openings and closings, with weights that prevent double counting."""
     star = _new_star(spark)
     doors.load_door_bridges(star, Dataset(spark, folder).table("door_feed"))
-    tables = {side.bridge: star.read(side.bridge).toDF("group_key", "door_id", "weight") for side in model.DOOR_SIDES}
-    return stack("table_name", tables)
+    tables = {
+        side.bridge: star.read(side.bridge).withColumnsRenamed({side.group_key: "group_key", side.door_key: "door_id"})
+        for side in model.DOOR_SIDES
+    }
+    return stack("table_name", tables).drop("valid_from_dttm")

@@ -10,14 +10,22 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from martworks.sources.delimited import read_headerless
 from martworks.sources.schemas import FEEDS, TEXT_INPUTS
+from martworks.sources.scratch import materialized
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a job takes in files: every ``interval`` for ever or, without one, all that have landed and then stop."""
+    """How a job takes in files: every ``interval`` for ever or, without one, all that have landed and then stop.
+
+    Every batch visits all ``state_partitions``, and the first run fixes their number. It defaults to the
+    session's shuffle partitions.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -46,17 +54,22 @@ def start(
     A batch that Spark replays after a stop has the same rows and name, and no other batch of any stream
     has that name. Tables record it when they commit, which makes every write happen exactly once.
     """
+    spark = stream.sparkSession
 
     def apply_named(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A batch is used several times. Caching it reads its files and updates the state store only once.
-        rows.persist()
-        try:
-            if rows.count() or number == 0:
-                apply(rows, f"{stream_id}/{number}")
-        finally:
-            rows.unpersist()
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A batch is used several times, but must read its files and update the state only once. It also
+        # leaves the stream's own session here, in which adaptive execution may be off.
+        with materialized(rows, spark) as stored:
+            if number == 0 or not stored.isEmpty():
+                apply(stored, f"{stream_id}/{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(apply_named).start()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    # The stream copies the session's settings as it starts.
+    usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, pace.state_partitions or usual_partitions)
+    try:
+        return writer.foreachBatch(apply_named).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)

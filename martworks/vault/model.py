@@ -6,7 +6,7 @@ Every table holds that id beside its surrogate key, and the ``load_dttm`` and ``
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +57,16 @@ class Link:
 
 @dataclass(frozen=True)
 class Satellite:
-    """Descriptive ``attributes`` of a hub: columns of ``feed``, some stored as ``column AS name``."""
+    """Descriptive ``attributes`` of a hub: columns of ``feed``, some stored as ``column AS name``.
+
+    Storing it ``by_month_of`` a column pays off where keys change only for a short while, as rentals do.
+    """
 
     name: str
     hub: Hub
     feed: str
     attributes: tuple[str, ...]
+    by_month_of: str | None = field(default=None, kw_only=True)
 
     @property
     def hubs(self) -> tuple[Hub, ...]:
@@ -80,9 +84,7 @@ class CurrentSatellite(Satellite):
 
 @dataclass(frozen=True)
 class VersionedSatellite(Satellite):
-    """The history of each hub key. Storing it ``by_month`` pays off where keys change only for a short while."""
-
-    by_month: bool = False
+    """The history of each hub key: one row for each period in which the attributes stayed the same."""
 
 
 @dataclass(frozen=True)
@@ -122,13 +124,16 @@ RENT_INFO = CurrentSatellite(
     RENT,
     "rent_feed",
     ("uniq_code", "cost AS rent_cost", "start_rent_dttm AS rent_start_dttm", "end_rent_dttm AS rent_end_dttm"),
+    by_month_of="rent_start_dttm",
 )
 MAINTENANCE_INFO = CurrentSatellite(
     "s_maintenance_info", MAINTENANCE, "maintenance_feed", ("maintenance_num", "start_dttm", "end_dttm", "cost")
 )
 CAR_COST = VersionedSatellite("s_car_cost", CAR, "car_feed", ("cost_per_hour",))
 CUSTOMER_ACTIVITY = VersionedSatellite("s_customer_isactive", CUSTOMER, "customer_feed", ("is_active",))
-DOOR_STATE = VersionedSatellite("s_rent_is_car_opened", RENT, "door_feed", ("place", "opened_or_closed"), by_month=True)
+DOOR_STATE = VersionedSatellite(
+    "s_rent_is_car_opened", RENT, "door_feed", ("place", "opened_or_closed"), by_month_of="valid_from_dttm"
+)
 CUSTOMER_FINE = EventSatellite(
     "s_customer_fine", CUSTOMER, "fine_feed", ("fine_reason", "place", "cost", "is_paid"), event_time="fixed_dttm"
 )
@@ -155,8 +160,8 @@ class Vault:
     folder: str
 
     def table(self, spec: Spec) -> Table:
-        by_month = isinstance(spec, VersionedSatellite) and spec.by_month
-        return Table(self.spark, f"{self.folder}/{spec.name}", by_month_of="valid_from_dttm" if by_month else None)
+        by_month_of = spec.by_month_of if isinstance(spec, Satellite) else None
+        return Table(self.spark, f"{self.folder}/{spec.name}", by_month_of)
 
     def change_log(self, spec: VersionedSatellite) -> Table:
         """All changes behind a versioned satellite, from which late ones are merged in."""

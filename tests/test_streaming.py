@@ -93,6 +93,21 @@ def test_an_opening_that_arrives_after_the_closing_does_not_reopen_a_rental(site
     assert_rows(job.read("rentals").select("rent_id", "end_rent_dttm"), [(1, day(2)), (2, None)])
 
 
+def test_a_batch_is_named_for_its_stream_and_number(site):
+    job = site(rentals.follow_rentals, "rent_feed")
+    job.land("rent_feed", {"rent_id": 1})
+    stream_id = job.run().id
+    assert Table(job.spark, str(job.folder / "output/rentals")).has_batch(f"{stream_id}/0")
+
+
+def test_without_a_bound_on_disorder_door_counts_take_any_order(site):
+    job = site(partial(doors.follow_door_counts, disorder=None, pace=Pace(state_partitions=2)), "door_feed")
+    for number in (90, 1, 90):
+        job.land("door_feed", signal(number, "opened", day(number)))
+        job.run()
+    assert_rows(job.read("door_counts"), [(day(1), None, 1, 0, 0), (day(90), None, 1, 0, 0)])
+
+
 def test_a_stop_between_vault_tables_doubles_nothing(site, stop_before_commit):
     job = site(rentals.follow_rent_links, "rent_feed")
     job.land("rent_feed", {"record_id": 1, "rent_id": 1, "car_id": 8, "customer_id": 7})
@@ -104,7 +119,7 @@ def test_a_stop_between_vault_tables_doubles_nothing(site, stop_before_commit):
     assert [job.read(name).count() for name in ("h_rent", "h_car", "h_customer", "l_rent_customer")] == [1, 2, 1, 1]
 
 
-def test_door_counts_take_each_record_once_and_set_late_ones_aside(site, stop_before_commit, tmp_path):
+def test_door_counts_take_each_record_once_and_set_late_ones_aside(site, stop_before_commit):
     job = site(doors.follow_door_counts, "door_feed")
     first = signal(1, "opened", day(1), load_dttm=day(8))
     job.land("door_feed", first, first)
