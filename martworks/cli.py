@@ -117,7 +117,11 @@ def _report(result: Any) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="martworks", description="Run a warehouse job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="martworks",
+        description="Run a warehouse job on Spark. @FILE reads options from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")

@@ -21,7 +21,7 @@ from martworks.functions.times import (
     months_through,
 )
 from martworks.operators.joins import lookup
-from martworks.operators.ordered import Ordered, Running, running_max, with_totals_so_far
+from martworks.operators.ordered import Ordered, Running, running_max, running_sum, with_totals_so_far
 
 START = "period_start"
 END = "period_end"
@@ -143,17 +143,24 @@ def split_by_month(periods: DataFrame) -> DataFrame:
     )
 
 
-def daily_peaks(periods: DataFrame) -> DataFrame:
-    """Per ``day`` on which a period runs: the most that run at once (``peak_cnt``), first at ``peak_dttm``."""
-    steps = (
-        periods.selectExpr(f"stack(2, {START}, 1, {END}, -1) AS (at, step)")
-        .groupBy("at")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("hour", hour_start("at"))
-    )
+def _steps(periods: DataFrame) -> DataFrame:
+    """One step up at each start and one down at each end, with the clock ``hour`` of the step."""
+    return periods.selectExpr(f"stack(2, {START}, 1, {END}, -1) AS (at, step)").withColumn("hour", hour_start("at"))
+
+
+def daily_peaks(periods: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Per ``day`` on which a period runs: the most that run at once (``peak_cnt``), first at ``peak_dttm``.
+
+    Each hour finds its own peak as if it began empty, and is then raised by what runs into it.
+    Here ``sized_by`` are periods too.
+    """
+    steps = _steps(periods).groupBy("hour", "at").agg(F.sum("step").alias("step"))
     earliest_peak = F.min(F.struct((-F.col("level")).alias("depth"), "at", "level")).alias("peak")
     hours = (
-        steps.withColumn("level", F.sum("step").over(Window.partitionBy("hour").orderBy("at")))
+        Ordered.of(steps, ["hour"], ["at"], None if sized_by is None else _steps(sized_by).select("hour"))
+        .with_running({"before": running_sum(F.col("step"))})
+        .rows()
+        .withColumn("level", F.expr("coalesce(before, 0) + step"))
         .groupBy("hour")
         .agg(F.sum("step").alias("net"), F.min("at").alias("first_at"), earliest_peak)
     )

@@ -10,19 +10,19 @@ from martworks.operators import periods
 from martworks.operators.periods import END, START
 from martworks.operators.rows import current, filled, mentions, stack
 
+_RENTAL_BOUNDS = ("start_rent_dttm", "end_rent_dttm")
+_JOB_BOUNDS = ("start_dttm", "end_dttm")
 _SHARED_TIME = (f"{START} AS overlap_from_dttm", f"{END} AS overlap_to_dttm")
 
 
 def rental_periods(rent_feed: DataFrame, *columns: str) -> DataFrame:
     """The finished rentals as periods, with ``rent_id`` and the given columns."""
-    bounds = ("start_rent_dttm", "end_rent_dttm")
-    return periods.as_periods(current(rent_feed, "rent_id", *columns, *bounds), *bounds)
+    return periods.as_periods(current(rent_feed, "rent_id", *columns, *_RENTAL_BOUNDS), *_RENTAL_BOUNDS)
 
 
 def workshop_periods(maintenance_feed: DataFrame) -> DataFrame:
     """The finished workshop jobs as periods, with ``maintenance_id`` and ``car_id``."""
-    bounds = ("start_dttm", "end_dttm")
-    return periods.as_periods(current(maintenance_feed, "maintenance_id", "car_id", *bounds), *bounds)
+    return periods.as_periods(current(maintenance_feed, "maintenance_id", "car_id", *_JOB_BOUNDS), *_JOB_BOUNDS)
 
 
 def rentals_during_maintenance(rent_feed: DataFrame, maintenance_feed: DataFrame) -> DataFrame:
@@ -61,4 +61,5 @@ def utilization(rent_feed: DataFrame, maintenance_feed: DataFrame) -> DataFrame:
 
 def peak_concurrency(rent_feed: DataFrame) -> DataFrame:
     """Per day, the most rentals that ran at once and the first instant at which they did."""
-    return periods.daily_peaks(rental_periods(rent_feed)).withColumnRenamed("day", "rent_date")
+    peaks = periods.daily_peaks(rental_periods(rent_feed), sized_by=periods.as_periods(rent_feed, *_RENTAL_BOUNDS))
+    return peaks.withColumnRenamed("day", "rent_date")

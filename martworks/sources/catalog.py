@@ -15,8 +15,9 @@ def qualified(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, folder: str) -> str:
+    """The absolute path as a literal; the catalog would take a relative one to lie in its own warehouse."""
+    return "'" + Location(spark, folder).canonical().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _require_located(spark: SparkSession, description: str, name: str, folder: str) -> None:
@@ -27,7 +28,7 @@ def _require_located(spark: SparkSession, description: str, name: str, folder: s
 
 def declare_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database at ``location``. Declaring it again is harmless, unless it lies elsewhere."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(name)} LOCATION {_location(spark, location)}")
     _require_located(spark, "DATABASE", qualified(name), location)
 
 
@@ -38,7 +39,8 @@ def declare_tab_table(spark: SparkSession, database: str, name: str, layout: Lay
     by the same rules as every other reader. Dropping either leaves the files.
     """
     lines, view = qualified(database, f"{name}_lines"), qualified(database, name)
-    spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {lines} (value STRING) USING text LOCATION {_literal(folder)}")
+    location = _location(spark, folder)
+    spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {lines} (value STRING) USING text LOCATION {location}")
     _require_located(spark, "TABLE EXTENDED", lines, folder)
     spark.catalog.refreshTable(lines)
 

@@ -11,11 +11,7 @@ from pyspark.sql import SparkSession
 from martworks.operators.ordered import LARGE_KEY_ROWS_SETTING
 from martworks.session import build_session
 from martworks.sources.files import Location
-from tests.building import awkward_tables, write_tables
-
-
-class Stopped(Exception):
-    """Stands for a job being killed."""
+from tests.building import Stopped, awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")

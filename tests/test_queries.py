@@ -30,6 +30,7 @@ WITH_ORDERED_WINDOWS = [
     "door_dimensions_build",
     "fines_to_rentals",
     "fleet_utilization",
+    "peak_concurrent_rentals",
     "rent_billing_audit",
     "rent_rate_as_of",
     "rents_outside_licence",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from os.path import relpath
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,9 +18,8 @@ from martworks.sources.files import require_apart
 from martworks.sources.schemas import Layout
 from martworks.sources.scratch import materialized, shared_folder
 from martworks.sources.table import Table
-from tests.building import day, frame
+from tests.building import Stopped, day, frame
 from tests.comparing import assert_rows, file_states
-from tests.conftest import Stopped
 
 NAMED = Layout({"name": "string", "id": "bigint"})
 
@@ -106,11 +106,11 @@ def test_name_lookups_keep_every_character(spark, tmp_path):
 
 
 def test_the_people_table_leaves_its_files_in_place(spark, tmp_path):
-    people = tmp_path / "o'people"
+    people = tmp_path / "the people's files"
     people.mkdir()
     (people / "a.tsv").write_text(f"{2**63 - 1}\t5\t-1\t02\t1\t2\t3\n2\t\t1.0\t\\N\t\t4\t\n3\t\t11016\n")
     before = file_states(people)
-    arguments = {"database": "network", "location": str(tmp_path / "database"), "people": str(people)}
+    arguments = {"database": "network", "location": relpath(tmp_path / "database"), "people": relpath(people)}
 
     table = declare_people(spark, **arguments)
     assert_rows(

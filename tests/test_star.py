@@ -11,9 +11,8 @@ from martworks.plans.star import load_star
 from martworks.sources.dataset import Dataset, load_batches
 from martworks.star import dimensions, fact, model
 from martworks.star.reading import rentals_with
-from tests.building import day, feed
+from tests.building import Stopped, day, feed
 from tests.comparing import assert_rows, assert_same, file_states
-from tests.conftest import Stopped
 
 
 @pytest.fixture(scope="module")

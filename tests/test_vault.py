@@ -15,9 +15,8 @@ from martworks.star import model as star_model
 from martworks.vault import model
 from martworks.vault.loaders import load_table
 from martworks.vault.to_star import publish_star
-from tests.building import day, feed
+from tests.building import Stopped, day, feed
 from tests.comparing import assert_rows, assert_same, file_states
-from tests.conftest import Stopped
 
 
 @pytest.fixture(scope="module")
