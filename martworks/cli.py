@@ -20,6 +20,7 @@ from martworks.plans.vault import load_vault, vault_row_counts
 from martworks.session import build_session
 from martworks.sources.dataset import Dataset
 from martworks.sources.files import require_apart
+from martworks.sources.table import Table
 from martworks.streaming import doors, marts, pickups, rentals
 
 
@@ -35,6 +36,16 @@ def load_vault_batch(spark: SparkSession, *, feeds: str, output: str, batch: str
     return vault_row_counts(load_vault(spark, Dataset(spark, feeds).feeds(), output, batch))
 
 
+def compact_table(spark: SparkSession, *, table: str) -> None:
+    """Merge the small files that appends have left in a stored table."""
+    Table(spark, table).compact()
+
+
+def list_unused_folders(spark: SparkSession, *, table: str) -> str:
+    """List the folders that a stored table no longer needs. They can be removed while no job uses it."""
+    return "\n".join(Table(spark, table).unused_folders())
+
+
 def run_query(spark: SparkSession, *, name: str, tables: str, output: str | None = None) -> DataFrame | None:
     """Run a query on a folder of input tables. Shows the first rows, or writes all to a new Parquet folder."""
     if name not in QUERIES:
@@ -53,6 +64,8 @@ COMMANDS: Mapping[str, Callable[..., Any]] = {
     "birthdays": birthdays.birthdays_by_month,
     "load-star": load_star_batch,
     "load-vault": load_vault_batch,
+    "compact": compact_table,
+    "unused-folders": list_unused_folders,
     "query": run_query,
     "follow-price-stats": marts.follow_price_stats,
     "follow-city-demographics": marts.follow_city_demographics,

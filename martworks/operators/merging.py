@@ -20,6 +20,15 @@ from martworks.sources.scratch import materialized
 from martworks.sources.table import Table
 
 
+def touched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch. The first key column must be an id.
+
+    The batch's range of ids is pushed into the scan. Where ids grow over time, that skips all older files.
+    """
+    lowest, highest = changes.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return having_key_in(stored.where(F.col(keys[0]).between(lowest, highest)), changes, keys)
+
+
 def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
     """Put ``rows`` in the place of the stored rows with the same non-null keys.
 
@@ -42,7 +51,7 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | N
         return
     candidates = changes.withColumn("_stored", F.lit(False))
     if table.exists:
-        stored = having_key_in(table.read(), changes, keys)
+        stored = touched_rows(table.read(), changes, keys)
         candidates = candidates.unionByName(stored.withColumn("_stored", F.lit(True)))
     columns = [name for name in candidates.columns if name not in keys]
     winners = latest(candidates, keys, columns, order=[*CHANGE_ORDER, "_stored"])
@@ -81,7 +90,7 @@ def merge_history(
     changes = filled(changes, *keys).select(*keys, *CHANGE_ORDER, *tracked, *carried)
     if not log.has_batch(batch):
         log.append(changes, batch)
-    touched = having_key_in(log.read(), changes, keys) if history.exists else log.read()
+    touched = touched_rows(log.read(), changes, keys) if history.exists else log.read()
     versions = build_history(touched, keys, tracked, carried)
     replace_keys(history, finish(versions) if finish else versions, keys, batch)
 

@@ -15,11 +15,8 @@ from martworks.star.model import CLOSINGS, Star
 from martworks.star.reading import rentals_with, through_bridge
 
 
-def _loaded_star(spark: SparkSession, folder: str, *cutoffs: datetime) -> Star:
-    output = scratch_path(spark, "star")
-    for batch, feeds in load_batches(Dataset(spark, folder).feeds(), cutoffs).items():
-        load_star(spark, feeds, output, batch)
-    return Star(spark, output)
+def _loaded_star(spark: SparkSession, folder: str) -> Star:
+    return load_star(spark, Dataset(spark, folder).feeds(), scratch_path(spark, "star"), batch="all")
 
 
 def star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +26,10 @@ def star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_incremental_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Load the whole dimensional model up to the cutoff, merge the rest into all tables, and return the fact."""
-    return rentals_with(_loaded_star(spark, folder, cutoff))
+    output = scratch_path(spark, "star")
+    initial, increment = load_batches(Dataset(spark, folder).feeds(), [cutoff]).values()
+    load_star(spark, initial, output, batch="initial", verify=False)
+    return rentals_with(load_star(spark, increment, output, batch="increment"))
 
 
 def star_revenue_by_closing_place(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,13 @@ from martworks.star import dimensions, doors, fact
 from martworks.star.model import CAR, CUSTOMER, FACT, FINE, LICENCE, PRIMARY_KEYS, Star
 
 
-def load_star(spark: SparkSession, feeds: Feeds, folder: str, batch: str) -> Star:
-    """Load the six feeds, whole or one batch of them, into the star in ``folder``, and verify its keys.
+def load_star(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify: bool = True) -> Star:
+    """Load the six feeds, whole or one batch of them, into the star in ``folder``.
 
     Batches may come in any order and any number of times; the star always equals one load of all their
     rows. ``batch`` names these rows: run again under the same name, the load keeps the tables that it
-    had finished and does only the rest.
+    had finished and does only the rest. ``verify`` checks all primary keys; that reads the whole star, so a
+    backfill may leave it to its last batch.
     """
     star = Star(spark, folder)
     steps = [
@@ -31,7 +32,8 @@ def load_star(spark: SparkSession, feeds: Feeds, folder: str, batch: str) -> Sta
     ]
     run_concurrently(spark, steps)
     _load_fact(star, feeds, batch)
-    require_none(broken_keys(star), "primary keys must be filled and unique")
+    if verify:
+        require_none(broken_keys(star), "primary keys must be filled and unique")
     return star
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.bridges import with_weights
-from martworks.operators.joins import having_key_in
-from martworks.operators.merging import replace_keys
+from martworks.operators.merging import replace_keys, touched_rows
 from martworks.operators.ordered import Ordered
 from martworks.operators.rows import filled, union_all
 from martworks.session import run_concurrently
@@ -42,8 +41,8 @@ def stored_signals(star: Star) -> list[DataFrame]:
 
 
 def _all_signals_of_touched_rentals(star: Star, door_feed: DataFrame) -> DataFrame:
-    arriving = door_signals(door_feed)
-    return union_all([arriving, *(having_key_in(stored, arriving, ["rent_id"]) for stored in stored_signals(star))])
+    arriving, stored = door_signals(door_feed), stored_signals(star)
+    return arriving.unionByName(touched_rows(union_all(stored), arriving, ["rent_id"])) if stored else arriving
 
 
 def _replace_rentals(star: Star, tables: Mapping[str, tuple[DataFrame, str]], batch: str | None) -> None:
@@ -85,6 +84,6 @@ def load_door_bridges(star: Star, door_feed: DataFrame, batch: str | None = None
             f"rent_id AS {side.group_key}", f"record_id AS {side.door_key}", "changed_dttm AS valid_from_dttm"
         )
         if bridge.exists:
-            members = members.unionByName(having_key_in(bridge.read().drop("weight"), members, [side.group_key]))
+            members = members.unionByName(touched_rows(bridge.read().drop("weight"), members, [side.group_key]))
         tables[side.bridge] = (with_weights(members.distinct(), [side.group_key]), side.group_key)
     _replace_rentals(star, tables, batch)

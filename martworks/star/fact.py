@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.joins import having_key_in, lookup
-from martworks.operators.merging import replace_keys, upsert
+from martworks.operators.joins import lookup
+from martworks.operators.merging import replace_keys, touched_rows, upsert
 from martworks.operators.rows import current
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.table import Table
@@ -66,9 +66,9 @@ def rebuild_rentals(
     batch: str | None = None,
 ) -> None:
     """Rebuild the stored facts of the ``touched`` rentals from their stored state and a batch of changes."""
-    stored = rental_changes(_unresolved(having_key_in(table.read(), touched, ["rent_id"])))
+    stored = rental_changes(_unresolved(touched_rows(table.read(), touched, ["rent_id"])))
     changes = stored.unionByName(rental_changes(rent_feed))
-    rows = build_fact(changes, having_key_in(signals, touched, ["rent_id"]), customers, cars)
+    rows = build_fact(changes, touched_rows(signals, touched, ["rent_id"]), customers, cars)
     replace_keys(table, rows, ["rent_id"], batch)
 
 

@@ -8,8 +8,7 @@ from functools import partial, singledispatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.joins import having_key_in
-from martworks.operators.merging import append_unseen, merge_history, replace_keys, upsert
+from martworks.operators.merging import append_unseen, merge_history, replace_keys, touched_rows, upsert
 from martworks.operators.rows import current
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
@@ -86,7 +85,7 @@ def _load_current(spec: CurrentSatellite, vault: Vault, feeds: Feeds, batch: str
         unchanged = F.col("change_hash") == F.col("stored.change_hash")
         # A newer change with equal attributes still moves the stored position, or an older one could win later.
         rows = (
-            rows.join(having_key_in(table.read(), changes, [key]).select(key, before), key, "left")
+            rows.join(touched_rows(table.read(), changes, [key]).select(key, before), key, "left")
             .where(F.isnull("stored") | (F.struct(*CHANGE_ORDER) > F.col("stored.change")))
             .withColumns({name: F.when(unchanged, F.col(f"stored.{name}")).otherwise(F.col(name)) for name in AUDIT})
             .drop("stored")

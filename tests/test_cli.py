@@ -29,6 +29,16 @@ def test_a_load_refuses_to_write_among_its_feeds(spark, odd_tables):
         main(["load-vault", "--feeds", odd_tables, "--output", f"{odd_tables}/vault", "--batch", "all"])
 
 
+def test_compacting_a_table_frees_its_earlier_folders(spark, tmp_path, capsys):
+    for _ in range(2):
+        Table(spark, str(tmp_path)).append(spark.range(3))
+    earlier = sorted(str(folder) for folder in tmp_path.glob("rows-*"))
+    main(["compact", f"--table={tmp_path}"])
+    main(["unused-folders", f"--table={tmp_path}"])
+    assert capsys.readouterr().out.splitlines() == earlier
+    assert Table(spark, str(tmp_path)).read().count() == 6
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     feed(spark, "rent_feed", {"rent_id": 1}).coalesce(1).write.parquet(str(tmp_path / "landing"))
     main(["follow-rentals", f"--rent-feed={tmp_path}/landing", f"--output={tmp_path}/output", "--files-per-batch=5"])

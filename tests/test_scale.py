@@ -12,9 +12,10 @@ from martworks.functions.times import instant
 from martworks.operators import periods
 from martworks.operators.history import build_history
 from martworks.operators.joins import lookup
+from martworks.operators.merging import touched_rows
 from martworks.operators.ordered import Ordered, running_sum
 from martworks.sources.dataset import Dataset
-from tests.comparing import executed_plan
+from tests.comparing import executed_plan, planned
 
 ROWS = 90_000
 
@@ -70,6 +71,13 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_tables, confi
     assert "LessThan(load_dttm" in plan and "IsNotNull(fine_id)" in plan and "fine_reason" not in plan
 
 
+def test_a_batch_limits_the_scan_of_a_stored_table_to_its_range_of_ids(spark, sample_tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    stored = Dataset(spark, sample_tables).table("door_feed")
+    plan = planned(touched_rows(stored, spark.range(5, 9).toDF("rent_id"), ["rent_id"]))
+    assert "GreaterThanOrEqual(rent_id,5), LessThanOrEqual(rent_id,8)" in plan
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables):
     assert "3, Partial" in executed_plan(QUERIES["city_top_products"](spark, sample_tables))
 
@@ -85,5 +93,5 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables):
     ],
 )
 def test_no_nested_loops_and_no_python(spark, sample_tables, name):
-    plan = QUERIES[name](spark, sample_tables)._jdf.queryExecution().executedPlan().toString()
+    plan = planned(QUERIES[name](spark, sample_tables))
     assert not [operator for operator in ("Cartesian", "NestedLoop", "Python", "Pandas") if operator in plan]
