@@ -12,7 +12,7 @@ from martworks.operators.rows import filled
 from martworks.sources.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
-# A cell this far from the model, in log terms, is probably mistyped and counts as no further than that.
+# A cell this far from its city's median level, in log terms, is probably mistyped and counts as no further.
 _MAX_RESIDUAL = 0.5
 # A city is assumed average with the weight of this many cells.
 _PRIOR_CELLS = 1.0
@@ -59,12 +59,13 @@ def estimate_baskets(cells: DataFrame, held_out: Column) -> DataFrame:
         return F.percentile_approx(residual, 0.5)
 
     def cautious_mean(residual: Column) -> Column:
-        clipped = F.greatest(F.least(residual, F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
+        clipped = F.greatest(F.least(residual, F.col("level") + _MAX_RESIDUAL), F.col("level") - _MAX_RESIDUAL)
         return F.sum(clipped) / (F.count("*") + _PRIOR_CELLS)
 
-    rough_cities = _effects(training, "city_id", _effects(training, "product_id", None, median), cautious_mean)
-    products = materialize(_effects(training, "product_id", rough_cities, median))
-    cities = _effects(training, "city_id", products, cautious_mean)
+    levels = materialize(_effects(training, "city_id", _effects(training, "product_id", None, median), median))
+    products = materialize(_effects(training, "product_id", levels, median))
+    levelled = lookup(training, levels.withColumnRenamed("effect", "level"), ["city_id"])
+    cities = _effects(levelled, "city_id", products, cautious_mean)
 
     overall = F.coalesce(training.agg(F.avg("value")).scalar(), F.lit(0.0))
     all_products = cells.select("product_id").distinct().join(products, "product_id", "left")

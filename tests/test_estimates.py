@@ -106,6 +106,23 @@ def test_estimated_prices_beat_the_product_mean_on_held_out_cells(spark, larger_
     assert np.abs(np.log(estimated) - values)[hidden].mean() <= 0.85 * np.abs(product_means - values)[hidden].mean()
 
 
+def test_planted_city_and_product_levels_are_recovered_despite_a_mistyped_cell(spark):
+    values = np.add.outer(np.linspace(-0.3, 0.3, 15), np.linspace(2, 8, 30))
+    mistyped = values.copy()
+    mistyped[1, 1] += np.log(100)
+    rows = [(*cell, float(value)) for cell, value in np.ndenumerate(mistyped)]
+    cells = frame(spark, "city_id bigint, product_id bigint, value double", rows)
+    for row in price_levels.estimate_baskets(cells, F.expr("2 * city_id = product_id")).where("held_out").collect():
+        assert np.log(row.estimated_price) == pytest.approx(values[row.city_id, row.product_id], abs=0.03)
+
+
+def test_a_city_far_dearer_than_the_others_is_not_taken_for_mistyped(spark):
+    rows = [(city, product, product + (1.2 if city == 0 else 0.0)) for city in range(5) for product in range(60)]
+    cells = frame(spark, "city_id bigint, product_id bigint, value double", rows)
+    estimates = price_levels.estimate_baskets(cells, F.expr("city_id = 0 AND product_id = 0"))
+    assert np.log(estimates.where("held_out").first().estimated_price) == pytest.approx(1.2, abs=0.03)
+
+
 def test_held_out_prices_do_not_reach_the_estimates(spark, odd_tables):
     cells = price_levels.log_cells(Dataset(spark, odd_tables).table("prices"))
     held_out = F.expr("city_id = 3 OR product_id = 2")
@@ -156,6 +173,19 @@ def test_every_new_fine_is_scored_without_a_look_at_its_label(spark, odd_tables)
     assert_rows(one.where("paid_probability BETWEEN 0 AND 1").drop("paid_probability"), new_fines)
 
 
+def test_a_planted_pattern_of_payment_is_learned(spark):
+    def fine(number, reason, fixed, is_paid=None):
+        return {"fine_id": number, "fine_reason": reason, "fixed_dttm": day(fixed), "is_paid": is_paid}
+
+    earlier = [fine(number, "speeding", 1, is_paid=number < 90) for number in range(100)]
+    earlier += [fine(number, "towing", 1, is_paid=number < 110) for number in range(100, 200)]
+    new = [fine(200 + number, reason, 9) for number, reason in enumerate([" Speeding", "towing", "unheard of", None])]
+    scored = fine_payment.payment_probabilities(
+        feed(spark, "fine_feed", *earlier, *new), feed(spark, "customer_feed"), day(5)
+    )
+    assert [row.paid_probability for row in sorted(scored.collect())] == pytest.approx([0.9, 0.1, 0.5, 0.5], abs=0.03)
+
+
 def test_without_earlier_fines_payment_is_a_toss_up(spark):
     fines = feed(spark, "fine_feed", {"fine_id": 1, "fixed_dttm": day(5)})
     assert_rows(fine_payment.payment_probabilities(fines, feed(spark, "customer_feed"), day(1)), [(1, None, 0.5)])
