@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martworks.operators.joins import lookup
 from martworks.sources.scratch import materialize
 
+_MIN_TASKS = 4
 _CITIES_PER_TASK = 100_000
 _MAX_ATTEMPTS = 20
 
@@ -46,10 +47,13 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
         return vectors.withColumn("segment", F.lit(0))
 
     # K-means draws its first centres per partition, so the layout must follow from the data alone.
-    laid_out = vectors.repartition(city_cnt // _CITIES_PER_TASK + 1, "city_id").sortWithinPartitions("city_id")
-    for seed in range(_MAX_ATTEMPTS):
-        k_means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-9, predictionCol="segment")
-        model = k_means.fit(laid_out)
+    tasks = _MIN_TASKS + city_cnt // _CITIES_PER_TASK
+    laid_out = vectors.repartition(tasks, "city_id").sortWithinPartitions("city_id")
+    k_means = KMeans(k=wanted, maxIter=100, tol=1e-9, predictionCol="segment")
+    for attempt in range(_MAX_ATTEMPTS):
+        # Far-apart first centres tend to be single cities with a mistyped price, so they are only the fallback.
+        start = "k-means||" if attempt else "random"
+        model = k_means.setParams(seed=attempt, initMode=start, initSteps=1 + attempt).fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(vectors)
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_ATTEMPTS} attempts")

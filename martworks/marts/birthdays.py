@@ -10,7 +10,7 @@ from martworks.sources.schemas import PEOPLE
 
 _BIRTHDAYS_BY_MONTH = """
     SELECT month(date_from_unix_date(birth_day)) AS month, count(*) AS cnt
-    FROM IDENTIFIER(:people)
+    FROM {people}
     GROUP BY ALL
     ORDER BY month NULLS FIRST
 """
@@ -29,4 +29,4 @@ def declare_people(spark: SparkSession, *, database: str, location: str, people:
 def birthdays_by_month(spark: SparkSession, *, database: str, location: str, people: str) -> DataFrame:
     """Count people by their month of birth, in month order. Unknown births come first, as a null month."""
     table = declare_people(spark, database=database, location=location, people=people)
-    return spark.sql(_BIRTHDAYS_BY_MONTH, args={"people": table})
+    return spark.sql(_BIRTHDAYS_BY_MONTH.format(people=table))

@@ -53,7 +53,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``share`` of each ``node`` after a fixed number of steps from an even start.
+    """The ``share`` of each ``node`` after one or more ``iterations`` from an even start.
 
     ``edges`` has one row per non-null ``source`` and ``target``, with a positive ``weight``. The undamped
     part of every share, and all of a share that has no way out, is spread evenly over the nodes.
@@ -77,8 +77,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     out_of_pool = moves.groupBy("target").agg(pool.alias("source"), (F.sum("part") / node_cnt).alias("part"))
     moves = materialize(moves.unionByName(out_of_pool))
 
-    held = edges.sparkSession.range(1, numPartitions=1).select(pool.alias("source"), F.lit(1.0).alias("held"))
-    for step in range(1, iterations + 1):
+    # At the start the pool holds everything, so its own moves are the first step.
+    held = moves.where("source IS NULL").select("target", "part").toDF("source", "held")
+    for step in range(2, iterations + 1):
         passed = lookup(moves, held, ["source"], "inner", nulls_match=True)
         held = passed.groupBy("target").agg(F.expr("sum(held * part)")).toDF("source", "held")
         if step % _STEPS_PER_PLAN == 0 or step == iterations:
