@@ -39,7 +39,8 @@ def test_tab_files_have_no_quoting_and_keep_empty_rows(spark, tmp_path):
 
 def test_names_survive_an_export(spark, tmp_path):
     names = [" padded ", 'a;"b"', '"', '""', "back\\", "#hash", "a\nb", "a\r\nb", "a\rb", "\\N", "x" * 30000]
-    rows = [(name, number) for number, name in enumerate([*names, None])]
+    invisible = ["\ufeffmark", "nul\x00in", "\x00", "line\u2028break", "\t", " "]
+    rows = [(name, number) for number, name in enumerate([*invisible, *names, "name", None])]
     export_csv(frame(spark, "name string, id bigint", rows), str(tmp_path), ["id"])
     assert_rows(read_headered(spark, str(tmp_path), NAMED), rows)
 

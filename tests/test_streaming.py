@@ -31,8 +31,11 @@ class Site:
         folder = self.folder / name
         (folder / f"{len(list(folder.iterdir()))}.txt").write_text(text)
 
+    def start(self):
+        return self.job(self.spark, **{name: str(self.folder / name) for name in (*self.inputs, "output")})
+
     def run(self):
-        query = self.job(self.spark, **{name: str(self.folder / name) for name in (*self.inputs, "output")})
+        query = self.start()
         query.awaitTermination()
         return query
 
@@ -93,6 +96,18 @@ def test_an_opening_that_arrives_after_the_closing_does_not_reopen_a_rental(site
     assert_rows(job.read("rentals").select("rent_id", "end_rent_dttm"), [(1, day(2)), (2, None)])
 
 
+def test_a_job_with_an_interval_keeps_taking_files(site):
+    job = site(partial(doors.follow_open_cars, pace=Pace(interval="100 milliseconds")), "door_feed")
+    query = job.start()
+    try:
+        for rent_id in (1, 2):
+            job.land("door_feed", signal(rent_id, "opened", day(1), rent_id=rent_id))
+            query.processAllAvailable()
+            assert job.read("cars_left_open").count() == rent_id
+    finally:
+        query.stop()
+
+
 def test_a_batch_is_named_for_its_stream_and_number(site):
     job = site(rentals.follow_rentals, "rent_feed")
     job.land("rent_feed", {"rent_id": 1})
