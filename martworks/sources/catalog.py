@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from martworks.functions.parsing import parse_sql
@@ -22,7 +24,9 @@ def _location(spark: SparkSession, folder: str) -> str:
 
 def _require_located(spark: SparkSession, description: str, name: str, folder: str) -> None:
     (declared,) = [row[1] for row in spark.sql(f"DESCRIBE {description} {name}").collect() if row[0] == "Location"]
-    if Location(spark, declared).canonical() != Location(spark, folder).canonical():
+    # The catalog reports some locations percent-encoded and others as they are.
+    spellings = {Location(spark, spelling).canonical() for spelling in (declared, unquote(declared))}
+    if Location(spark, folder).canonical() not in spellings:
         raise ValueError(f"{name} already exists at {declared}, not at {folder}")
 
 

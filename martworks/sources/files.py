@@ -81,8 +81,12 @@ class Location:
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if overwrite else rename.NONE
-        context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._path, target._path, options)
+        uri, settings = self._fs.getUri(), self._fs.getConf()
+        # FileContext also moves checksum files, but not every file system has a binding for it.
+        if settings.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
+            self._hadoop("FileContext").getFileContext(uri, settings).rename(self._path, target._path, options)
+        else:
+            self._hadoop("FileUtil").rename(self._fs, self._path, target._path, options)
 
     def discard(self) -> None:
         """Remove a working folder that the caller has just made under a name of its own."""

@@ -111,7 +111,7 @@ def test_the_people_table_leaves_its_files_in_place(spark, tmp_path):
     people.mkdir()
     (people / "a.tsv").write_text(f"{2**63 - 1}\t5\t-1\t02\t1\t2\t3\n2\t\t1.0\t\\N\t\t4\t\n3\t\t11016\n")
     before = file_states(people)
-    arguments = {"database": "network", "location": relpath(tmp_path / "database"), "people": relpath(people)}
+    arguments = {"database": "network", "location": relpath(tmp_path / "a database"), "people": relpath(people)}
 
     table = declare_people(spark, **arguments)
     assert_rows(
