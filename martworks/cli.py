@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from typing import Any, get_args, get_type_hints
@@ -141,5 +142,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
 
     options = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("martworks").setLevel(logging.INFO)
     job = COMMANDS[options["command"]]
     _report(job(build_session(), **_arguments(job, options)))

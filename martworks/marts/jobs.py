@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from martworks.marts import stages
 from martworks.marts.publishing import Mart, Parameters
+from martworks.operators.joins import having_key_in
 from martworks.sources.delimited import read_input
 from martworks.sources.files import Location, require_apart
 
@@ -77,12 +78,10 @@ def publish_city_price_spread(
     upstream = Mart(spark, demographics, stages.CITY_DEMOGRAPHICS)
 
     def build() -> DataFrame:
-        return stages.city_price_spread(
-            stages.extreme_cities(upstream.read()),
-            read_input(spark, "cities", cities),
-            stages.price_cells(read_input(spark, "prices", prices), read_input(spark, "watchlist", watchlist)),
-            read_input(spark, "products", products),
-        )
+        chosen = stages.cities_named(stages.extreme_cities(upstream.read()), read_input(spark, "cities", cities))
+        their_prices = having_key_in(read_input(spark, "prices", prices), chosen, ["city_id"])
+        cells = stages.price_cells(their_prices, read_input(spark, "watchlist", watchlist))
+        return stages.city_price_spread(chosen, cells, read_input(spark, "products", products))
 
     inputs = {
         "demographics": demographics,

@@ -47,8 +47,8 @@ def city_price_spread(spark: SparkSession, folder: str, as_of: date = stages.DEF
     """The dearest and cheapest watched product, and their gap, in the demographically extreme cities."""
     data = Dataset(spark, folder)
     cells = materialize(_cells(data))
-    chosen = stages.extreme_cities(materialize(_demographics(data, cells, as_of)))
-    return stages.city_price_spread(chosen, data.table("cities"), cells, data.table("products"))
+    extremes = stages.extreme_cities(materialize(_demographics(data, cells, as_of)))
+    return stages.city_price_spread(stages.cities_named(extremes, data.table("cities")), cells, data.table("products"))
 
 
 def prices_with_average_and_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,13 +158,17 @@ def extreme_cities(demographics: DataFrame) -> DataFrame:
     return flagged.where(" OR ".join(criteria))
 
 
-def city_price_spread(chosen: DataFrame, cities: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
-    """Per chosen ``city_name``, over all ids of that name: the dearest and cheapest product and the gap.
+def cities_named(names: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every ``city_id`` that bears one of the given ``city_name`` values, namesakes included."""
+    return having_key_in(cities.withColumnRenamed("city", "city_name"), names, ["city_name"])
+
+
+def city_price_spread(named_cities: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
+    """Per name in ``cities_named``, over all its ids: the dearest and cheapest product and the gap.
 
     Among equal prices the greatest name is the dearest and the smallest the cheapest. Products without
     a name count for the gap but give no label, and a city with no label at all is left out.
     """
-    ids = having_key_in(cities.withColumnRenamed("city", "city_name"), chosen, ["city_name"])
     names = products.groupBy("product_id").agg(
         F.max("product").alias("greatest_name"), F.min("product").alias("smallest_name")
     )
@@ -177,7 +181,7 @@ def city_price_spread(chosen: DataFrame, cities: DataFrame, cells: DataFrame, pr
         )
     )
     return (
-        lookup(ids, ends, ["city_id"], "inner")
+        lookup(named_cities, ends, ["city_id"], "inner")
         .groupBy("city_name")
         .agg(F.max("dearest").alias("dearest"), F.min("cheapest").alias("cheapest"))
         .selectExpr(

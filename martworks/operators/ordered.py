@@ -7,6 +7,7 @@ window then runs inside each slice, and one summary row per slice passes values
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,6 +25,7 @@ MAX_LARGE_KEYS = 10_000
 
 _SAMPLED_PER_LARGE_KEY = 20
 _SLICE = "_slice"
+_log = logging.getLogger(__name__)
 
 
 def large_key_test(keys: DataFrame) -> Column | None:
@@ -36,7 +38,10 @@ def large_key_test(keys: DataFrame) -> Column | None:
     digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
     sizes = keys.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
     large = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_LARGE_KEYS)
-    return F.expr(f"{digest} IN ({', '.join(f'{row[0]}L' for row in large)})") if large else None
+    if not large:
+        return None
+    _log.info("Slicing %d large keys of %s, of up to about %d rows", len(large), keys.columns, large[0][1] / fraction)
+    return F.expr(f"{digest} IN ({', '.join(f'{row[0]}L' for row in large)})")
 
 
 @dataclass(frozen=True)

@@ -94,7 +94,7 @@ def publish_marts_at_once(spark: SparkSession, *, inputs: MartInputs, as_of: dat
     cells = stages.price_cells(prices, watchlist).persist()
     stats = stages.price_stats(cells)
     demographics = stages.dear_city_demographics(cells, stats, people, city_map, cities, as_of).persist()
-    spread = stages.city_price_spread(stages.extreme_cities(demographics), cities, cells, products)
+    spread = stages.city_price_spread(stages.cities_named(stages.extreme_cities(demographics), cities), cells, products)
 
     marts = {name: open_mart(spark, output, name) for name in MARTS}
     parameters = {**paths, "as_of": as_of.isoformat()}

@@ -7,6 +7,7 @@ that make up the table. Nothing is ever changed in place or removed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from martworks.sources.files import Location
 
 _MONTH = "stored_month"
+_log = logging.getLogger(__name__)
 
 
 class Table:
@@ -121,3 +123,4 @@ class Table:
         }
         (self._root / f"_commits/{commit['version']:012d}.json").write_json(commit, overwrite=False)
         self._commit = commit
+        _log.info("Committed version %d of %s for batch %s", commit["version"], self._root.uri, batch)

@@ -143,9 +143,12 @@ def test_a_price_equal_to_the_rounded_mean_is_not_above_it(spark):
 
 
 def test_a_nameless_product_sets_the_gap_but_gives_no_label(spark):
-    spread = stages.city_price_spread(
+    chosen = stages.cities_named(
         frame(spark, "city_name string", [("Aston",), ("Brill",)]),
         frame(spark, "city string, city_id bigint", [("Aston", 1), ("Aston", 2), ("Brill", 3)]),
+    )
+    spread = stages.city_price_spread(
+        chosen,
         cells(spark, (1, 10, 9), (2, 20, 2), (2, 10, 2), (3, 10, 5)),
         frame(spark, "product string, product_id bigint", [(None, 10), ("milk", 20)]),
     )
