@@ -21,12 +21,12 @@ def connected_groups(memberships: DataFrame, member: str, ties: Sequence[str], n
     """
     smallest = memberships.groupBy(*ties).agg(F.min(member).alias("low"), F.max(member).alias("high"))
     edges = lookup(memberships, smallest.where("low < high").drop("high"), ties, "inner")
-    roots = _as_stars(edges.select(F.col(member).alias("high"), "low").where("low < high")).toDF(member, name)
+    roots = as_stars(edges.select(F.col(member).alias("high"), "low").where("low < high")).toDF(member, name)
     members = memberships.select(member).distinct()
     return members.join(roots, member, "left").withColumn(name, F.coalesce(name, member))
 
 
-def _as_stars(edges: DataFrame) -> DataFrame:
+def as_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges ``high`` > ``low`` until every node points straight at its component's smallest.
 
     Large-star and small-star steps (Kiveris et al., 2014) shorten every chain at once, so even a long
