@@ -6,15 +6,21 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm import byte_bpe
 from martworks.llm.exact_dedup import copy_groups
+from martworks.llm.html_templates import extract_main_text
+from martworks.llm.mixing import Mix, plan_mix
+from martworks.llm.near_dedup import near_copy_classes
+from martworks.llm.prefix_forest import nearest_neighbours
 from martworks.llm.substring_dedup import remove_repeated_passages
 from martworks.llm.suffix_dedup import remove_repeated_bytes
+from martworks.llm.toxicity import ToxicityModel, fit_toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,12 +32,43 @@ def multilingual_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabu
     return byte_bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def held_out() -> Column:
+    """The third of the ids whose labels are kept back for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the folder's labelled documents that are not held out."""
+    return fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out()))
+
+
+def rotating_mix(docs: DataFrame) -> Mix:
+    """As many words as ``docs`` has, from sources weighted 1, 2, 3, 1, ... in order, for at most three epochs."""
+    return plan_mix(docs, F.col("source_rank") % 3 + 1, share=1.0, max_epochs=3)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, on bags of five-word shingles that are at least 0.8 similar."""
+    return near_copy_classes(read_table(spark, folder, "documents"))
+
+
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one holds."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def forest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others found with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
 
@@ -49,6 +86,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether its label was held out."""
+    scored = toxicity_model(spark, folder).with_scores(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur anywhere else."""
     return remove_repeated_bytes(read_table(spark, folder, "documents"), length=400).select(
@@ -60,6 +104,11 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from each document, beside its source's size and target."""
+    return rotating_mix(read_table(spark, folder, "documents")).report()
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and the one of them that stays."""
     return copy_groups(read_table(spark, folder, "documents"))
