@@ -33,10 +33,10 @@ _ROWS_PER_PRODUCT = 256
 class ForestShape:
     """More ``trees`` or more ``candidates`` per query and shard raise recall; the last two bound a task."""
 
-    trees: int = 256
-    candidates: int = 2560
+    trees: int = 512
+    candidates: int = 4096
     shard_rows: int = 16_384
-    block_queries: int = 4096
+    block_queries: int = 2048
     seed: int = 0
 
 
