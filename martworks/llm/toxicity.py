@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from martworks.llm.arrays import HashTable, Words, offsets, owners, scramble, span_hashes, window_hashes
 from martworks.llm.batches import Columns, as_bytes, in_small_batches, map_slices, slices
+from martworks.llm.calibration import Calibration
 from martworks.llm.documents import whole_text
 from martworks.llm.kneser_ney import BigramModel, class_models
 from martworks.operators.rows import union_all
@@ -34,7 +35,7 @@ _FOLDS = 3
 # Model i is trained without fold i, so the last one is trained on all.
 _MODELS = range(_FOLDS + 1)
 _OTHER, _TEXT_START, _FIRST_TERM = 0, 1, 2
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
 # A term needs a likelihood-ratio statistic that chance gives once in 100,000 times, and this ratio of rates.
 _MIN_EVIDENCE, _MIN_RATE_RATIO = 19.5, 4.0
 
@@ -54,25 +55,39 @@ class _Terms:
     def of(cls, texts: pa.Array) -> _Terms:
         plain = [text.translate(_WITHOUT_SIGNS) for text in as_bytes(pc.utf8_lower(texts))]
         words = Words.of([_WIDE_SIGNS.sub(b" ", text) if b"\xc2" in text or b"\xe2" in text else text for text in plain])
-        stems = [span_hashes(words.data, words.starts, np.minimum(words.ends - words.starts, size)) for size in _STEM_BYTES]
+        sizes = words.ends - words.starts
+        # The beginning of a longer word is another term than the word with the same letters.
+        stems = [span_hashes(words.data, words.starts, np.minimum(sizes, stem)) + (sizes > stem) for stem in _STEM_BYTES]
         return cls(words.counts(), [*stems, words.hashes()])
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
+    """The token of each term, and for each token whether it leans to the toxic class (1) or the ordinary (-1)."""
+
     tokens: HashTable
-    size: int
+    leanings: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray) -> _Vocabulary:
-        size = _FIRST_TERM + len(terms)
-        return cls(HashTable.of(np.sort(terms).view(np.uint64), np.arange(_FIRST_TERM, size)), size)
+    def of(cls, terms: np.ndarray, evidence: np.ndarray) -> _Vocabulary:
+        telling = np.abs(evidence) >= _MIN_EVIDENCE
+        tokens = HashTable.of(terms[telling].view(np.uint64), _FIRST_TERM + np.arange(telling.sum()))
+        return cls(tokens, np.append([0] * _FIRST_TERM, np.sign(evidence[telling])).astype(np.int8))
+
+    @property
+    def size(self) -> int:
+        return len(self.leanings)
 
     def bigrams(self, terms: _Terms) -> np.ndarray:
-        """The key of the bigram that ends in each word, a word being read as its longest known term."""
+        """The key of the bigram that ends in each word.
+
+        A word is read as its shortest known term, so that its forms share counts, unless a longer one leans
+        the other way.
+        """
         tokens = np.full(terms.word_counts.sum(), _OTHER)
         for hashes in terms.hashes:
-            tokens = self.tokens.get(hashes, tokens)
+            longer = self.tokens.get(hashes, tokens)
+            tokens = np.where(self.leanings[longer] == self.leanings[tokens], tokens, longer)
         previous = np.append(_TEXT_START, tokens)
         previous[offsets(terms.word_counts)] = _TEXT_START
         return previous[:-1] * self.size + tokens
@@ -96,8 +111,7 @@ class _Contrast:
 @dataclass(frozen=True)
 class ToxicityModel:
     contrast: _Contrast
-    slope: float
-    intercept: float
+    calibration: Calibration
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that each whole ``text`` is toxic, replacing a column of that name.
@@ -114,7 +128,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             ratios = np.concatenate([[], *(self.contrast.per_word(_Terms.of(part)) for part in slices(texts))])
-            return pa.array(np.nan_to_num(_logistic(self.slope * ratios + self.intercept)))
+            return pa.array(np.where(np.isnan(ratios), 0.0, self.calibration.probabilities(np.nan_to_num(ratios))))
 
         return toxicity(F.make_valid_utf8(whole_text()))
 
@@ -136,7 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000
         contrasts = _contrasts(examples, _vocabularies(examples, max_terms))
         tried = map_slices(examples, partial(_unseen_ratios, contrasts=contrasts), "ratio double, toxic boolean")
         ratios, toxic = _arrays(tried.where("NOT isnan(ratio)"))
-    return ToxicityModel(contrasts[-1], *_calibrate(ratios, toxic, class_sizes))
+    return ToxicityModel(contrasts[-1], Calibration.fit(ratios, toxic, class_sizes[True], class_sizes[False]))
 
 
 def _sample(ids: DataFrame, size: int, limit: int) -> DataFrame:
@@ -178,18 +192,19 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[_Vocabulary]:
     with materialized(contexts.groupBy("term").agg(*counts)) as terms:
         totals = terms.agg(*(F.greatest(F.sum(name), F.lit(1)).alias(name) for name in terms.columns[1:])).first()
         evidence = {f"evidence_{model}": _evidence(f"toxic_{model}", f"ordinary_{model}", totals) for model in _MODELS}
-        strongest = F.greatest(*evidence)
+        strongest = F.greatest(*map(F.abs, evidence))
         telling = terms.withColumns(evidence).select("term", *evidence).where(strongest >= _MIN_EVIDENCE)
         hashes, *by_model = _arrays(telling.orderBy(strongest.desc(), "term").limit(max_terms))
-    return [_Vocabulary.of(hashes[evidence >= _MIN_EVIDENCE]) for evidence in by_model]
+    return [_Vocabulary.of(hashes, evidence) for evidence in by_model]
 
 
 def _evidence(toxic: str, ordinary: str, totals: dict[str, int]) -> Column:
-    """The G statistic of a term's counts in the two classes; 0 unless its rates are far enough apart."""
+    """The G statistic of a term's two counts, negative for an ordinary term; 0 unless its rates are far apart."""
     rates = {name: F.col(name) / totals[name] for name in (toxic, ordinary)}
     pooled = (F.col(toxic) + F.col(ordinary)) / (totals[toxic] + totals[ordinary])
     parts = [F.when(rate > 0, F.col(name) * F.log(rate / pooled)).otherwise(0.0) for name, rate in rates.items()]
-    return F.when(F.greatest(*rates.values()) >= _MIN_RATE_RATIO * F.least(*rates.values()), 2 * sum(parts)).otherwise(0.0)
+    far_apart = F.greatest(*rates.values()) >= _MIN_RATE_RATIO * F.least(*rates.values())
+    return F.when(far_apart, 2 * sum(parts) * F.signum(rates[toxic] - rates[ordinary])).otherwise(0.0)
 
 
 def _bigram_counts(batch: pa.RecordBatch, vocabularies: Sequence[_Vocabulary]) -> Columns:
@@ -217,31 +232,3 @@ def _unseen_ratios(batch: pa.RecordBatch, contrasts: Sequence[_Contrast]) -> Col
     terms = _Terms.of(batch["text"])
     ratios = np.choose(batch["fold"].to_numpy(), [contrast.per_word(terms) for contrast in contrasts[:_FOLDS]])
     return {"ratio": ratios, "toxic": batch["toxic"]}
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-def _calibrate(ratios: np.ndarray, toxic: np.ndarray, class_sizes: dict[bool, int]) -> tuple[float, float]:
-    """The slope and intercept of a lightly penalised logistic fit, corrected to the classes' true sizes."""
-    if toxic.all() or not toxic.any():
-        return 0.0, -np.inf
-    scale = np.abs(ratios - np.median(ratios)).mean() or 1.0
-    inputs, penalty = np.stack([ratios / scale, np.ones(len(ratios))], axis=1), np.array([0.1, 1e-3])
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, np.where(toxic, -1, 1) * (inputs @ weights)).sum() + penalty @ weights**2 / 2
-
-    weights = np.zeros(2)
-    for _ in range(50):
-        fitted = _logistic(inputs @ weights)
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + np.diag(penalty)
-        step = np.linalg.solve(curvature, inputs.T @ (fitted - toxic) + penalty * weights)
-        while loss(weights - step) > loss(weights) + 1e-9:
-            step /= 2
-        weights -= step
-    prior = np.log(class_sizes[True] / class_sizes[False])
-    if weights[0] <= 0:
-        return 0.0, prior
-    return weights[0] / scale, weights[1] + prior - np.log(toxic.sum() / (~toxic).sum())
