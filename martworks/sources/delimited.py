@@ -49,7 +49,9 @@ def read_headerless(reader: DataFrameReader | DataStreamReader, path: str, layou
         fields = reader.text(path).selectExpr(*tab_fields_sql(layout))
     else:
         schema = ", ".join(f"{name} string" for name in layout.columns)
-        fields = reader.csv(path, schema=schema, multiLine=layout.has_names, **CSV_DIALECT)
+        # Left to guess, the parser takes the first line break for the row separator, even one inside a name.
+        lines = {"multiLine": True, "lineSep": "\n"} if layout.has_names else {}
+        fields = reader.csv(path, schema=schema, **lines, **CSV_DIALECT)
     return typed(fields, layout)
 
 
