@@ -8,15 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.arithmetic import count_total
 from martworks.functions.times import day_number
 from martworks.operators.joins import lookup
 from martworks.operators.rows import current, filled
 from martworks.sources.scratch import materialize
 
-# The model describes the last year. That also bounds the series from which its nine numbers are fitted.
-MEMORY_DAYS = 364
-_MIN_TREND_DAYS = 56
+# A trend seen over this many days is half believed, a longer one more and a shorter one less.
+_HALF_TRUSTED_DAYS = 56
 
 
 def daily_starts(rent_feed: DataFrame, car_feed: DataFrame) -> DataFrame:
@@ -29,7 +27,9 @@ def daily_starts(rent_feed: DataFrame, car_feed: DataFrame) -> DataFrame:
 def extend_series(totals: np.ndarray, horizon: int) -> np.ndarray:
     """Continue a daily series by a linear trend times a factor for each weekday."""
     past, future = np.arange(len(totals)), len(totals) + np.arange(horizon)
-    trend = np.polyfit(past, totals, 1 if len(totals) >= _MIN_TREND_DAYS else 0)
+    centred = past - past.mean()
+    slope = centred @ totals / (centred @ centred + _HALF_TRUSTED_DAYS**3 / 12)
+    trend = [slope, totals.mean() - slope * past.mean()]
     expected = np.bincount(past % 7, np.polyval(trend, past).clip(min=0), minlength=7)
     weekday_factors = (np.bincount(past % 7, totals, minlength=7) + 1) / (expected + 1)
     return np.polyval(trend, future).clip(min=0) * weekday_factors[future % 7]
@@ -39,21 +39,19 @@ def forecast(starts: DataFrame, first_day: date, horizon: int) -> DataFrame:
     """For each brand with earlier ``daily_starts``, the forecast and actual count of ``horizon`` days.
 
     Single brands are too thin for a trend and a weekly rhythm of their own. So those are fitted to all
-    brands together, and each brand gets its share of the result. Nothing from ``first_day`` on is used.
+    brands together, on one total for every day since the earliest start, and each brand gets its share of
+    the result. Nothing from ``first_day`` on is used.
     """
     starts = materialize(starts)
     first = day_number(first_day)
     history = starts.where(F.col("day") < first)
-    remembered = F.when(F.col("day") >= first - MEMORY_DAYS, F.col("count"))
-
-    # Older days fall onto the first remembered one without their counts, which marks where the series begins.
-    totals = dict(history.groupBy(F.greatest("day", F.lit(first - MEMORY_DAYS))).agg(count_total(remembered)).collect())
+    totals = dict(history.groupBy("day").agg(F.sum("count")).collect())
     series = np.array([totals.get(day, 0) for day in range(min(totals, default=first - 1), first)], dtype=float)
     per_rental = extend_series(series, horizon) / max(series.sum(), 1)
 
     days = (
         history.groupBy("brand")
-        .agg(count_total(remembered).alias("rentals"))
+        .agg(F.sum("count").alias("rentals"))
         .select("*", F.posexplode(F.lit(per_rental.tolist())).alias("offset", "per_rental"))
         .withColumn("day", first + F.col("offset"))
     )

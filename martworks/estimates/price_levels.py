@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,6 @@ _ITERATIONS_PER_PLAN = 5
 _MAX_RESIDUAL = 0.5
 # A city is assumed average with the weight of this many cells.
 _PRIOR_CELLS = 1.0
-_GRID_BLOCKS = 64
 
 
 def log_cells(prices: DataFrame) -> DataFrame:
@@ -84,6 +84,15 @@ def estimate_baskets(cells: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _basket_for_every_city(cities: DataFrame, products: DataFrame) -> DataFrame:
-    """Hand each city the basket block by block, which needs no broadcast; every row made is a result row."""
-    requests = cities.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_GRID_BLOCKS - 1))))
-    return requests.join(products.withColumn("block", F.pmod(F.hash("product_id"), _GRID_BLOCKS)), "block")
+    """Every city with every product, which is the result's own grid.
+
+    Both sides are cut into blocks, so that there are several tiles for each shuffle partition and neither
+    side has to be small.
+    """
+    blocks = 2 * math.isqrt(int(cities.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+
+    def tiled(rows: DataFrame, key: str, other: str) -> DataFrame:
+        own = f"pmod(hash({key}_id), {blocks}) AS {key}_block"
+        return rows.selectExpr("*", own, f"explode(sequence(0, {blocks - 1})) AS {other}_block")
+
+    return tiled(cities, "city", "product").join(tiled(products, "product", "city"), ["city_block", "product_block"])

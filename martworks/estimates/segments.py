@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup
+from martworks.operators.ordered import Ordered, running_sum
 from martworks.sources.scratch import materialize
 
 _MIN_TASKS = 4
@@ -19,14 +20,15 @@ _MAX_ATTEMPTS = 20
 def city_profiles(cells: DataFrame) -> DataFrame:
     """Per city, how far each product's log price lies from that product's mean; 0 where it has none."""
     means = cells.groupBy("product_id").agg(F.avg("value").alias("mean"))
+    in_order = Ordered.of(materialize(means).withColumn("basket", F.lit(0)), ["basket"], ["product_id"])
+    products = in_order.with_running({"place": running_sum(F.lit(1))}).rows().fillna(0, ["place"])
     # Rounding hides the order in which the sums were taken, so equal input gives equal profiles.
-    deviation = F.round(F.col("value") - F.col("mean"), 11)
-    wide = lookup(cells, means, ["product_id"]).groupBy("city_id").pivot("product_id").agg(F.max(deviation))
-    deviations = f"CAST(array({', '.join(f'`{name}`' for name in wide.columns[1:])}) AS array<double>)"
-    return wide.selectExpr(
-        "city_id",
-        f"bigint(size(array_compact({deviations}))) AS product_cnt",
-        f"transform({deviations}, deviation -> coalesce(deviation, 0d)) AS profile",
+    entry = F.struct(F.col("place").cast("int").alias("place"), F.round(F.col("value") - F.col("mean"), 11).alias("by"))
+    cities = lookup(cells, products, ["product_id"]).groupBy("city_id").agg(F.sort_array(F.collect_list(entry)).alias("own"))
+    after_gaps = "transform(own, (e, i) -> array_append(array_repeat(0d, e.place - nvl(get(own, i - 1).place + 1, 0)), e.by))"
+    last_gap = f"array_repeat(0d, {products.count() - 1} - element_at(own, -1).place)"
+    return cities.selectExpr(
+        "city_id", "bigint(size(own)) AS product_cnt", f"concat(flatten({after_gaps}), {last_gap}) AS profile"
     )
 
 

@@ -155,6 +155,13 @@ def test_few_profiles_get_a_segment_each(spark, levels):
     assert {row.segment for row in segments.segment_cities(cells).collect()} == set(range(len(set(levels))))
 
 
+def test_segments_take_any_number_of_products(spark):
+    cells = spark.range(6 * 12_000).selectExpr("id % 6 AS city_id", "id div 6 AS product_id", "double(id % 2) AS value")
+    found = segments.segment_cities(cells.where("city_id > 0 OR product_id BETWEEN 5 AND 11990"), 2).orderBy("city_id")
+    sizes, labels = zip(*found.select("product_cnt", "segment").collect())
+    assert sizes == (11_986, *[12_000] * 5) and labels in ((0, 1) * 3, (1, 0) * 3)
+
+
 def test_payment_model_beats_the_training_share(spark, larger_tables):
     ((share,),) = fetch(larger_tables, f"SELECT avg(is_paid::INT) FROM {sql.FINES} WHERE fixed_dttm < '2022-11-01'")
     scored = queries.fine_payment_model(spark, larger_tables).dropna().select("is_paid", "paid_probability")
@@ -215,6 +222,19 @@ def test_forecast_ignores_the_days_that_it_forecasts(spark, odd_tables):
     assert one.where("forecast_cnt BETWEEN 0 AND 1000").count() == one.count() > 0
 
 
+def test_history_of_any_age_moves_the_forecast(spark):
+    first_day = date(2023, 2, 1)
+
+    def totals(old_count):
+        days = [("new", day_number(first_day) - ago, 5) for ago in range(1, 400)]
+        old_days = [("old", day_number(first_day) - ago, old_count) for ago in range(500, 520)]
+        starts = frame(spark, "brand string, day int, count bigint", days + old_days)
+        return dict(demand.forecast(starts, first_day, 28).groupBy("brand").sum("forecast_cnt").collect())
+
+    few, many = totals(1), totals(9)
+    assert 0 < few["old"] < many["old"] and many["new"] < few["new"]
+
+
 def test_a_weekly_rhythm_on_a_trend_is_continued():
     days = np.arange(378)
     series = (100 + days) * np.where(days % 7 == 5, 2.0, 1.0)
