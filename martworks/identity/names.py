@@ -2,7 +2,8 @@
 
 Names are never compared pair by pair. Each is filed under a few *signatures*, which ignore case, spacing
 and word order: one for the name as it is, and one for each way to leave out a letter. Names that differ
-by a missing, added, replaced or swapped letter share a signature, so grouping finds them.
+by a missing, added, replaced or swapped letter share a signature, so grouping finds them. The same goes
+for residences.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from martworks.sources.scratch import materialize
 
 # In shorter words, one letter makes another name and not a typo.
 MIN_MISSPELT_LENGTH = 4
+# Names that share only one word must be within this many edits, and within a quarter of their length.
+MAX_EDITS = 4
 
 # What each kind of agreement adds to the score of two similar names.
 _BASE_SCORE = 0.4
@@ -25,9 +28,9 @@ _EVIDENCE = {"same_spelling": 0.15, "same_birth_date": 0.35, "same_residence": 0
 _MODULUS = 2**61 - 1
 
 
-def name_words(name: Column) -> Column:
-    """The sorted, lower-case words of a name."""
-    return F.sort_array(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+def name_words(name: Column | str) -> Column:
+    """The lower-case words of a name, as they are written."""
+    return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def with_signatures(rows: DataFrame) -> DataFrame:
@@ -54,47 +57,72 @@ def with_signatures(rows: DataFrame) -> DataFrame:
 def likely_matches(customer_feed: DataFrame, masters: DataFrame) -> DataFrame:
     """Propose pairs of accounts with different ``masters`` as one person, with the evidence and a score.
 
-    Accounts match if any names they ever had share a signature, and either their birth dates are equal,
-    or they had one residence and no two such namesakes there have different birth dates. Each account of
-    a matching set is proposed for the set's first account only, so n look-alikes make n - 1 proposals.
+    Accounts match on any names and residences that they ever had, unless both have birth dates and those
+    differ by more than a swap of day and month. With the birth date or the residence in common, the name
+    may have a typo. With the name in common, the residence may. With both in common, the name may have
+    several, as long as one of its words has at most one.
+
+    Each account of a matching set is proposed only for the set's first account, and for its first without a
+    birth date, so n look-alikes make about n proposals.
     """
     rows = filled(customer_feed, "customer_id")
     details = rows.groupBy("customer_id").agg(*map(last_known, ("full_name", "birth_date", "residence")))
-    accounts = materialize(details.join(masters, "customer_id"))
-
-    home = F.nullif(F.lower(F.trim("residence")), F.lit(""))
-    aliases = rows.select("customer_id", name_words(F.col("full_name")).alias("words"), home.alias("home"))
-    anchors = F.array(F.concat(F.lit("born "), "birth_date"), F.concat(F.lit("living in "), "home"))
-    anchored = (
-        lookup(aliases, accounts.select("customer_id", "master_id", "birth_date"), ["customer_id"])
-        .withColumn("anchor", F.explode(F.array_compact(anchors)))
-        .select("customer_id", "master_id", "birth_date", "words", F.xxhash64("anchor").alias("anchor"))
-        .distinct()
+    day, month = F.day("birth_date"), F.month("birth_date")
+    born = F.year("birth_date") * 10_000 + F.least(day, month) * 100 + F.greatest(day, month)
+    accounts = materialize(details.join(masters, "customer_id").withColumn("born", born))
+
+    aliases = rows.select("customer_id", name_words("full_name").alias("name"), name_words("residence").alias("home"))
+    dated = lookup(aliases.where("size(name) > 0").distinct(), accounts.select("customer_id", "born"), ["customer_id"])
+    filed = materialize(with_signatures(dated.select("*", F.inline(_filings()))).drop("words", "home"))
+
+    holder = F.struct("customer_id", "name")
+    firsts = F.array_compact(F.array(F.min(holder), F.min(F.when(F.isnull("born"), holder))))
+    sets = filed.groupBy("anchor", "signature").agg(firsts.alias("firsts"), F.max("customer_id").alias("last_id"))
+    pairs = (
+        lookup(filed, sets.where("firsts[0].customer_id < last_id"), ["anchor", "signature"], "inner")
+        .withColumn("first", F.explode("firsts"))
+        .where(~F.col("by_one_word") | _few_edits(F.col("name"), F.col("first.name")))
+        .selectExpr("greatest(customer_id, first.customer_id)", "least(customer_id, first.customer_id)")
     )
-    filed = materialize(with_signatures(anchored).drop("words"))
-    sets = (
-        filed.groupBy("anchor", "signature")
-        .agg(
-            F.min("customer_id").alias("match_id"),
-            F.expr("min(master_id) < max(master_id) AND min(birth_date) <=> max(birth_date) AS promising"),
-        )
-        .where("promising")
+    return _scored(pairs.toDF("customer_id", "match_id").distinct(), accounts)
+
+
+def _filings() -> Column:
+    """The ways to file an alias: an ``anchor`` that must be equal, and ``words`` that may have a typo."""
+
+    def filing(kind: str, equal: list[Column | str], words: Column, usable: Column) -> Column:
+        anchor = F.xxhash64(F.lit(kind), *equal).alias("anchor")
+        return F.when(usable, F.struct(anchor, words.alias("words"), F.lit(kind == "both").alias("by_one_word")))
+
+    name, home = F.col("name"), F.col("home")
+    has_birth, has_home = F.isnotnull("born"), F.size(home) > 0
+    whole = F.array(
+        filing("birth", ["born"], name, has_birth),
+        filing("home", [home], name, has_home),
+        filing("name", [F.sort_array(name)], home, has_home),
     )
-    pairs = lookup(filed, sets, ["anchor", "signature"], "inner").select("customer_id", "match_id").distinct()
-    return _scored(pairs, accounts)
+    by_word = F.transform(name, lambda word: filing("both", ["born", home], F.array(word), has_birth & has_home))
+    return F.array_compact(F.concat(whole, by_word))
+
+
+def _few_edits(one: Column, other: Column) -> Column:
+    """Whether two names are close, with their words as written or sorted."""
+    texts = [[F.array_join(words, " ") for words in pair] for pair in ((one, other), map(F.sort_array, (one, other)))]
+    edits = F.least(*(F.levenshtein(*pair) for pair in texts))
+    return edits <= F.least(F.lit(MAX_EDITS), F.length(texts[0][0]) / 4)
 
 
 def _scored(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     others = accounts.select(F.col("customer_id").alias("match_id"), F.struct("*").alias("other"))
     agreements = {
-        "same_spelling": name_words(F.col("full_name")) == name_words(F.col("other.full_name")),
+        "same_spelling": F.sort_array(name_words("full_name")) == F.sort_array(name_words("other.full_name")),
         "same_birth_date": F.col("birth_date") == F.col("other.birth_date"),
         "same_residence": F.col("residence") == F.col("other.residence"),
     }
     score = sum((F.col(flag).cast("int") * weight for flag, weight in _EVIDENCE.items()), F.lit(_BASE_SCORE))
     return (
         lookup(lookup(pairs, accounts, ["customer_id"]), others, ["match_id"])
-        .where("master_id != other.master_id")
+        .where("master_id != other.master_id AND (born = other.born) IS NOT FALSE")
         .select(
             "customer_id",
             F.col("match_id").alias("match_customer_id"),

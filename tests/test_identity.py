@@ -28,7 +28,7 @@ def test_misspelt_and_reordered_names_match_on_one_birth_date(spark):
     assert_rows(found, [(number, 0) for number in range(1, 6)])
 
 
-def test_a_residence_stands_in_for_a_missing_birth_date_only_without_doubt(spark):
+def test_a_residence_stands_in_for_a_missing_birth_date_even_beside_a_namesake(spark):
     found = matches(
         spark,
         ("Marta Lind", BORN, "Aston"),
@@ -37,8 +37,25 @@ def test_a_residence_stands_in_for_a_missing_birth_date_only_without_doubt(spark
         ("Oskar Berg", BORN, "Aston"),
         ("Oskar Berg", date(1999, 1, 1), "Aston"),
         ("Oskar Berg", None, "Aston"),
+        ("Oskar Berg", None, "Aston"),
+    )
+    assert_rows(found, [(1, 0), (5, 3), (5, 4), (6, 3), (6, 5)])
+
+
+def test_swapped_dates_several_typos_and_misspelt_residences_match(spark):
+    found = matches(
+        spark,
+        ("Ingrid Holm", date(1975, 3, 11), "Aston"),
+        ("Ingrid Holm", date(1975, 11, 3), "Brill"),
+        ("Konstantin Weber", BORN, "Corby"),
+        ("Konstatnin Veber", BORN, "Corby"),
+        ("Konstentyn Weber", BORN, "Corby"),
+        ("Katharina Weber", BORN, "Corby"),
+        ("Pavel Novak", None, "Upper Dunton"),
+        ("Novak Pavel", None, "Upper Duntn"),
+        ("Pavel Novak", None, "Lower Dunton"),
     )
-    assert_rows(found, [(1, 0)])
+    assert_rows(found, [(1, 0), (3, 2), (4, 2), (7, 6)])
 
 
 def test_accounts_that_share_a_document_are_not_proposed(spark):
@@ -49,8 +66,9 @@ def test_a_crowd_of_look_alikes_gives_one_proposal_each(spark):
     assert_rows(matches(spark, *[("Marta Lind", BORN)] * 300), [(number, 0) for number in range(1, 300)])
 
 
-def test_proposals_are_unique_and_scored(spark, any_tables):
+def test_proposals_are_unique_and_scored(spark, any_tables, sample_tables):
     rows = customer_fuzzy_matches(spark, any_tables).collect()
+    assert rows or any_tables != sample_tables
     assert len({(row.customer_id, row.match_customer_id) for row in rows}) == len(rows)
     assert all(row.match_customer_id < row.customer_id and 0 < row.score <= 1 for row in rows)
 
