@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.rows import filled
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -19,8 +21,12 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning. A grouping by the key before or after the join would prevent
-    that. ``greatest(key, key)`` is the same key in a form that no such grouping matches.
+    that. ``greatest(key, key)`` is the same key in a form that no such grouping matches. It also hides the
+    key from the optimizer, so where no key can be hot, a plain join is better.
     """
+    if not nulls_match:
+        table = filled(table, *keys)
+        rows = filled(rows, *keys) if how in ("inner", "left_semi") else rows
     renamed = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     tests = [f"greatest(`{key}`, `{key}`) {equals} greatest(`{other}`, `{other}`)" for key, other in renamed.items()]

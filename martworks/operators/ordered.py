@@ -19,29 +19,31 @@ from martworks.operators.rows import filled
 from martworks.sources.scratch import materialize
 
 LARGE_KEY_ROWS_SETTING = "spark.martworks.largeKeyRows"
-DEFAULT_LARGE_KEY_ROWS = 10_000
-# A key that is not among this many of the largest holds less than a 10,000th of the rows.
-MAX_LARGE_KEYS = 10_000
+MIN_LARGE_KEY_ROWS = 10_000
 
 _SAMPLED_PER_LARGE_KEY = 20
-_SLICE = "_slice"
+_SLICE, _KEY_HASH = "_slice", "_key_hash"
 _log = logging.getLogger(__name__)
 
 
-def large_key_test(keys: DataFrame) -> Column | None:
-    """A test for the rows of those keys that occur very often in ``keys``; None if no key does.
+def large_keys(keys: DataFrame) -> DataFrame | None:
+    """The hashes of those keys that occur very often in ``keys``; None if no key does.
 
+    Unless the session sets a number of rows, a key is large if it fills half an average shuffle partition.
     The sample only decides how a key is processed, never what its result is.
     """
-    threshold = int(keys.sparkSession.conf.get(LARGE_KEY_ROWS_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_LARGE_KEY / threshold)
-    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
-    sizes = keys.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
-    large = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_LARGE_KEYS)
-    if not large:
+    settings = keys.sparkSession.conf
+    configured = settings.get(LARGE_KEY_ROWS_SETTING, None)
+    least_rows = int(configured or MIN_LARGE_KEY_ROWS)
+    fraction = min(1.0, _SAMPLED_PER_LARGE_KEY / least_rows)
+    sizes = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns).alias(_KEY_HASH)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    half_partition = 0 if configured else (total or 0) / int(settings.get("spark.sql.shuffle.partitions")) / 2
+    threshold = max(least_rows * fraction, half_partition)
+    if (largest or 0) < threshold:
         return None
-    _log.info("Slicing %d large keys of %s, of up to about %d rows", len(large), keys.columns, large[0][1] / fraction)
-    return F.expr(f"{digest} IN ({', '.join(f'{row[0]}L' for row in large)})")
+    _log.info("Slicing the large keys of %s, of up to about %d rows", keys.columns, largest / fraction)
+    return materialize(sizes.where(F.col("count") >= threshold).select(_KEY_HASH))
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,15 @@ class Ordered:
         If they are costly to compute, pass ``sized_by``: one or more key columns of the input that they
         derive from, which is then sampled in their place.
         """
-        is_large = large_key_test(rows.select(*keys) if sized_by is None else sized_by)
-        if is_large is None:
+        sampled = rows.select(*keys) if sized_by is None else sized_by
+        large = large_keys(sampled)
+        if large is None:
             return cls(keys, order, rows, None)
+        is_large = F.xxhash64(*sampled.columns) == F.col(_KEY_HASH)
         # The cuts come from a sample. Storing the slices fixes them for all readers and retries.
-        slices = rows.where(is_large).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(keys, order, rows.where(~is_large), materialize(slices))
+        slices = rows.join(large, is_large, "left_semi").repartitionByRange(*keys, *order)
+        whole = rows.join(large, is_large, "left_anti")
+        return cls(keys, order, whole, materialize(slices.withColumn(_SLICE, F.spark_partition_id())))
 
     def rows(self) -> DataFrame:
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))

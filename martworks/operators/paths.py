@@ -1,8 +1,9 @@
 """What each source reaches along a chain of many-to-many links, counted once however it is reached.
 
 Listing all paths is quadratic at a busy node: everyone who comes to it is paired with everything
-behind it. So paths stop at the busiest nodes. What lies behind those is listed once for each *route*,
-a set of busy nodes, and shared by all sources that come to just that set.
+behind it. So paths stop at busy nodes, however many there are. The sources that come to just the same
+stops share a *route*, and the nodes behind just the same stops form a *bundle* that is added up once.
+Only routes and bundles are paired.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from martworks.operators.joins import lacking_key_in, lookup
 from martworks.sources.scratch import materialize
 
 BUSY_FAN_OUT = 64
-# Bounds the length of a route. Paths through any further busy nodes are listed like all others.
-MAX_BUSY_NODES = 256
 
 
 @dataclass(frozen=True)
@@ -42,19 +41,17 @@ class Reach:
     def then(self, link: DataFrame, busy_fan_out: int = BUSY_FAN_OUT) -> Reach:
         """Follow one more link: distinct non-null pairs of a node and a next node."""
         link = link.toDF("node", "next")
-        fan_outs = link.groupBy("node").count().where(F.col("count") > busy_fan_out)
-        busy = [row.node for row in fan_outs.orderBy(F.desc("count"), "node").take(MAX_BUSY_NODES)]
-        is_busy = F.col("node").isin(busy)
+        busy = materialize(link.groupBy("node").count().where(F.col("count") > busy_fan_out).select("node"))
 
         def advance(pairs: DataFrame, owner: str) -> DataFrame:
             return pairs.join(link, "node").select(owner, F.col("next").alias("node")).distinct()
 
-        listed = materialize(advance(self.listed.where(~is_busy), "source"))
+        listed = materialize(advance(lookup(self.listed, busy, ["node"], "left_anti"), "source"))
         stops, behind = self.stops, None if self.behind is None else advance(self.behind, "stop")
-        if busy:
+        if not busy.isEmpty():
             stop = F.concat_ws(":", F.lit(self.hop), "node").alias("stop")
-            new_stops = self.listed.where(is_busy).select("source", stop)
-            new_behind = link.where(is_busy).select(stop, F.col("next").alias("node"))
+            new_stops = lookup(self.listed, busy, ["node"], "left_semi").select("source", stop)
+            new_behind = lookup(link, busy, ["node"], "left_semi").select(stop, F.col("next").alias("node"))
             stops = new_stops if stops is None else stops.unionByName(new_stops)
             behind = new_behind if behind is None else behind.unionByName(new_behind)
         return Reach(listed, stops, behind, self.hop + 1)
@@ -73,12 +70,21 @@ class Reach:
         if self.stops is None:
             return amounts_of(self.listed, "source").groupBy("source").agg(*sums)
 
-        routes = self.stops.groupBy("source").agg(F.sort_array(F.collect_set("stop")).alias("stops"))
-        routes = materialize(routes.withColumn("route", F.sha2(F.to_json("stops"), 256)))
-        route_stops = routes.select("route", "stops").distinct().select("route", F.explode("stops").alias("stop"))
-        shared = materialize(route_stops.join(self.behind, "stop").select("route", "node").distinct())
+        routes, route_stops = _by_same_stops(self.stops, "source", "route")
+        bundles, bundle_stops = _by_same_stops(self.behind, "node", "bundle")
+        shared = materialize(route_stops.join(bundle_stops, "stop").select("route", "bundle").distinct())
+        per_bundle = amounts_of(bundles, "bundle").groupBy("bundle").agg(*sums)
+        per_route = lookup(shared, per_bundle, ["bundle"]).groupBy("route").agg(*sums)
 
-        routes = routes.drop("stops")
-        own = lacking_key_in(lookup(self.listed, routes, ["source"]), shared, ["route", "node"])
-        by_route = lookup(routes, amounts_of(shared, "route").groupBy("route").agg(*sums), ["route"], "inner")
-        return amounts_of(own, "source").unionByName(by_route.drop("route")).groupBy("source").agg(*sums)
+        labelled = lookup(lookup(self.listed, routes, ["source"]), bundles, ["node"])
+        own = amounts_of(lacking_key_in(labelled, shared, ["route", "bundle"]), "source")
+        by_route = lookup(routes, per_route, ["route"], "inner").drop("route")
+        return own.unionByName(by_route).groupBy("source").agg(*sums)
+
+
+def _by_same_stops(pairs: DataFrame, member: str, group: str) -> tuple[DataFrame, DataFrame]:
+    """Each member's group, named by a 128-bit hash of its set of stops, and the stops of each group."""
+    name = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "stop")).alias(half) for half in ("high", "low")))
+    groups = materialize(pairs.groupBy(member).agg(name.alias(group)))
+    firsts = groups.groupBy(group).agg(F.min(member).alias(member))
+    return groups, lookup(pairs, firsts, [member], "inner").select(group, "stop")

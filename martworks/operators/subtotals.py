@@ -13,12 +13,16 @@ def with_subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], measure
 
     Columns that a level leaves out are null. Unlike a rollup's, the total is there even without rows.
     """
+    groupings = {**levels, "total": []}
     columns = list(dict.fromkeys(name for grouping in levels.values() for name in grouping))
 
     def grouping_id(grouping: Sequence[str]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouping)
 
-    level = F.coalesce(*(F.when(F.grouping_id() == grouping_id(grouping), name) for name, grouping in levels.items()))
-    grouped = rows.groupingSets(list(levels.values()), *columns).agg(level.alias("level"), *measures)
-    total = rows.agg(F.lit("total").alias("level"), *measures)
-    return grouped.unionByName(total, allowMissingColumns=True).select("level", *columns, *total.columns[1:])
+    level = F.coalesce(*(F.when(F.grouping_id() == grouping_id(found), name) for name, found in groupings.items()))
+    grouped = rows.groupingSets(list(groupings.values()), *columns).agg(level.alias("level"), *measures)
+    # The total of no rows costs no scan, and stands in only if there is no other.
+    of_nothing = rows.limit(0).agg(F.lit("total").alias("level"), *measures)
+    names = of_nothing.columns[1:]
+    both = grouped.withColumn("_rank", F.lit(1)).unionByName(of_nothing.withColumn("_rank", F.lit(0)), True)
+    return both.groupBy("level", *columns).agg(*(F.max_by(name, "_rank").alias(name) for name in names))

@@ -28,7 +28,7 @@ def _rental_measures() -> list[Column]:
 def by_brand_and_category(rent_feed: DataFrame, car_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """Rentals, renters and revenue by car brand and the renter's licence category; unknown ones are null."""
     holders = current(customer_feed, "customer_id", "licence_id")
-    categories = lookup(holders, current(customer_feed, "licence_id", "category"), ["licence_id"])
+    categories = holders.join(current(customer_feed, "licence_id", "category"), "licence_id", "left")
     rentals = current(rent_feed, "rent_id", "customer_id", "car_id", "cost")
     branded = lookup(rentals, current(car_feed, "car_id", "brand"), ["car_id"])
     return lookup(branded, categories, ["customer_id"]).groupBy("brand", "category").agg(*_rental_measures())
