@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,16 @@ from martworks.catalogue import QUERIES
 from martworks.marts import birthdays, ingest, jobs
 from martworks.plans.marts import publish_marts_at_once, refresh_marts
 from martworks.plans.star import load_star, star_row_counts
-from martworks.plans.vault import load_vault, vault_row_counts
+from martworks.plans.vault import load_vault, vault_row_counts, withdraw_deliveries
 from martworks.session import build_session
+from martworks.sources.catalog import declare_stored_tables, qualified
 from martworks.sources.dataset import Dataset
 from martworks.sources.files import require_apart
 from martworks.sources.table import Table
+from martworks.star.model import Star
 from martworks.streaming import doors, marts, pickups, rentals
+from martworks.vault.model import Vault, Withdrawal
+from martworks.vault.to_star import publish_star
 
 
 def load_star_batch(spark: SparkSession, *, feeds: str, output: str, batch: str) -> DataFrame:
@@ -37,14 +41,37 @@ def load_vault_batch(spark: SparkSession, *, feeds: str, output: str, batch: str
     return vault_row_counts(load_vault(spark, Dataset(spark, feeds).feeds(), output, batch))
 
 
+def withdraw_from_vault(
+    spark: SparkSession, *, feeds: str, vault: str, source: str, since: datetime, until: datetime
+) -> DataFrame:
+    """Back one source's loads of a period out of the vault. The feeds must hold all records loaded so far."""
+    require_apart(spark, vault, [feeds])
+    withdrawal = Withdrawal(source, since, until)
+    return vault_row_counts(withdraw_deliveries(spark, Dataset(spark, feeds).feeds(), vault, withdrawal))
+
+
+def derive_star(spark: SparkSession, *, vault: str, output: str, rates_at: datetime) -> DataFrame:
+    """Replace the tables of a star with those derived from the vault."""
+    require_apart(spark, output, [vault])
+    publish_star(Vault(spark, vault), Star(spark, output), rates_at)
+    return star_row_counts(Star(spark, output))
+
+
+def run_sql(spark: SparkSession, *, tables: str, database: str, location: str, statement: str) -> DataFrame:
+    """Declare the stored tables of a folder in a database at the location, and run a SQL statement on them."""
+    declare_stored_tables(spark, tables=tables, database=database, location=location)
+    spark.sql(f"USE {qualified(database)}")
+    return spark.sql(statement)
+
+
 def compact_table(spark: SparkSession, *, table: str) -> None:
     """Merge the small files that appends have left in a stored table."""
     Table(spark, table).compact()
 
 
-def list_unused_folders(spark: SparkSession, *, table: str) -> str:
-    """List the folders that a stored table no longer needs. They can be removed while no job uses it."""
-    return "\n".join(Table(spark, table).unused_folders())
+def list_unused_paths(spark: SparkSession, *, table: str) -> str:
+    """List what a stored table no longer needs. It can be removed while no job uses it."""
+    return "\n".join(Table(spark, table).unused_paths())
 
 
 def run_query(spark: SparkSession, *, name: str, tables: str, output: str | None = None) -> DataFrame | None:
@@ -65,8 +92,11 @@ COMMANDS: Mapping[str, Callable[..., Any]] = {
     "birthdays": birthdays.birthdays_by_month,
     "load-star": load_star_batch,
     "load-vault": load_vault_batch,
+    "withdraw": withdraw_from_vault,
+    "derive-star": derive_star,
+    "sql": run_sql,
     "compact": compact_table,
-    "unused-folders": list_unused_folders,
+    "unused-paths": list_unused_paths,
     "query": run_query,
     "follow-price-stats": marts.follow_price_stats,
     "follow-city-demographics": marts.follow_city_demographics,
@@ -87,6 +117,7 @@ _OPTIONS = {
     int: {"type": int},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]"},
     timedelta: {"type": minutes, "metavar": "MINUTES"},
 }
 

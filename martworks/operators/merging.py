@@ -1,48 +1,74 @@
 """Applying a batch to a stored table.
 
-Only the keys that a batch touches are regrouped; all other rows are carried over as they are. Every
-merge is idempotent, so a batch may be replayed at any later time. With a ``batch`` name, a table that
-has just taken that batch is not even read, which lets a stopped job resume where it was.
+Only the keys that a batch touches are regrouped, and only the files that hold a changed row are rewritten.
+Every merge is idempotent: a batch may be replayed at any later time, and then writes no data. With a
+``batch`` name, a table that has just taken that batch is not even read, which lets a stopped job resume
+where it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.functions.times import epoch_micros
 from martworks.operators.history import build_history
-from martworks.operators.joins import having_key_in, lacking_key_in, lookup
+from martworks.operators.joins import having_key_in, lacking_key_in
 from martworks.operators.rows import filled, latest
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.scratch import materialized
-from martworks.sources.table import Table
+from martworks.sources.table import FILE_NAME_SQL, Table
 
+_MAX_RANGES = 32
+# Keys in one band lie within a four-thousandth of each other, which bounds the number of bands.
+_BANDS_PER_E_FOLD = 4096
 
-def touched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch. The first key column must be an id.
 
-    The batch's range of ids is pushed into the scan. Where ids grow over time, that skips all older files.
+def key_ranges(changes: DataFrame, key: str) -> Column:
+    """A test that every non-null ``key`` of a batch passes, and that Parquet can apply to its statistics.
+
+    It is a few ranges that leave out the widest gaps, so one late row adds only a range of its own.
+    The key is an id or a timestamp.
     """
-    lowest, highest = changes.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return having_key_in(stored.where(F.col(keys[0]).between(lowest, highest)), changes, keys)
+    is_time = dict(changes.dtypes)[key] == "timestamp_ntz"
+    number = (epoch_micros(key) if is_time else F.col(key)).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
+    spans = sorted(row[1:] for row in filled(changes, key).groupBy(band).agg(F.min(key), F.max(key)).collect())
+    if not spans:
+        return F.lit(False)
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _MAX_RANGES - 1]
+    literal = "TIMESTAMP_NTZ '{}'" if is_time else "{}L"
+    test = f"`{key}` >= {literal} AND `{key}` <= {literal}"
+    cuts = pairwise([0, *sorted(widest), len(spans)])
+    return F.expr(" OR ".join(test.format(spans[first][0], spans[end - 1][1]) for first, end in cuts))
 
 
-def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-    """Put ``rows`` in the place of the stored rows with the same non-null keys.
+def touched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch. Files sorted by the first key column are mostly skipped."""
+    return having_key_in(stored.where(key_ranges(changes, keys[0])), changes, keys)
 
-    In a table stored by month, only the months that lose or gain a row are rewritten.
-    """
-    if not table.exists:
+
+def unlike_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of ``rows`` that are not stored just as they are."""
+    return lacking_key_in(rows, stored, rows.columns, nulls_match=True)
+
+
+def replace_keys(
+    table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None, removed: DataFrame | None = None
+) -> None:
+    """Put ``rows`` in the place of the stored rows with the same non-null keys, or with a key of ``removed``."""
+    if not table.files():
         table.replace(rows, batch)
         return
     with materialized(rows) as added:
-        if table.by_month_of in (None, *keys):
-            months = table.months_of(added)
-        else:
-            months = table.months_of(added.unionByName(having_key_in(table.read(), added, keys)))
-        table.replace(added, batch, months, carried=lacking_key_in(table.read(months), added, keys))
+        gone = added.select(*keys) if removed is None else added.select(*keys).union(removed.select(*keys))
+        placed = table.read().selectExpr(*keys, f"{FILE_NAME_SQL} AS _file")
+        files = [file for (file,) in touched_rows(placed, gone, keys).select("_file").distinct().collect()]
+        merged = added.unionByName(lacking_key_in(table.read_files(files), gone, keys)) if files else added
+        table.replace_files(files, merged.select(*table.schema.names), batch)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
@@ -58,15 +84,19 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | N
     replace_keys(table, winners.where("NOT _stored").select(*changes.columns), keys, batch)
 
 
+def unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, one per non-null key, whose key is not stored yet."""
+    if not table.exists:
+        return rows
+    # Narrowing the table to the batch's keys first lets a small batch pass without shuffling the table.
+    seen = touched_rows(table.read().select(*keys), rows, keys)
+    return rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+
+
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-    """Append those of ``rows``, one per key, whose key is not stored yet. Stored rows are never altered."""
-    if table.has_batch(batch):
-        return
-    if table.exists:
-        # Narrowing the table to the batch's keys first lets a small batch pass without shuffling the table.
-        seen = having_key_in(table.read().select(*keys), rows, keys)
-        rows = lookup(rows, seen, keys, "left_anti")
-    table.append(rows, batch)
+    """Append the ``unseen`` rows. Stored rows are never altered."""
+    if not table.has_batch(batch):
+        table.append(unseen(table, rows, keys), batch)
 
 
 def merge_history(
@@ -76,23 +106,29 @@ def merge_history(
     keys: Sequence[str],
     tracked: Sequence[str],
     carried: Sequence[str] = (),
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda versions: versions,
     batch: str | None = None,
 ) -> None:
     """Apply new and late changes to a history, with the same result as building it from all changes.
 
     The history alone is not enough for that: A on days 1 and 3 is one version, yet a late B on day 2
-    must give A, B, A. So every change is kept in ``log``, and the touched keys are rebuilt from there.
-    ``finish`` may add columns to the rebuilt versions, which then need not pass through the shuffles.
+    must give A, B, A. So every change is kept once in ``log``, and the keys with an unseen change are rebuilt
+    from there. The log is written last, so after a stop those changes are still unseen. ``finish`` may add
+    columns to the rebuilt versions, which then need not pass through the shuffles.
     """
-    if history.has_batch(batch):
+    if log.has_batch(batch):
+        return
+    changes = filled(changes, *keys).select(*dict.fromkeys([*keys, *CHANGE_ORDER, *tracked, *carried]))
+    if not log.exists:
+        if not history.has_batch(batch):
+            history.replace(finish(build_history(changes, keys, tracked, carried)), batch)
+        log.append(changes.distinct(), batch)
         return
-    changes = filled(changes, *keys).select(*keys, *CHANGE_ORDER, *tracked, *carried)
-    if not log.has_batch(batch):
-        log.append(changes, batch)
-    touched = touched_rows(log.read(), changes, keys) if history.exists else log.read()
-    versions = build_history(touched, keys, tracked, carried)
-    replace_keys(history, finish(versions) if finish else versions, keys, batch)
+    with materialized(unseen(log, changes.distinct(), [*keys, *CHANGE_ORDER])) as fresh:
+        if not history.has_batch(batch):
+            logged = touched_rows(log.read(), fresh, keys).unionByName(fresh)
+            replace_keys(history, finish(build_history(logged, keys, tracked, carried)), keys, batch)
+        log.append(fresh, batch)
 
 
 def with_outcome(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:

@@ -3,16 +3,35 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.operators.rows import union_all
 from martworks.plans.star import load_star, star_row_counts
-from martworks.plans.vault import load_vault, vault_row_counts
+from martworks.plans.vault import load_vault, vault_row_counts, withdraw_deliveries
+from martworks.sources.catalog import declare_stored_tables
 from martworks.sources.dataset import DEFAULT_CUTOFF, Dataset, load_batches
-from martworks.sources.scratch import scratch_path
+from martworks.sources.scratch import materialize, scratch_path
 from martworks.star.model import CLOSINGS, Star
 from martworks.star.reading import rentals_with, through_bridge
+from martworks.vault.model import TABLES, Withdrawal
+from martworks.vault.queries import DEFAULT_RATE_TIME
+from martworks.vault.to_star import publish_star
+from martworks.vault.withdrawals import differences
+
+DEFAULT_WITHDRAWAL = Withdrawal("backfill", datetime(2023, 2, 1), datetime(2023, 3, 1))
+
+# Rentals are summed up per customer first, so a corporate account is one row in the joins.
+REVENUE_BY_LICENCE_CATEGORY = """
+SELECT category, sum(rent_cnt) AS rent_cnt, count_if(rentals.customer_id != -1) AS customer_cnt,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(28, 2)) AS revenue
+FROM (SELECT customer_id, count(*) AS rent_cnt, sum(cost) AS revenue FROM {star}.fct_rent GROUP BY customer_id) rentals
+LEFT JOIN {star}.dim_customer customers ON customers.customer_id = rentals.customer_id AND customers.customer_id != -1
+LEFT JOIN {star}.dim_licence USING (licence_id)
+GROUP BY category
+"""
 
 
 def _loaded_star(spark: SparkSession, folder: str) -> Star:
@@ -28,7 +47,7 @@ def star_incremental_load(spark: SparkSession, folder: str, cutoff: datetime = D
     """Load the whole dimensional model up to the cutoff, merge the rest into all tables, and return the fact."""
     output = scratch_path(spark, "star")
     initial, increment = load_batches(Dataset(spark, folder).feeds(), [cutoff]).values()
-    load_star(spark, initial, output, batch="initial", verify=False)
+    load_star(spark, initial, output, batch="initial")
     return rentals_with(load_star(spark, increment, output, batch="increment"))
 
 
@@ -46,5 +65,26 @@ def vault_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTO
     """Load the whole vault up to the cutoff and then the rest, and count the rows of its 18 stored tables."""
     output = scratch_path(spark, "vault")
     initial, increment = load_batches(Dataset(spark, folder).feeds(), [cutoff]).values()
-    load_vault(spark, initial, output, batch="initial", verify=False)
+    load_vault(spark, initial, output, batch="initial")
     return vault_row_counts(load_vault(spark, increment, output, batch="increment"))
+
+
+def vault_delivery_rollback(spark: SparkSession, folder: str, withdrawal: Withdrawal = DEFAULT_WITHDRAWAL) -> DataFrame:
+    """Load the whole vault, back faulty deliveries out of it, and tell what that did to each of its 18 tables."""
+    feeds = Dataset(spark, folder).feeds()
+    vault = load_vault(spark, feeds, scratch_path(spark, "vault"), batch="all", verify=False)
+    before = {spec: vault.read(spec) for spec in TABLES}
+    return differences(before, withdraw_deliveries(spark, feeds, vault.folder, withdrawal))
+
+
+def warehouse_sql_report(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Revenue by licence category after each of two loads, asked in plain SQL of the star derived from the vault."""
+    database, location, vault_folder = f"warehouse_{uuid4().hex}", scratch_path(spark, "sql"), scratch_path(spark, "vault")
+    star, reports = Star(spark, scratch_path(spark, "star")), []
+    for number, (batch, feeds) in enumerate(load_batches(Dataset(spark, folder).feeds(), [cutoff]).items(), 1):
+        publish_star(load_vault(spark, feeds, vault_folder, batch), star, DEFAULT_RATE_TIME)
+        for tables in (vault_folder, star.folder):
+            declare_stored_tables(spark, tables=tables, database=database, location=location)
+        report = spark.sql(REVENUE_BY_LICENCE_CATEGORY.format(star=database))
+        reports.append(materialize(report.select(F.lit(number).alias("batch_no"), "*")))
+    return union_all(reports)

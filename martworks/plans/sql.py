@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from martworks.sources.sql import CARS, CUSTOMERS, DOOR_EVENTS, FINES, JOBS, LICENCES, RATES, RENTALS
+from martworks.sources.schemas import FEEDS
+from martworks.sources.sql import CARS, CUSTOMERS, DOOR_EVENTS, FINES, JOBS, LICENCES, RATES, RENTALS, total
 from martworks.star.sql import FCT_RENT_BUILD
 from martworks.vault import sql as vault
-from martworks.vault.model import HUBS, LINKS
+from martworks.vault.model import HUBS, LINKS, TABLES
 
 
 def _counts(tables: Mapping[str, str]) -> str:
@@ -46,18 +47,60 @@ LEFT JOIN {LICENCES} l ON l.licence_id = c.licence_id
 GROUP BY ALL
 """
 
-VAULT_LOAD = _counts(
-    {
-        **{hub.name: f"({vault.VAULT_HUBS_LOAD}) WHERE hub_name = '{hub.name}'" for hub in HUBS},
-        **{link.name: f"({vault.VAULT_LINKS_LOAD}) WHERE link_name = '{link.name}'" for link in LINKS},
-        "s_customer_info": CUSTOMERS,
-        "s_licence_info": LICENCES,
-        "s_car_info": CARS,
-        "s_rent_info": RENTALS,
-        "s_maintenance_info": JOBS,
-        "s_customer_fine": f"({vault.SAT_CUSTOMER_FINE_LOAD})",
-        "s_car_cost": RATES,
-        "s_customer_isactive": f"({vault.SAT_CUSTOMER_ACTIVITY_LOAD})",
-        "s_rent_is_car_opened": f"({vault.SAT_DOOR_STATE_LOAD})",
-    }
+_VAULT_ROWS = {
+    **{
+        hub.name: f"(SELECT business_id AS {hub.id} FROM ({vault.VAULT_HUBS_LOAD}) WHERE hub_name = '{hub.name}')"
+        for hub in HUBS
+    },
+    **{
+        link.name: f"""(
+            SELECT left_id AS {link.left.id}, right_id AS {link.right.id}
+            FROM ({vault.VAULT_LINKS_LOAD}) WHERE link_name = '{link.name}')"""
+        for link in LINKS
+    },
+    "s_customer_info": CUSTOMERS,
+    "s_licence_info": LICENCES,
+    "s_car_info": CARS,
+    "s_rent_info": RENTALS,
+    "s_maintenance_info": JOBS,
+    "s_customer_fine": f"({vault.SAT_CUSTOMER_FINE_LOAD})",
+    "s_car_cost": RATES,
+    "s_customer_isactive": f"({vault.SAT_CUSTOMER_ACTIVITY_LOAD})",
+    "s_rent_is_car_opened": f"({vault.SAT_DOOR_STATE_LOAD})",
+}
+_VAULT_COSTS = {"s_car_cost": "cost_per_hour"} | dict.fromkeys(["s_rent_info", "s_maintenance_info", "s_customer_fine"], "cost")
+
+VAULT_LOAD = _counts(_VAULT_ROWS)
+
+
+def _over_records(condition: str, query: str) -> str:
+    """The query as if the feeds held only the records that meet the condition."""
+    feeds = ", ".join(f"{name} AS NOT MATERIALIZED (SELECT * FROM main.{name} WHERE {condition})" for name in FEEDS)
+    return f"(WITH {feeds} SELECT * FROM ({query}))"
+
+
+_REMAINING = "NOT (source_id = 'backfill' AND date_trunc('month', load_dttm) = DATE '2023-02-01')"
+
+VAULT_DELIVERY_ROLLBACK = " UNION ALL ".join(
+    f"""
+    SELECT '{spec.name}' AS table_name, count(is_stored) AS row_cnt, count(*) - count(is_stored) AS removed_cnt,
+           count(*) - count(was_stored) AS added_cnt, {total(_VAULT_COSTS.get(spec.name, "0"))} AS cost_sum
+    FROM (SELECT {", ".join(spec.key)}, true AS was_stored FROM {_VAULT_ROWS[spec.name]})
+    FULL JOIN {_over_records(_REMAINING, f"SELECT *, true AS is_stored FROM {_VAULT_ROWS[spec.name]}")}
+        USING ({", ".join(spec.key)})
+    """
+    for spec in TABLES
+)
+
+_REVENUE_BY_CATEGORY = f"""
+SELECT l.category, count(*) AS rent_cnt, count(DISTINCT c.customer_id) AS customer_cnt, {total("cost")} AS revenue
+FROM ({vault.VAULT_TO_STAR}) r
+LEFT JOIN {CUSTOMERS} c ON c.customer_id = nullif(r.customer_id, -1)
+LEFT JOIN {LICENCES} l ON l.licence_id = c.licence_id
+GROUP BY l.category
+"""
+
+WAREHOUSE_SQL_REPORT = " UNION ALL ".join(
+    f"SELECT {number} AS batch_no, * FROM {_over_records(loaded, _REVENUE_BY_CATEGORY)}"
+    for number, loaded in enumerate(["load_dttm < TIMESTAMP '2023-01-01'", "true"], 1)
 )

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators.constraints import key_violations, require_none
+from martworks.operators.merging import key_ranges
 from martworks.operators.rows import mentions, row_counts, stack, union_all
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
+from martworks.sources.scratch import materialized
 from martworks.star import dimensions, doors, fact
-from martworks.star.model import CAR, CUSTOMER, FACT, FINE, LICENCE, PRIMARY_KEYS, Star
+from martworks.star.model import CAR, CUSTOMER, DIMENSIONS, FACT, FINE, LICENCE, PRIMARY_KEYS, Star
+
+_IDS_IN_FEEDS = {FACT: ("rent_feed", "rent_id")} | {each.name: (each.feed, each.key) for each in DIMENSIONS}
 
 
 def load_star(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify: bool = True) -> Star:
@@ -20,10 +24,10 @@ def load_star(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify
 
     Batches may come in any order and any number of times; the star always equals one load of all their
     rows. ``batch`` names these rows: run again under the same name, the load keeps the tables that it
-    had finished and does only the rest. ``verify`` checks all primary keys; that reads the whole star, so a
-    backfill may leave it to its last batch.
+    had finished and does only the rest. ``verify`` checks the primary keys within the batch's ranges of ids.
     """
     star = Star(spark, folder)
+    is_increment = star.table(FACT).exists
     steps = [
         partial(doors.load_door_dimensions, star, feeds["door_feed"], batch),
         partial(doors.load_door_bridges, star, feeds["door_feed"], batch),
@@ -33,7 +37,7 @@ def load_star(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify
     run_concurrently(spark, steps)
     _load_fact(star, feeds, batch)
     if verify:
-        require_none(broken_keys(star), "primary keys must be filled and unique")
+        require_none(broken_keys(star, feeds if is_increment else None), "primary keys must be filled and unique")
     return star
 
 
@@ -44,20 +48,27 @@ def _load_fact(star: Star, feeds: Feeds, batch: str) -> None:
     signals = union_all(doors.stored_signals(star))
     customers, cars = star.read(CUSTOMER.name), star.read(CAR.name)
     if table.exists:
-        fact.repair_keys(table, customers, cars)
-        touched = mentions("rent_id", feeds["rent_feed"], feeds["door_feed"])
-        fact.rebuild_rentals(table, touched, feeds["rent_feed"], signals, customers, cars, batch)
+        repaired = fact.repaired_facts(table.read(), customers, cars)
+        with materialized(mentions("rent_id", feeds["rent_feed"], feeds["door_feed"], repaired).distinct()) as touched:
+            fact.rebuild_rentals(table, touched, feeds["rent_feed"], signals, customers, cars, batch)
     else:
         table.replace(fact.build_fact(feeds["rent_feed"], signals, customers, cars), batch)
 
 
-def broken_keys(star: Star) -> DataFrame:
-    """The primary key values that are null or repeated in any stored table."""
-    found = {
-        name: key_violations(star.table(name).read(), key).select(F.to_json(F.struct(*key)).alias("key"), "row_cnt")
-        for name, key in PRIMARY_KEYS.items()
-    }
-    return stack("table_name", found)
+def broken_keys(star: Star, batch: Feeds | None = None) -> DataFrame:
+    """The primary key values that are null or repeated in any stored table, or near the ids of a ``batch``."""
+
+    def broken(name: str) -> DataFrame:
+        table, key = star.table(name), PRIMARY_KEYS[name]
+        rows = table.read()
+        if batch:
+            feed, column = _IDS_IN_FEEDS.get(name, ("door_feed", "rent_id"))
+            ids = batch[feed].select(F.col(column).alias(table.sorted_by))
+            rows = rows.where(key_ranges(ids, table.sorted_by) | F.isnull(table.sorted_by))
+        return key_violations(rows, key).select(F.to_json(F.struct(*key)).alias("key"), "row_cnt")
+
+    found = run_concurrently(star.spark, [partial(broken, name) for name in PRIMARY_KEYS])
+    return stack("table_name", dict(zip(PRIMARY_KEYS, found)))
 
 
 def star_row_counts(star: Star) -> DataFrame:

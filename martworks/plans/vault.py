@@ -1,4 +1,4 @@
-"""Loading all eighteen tables of the vault."""
+"""Loading all eighteen tables of the vault and its link histories, and taking deliveries out again."""
 
 from __future__ import annotations
 
@@ -9,20 +9,35 @@ from martworks.operators.rows import row_counts
 from martworks.sources.dataset import Feeds
 from martworks.vault.audit import keys_without_hub
 from martworks.vault.loaders import load_tables
-from martworks.vault.model import TABLES, Vault
+from martworks.vault.model import STORED, TABLES, Vault, Withdrawal
+from martworks.vault.withdrawals import withdraw
+
+_HUB_RULE = "every link and satellite key must be in its hub"
 
 
 def load_vault(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify: bool = True) -> Vault:
     """Load one batch of the six feeds on top of the vault in ``folder``.
 
     ``batch`` names these rows: run again under the same name, the load keeps the tables that it had
-    finished and does only the rest. Replaying an older batch changes nothing. ``verify`` checks that all
-    keys are in their hubs; that reads the whole vault, so a backfill may leave it to its last batch.
+    finished and does only the rest. Replaying an older batch changes nothing. ``verify`` checks that the
+    batch's keys are in their hubs.
     """
     vault = Vault(spark, folder)
-    load_tables(vault, TABLES, feeds, batch)
+    load_tables(vault, STORED, feeds, batch)
     if verify:
-        require_none(keys_without_hub(vault), "every link and satellite key must be in its hub")
+        require_none(keys_without_hub(vault, feeds), _HUB_RULE)
+    return vault
+
+
+def withdraw_deliveries(spark: SparkSession, feeds: Feeds, folder: str, withdrawal: Withdrawal) -> Vault:
+    """Back one source's deliveries of a period out of the vault in ``folder``, as if they had never been loaded.
+
+    ``feeds`` must hold just the records loaded so far. Keys that no withdrawn record touches are carried over.
+    Run it again after a stop; a second withdrawal changes nothing, and neither does loading those records.
+    """
+    vault = Vault(spark, folder)
+    withdraw(vault, feeds, withdrawal)
+    require_none(keys_without_hub(vault), _HUB_RULE)
     return vault
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.reports import billing, customers, fines, fleet, revenue, trips
+from martworks.reports import billing, customers, fines, fleet, restatements, revenue, trips
 from martworks.sources.dataset import Dataset
 
 DEFAULT_REPORT_DATE = date(2023, 3, 1)
@@ -22,6 +22,11 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.by_month_and_residence(*Dataset(spark, folder).tables("rent_feed", "customer_feed"))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The books as closed after each month of loads, and how late and corrected rentals restate them."""
+    return restatements.restatements(Dataset(spark, folder).table("rent_feed"))
+
+
 def revenue_by_opening_place(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by the places where cars were opened, with no rental counted twice."""
     return revenue.by_opening_place(*Dataset(spark, folder).tables("rent_feed", "door_feed"))

@@ -170,3 +170,18 @@ JOIN {current("(SELECT * FROM door_feed WHERE opened_or_closed = 'closed')", "re
 WHERE a.changed_dttm < b.changed_dttm AND a.place IS NOT NULL AND b.place IS NOT NULL
 GROUP BY ALL
 """
+
+REVENUE_RESTATEMENTS = f"""
+WITH closes AS (
+    SELECT close_month, lead(close_month) OVER (ORDER BY close_month) AS next_close
+    FROM (SELECT DISTINCT date_trunc('month', load_dttm)::DATE AS close_month FROM rent_feed)),
+known AS (
+    SELECT close_month, next_close, date_trunc('month', start_rent_dttm)::DATE AS rent_month, cost
+    FROM closes JOIN rent_feed ON date_trunc('month', load_dttm) <= close_month WHERE rent_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY close_month, rent_id ORDER BY changed_dttm DESC, record_id DESC) = 1)
+SELECT close_month, rent_month, count(*) FILTER (sign = 1) AS rent_cnt, {total("cost * (sign = 1)::INT")} AS revenue,
+       sum(sign)::BIGINT AS rent_cnt_change, {total("cost * sign")} AS revenue_change
+FROM (SELECT close_month, rent_month, cost::DECIMAL(28, 2) AS cost, 1 AS sign FROM known
+      UNION ALL SELECT next_close, rent_month, cost, -1 FROM known WHERE next_close IS NOT NULL)
+GROUP BY close_month, rent_month
+"""

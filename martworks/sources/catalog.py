@@ -1,15 +1,18 @@
-"""SQL tables over raw files that stay where they are."""
+"""SQL tables over files that stay where they are."""
 
 from __future__ import annotations
 
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from martworks.functions.parsing import parse_sql
+from martworks.session import run_concurrently
 from martworks.sources.delimited import tab_fields_sql
-from martworks.sources.files import Location
+from martworks.sources.files import Location, require_apart
 from martworks.sources.schemas import Layout
+from martworks.sources.table import FILE_NAME_SQL, Table
 
 
 def qualified(*parts: str) -> str:
@@ -52,3 +55,30 @@ def declare_tab_table(spark: SparkSession, database: str, name: str, layout: Lay
     columns = ", ".join(f"{parse_sql(field, data_type)} AS {field}" for field, data_type in layout.columns.items())
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM (SELECT {fields} FROM {lines})")
     return view
+
+
+def declare_stored_tables(spark: SparkSession, *, tables: str, database: str, location: str) -> list[str]:
+    """Expose every stored table in a folder to SQL under its own name: a star, a vault or a stream's output.
+
+    The database is created at ``location``. ``<name>_files`` is the external table of all the files ever
+    written, and ``<name>`` the view of those in the present commit; no other file is opened. Declare again
+    after a load to move the views on. Dropping either leaves the files. Returns the qualified names.
+    """
+    # Dropping a database clears its location.
+    require_apart(spark, location, [tables])
+    declare_database(spark, database, location)
+    root = Location(spark, tables)
+    stored = {name: table for name in root.names() if (table := Table(spark, (root / name).uri)).exists}
+
+    def declare(name: str) -> str:
+        files, view, folder = qualified(database, f"{name}_files"), qualified(database, name), (root / name).uri
+        columns = ", ".join(f"{qualified(field.name)} {field.dataType.simpleString()}" for field in stored[name].schema)
+        source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_location(spark, folder)}"
+        spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {files} ({columns}) {source}")
+        _require_located(spark, "TABLE EXTENDED", files, folder)
+        spark.catalog.refreshTable(files)
+        present = ", ".join(f"'{file}'" for file in stored[name].files()) or "NULL"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files} WHERE {FILE_NAME_SQL} IN ({present})")
+        return view
+
+    return run_concurrently(spark, [partial(declare, name) for name in stored])

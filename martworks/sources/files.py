@@ -50,6 +50,14 @@ class Location:
         """The sorted names in a folder; none if there is no such folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
 
+    def file_sizes(self) -> dict[str, int]:
+        """The full path and the length of every file in a folder or below it."""
+        sizes = {}
+        for entry in self._fs.listStatus(self._path):
+            path = entry.getPath().toString()
+            sizes |= Location(self.spark, path).file_sizes() if entry.isDirectory() else {path: entry.getLen()}
+        return sizes
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern."""
         in_order = self._fs.globStatus((self / pattern)._path)
@@ -89,7 +97,7 @@ class Location:
             self._hadoop("FileUtil").rename(self._fs, self._path, target._path, options)
 
     def discard(self) -> None:
-        """Remove a working folder that the caller has just made under a name of its own."""
+        """Remove a file or folder that the caller has made in this run, under a name of its own."""
         self._fs.delete(self._path, True)
 
     def make_until_exit(self) -> None:

@@ -1,13 +1,17 @@
 """Parquet tables that change in one step.
 
 Spark cannot overwrite a folder that the same job reads, and a stop during an overwrite loses the
-table. So each write goes to a new folder, and a small numbered commit file then lists the folders
-that make up the table. Nothing is ever changed in place or removed.
+table. So each write goes to a new folder, and a small numbered commit file then lists the files that
+make up the table. Nothing is changed in place.
+
+A run removes only what it has written itself, once the table has done without it for ``KEPT_VERSIONS``
+commits. That keeps a stream's disk use bounded. What earlier runs left is listed by ``unused_paths``.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from uuid import uuid4
 
@@ -17,110 +21,171 @@ from pyspark.sql.types import StructType
 
 from martworks.sources.files import Location
 
+ROWS_PER_FILE_SETTING, ROWS_PER_FILE = "spark.martworks.rowsPerFile", 1_000_000
+KEPT_VERSIONS_SETTING, KEPT_VERSIONS = "spark.martworks.keptVersions", 24
+# A file is named by the last parts of its path: its write, its month and its own name.
+FILE_NAME_SQL = "substring_index(_metadata.file_path, '/', -3)"
+
 _MONTH = "stored_month"
+# A month that has gathered this many writes below this size gets them merged by the next write.
+_MAX_SMALL_WRITES, _SMALL_WRITE_BYTES = 16, 16 << 20
 _log = logging.getLogger(__name__)
+# Per table, the paths that this run has made, each with the last version that needed it.
+_made: dict[str, dict[str, int]] = defaultdict(dict)
 
 
 class Table:
     """The table in ``folder``, at its latest commit.
 
     With ``by_month_of``, rows are stored by the month of that timestamp column (as yyyymm, 0 for null),
-    and single months can be read or replaced. A write fails if another writer committed in between.
+    and single months can be read or replaced. With ``sorted_by``, each file holds one range of that column,
+    so that the rows of a few keys lie in a few files. A write fails if another writer committed in between.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, by_month_of: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, by_month_of: str | None = None, sorted_by: str | None = None):
         self.spark = spark
         self._root = Location(spark, folder)
         commits = self._root / "_commits"
         name = commits.last_name("*.json")
-        self._commit = (commits / name).read_json() if name else {"version": 0, "batch": None, "folders": []}
+        self._commit = (commits / name).read_json() if name else {"version": 0, "batch": None, "files": {}}
         self.by_month_of = self._commit.get("by_month_of", by_month_of)
+        self.sorted_by = self._commit.get("sorted_by", sorted_by)
 
     @property
     def exists(self) -> bool:
         return self._commit["version"] > 0
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been committed in {self._root.uri}")
+        return StructType.fromJson(self._commit["schema"])
+
     def has_batch(self, batch: str | None) -> bool:
         """Whether the last write was made for this batch, so that a restarted job can skip the table."""
         return batch is not None and self._commit["batch"] == batch
 
+    def files(self, months: Collection[int] | None = None) -> list[str]:
+        return [name for name in self._commit["files"] if months is None or _month_of_file(name) in months]
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some months. Later writes do not affect the returned frame."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been committed in {self._root.uri}")
-        schema = StructType.fromJson(self._commit["schema"])
-        paths = [(self._root / folder).uri for folder in self._folders(months)]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def months_of(self, rows: DataFrame) -> set[int] | None:
-        """The months that ``rows`` belong to; None, meaning all, if the table is not stored by month."""
-        if self.by_month_of is None:
-            return None
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+        """The stored rows, or those of some months. The frame stays the same while its version is kept."""
+        return self.read_files(self.files(months))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        batch: str | None = None,
-        months: Collection[int] | None = None,
-        carried: DataFrame | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of all stored rows, or of those in ``months``.
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        if not files:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*nulls)
+        return self.spark.read.schema(self.schema).parquet(*((self._root / name).uri for name in files))
 
-        ``carried`` are those of the replaced rows that are to stay. They are copied without a shuffle.
-        """
-        replaced = set(self._folders(months))
-        self._write(rows, carried, batch, kept=[folder for folder in self._folders() if folder not in replaced])
+    def months_of(self, rows: DataFrame) -> set[int]:
+        """The months that ``rows`` belong to."""
+        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+
+    def replace(self, rows: DataFrame, batch: str | None = None, months: Collection[int] | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows, or of those in ``months``."""
+        self.replace_files(self.files(months), rows, batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, None, batch, kept=self._folders())
+        self.replace_files((), rows, batch)
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave as few large ones."""
+        """Rewrite all files as few large ones."""
         self.replace(self.read().hint("rebalance"), self._commit["batch"])
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes. They can be removed while no job uses the table."""
-        used = set(self._folders())
-        used_writes = {folder.split("/")[0] for folder in used}
-        unused = []
-        for name in self._root.names():
-            if name.startswith("rows-") and name not in used:
-                unused += self._month_folders(name) if name in used_writes else [name]
-        return [(self._root / folder).uri for folder in unused if folder not in used]
-
-    def _month(self) -> Column:
-        return F.coalesce(F.year(self.by_month_of) * 100 + F.month(self.by_month_of), F.lit(0))
-
-    def _folders(self, months: Collection[int] | None = None) -> list[str]:
-        return [name for name in self._commit["folders"] if months is None or int(name.split("=")[1]) in months]
-
-    def _month_folders(self, name: str) -> list[str]:
-        return [f"{name}/{month}" for month in (self._root / name).names() if month.startswith(_MONTH)]
-
-    def _write(self, rows: DataFrame, carried: DataFrame | None, batch: str | None, kept: list[str]) -> None:
-        name = f"rows-{uuid4().hex}"
-        path = (self._root / name).uri
-        if self.by_month_of:
-            # Rebalancing gives few files per month, yet splits a large month over many tasks.
-            rows = rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH).drop(_MONTH)
-        if carried is not None:
-            rows = carried.unionByName(rows)
-        if self.by_month_of:
-            rows.withColumn(_MONTH, self._month()).write.parquet(path, partitionBy=_MONTH)
-            written = self._month_folders(name)
-        else:
-            rows.write.parquet(path)
-            written = [name]
+    def replace_files(self, files: Collection[str], rows: DataFrame, batch: str | None = None) -> None:
+        """Put ``rows`` in the place of the rows in ``files``."""
+        replaced = set(files)
+        kept = {name: size for name, size in self._commit["files"].items() if name not in replaced}
+        if small := _small_writes(kept):
+            rows = rows.unionByName(self.read_files(small).hint("rebalance"))
+        written = self._write(rows)
         commit = {
             "version": self._commit["version"] + 1,
             "batch": batch,
             "by_month_of": self.by_month_of,
-            "folders": kept + written,
+            "sorted_by": self.sorted_by,
+            "files": {name: size for name, size in kept.items() if name not in small} | written,
             "schema": rows.schema.jsonValue(),
         }
-        (self._root / f"_commits/{commit['version']:012d}.json").write_json(commit, overwrite=False)
+        if self.exists and not (self._root / _commit_file(self._commit)).exists():
+            raise FileExistsError(f"{self._root.uri} has had many commits since it was opened")
+        (self._root / _commit_file(commit)).write_json(commit, overwrite=False)
         self._commit = commit
         _log.info("Committed version %d of %s for batch %s", commit["version"], self._root.uri, batch)
+        self._release_own(_with_folders([_commit_file(commit)], written))
+
+    def unused_paths(self) -> list[str]:
+        """Old commits, and superseded or unfinished writes. They can be removed while no job uses the table."""
+        needed = self._needed()
+        paths = [f"_commits/{name}" for name in (self._root / "_commits").names()]
+        for name in self._root.names():
+            if name.startswith("rows-"):
+                paths += self._files_in(name) if name in needed else [name]
+        return [(self._root / path).uri for path in paths if path not in needed]
+
+    def _month(self) -> Column:
+        if self.by_month_of is None:
+            return F.lit(0)
+        return F.coalesce(F.year(self.by_month_of) * 100 + F.month(self.by_month_of), F.lit(0))
+
+    def _files_in(self, write: str) -> dict[str, int]:
+        sizes = (self._root / write).file_sizes()
+        return {"/".join(path.split("/")[-3:]): size for path, size in sizes.items() if path.endswith(".parquet")}
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Store rows in a new folder, and return its files with their sizes."""
+        name = f"rows-{uuid4().hex}"
+        folder = self._root / name
+        limit = {"maxRecordsPerFile": self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE))}
+        dated = rows.withColumn(_MONTH, self._month())
+        if self.sorted_by:
+            # The hash lets a hot key span many tasks.
+            ranged = dated.repartitionByRange(_MONTH, self.sorted_by, F.hash(*rows.columns))
+            ranged.sortWithinPartitions(_MONTH, self.sorted_by).write.options(**limit).parquet(folder.uri, partitionBy=_MONTH)
+        elif self.by_month_of:
+            dated.hint("rebalance", _MONTH).write.options(**limit).parquet(folder.uri, partitionBy=_MONTH)
+        else:
+            rows.write.options(**limit).parquet((folder / f"{_MONTH}=0").uri)
+        if not (written := self._files_in(name)):
+            folder.discard()
+        return written
+
+    def _needed(self) -> set[str]:
+        return _with_folders([_commit_file(self._commit)], self._commit["files"])
+
+    def _release_own(self, new_paths: set[str]) -> None:
+        version, made = self._commit["version"], _made[self._root.uri]
+        made.update(dict.fromkeys(new_paths | (made.keys() & self._needed()), version))
+        kept_versions = max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS))), 1)
+        for path in [path for path, last_needed in made.items() if last_needed <= version - kept_versions]:
+            (self._root / path).discard()
+            del made[path]
+
+
+def _commit_file(commit: dict) -> str:
+    return f"_commits/{commit['version']:012d}.json"
+
+
+def _month_of_file(name: str) -> int:
+    return int(name.split("/")[1].removeprefix(f"{_MONTH}="))
+
+
+def _write_of_file(name: str) -> str:
+    return name.split("/")[0]
+
+
+def _with_folders(others: Collection[str], files: Collection[str]) -> set[str]:
+    return {*others, *files, *map(_write_of_file, files)}
+
+
+def _small_writes(files: dict[str, int]) -> set[str]:
+    """The files of the small writes, but for the largest, in each month that has too many of them."""
+    sizes = defaultdict(Counter)
+    for name, size in files.items():
+        sizes[_month_of_file(name)][_write_of_file(name)] += size
+    merged = set()
+    for month, writes in sizes.items():
+        small = [(month, write) for write, size in writes.most_common() if size < _SMALL_WRITE_BYTES]
+        merged.update(small[1:] if len(small) >= _MAX_SMALL_WRITES else ())
+    return {name for name in files if (_month_of_file(name), _write_of_file(name)) in merged}

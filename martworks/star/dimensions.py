@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.merging import upsert
-from martworks.operators.rows import filled, latest
+from martworks.operators.joins import having_key_in
+from martworks.operators.merging import replace_keys, touched_rows, unlike_stored, upsert
+from martworks.operators.rows import filled, latest, mentions
 from martworks.sources.dataset import Feeds
 from martworks.sources.schemas import CHANGE_ORDER
+from martworks.sources.scratch import materialized
 from martworks.star.model import CAR, MAINTENANCE, UNKNOWN, Dimension, Star
 
 
@@ -37,14 +39,20 @@ def with_latest_job(cars: DataFrame, jobs: DataFrame) -> DataFrame:
 def load_cars(star: Star, feeds: Feeds, batch: str | None = None) -> None:
     """Merge a batch into the maintenance dimension and then into the car dimension, which points to it.
 
-    A corrected job can move to another car or date, so every car's pointer is worked out afresh.
+    A corrected job can move to another car or date, so the pointer is worked out afresh for each car
+    that the batch names, and for each car that points to one of its jobs.
     """
     load_dimension(star, MAINTENANCE, feeds, batch)
     table = star.table(CAR.name)
     if table.has_batch(batch):
         return
-    changes = _changes(CAR, feeds)
-    if table.exists:
-        changes = changes.unionByName(table.read().drop("maintenance_id"))
-    cars = latest(changes, [CAR.key], changes.columns[1:])
-    table.replace(with_latest_job(cars, star.read(MAINTENANCE.name)), batch)
+    changes, jobs, changed_jobs = _changes(CAR, feeds), star.read(MAINTENANCE.name), feeds[MAINTENANCE.feed]
+    if not table.exists:
+        table.replace(with_latest_job(latest(changes, [CAR.key], changes.columns[1:]), jobs), batch)
+        return
+    pointing = touched_rows(table.read(), changed_jobs, [MAINTENANCE.key])
+    touched = mentions(CAR.key, changes, changed_jobs, pointing)
+    with materialized(touched_rows(table.read(), touched, [CAR.key])) as stored:
+        cars = latest(changes.unionByName(stored.drop(MAINTENANCE.key)), [CAR.key], changes.columns[1:])
+        rows = with_latest_job(cars, having_key_in(jobs, touched, [CAR.key]))
+        replace_keys(table, unlike_stored(rows, stored), [CAR.key], batch)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.bridges import with_weights
-from martworks.operators.merging import replace_keys, touched_rows
+from martworks.operators.merging import replace_keys, touched_rows, unlike_stored
 from martworks.operators.ordered import Ordered
 from martworks.operators.rows import filled, union_all
 from martworks.session import run_concurrently
@@ -45,9 +45,17 @@ def _all_signals_of_touched_rentals(star: Star, door_feed: DataFrame) -> DataFra
     return arriving.unionByName(touched_rows(union_all(stored), arriving, ["rent_id"])) if stored else arriving
 
 
-def _replace_rentals(star: Star, tables: Mapping[str, tuple[DataFrame, str]], batch: str | None) -> None:
-    steps = [partial(replace_keys, star.table(name), rows, [key], batch) for name, (rows, key) in tables.items()]
-    run_concurrently(star.spark, steps)
+def _store_events(star: Star, tables: Mapping[str, tuple[DataFrame, str]], door_feed: DataFrame, batch: str | None) -> None:
+    """Store the new and changed ones of each table's rows, which are named by their rental and the given key."""
+
+    def store(name: str, rows: DataFrame, door_key: str) -> None:
+        table = star.table(name)
+        if table.exists:
+            rentals = door_feed.select(F.col("rent_id").alias(table.sorted_by))
+            rows = unlike_stored(rows, touched_rows(table.read(), rentals, [table.sorted_by]))
+        replace_keys(table, rows, [table.sorted_by, door_key], batch)
+
+    run_concurrently(star.spark, [partial(store, name, *content) for name, content in tables.items()])
 
 
 def load_door_dimensions(star: Star, door_feed: DataFrame, batch: str | None = None) -> None:
@@ -68,8 +76,8 @@ def load_door_dimensions(star: Star, door_feed: DataFrame, batch: str | None = N
                 "valid_to_dttm",
                 f"true AS {side.flag}",
             )
-            tables[side.dimension] = (rows, "rent_id")
-        _replace_rentals(star, tables, batch)
+            tables[side.dimension] = (rows, side.door_key)
+        _store_events(star, tables, door_feed, batch)
 
 
 def load_door_bridges(star: Star, door_feed: DataFrame, batch: str | None = None) -> None:
@@ -85,5 +93,5 @@ def load_door_bridges(star: Star, door_feed: DataFrame, batch: str | None = None
         )
         if bridge.exists:
             members = members.unionByName(touched_rows(bridge.read().drop("weight"), members, [side.group_key]))
-        tables[side.bridge] = (with_weights(members.distinct(), [side.group_key]), side.group_key)
-    _replace_rentals(star, tables, batch)
+        tables[side.bridge] = (with_weights(members.distinct(), [side.group_key]), side.door_key)
+    _store_events(star, tables, door_feed, batch)

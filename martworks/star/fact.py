@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup
-from martworks.operators.merging import replace_keys, touched_rows, upsert
+from martworks.operators.merging import replace_keys, touched_rows, unlike_stored, upsert
 from martworks.operators.rows import current
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.table import Table
@@ -66,20 +66,25 @@ def rebuild_rentals(
     batch: str | None = None,
 ) -> None:
     """Rebuild the stored facts of the ``touched`` rentals from their stored state and a batch of changes."""
-    stored = rental_changes(_unresolved(touched_rows(table.read(), touched, ["rent_id"])))
-    changes = stored.unionByName(rental_changes(rent_feed))
+    stored = touched_rows(table.read(), touched, ["rent_id"])
+    changes = rental_changes(_unresolved(stored)).unionByName(rental_changes(rent_feed))
     rows = build_fact(changes, touched_rows(signals, touched, ["rent_id"]), customers, cars)
-    replace_keys(table, rows, ["rent_id"], batch)
+    replace_keys(table, unlike_stored(rows, stored), ["rent_id"], batch)
 
 
 def merge_rentals(table: Table, rent_feed: DataFrame, batch: str | None = None) -> None:
-    """Merge a batch into a fact that keeps the source's own ids, rewriting only the months concerned."""
+    """Merge a batch into a fact that keeps the source's own ids, rewriting only the files concerned."""
     upsert(table, rental_changes(rent_feed), ["rent_id"], batch)
 
 
-def repair_keys(table: Table, customers: DataFrame, cars: DataFrame) -> None:
-    """Resolve the ``UNKNOWN`` keys whose customer or car has arrived since, rewriting only their months."""
+def repaired_facts(facts: DataFrame, customers: DataFrame, cars: DataFrame) -> DataFrame:
+    """The facts with an ``UNKNOWN`` key whose customer or car has arrived since, with that key resolved."""
     keys = F.struct(*_SOURCE_IDS)
-    waiting = table.read().where(" OR ".join(f"{key} != {source}" for key, source in _SOURCE_IDS.items()))
+    waiting = facts.where(" OR ".join(f"{key} = {UNKNOWN} AND {sent} != {UNKNOWN}" for key, sent in _SOURCE_IDS.items()))
     retried = resolve_keys(_unresolved(waiting.withColumn("_before", keys)), customers, cars)
-    replace_keys(table, retried.where(keys != F.col("_before")).drop("_before"), ["rent_id"])
+    return retried.where(keys != F.col("_before")).drop("_before")
+
+
+def repair_keys(table: Table, customers: DataFrame, cars: DataFrame) -> None:
+    """Store the ``repaired_facts``, rewriting only their files."""
+    replace_keys(table, repaired_facts(table.read(), customers, cars), ["rent_id"])

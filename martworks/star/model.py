@@ -95,11 +95,13 @@ PRIMARY_KEYS = {
     **{side.bridge: (side.group_key, side.door_key) for side in DOOR_SIDES},
 }
 
-# The tables that grow with events are stored by the month of this column, so an increment rewrites few months.
+# The tables that grow with events are stored by the month of this column.
 STORED_BY_MONTH = {
     FACT: "start_rent_dttm",
     **{name: "valid_from_dttm" for side in DOOR_SIDES for name in (side.dimension, side.bridge)},
 }
+# Files hold ranges of the key by which batches change a table, so an increment rewrites few of them.
+SORTED_BY = {name: key[0] for name, key in PRIMARY_KEYS.items()} | {side.dimension: "rent_id" for side in DOOR_SIDES}
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ class Star:
     folder: str
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", by_month_of=STORED_BY_MONTH.get(name))
+        return Table(self.spark, f"{self.folder}/{name}", STORED_BY_MONTH.get(name), SORTED_BY[name])
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, without the placeholder for the unknown member."""

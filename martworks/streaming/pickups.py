@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martworks.functions.times import epoch_micros
-from martworks.operators.joins import having_key_in
-from martworks.operators.merging import replace_keys
+from martworks.operators.merging import replace_keys, touched_rows, unlike_stored
 from martworks.operators.ordered import running_min, with_totals_so_far
 from martworks.operators.rows import filled
 from martworks.sources.files import require_apart
@@ -62,8 +61,8 @@ def follow_pickups(
     timely = filled(both, "rent_id").where(F.col("load_dttm") - F.col("at") <= max_lateness).drop("load_dttm")
 
     def match(events: DataFrame, batch: str) -> None:
-        openings = Table(spark, f"{output}/openings", by_month_of="opened_dttm")
-        pickups = Table(spark, f"{output}/pickups", by_month_of="start_rent_dttm")
+        openings = Table(spark, f"{output}/openings", by_month_of="opened_dttm", sorted_by="rent_id")
+        pickups = Table(spark, f"{output}/pickups", by_month_of="start_rent_dttm", sorted_by="rent_id")
         if not openings.has_batch(batch):
             openings.append(events.where("NOT is_start").selectExpr("rent_id", "at AS opened_dttm").distinct(), batch)
         if pickups.has_batch(batch):
@@ -73,12 +72,14 @@ def follow_pickups(
         in_reach = events.select(F.explode(F.array(at - within, at, at + within)).alias("opened_dttm"))
         months = openings.months_of(in_reach)
         affected = events.where("is_start").select("rent_id", "at").toDF(*_START_KEY)
-        nearby = having_key_in(openings.read(months), events, ["rent_id"])
-        if pickups.exists:
-            stored = having_key_in(pickups.read(months), events, ["rent_id"])
-            affected = affected.unionByName(stored.select(*_START_KEY))
-            # A stored match may lie in a month that this batch does not touch.
-            nearby = nearby.unionByName(stored.select(*nearby.columns))
-        replace_keys(pickups, with_first_opening(affected.distinct(), nearby, within), _START_KEY, batch)
+        nearby = touched_rows(openings.read(months), events, ["rent_id"])
+        if not pickups.exists:
+            pickups.replace(with_first_opening(affected.distinct(), nearby, within), batch)
+            return
+        stored = touched_rows(pickups.read(months), events, ["rent_id"])
+        affected = affected.unionByName(stored.select(*_START_KEY)).distinct()
+        # A stored match may lie in a month that this batch does not touch.
+        matched = with_first_opening(affected, nearby.unionByName(stored.select(*nearby.columns)), within)
+        replace_keys(pickups, unlike_stored(matched, stored), _START_KEY, batch)
 
     return start(timely, match, f"{output}/_checkpoints/pickups", pace)

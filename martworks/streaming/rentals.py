@@ -18,7 +18,7 @@ def follow_rentals(spark: SparkSession, *, rent_feed: str, output: str, pace: Pa
     require_apart(spark, output, [rent_feed])
 
     def merge(rows: DataFrame, batch: str) -> None:
-        merge_rentals(Table(spark, f"{output}/rentals", by_month_of="start_rent_dttm"), rows, batch)
+        merge_rentals(Table(spark, f"{output}/rentals", "start_rent_dttm", sorted_by="rent_id"), rows, batch)
 
     return start(feed_stream(spark, "rent_feed", rent_feed, pace), merge, f"{output}/_checkpoints/rentals", pace)
 

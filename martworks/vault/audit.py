@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.constraints import cardinality_breaches, orphans, period_problems
+from martworks.operators.constraints import key_violations, orphans, period_problems
 from martworks.operators.history import VALID_FROM, VALID_TO
-from martworks.operators.rows import row_counts, stack, union_all
+from martworks.operators.merging import key_ranges
+from martworks.operators.rows import mentions, row_counts, stack, union_all
+from martworks.session import run_concurrently
+from martworks.sources.dataset import Feeds
 from martworks.vault import model
 from martworks.vault.model import HUBS, LINKS, SATELLITES, CurrentSatellite, Hub, Spec, Vault, VersionedSatellite
 
@@ -15,39 +20,50 @@ from martworks.vault.model import HUBS, LINKS, SATELLITES, CurrentSatellite, Hub
 _REQUIRED_HISTORIES = (model.CAR_COST, model.CUSTOMER_ACTIVITY)
 
 
-def keys_without_hub(vault: Vault) -> DataFrame:
-    """The surrogate keys in links and satellites that their hub lacks. Any such key means a broken load."""
+def keys_without_hub(vault: Vault, batch: Feeds | None = None) -> DataFrame:
+    """The surrogate keys in links and satellites that their hub lacks. Any such key means a broken load.
+
+    With a ``batch``, only the ranges of ids that it names are read.
+    """
     children = {spec: vault.read(spec) for spec in (*LINKS, *SATELLITES)}
-    return union_all(
-        orphans(vault.read(hub), {spec.name: rows for spec, rows in children.items() if hub in spec.hubs}, hub.sk)
-        for hub in HUBS
-    )
+
+    def missing_from(hub: Hub) -> DataFrame:
+        wanted = key_ranges(mentions(hub.id, *(batch[name] for name in hub.feeds)), hub.id) if batch else F.lit(True)
+        its_children = {spec.name: rows.where(wanted) for spec, rows in children.items() if hub in spec.hubs}
+        return orphans(vault.read(hub).where(wanted), its_children, hub.sk)
+
+    return union_all(run_concurrently(vault.spark, [partial(missing_from, hub) for hub in HUBS]))
 
 
 def rule_breaches(vault: Vault) -> DataFrame:
-    """Per ``rule_name`` and table, the number of hub keys or versions that break the rule.
+    """Per ``rule_name`` and table, the number of keys or versions that break the rule.
 
-    A vault takes in whatever the sources send, so breaches of the first two rules describe the sources:
-    a thing that was named but never described, or that changed its partner. Histories must be seamless.
+    A vault takes in whatever the sources send, so ``exactly_one`` and ``one_or_many`` also count things that
+    were named but never described, or that changed their partner. The other rules hold unless the vault
+    itself is damaged.
     """
 
-    def miscounted(hub: Hub, spec: Spec, child: str, most: int | None) -> DataFrame:
-        children = vault.read(spec).select(hub.id, F.col(child).alias("child"))
-        pairs = children.unionByName(vault.read(hub).select(hub.id), allowMissingColumns=True)
-        return cardinality_breaches(pairs, hub.id, "child", least=1, most=most)
+    def miscounted(hub: Hub, spec: Spec, breach: str) -> DataFrame:
+        rows = vault.read(spec).select(hub.id, F.lit(1)).union(vault.read(hub).select(hub.id, F.lit(0)))
+        return rows.toDF("id", "rows").groupBy("id").agg(F.sum("rows").alias("rows")).where(breach)
+
+    def without_one_open_version(spec: VersionedSatellite) -> DataFrame:
+        return vault.read(spec).groupBy(spec.hub.id).agg(F.count_if(F.isnull(VALID_TO)).alias("open")).where("open != 1")
 
     described = [spec for spec in SATELLITES if isinstance(spec, CurrentSatellite)]
     versioned = [spec for spec in SATELLITES if isinstance(spec, VersionedSatellite)]
     breaches = {
+        "primary_key": {spec.name: key_violations(vault.read(spec), spec.key) for spec in model.TABLES},
         "exactly_one": {
-            **{spec.name: miscounted(spec.hub, spec, "record_id", most=1) for spec in described},
-            **{link.name: miscounted(link.driving, link, link.partner.id, most=1) for link in LINKS},
+            **{spec.name: miscounted(spec.hub, spec, "rows != 1") for spec in described},
+            **{link.name: miscounted(link.bound, link, "rows != 1") for link in LINKS},
         },
-        "one_or_many": {spec.name: miscounted(spec.hub, spec, VALID_FROM, most=None) for spec in _REQUIRED_HISTORIES},
+        "one_or_many": {spec.name: miscounted(spec.hub, spec, "rows < 1") for spec in _REQUIRED_HISTORIES},
         "seamless": {
-            spec.name: period_problems(vault.read(spec), [spec.hub.id], VALID_FROM, VALID_TO, row_id="load_dttm")
+            spec.name: period_problems(vault.read(spec), [spec.hub.id], VALID_FROM, VALID_TO, row_id="record_id")
             for spec in versioned
         },
+        "one_open_version": {spec.name: without_one_open_version(spec) for spec in versioned},
     }
     counts = stack("rule_name", {rule: row_counts("table_name", tables) for rule, tables in breaches.items()})
     return counts.withColumnRenamed("row_cnt", "breach_cnt")

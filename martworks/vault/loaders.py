@@ -8,8 +8,9 @@ from functools import partial, singledispatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.history import build_history
 from martworks.operators.merging import append_unseen, merge_history, replace_keys, touched_rows, upsert
-from martworks.operators.rows import current
+from martworks.operators.rows import latest
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
 from martworks.sources.schemas import AUDIT, CHANGE_ORDER
@@ -25,12 +26,33 @@ from martworks.vault.model import (
 )
 from martworks.vault.staging import hub_sightings, link_sightings, stage
 
+# A version remembers the record that started it.
+_CARRIED = (*AUDIT, "record_id")
+
 
 def load_tables(vault: Vault, specs: Iterable[Spec], feeds: Feeds, batch: str | None = None) -> None:
-    """Load a batch into the given tables, side by side."""
+    """Load a batch into the given tables, side by side. Records that were withdrawn from the vault stay out."""
+    feeds = vault.admitted(feeds)
     run_concurrently(vault.spark, [partial(load_table, spec, vault, feeds, batch) for spec in specs])
 
 
+def changes_of(spec: Satellite, feeds: Feeds) -> DataFrame:
+    return feeds[spec.feed].selectExpr(*spec.subject, *spec.attributes, *AUDIT, *CHANGE_ORDER)
+
+
+def rows_of(spec: Spec, feeds: Feeds) -> DataFrame:
+    """What a table holds after a first load of these feeds."""
+    if isinstance(spec, Hub):
+        return stage(hub_sightings(spec, feeds), [spec])
+    if isinstance(spec, Link):
+        return stage(link_sightings(spec, feeds), spec.hubs)
+    changes = changes_of(spec, feeds)
+    if isinstance(spec, VersionedSatellite):
+        return stage(build_history(changes, spec.subject, spec.columns, _CARRIED), spec.hubs)
+    states = latest(changes, spec.key, changes.columns[len(spec.key) :])
+    return stage(states, spec.hubs, spec.columns if isinstance(spec, CurrentSatellite) else ())
+
+
 @singledispatch
 def load_table(spec: Spec, vault: Vault, feeds: Feeds, batch: str | None = None) -> None:
     """Load a batch into one table, unless that has just taken the batch of this name."""
@@ -38,24 +60,14 @@ def load_table(spec: Spec, vault: Vault, feeds: Feeds, batch: str | None = None)
 
 
 @load_table.register(Hub)
-def _load_hub(spec: Hub, vault: Vault, feeds: Feeds, batch: str | None = None) -> None:
-    append_unseen(vault.table(spec), stage(hub_sightings(spec, feeds), [spec]), [spec.id], batch)
-
-
 @load_table.register(Link)
-def _load_link(spec: Link, vault: Vault, feeds: Feeds, batch: str | None = None) -> None:
-    ids = [spec.left.id, spec.right.id]
-    append_unseen(vault.table(spec), stage(link_sightings(spec, feeds), spec.hubs), ids, batch)
-
-
-def _changes(spec: Satellite, feeds: Feeds, *key: str) -> DataFrame:
-    return feeds[spec.feed].selectExpr(spec.hub.id, *key, *spec.attributes, *AUDIT, *CHANGE_ORDER)
+def _load_keys(spec: Hub | Link, vault: Vault, feeds: Feeds, batch: str | None = None) -> None:
+    append_unseen(vault.table(spec), rows_of(spec, feeds), spec.key, batch)
 
 
 @load_table.register(EventSatellite)
 def _load_events(spec: EventSatellite, vault: Vault, feeds: Feeds, batch: str | None = None) -> None:
-    changes = stage(_changes(spec, feeds, spec.event_time), spec.hubs)
-    upsert(vault.table(spec), changes, [spec.hub.id, spec.event_time], batch)
+    upsert(vault.table(spec), stage(changes_of(spec, feeds), spec.hubs), spec.key, batch)
 
 
 @load_table.register(VersionedSatellite)
@@ -63,10 +75,10 @@ def _load_versions(spec: VersionedSatellite, vault: Vault, feeds: Feeds, batch:
     merge_history(
         vault.table(spec),
         vault.change_log(spec),
-        _changes(spec, feeds),
-        keys=[spec.hub.id],
+        changes_of(spec, feeds),
+        keys=spec.subject,
         tracked=spec.columns,
-        carried=AUDIT,
+        carried=_CARRIED,
         finish=partial(stage, hubs=spec.hubs),
         batch=batch,
     )
@@ -78,14 +90,13 @@ def _load_current(spec: CurrentSatellite, vault: Vault, feeds: Feeds, batch: str
     if table.has_batch(batch):
         return
     key = spec.hub.id
-    changes = _changes(spec, feeds)
-    rows = stage(current(changes, *changes.columns), spec.hubs, spec.columns)
+    rows = rows_of(spec, feeds)
     if table.exists:
         before = F.struct("change_hash", *AUDIT, F.struct(*CHANGE_ORDER).alias("change")).alias("stored")
         unchanged = F.col("change_hash") == F.col("stored.change_hash")
         # A newer change with equal attributes still moves the stored position, or an older one could win later.
         rows = (
-            rows.join(touched_rows(table.read(), changes, [key]).select(key, before), key, "left")
+            rows.join(touched_rows(table.read(), feeds[spec.feed], [key]).select(key, before), key, "left")
             .where(F.isnull("stored") | (F.struct(*CHANGE_ORDER) > F.col("stored.change")))
             .withColumns({name: F.when(unchanged, F.col(f"stored.{name}")).otherwise(F.col(name)) for name in AUDIT})
             .drop("stored")

@@ -2,14 +2,21 @@
 
 A hub's business key is the source's id, since names, car models and contract codes are not unique.
 Every table holds that id beside its surrogate key, and the ``load_dttm`` and ``source_id`` of its rows.
+A table's ``key`` names one of its rows, and its ``subject`` the feed columns whose records decide that row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martworks.functions.times import instant
+from martworks.operators.history import VALID_FROM
+from martworks.sources.dataset import Feeds
+from martworks.sources.files import Location
 from martworks.sources.table import Table
 
 
@@ -32,15 +39,24 @@ class Hub:
     def sk(self) -> str:
         return f"{self.entity}_sk"
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (self.id,)
+
+    subject = key
+
 
 @dataclass(frozen=True)
 class Link:
-    """Every pair of ids ever seen on one row of ``feed``. The ``driving`` end has one partner at a time."""
+    """Every pair of ids ever seen on one row of ``feed``. The left end has one partner at a time.
+
+    By the model, the ``bound`` end even has the same one for ever.
+    """
 
     left: Hub
     right: Hub
     feed: str
-    driving: Hub
+    bound: Hub
 
     @property
     def name(self) -> str:
@@ -51,8 +67,19 @@ class Link:
         return (self.left, self.right)
 
     @property
-    def partner(self) -> Hub:
-        return self.right if self.driving == self.left else self.left
+    def feeds(self) -> tuple[str, ...]:
+        return (self.feed,)
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (self.left.id, self.right.id)
+
+    subject = key
+
+    @property
+    def history(self) -> VersionedSatellite:
+        """The table of the periods in which each left id had one partner, or none. The link does not say."""
+        return VersionedSatellite(f"{self.name}_history", self.left, self.feed, (self.right.id,))
 
 
 @dataclass(frozen=True)
@@ -76,6 +103,16 @@ class Satellite:
     def columns(self) -> list[str]:
         return [attribute.split(" AS ")[-1] for attribute in self.attributes]
 
+    @property
+    def feeds(self) -> tuple[str, ...]:
+        return (self.feed,)
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (self.hub.id,)
+
+    subject = key
+
 
 @dataclass(frozen=True)
 class CurrentSatellite(Satellite):
@@ -86,6 +123,10 @@ class CurrentSatellite(Satellite):
 class VersionedSatellite(Satellite):
     """The history of each hub key: one row for each period in which the attributes stayed the same."""
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (self.hub.id, VALID_FROM)
+
 
 @dataclass(frozen=True)
 class EventSatellite(Satellite):
@@ -93,6 +134,12 @@ class EventSatellite(Satellite):
 
     event_time: str
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (self.hub.id, self.event_time)
+
+    subject = key
+
 
 Spec = Hub | Link | Satellite
 
@@ -103,10 +150,10 @@ RENT = Hub("rent", ("rent_feed", "door_feed"))
 MAINTENANCE = Hub("maintenance", ("maintenance_feed",))
 HUBS = (CUSTOMER, LICENCE, CAR, RENT, MAINTENANCE)
 
-CUSTOMER_LICENCE = Link(CUSTOMER, LICENCE, "customer_feed", driving=LICENCE)
-RENT_CAR = Link(RENT, CAR, "rent_feed", driving=RENT)
-RENT_CUSTOMER = Link(RENT, CUSTOMER, "rent_feed", driving=RENT)
-MAINTENANCE_CAR = Link(MAINTENANCE, CAR, "maintenance_feed", driving=MAINTENANCE)
+CUSTOMER_LICENCE = Link(CUSTOMER, LICENCE, "customer_feed", bound=LICENCE)
+RENT_CAR = Link(RENT, CAR, "rent_feed", bound=RENT)
+RENT_CUSTOMER = Link(RENT, CUSTOMER, "rent_feed", bound=RENT)
+MAINTENANCE_CAR = Link(MAINTENANCE, CAR, "maintenance_feed", bound=MAINTENANCE)
 LINKS = (CUSTOMER_LICENCE, RENT_CAR, RENT_CUSTOMER, MAINTENANCE_CAR)
 
 CUSTOMER_INFO = CurrentSatellite(
@@ -150,6 +197,21 @@ SATELLITES = (
 )
 
 TABLES = (*SATELLITES, *LINKS, *HUBS)
+LINK_HISTORIES = tuple(link.history for link in LINKS)
+STORED = (*LINK_HISTORIES, *TABLES)
+
+
+@dataclass(frozen=True)
+class Withdrawal:
+    """The records that one source delivered from the load time ``since`` up to, not including, ``until``."""
+
+    source_id: str
+    since: datetime
+    until: datetime
+
+    def covers(self) -> Column:
+        loaded = F.col("load_dttm")
+        return (F.col("source_id") == self.source_id) & (loaded >= instant(self.since)) & (loaded < instant(self.until))
 
 
 @dataclass(frozen=True)
@@ -161,11 +223,31 @@ class Vault:
 
     def table(self, spec: Spec) -> Table:
         by_month_of = spec.by_month_of if isinstance(spec, Satellite) else None
-        return Table(self.spark, f"{self.folder}/{spec.name}", by_month_of)
+        return Table(self.spark, f"{self.folder}/{spec.name}", by_month_of, sorted_by=spec.key[0])
 
     def change_log(self, spec: VersionedSatellite) -> Table:
         """All changes behind a versioned satellite, from which late ones are merged in."""
-        return Table(self.spark, f"{self.folder}/change_logs/{spec.name}")
+        return Table(self.spark, f"{self.folder}/change_logs/{spec.name}", sorted_by=spec.hub.id)
 
     def read(self, spec: Spec) -> DataFrame:
         return self.table(spec).read()
+
+    def record(self, withdrawal: Withdrawal) -> None:
+        """Remember that these records are withdrawn."""
+        entries = [
+            [each.source_id, each.since.isoformat(), each.until.isoformat()] for each in {*self._withdrawals(), withdrawal}
+        ]
+        self._withdrawal_file().write_json(sorted(entries), overwrite=True)
+
+    def admitted(self, feeds: Feeds) -> Feeds:
+        """The feeds without the records that were withdrawn from this vault."""
+        for withdrawal in self._withdrawals():
+            feeds = {name: feed.where(~withdrawal.covers()) for name, feed in feeds.items()}
+        return feeds
+
+    def _withdrawal_file(self) -> Location:
+        return Location(self.spark, self.folder) / "_withdrawals.json"
+
+    def _withdrawals(self) -> list[Withdrawal]:
+        entries = self._withdrawal_file().read_json() if self._withdrawal_file().exists() else []
+        return [Withdrawal(source_id, *map(datetime.fromisoformat, period)) for source_id, *period in entries]

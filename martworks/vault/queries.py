@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martworks.operators.history import VALID_FROM, VALID_TO
 from martworks.operators.merging import with_outcome
@@ -18,12 +20,12 @@ from martworks.sources.dataset import DEFAULT_CUTOFF, Dataset, Feeds, load_batch
 from martworks.sources.schemas import AUDIT
 from martworks.sources.scratch import scratch_path
 from martworks.sources.table import Table
+from martworks.star import model as star_model
 from martworks.star.fact import RENTAL
-from martworks.star.model import Star
 from martworks.star.reading import rentals_with
 from martworks.vault import audit, model, rates, reading, to_star
 from martworks.vault.loaders import load_table, load_tables
-from martworks.vault.staging import link_effectivity, stage
+from martworks.vault.staging import stage
 
 DEFAULT_SNAPSHOT_TIME = datetime(2022, 10, 1)
 DEFAULT_RATE_TIME = datetime(2023, 3, 1)
@@ -84,11 +86,11 @@ def vault_links_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAUL
     return stack("link_name", links)
 
 
-def vault_link_effectivity(spark: SparkSession, folder: str) -> DataFrame:
-    """When each pair of the four links held; the pair without an end is the current one."""
-    feeds = Dataset(spark, folder).by_name(*_LINK_FEEDS)
+def vault_link_effectivity(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """When each pair of the four links held. A renewal or correction ends a pair, so the open one is current."""
+    vault = _loaded(spark, Dataset(spark, folder).by_name(*_LINK_FEEDS), model.LINK_HISTORIES, cutoff)
     columns = ("left_id", "right_id", VALID_FROM, VALID_TO)
-    return stack("link_name", {link.name: link_effectivity(link, feeds).toDF(*columns) for link in model.LINKS})
+    return stack("link_name", {link.name: reading.link_effectivity(vault, link).toDF(*columns) for link in model.LINKS})
 
 
 def sat_customer_info_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -151,16 +153,31 @@ def vault_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def vault_to_star(spark: SparkSession, folder: str, at: datetime = DEFAULT_RATE_TIME) -> DataFrame:
     """The rental fact derived from the vault, beside its customer's name and its car's brand and rate."""
-    hubs = [model.RENT, model.CUSTOMER, model.CAR, model.LICENCE]
-    links = [model.RENT_CUSTOMER, model.RENT_CAR, model.CUSTOMER_LICENCE]
+    hubs = [model.RENT, model.CUSTOMER, model.CAR]
+    links = [model.RENT_CUSTOMER, model.RENT_CAR, model.CUSTOMER_LICENCE.history]
     satellites = [model.CAR_COST, model.RENT_INFO, model.CUSTOMER_INFO, model.CAR_INFO]
     feeds = Dataset(spark, folder).by_name("rent_feed", "customer_feed", "car_feed")
-    star = Star(spark, scratch_path(spark, "star"))
+    star = star_model.Star(spark, scratch_path(spark, "star"))
     to_star.publish_star(_loaded(spark, feeds, satellites + links + hubs), star, at)
     facts = rentals_with(star, "customer", "car")
     return facts.select("rent_id", *RENTAL, "customer.full_name", "car.brand", "car.cost_per_hour")
 
 
+def vault_to_star_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows of the licence, maintenance, fine and door dimensions that derive from the vault."""
+    satellites = [model.DOOR_STATE, model.LICENCE_INFO, model.MAINTENANCE_INFO, model.CUSTOMER_FINE]
+    specs = [*satellites, model.MAINTENANCE_CAR.history, model.LICENCE, model.MAINTENANCE, model.CUSTOMER]
+    feeds = Dataset(spark, folder).by_name("customer_feed", "maintenance_feed", "fine_feed", "door_feed")
+    star = star_model.Star(spark, scratch_path(spark, "star"))
+    to_star.publish_star(_loaded(spark, feeds, specs), star, DEFAULT_RATE_TIME)
+
+    names = ["dim_licence", "dim_maintenance", "dim_fine", *(side.dimension for side in star_model.DOOR_SIDES)]
+    tables = [star.read(name).withColumn("table_name", F.lit(name)) for name in names]
+    keys = ("table_name", "licence_id", "maintenance_id", "customer_id", "rent_id", VALID_FROM)
+    details = ("licence_num", "category", "car_id", "start_date", "end_date", "place", "is_opened", "is_closed")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(*keys, VALID_TO, *details)
+
+
 def vault_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the rentals and revenue on whose customer or car the two models disagree."""
     return to_star.reconcile(Dataset(spark, folder).table("rent_feed"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from martworks.functions.arithmetic import MONEY_TOTAL
 from martworks.functions.times import instant
-from martworks.operators.history import valid_at
+from martworks.operators.history import VALID_FROM, VALID_TO, valid_at
 from martworks.operators.paths import Reach
+from martworks.operators.rows import filled
 from martworks.vault import model
-from martworks.vault.model import CurrentSatellite, Hub, Vault, VersionedSatellite
+from martworks.vault.model import CurrentSatellite, Hub, Link, Vault, VersionedSatellite
 
 
 def snapshot(
@@ -28,6 +29,11 @@ def snapshot(
     return rows
 
 
+def link_effectivity(vault: Vault, link: Link) -> DataFrame:
+    """The periods in which each pair of a link held. A left id has at most one pair without an end."""
+    return filled(vault.read(link.history), link.right.id).select(*link.key, VALID_FROM, VALID_TO)
+
+
 def customer_snapshot(vault: Vault, at: datetime) -> DataFrame:
     """Every customer with their details, whether they were active at ``at``, and their fines until then."""
     key = model.CUSTOMER.sk

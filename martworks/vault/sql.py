@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from martworks.sources.sql import CARS, CUSTOMERS, JOBS, RATES, RENTALS, current, early, total, versions
-from martworks.vault.model import CAR, CUSTOMER, HUBS, LINKS, Hub
+from martworks.sources.sql import CARS, CUSTOMERS, JOBS, LICENCES, RATES, RENTALS, current, early, total, versions
+from martworks.vault.model import CAR, CUSTOMER, HUBS, LINKS, TABLES, Hub, Link
 
 
 def _key(entity: str) -> str:
@@ -56,7 +56,7 @@ VAULT_LINK_EFFECTIVITY = " UNION ALL ".join(
     f"""
     SELECT '{link.name}' AS link_name, {link.left.id} AS left_id, {link.right.id} AS right_id,
            valid_from_dttm, valid_to_dttm
-    FROM {versions(link.feed, link.driving.id, link.partner.id)} WHERE {link.partner.id} IS NOT NULL
+    FROM {versions(link.feed, link.left.id, link.right.id)} WHERE {link.right.id} IS NOT NULL
     """
     for link in LINKS
 )
@@ -149,6 +149,28 @@ LEFT JOIN {CARS} k ON k.car_id = nullif(rented.car_id, -1)
 LEFT JOIN {_until("car_feed", "car_id", "2023-03-01")} rate ON rate.car_id = k.car_id
 """
 
+VAULT_TO_STAR_DIMENSIONS = f"""
+SELECT table_name, licence_id, maintenance_id, customer_id, rent_id, valid_from_dttm, valid_to_dttm, licence_num,
+       category, car_id, start_date, end_date, place, is_opened, is_closed
+FROM (
+    SELECT 'dim_licence' AS table_name, licence_id, licence_num, category, licence_from_dttm AS valid_from_dttm,
+           licence_to_dttm AS valid_to_dttm
+    FROM {LICENCES}
+    UNION ALL BY NAME
+    SELECT 'dim_maintenance' AS table_name, maintenance_id, car_id, start_dttm::DATE AS start_date,
+           end_dttm::DATE AS end_date
+    FROM {JOBS}
+    UNION ALL BY NAME
+    SELECT 'dim_fine' AS table_name, customer_id, fixed_dttm AS valid_from_dttm, place,
+           is_paid IS NOT TRUE AS is_opened, is_paid IS TRUE AS is_closed
+    FROM ({SAT_CUSTOMER_FINE_LOAD})
+    UNION ALL BY NAME
+    SELECT if(opened_or_closed = 'opened', 'dim_car_open', 'dim_car_close') AS table_name, rent_id, place,
+           valid_from_dttm, valid_to_dttm, nullif(opened_or_closed = 'opened', false) AS is_opened,
+           nullif(opened_or_closed = 'closed', false) AS is_closed
+    FROM ({SAT_DOOR_STATE_LOAD}) WHERE opened_or_closed IN ('opened', 'closed'))
+"""
+
 VAULT_STAR_RECONCILIATION = f"""
 SELECT date_trunc('month', start_rent_dttm)::DATE AS rent_month, count(*) AS rent_cnt,
        count(*) FILTER (customer_differs) AS customer_diff_cnt, count(*) FILTER (car_differs) AS car_diff_cnt,
@@ -168,19 +190,23 @@ def _breaches(rule: str, table: str, hub: Hub, sound_ids: str) -> str:
     """
 
 
-def _with_one(partner: str, key: str, feed: str) -> str:
-    return f"(SELECT {key} FROM {feed} GROUP BY {key} HAVING count(DISTINCT {partner}) = 1)"
+def _with_one_partner(link: Link) -> str:
+    left, right = link.key
+    pairs = f"(SELECT DISTINCT {left}, {right} FROM {link.feed} WHERE {left} IS NOT NULL AND {right} IS NOT NULL)"
+    return f"(SELECT {link.bound.id} FROM {pairs} GROUP BY {link.bound.id} HAVING count(*) = 1)"
+
 
+_HISTORIES = ["s_car_cost", "s_customer_isactive", "s_rent_is_car_opened"]
 
+# A sound load breaks none of the last three rules.
 VAULT_RULE_AUDIT = " UNION ALL ".join(
     [
         *(_breaches("exactly_one", f"s_{hub.entity}_info", hub, hub.feeds[0]) for hub in HUBS),
-        *(
-            _breaches("exactly_one", link.name, link.driving, _with_one(link.partner.id, link.driving.id, link.feed))
-            for link in LINKS
-        ),
+        *(_breaches("exactly_one", link.name, link.bound, _with_one_partner(link)) for link in LINKS),
         _breaches("one_or_many", "s_car_cost", CAR, "car_feed"),
         _breaches("one_or_many", "s_customer_isactive", CUSTOMER, "customer_feed"),
-        "SELECT 'seamless', unnest(['s_car_cost', 's_customer_isactive', 's_rent_is_car_opened']), 0",
+        f"SELECT 'primary_key', unnest({[spec.name for spec in TABLES]}), 0",
+        f"SELECT 'seamless', unnest({_HISTORIES}), 0",
+        f"SELECT 'one_open_version', unnest({_HISTORIES}), 0",
     ]
 )

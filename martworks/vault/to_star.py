@@ -1,7 +1,8 @@
 """Deriving the star from the vault, and measuring where the two models disagree.
 
-A link keeps every partner that a thing ever had and does not say which one holds now. The vault's best
-guess is the pair that appeared last, which is wrong when a correction goes back to an earlier partner.
+A link keeps every partner that a thing ever had. The dimensions take the present one from the link's
+history. The fact follows the links alone and takes the pair that appeared last, which is wrong when a
+correction goes back to an earlier partner. What only the star knows is null.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from pyspark.sql import functions as F
 
 from martworks.functions.arithmetic import money_total
 from martworks.functions.times import month_start
-from martworks.operators.history import valid_at
+from martworks.operators.bridges import with_weights
+from martworks.operators.history import VALID_FROM, VALID_TO, valid_at
 from martworks.operators.rows import current, latest
 from martworks.session import run_concurrently
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.star import model as star_model
 from martworks.star.dimensions import with_latest_job, with_unknown_member
-from martworks.star.fact import resolve_keys
+from martworks.star.fact import resolve_keys, with_door_groups
 from martworks.vault import model
 from martworks.vault.model import Link, Vault
+from martworks.vault.reading import link_effectivity
 from martworks.vault.staging import link_sightings
 
 
@@ -31,61 +34,98 @@ def newest_partners(pairs: DataFrame, link: Link) -> DataFrame:
     return latest(pairs, [link.left.id], [link.right.id], order=["load_dttm", link.right.id])
 
 
-def _described(vault: Vault, info: model.CurrentSatellite, *links: Link) -> DataFrame:
-    """The keys of a hub that its own feed has described, with their attributes and newest partners."""
-    hub = info.hub
-    rows = vault.read(hub).select(hub.sk, hub.id).join(vault.read(info).drop(hub.id), hub.sk)
-    for link in links:
-        rows = rows.join(newest_partners(vault.read(link), link), hub.id, "left")
-    return rows
+def _described(vault: Vault, satellite: model.Satellite) -> DataFrame:
+    """The keys of a hub that a satellite describes, with its columns."""
+    hub = satellite.hub
+    return vault.read(hub).select(hub.sk, hub.id).join(vault.read(satellite).drop(hub.id), hub.sk)
+
+
+def _with_present_partner(rows: DataFrame, vault: Vault, link: Link) -> DataFrame:
+    return rows.join(link_effectivity(vault, link).where(F.isnull(VALID_TO)).select(*link.key), link.left.id, "left")
+
+
+def _members(rows: DataFrame, dimension: star_model.Dimension, **unknown: str) -> DataFrame:
+    """The columns of a dimension. Those that the vault lacks are given with their types."""
+    nulls = {name: F.lit(None).cast(data_type) for name, data_type in unknown.items()}
+    return rows.withColumns(nulls).selectExpr(dimension.key, *dimension.columns, *CHANGE_ORDER).withColumns(nulls)
 
 
 def customer_dimension(vault: Vault) -> DataFrame:
-    customers = _described(vault, model.CUSTOMER_INFO, model.CUSTOMER_LICENCE)
-    return customers.select("customer_id", *star_model.CUSTOMER.columns, *CHANGE_ORDER)
+    customers = _with_present_partner(_described(vault, model.CUSTOMER_INFO), vault, model.CUSTOMER_LICENCE)
+    return with_unknown_member(_members(customers, star_model.CUSTOMER), "customer_id")
+
+
+def licence_dimension(vault: Vault) -> DataFrame:
+    return _described(vault, model.LICENCE_INFO).select("licence_id", *model.LICENCE_INFO.columns, *CHANGE_ORDER)
+
+
+def maintenance_dimension(vault: Vault) -> DataFrame:
+    jobs = _with_present_partner(_described(vault, model.MAINTENANCE_INFO), vault, model.MAINTENANCE_CAR)
+    return _members(jobs, star_model.MAINTENANCE, maintenance_type="string")
 
 
 def car_dimension(vault: Vault, at: datetime) -> DataFrame:
-    """The cars with their rates at ``at``. The vault does not know whether a car is available."""
+    """The cars with their rates at ``at``."""
     rates = valid_at(vault.read(model.CAR_COST), at).select("car_sk", "cost_per_hour")
-    cars = (
-        _described(vault, model.CAR_INFO)
-        .join(rates, "car_sk", "left")
-        .withColumn("is_available", F.lit(None).cast("boolean"))
-        .select("car_id", *star_model.CAR.columns, *CHANGE_ORDER)
-    )
+    rated = _described(vault, model.CAR_INFO).join(rates, "car_sk", "left")
+    cars = with_unknown_member(_members(rated, star_model.CAR, is_available="boolean"), "car_id")
     if not vault.table(model.MAINTENANCE_INFO).exists:
         return cars.withColumn("maintenance_id", F.lit(None).cast("bigint"))
-    return with_latest_job(cars, _described(vault, model.MAINTENANCE_INFO, model.MAINTENANCE_CAR))
+    return with_latest_job(cars, maintenance_dimension(vault))
 
 
-def rentals(vault: Vault) -> DataFrame:
-    """The fact with unresolved ids. The vault keeps door states and not events, so it has no door groups."""
-    return _described(vault, model.RENT_INFO, model.RENT_CUSTOMER, model.RENT_CAR).selectExpr(
-        "rent_id",
-        "customer_id",
-        "car_id",
-        "rent_cost AS cost",
-        "rent_start_dttm AS start_rent_dttm",
-        "rent_end_dttm AS end_rent_dttm",
-        *CHANGE_ORDER,
-        *(f"CAST(NULL AS bigint) AS {side.group_key}" for side in star_model.DOOR_SIDES),
+def fine_dimension(vault: Vault) -> DataFrame:
+    """One row per customer and time of offence, as the vault does not know a fine's id."""
+    fines = _described(vault, model.CUSTOMER_FINE)
+    return _members(fines, star_model.FINE, fine_id="bigint", valid_to_dttm="timestamp_ntz")
+
+
+def door_dimension(vault: Vault, side: star_model.DoorSide) -> DataFrame:
+    """One row per period in one door state, named by the record that began it. The vault keeps no echoes."""
+    states = vault.read(model.DOOR_STATE).where(F.col("opened_or_closed") == side.state)
+    return states.selectExpr(
+        f"record_id AS {side.door_key}", "rent_id", "place", VALID_FROM, VALID_TO, f"true AS {side.flag}"
     )
 
 
+def door_bridge(vault: Vault, side: star_model.DoorSide) -> DataFrame:
+    members = door_dimension(vault, side).selectExpr(f"rent_id AS {side.group_key}", side.door_key, VALID_FROM)
+    return with_weights(members, [side.group_key])
+
+
+def rentals(vault: Vault) -> DataFrame:
+    """The fact. Its door group keys are null unless the vault holds door states."""
+    rows = _described(vault, model.RENT_INFO)
+    for link in (model.RENT_CUSTOMER, model.RENT_CAR):
+        rows = rows.join(newest_partners(vault.read(link), link), "rent_id", "left")
+    periods = ("rent_start_dttm AS start_rent_dttm", "rent_end_dttm AS end_rent_dttm")
+    rows = rows.selectExpr("rent_id", "customer_id", "car_id", "rent_cost AS cost", *periods, *CHANGE_ORDER)
+    if vault.table(model.DOOR_STATE).exists:
+        rows = with_door_groups(rows, vault.read(model.DOOR_STATE))
+    else:
+        rows = rows.withColumns({side.group_key: F.lit(None).cast("bigint") for side in star_model.DOOR_SIDES})
+    return resolve_keys(rows, vault.read(model.CUSTOMER_INFO), vault.read(model.CAR_INFO))
+
+
 def publish_star(vault: Vault, star: star_model.Star, at: datetime) -> None:
-    """Replace the star's customer and car dimensions and its fact with those derived from the vault."""
-
-    def publish(dimension: star_model.Dimension, members: DataFrame) -> DataFrame:
-        star.table(dimension.name).replace(with_unknown_member(members, dimension.key))
-        return star.read(dimension.name)
-
-    steps = [
-        partial(publish, star_model.CUSTOMER, customer_dimension(vault)),
-        partial(publish, star_model.CAR, car_dimension(vault, at)),
-    ]
-    customers, cars = run_concurrently(vault.spark, steps)
-    star.table(star_model.FACT).replace(resolve_keys(rentals(vault), customers, cars))
+    """Replace each table of the star whose satellite the vault holds. The cars get their rates at ``at``."""
+    derivations = {
+        star_model.FACT: (model.RENT_INFO, rentals),
+        star_model.CUSTOMER.name: (model.CUSTOMER_INFO, customer_dimension),
+        star_model.LICENCE.name: (model.LICENCE_INFO, licence_dimension),
+        star_model.CAR.name: (model.CAR_INFO, partial(car_dimension, at=at)),
+        star_model.MAINTENANCE.name: (model.MAINTENANCE_INFO, maintenance_dimension),
+        star_model.FINE.name: (model.CUSTOMER_FINE, fine_dimension),
+        **{side.dimension: (model.DOOR_STATE, partial(door_dimension, side=side)) for side in star_model.DOOR_SIDES},
+        **{side.bridge: (model.DOOR_STATE, partial(door_bridge, side=side)) for side in star_model.DOOR_SIDES},
+    }
+
+    def publish(name: str) -> None:
+        satellite, derive = derivations[name]
+        if vault.table(satellite).exists:
+            star.table(name).replace(derive(vault))
+
+    run_concurrently(vault.spark, [partial(publish, name) for name in derivations])
 
 
 def reconcile(rent_feed: DataFrame) -> DataFrame:

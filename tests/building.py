@@ -63,6 +63,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 
 
 _NAMES = ["Aston", "aston", " Aston ", "Brill", 'Co;r"by"', "Ely\\", "Дон", "Ёлка", "Ёлка", "～", "😀", "a\nb", " ", ""]
+_SOURCES = ["a", "B", "backfill", "я"]
 _UNREADABLE = ["NaN", "\\N", '"', "٣", "\t5", ""]
 _PRICES = ["0", "-3,105", "0,125", " 7 ", "12e1", "1,5E-1", "+4.", ",5", "1 234,50", "1,234,5", *_UNREADABLE]
 _BIRTH_DAYS = ["-25567", "0", "19417", "19418", " 11016 ", "+5", "2147483647", "2147483648", "1.0", *_UNREADABLE]
@@ -116,7 +117,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 row[period[1]] = row[period[0]] + chance.choice(_STEPS)
             changed = moment()
             loaded = changed + chance.choice([-1, 1, 1, 1, 1]) * chance.choice(_STEPS)
-            row.update(record_id=record_id, changed_dttm=changed, load_dttm=loaded, source_id=chance.choice("aBcя"))
+            row.update(record_id=record_id, changed_dttm=changed, load_dttm=loaded, source_id=chance.choice(_SOURCES))
         return made + chance.sample(made, count // 8)
 
     def one_of(*values):

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from martworks.sources.schemas import FEEDS, TEXT_INPUTS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -37,8 +35,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in ``folder``."""
     connection = duckdb.connect()
-    for name in (*TEXT_INPUTS, *FEEDS):
-        connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

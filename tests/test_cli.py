@@ -32,9 +32,9 @@ def test_a_load_refuses_to_write_among_its_feeds(spark, odd_tables):
 def test_compacting_a_table_frees_its_earlier_folders(spark, tmp_path, capsys):
     for _ in range(2):
         Table(spark, str(tmp_path)).append(spark.range(3))
-    earlier = sorted(str(folder) for folder in tmp_path.glob("rows-*"))
+    earlier = sorted(str(path) for pattern in ("_commits/*.json", "rows-*") for path in tmp_path.glob(pattern))
     main(["compact", f"--table={tmp_path}"])
-    main(["unused-folders", f"--table={tmp_path}"])
+    main(["unused-paths", f"--table={tmp_path}"])
     assert capsys.readouterr().out.splitlines() == earlier
     assert Table(spark, str(tmp_path)).read().count() == 6
 

@@ -58,6 +58,7 @@ def test_a_late_change_splits_a_stored_version(spark, tmp_path):
     for batch in (changes(spark, (12, 2)), first):
         merge_history(history, log, batch, ["key"], ["value"])
         assert_rows(history.read(), split)
+        assert log.read().count() == 4
 
 
 def test_a_version_applies_from_its_first_instant(spark):
@@ -171,3 +172,10 @@ def test_reach_is_the_same_whichever_nodes_count_as_busy(spark, busy_fan_out):
     for link in rest:
         reach = reach.then(link, busy_fan_out)
     assert_rows(reach.totals({"total": F.col("node")}), totals.items())
+
+
+def test_no_path_through_any_of_many_busy_nodes_is_listed(spark):
+    visits = spark.range(40_000).selectExpr("id div 2", "if(id % 2 = 0, id div 2 % 300, 300 + id div 2 % 101)")
+    reach = Reach.along(visits).then(spark.range(401 * 100).selectExpr("id % 401", "id"))
+    assert reach.listed.isEmpty()
+    assert_rows(reach.totals({"reached": F.lit(1)}).groupBy("reached").count(), [(200, 20_000)])

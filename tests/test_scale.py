@@ -71,11 +71,30 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_tables, confi
     assert "LessThan(load_dttm" in plan and "IsNotNull(fine_id)" in plan and "fine_reason" not in plan
 
 
-def test_a_batch_limits_the_scan_of_a_stored_table_to_its_range_of_ids(spark, sample_tables, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def test_a_batch_limits_the_scan_of_a_stored_table_to_its_ranges_of_ids(spark, sample_tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
     stored = Dataset(spark, sample_tables).table("door_feed")
-    plan = planned(touched_rows(stored, spark.range(5, 9).toDF("rent_id"), ["rent_id"]))
-    assert "GreaterThanOrEqual(rent_id,5), LessThanOrEqual(rent_id,8)" in plan
+    batch = spark.range(500_000, 500_004).union(spark.range(5, 6)).toDF("rent_id")
+    plan = planned(touched_rows(stored, batch, ["rent_id"]))
+    assert "And(GreaterThanOrEqual(rent_id,5),LessThanOrEqual(rent_id,5))" in plan
+    assert "And(GreaterThanOrEqual(rent_id,500000),LessThanOrEqual(rent_id,500003))" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("geography_rollup", 1, 4), ("revenue_rollup", 2, 9), ("revenue_by_brand_and_category", 4, 11)],
+)
+def test_reports_take_few_scans_and_shuffles(spark, sample_tables, configure, name, scans, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = planned(QUERIES[name](spark, sample_tables))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (scans, shuffles)
+
+
+def test_a_key_is_large_only_in_relation_to_a_partition(spark, configure):
+    rows = spark.range(600_000).selectExpr("id % 30 AS key", "id")
+    assert Ordered.of(rows, ["key"], ["id"]).sliced is None
+    configure({"spark.sql.shuffle.partitions": "40"})
+    assert Ordered.of(rows, ["key"], ["id"]).whole.isEmpty()
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martworks.marts.birthdays import birthdays_by_month, declare_people
 from martworks.marts.ingest import ingest, ingest_name_lookups
+from martworks.sources.catalog import declare_stored_tables
 from martworks.sources.delimited import EXPORT_FILE, export_csv, read_headered, read_input
 from martworks.sources.files import require_apart
 from martworks.sources.schemas import Layout
@@ -45,6 +46,13 @@ def test_names_survive_an_export(spark, tmp_path):
     assert_rows(read_headered(spark, str(tmp_path), NAMED), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("first", ["Upper\r\nTown", "Upper\rTown", "Upper\nTown", "\ufeffTown"])
+def test_the_first_name_of_a_headerless_file_does_not_decide_how_rows_end(spark, tmp_path, first, line_end):
+    (tmp_path / "a.csv").write_bytes(line_end.join([f'"{first}";1', 'Brill;"2"', '"a\r\nb";3', ""]).encode())
+    assert_rows(read_input(spark, "cities", str(tmp_path)), [(first, 1), ("Brill", 2), ("a\r\nb", 3)])
+
+
 def test_a_headered_file_is_read_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;other;name\n1;x;Aston\n")
     assert_rows(read_headered(spark, str(tmp_path), NAMED), [("Aston", 1)])
@@ -137,7 +145,30 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path, stop_before_c
     table = Table(spark, folder)
     assert_rows(table.read(), [(0,), (1,)])
     assert table.has_batch("first") and not table.has_batch("second")
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
+
+
+def test_sql_sees_the_present_rows_of_stored_tables_and_leaves_their_files(spark, tmp_path, stop_before_commit):
+    folder = tmp_path / "stored tables"
+    arguments = {"tables": str(folder), "database": "stored", "location": str(tmp_path / "database")}
+    Table(spark, str(folder / "nothing"), sorted_by="id").replace(spark.range(0))
+    Table(spark, str(folder / "numbers")).replace(spark.range(2))
+    assert declare_stored_tables(spark, **arguments) == ["`stored`.`nothing`", "`stored`.`numbers`"]
+    assert_rows(spark.sql("SELECT * FROM stored.numbers UNION ALL SELECT * FROM stored.nothing"), [(0,), (1,)])
+
+    Table(spark, str(folder / "numbers")).replace(spark.range(7, 9))
+    stop_before_commit("numbers")
+    with pytest.raises(Stopped):
+        Table(spark, str(folder / "numbers")).append(spark.range(5))
+    (folder / "numbers/torn.parquet").write_text("not Parquet")
+    before = file_states(folder)
+    declare_stored_tables(spark, **arguments)
+    assert_rows(spark.newSession().sql("SELECT id FROM stored.numbers"), [(7,), (8,)])
+
+    spark.sql("DROP DATABASE stored CASCADE")
+    assert file_states(folder) == before
+    with pytest.raises(ValueError, match="overlaps"):
+        declare_stored_tables(spark, **{**arguments, "location": str(tmp_path)})
 
 
 def test_of_two_writers_the_later_one_fails(spark, tmp_path):
@@ -160,7 +191,7 @@ def test_months_are_read_replaced_and_compacted(spark, tmp_path):
 
     assert_rows(earlier, [(day(1),), (day(2),), (day(40),), (None,)])
     assert_rows(table.read({202202, 0}), [(day(41),), (None,)])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["stored_month=202202"]
+    assert [Path(path).parent.name for path in table.unused_paths()] == ["_commits"] * 2 + ["stored_month=202202"]
     table.compact()
     assert len(table.read().inputFiles()) == 3
     assert_rows(table.read(), [(day(1),), (day(2),), (day(41),), (None,)])

@@ -44,8 +44,9 @@ def test_reordered_stopped_and_replayed_batches_equal_one_load(spark, feeds, who
     load_star(spark, early, star.folder, "early")
     assert_same_star(star, whole_star)
 
+    files = {name: star.table(name).files() for name in model.PRIMARY_KEYS}
     load_star(spark, late, star.folder, "late again")
-    assert_same_star(star, whole_star)
+    assert {name: star.table(name).files() for name in files} == files
 
 
 def test_a_restart_keeps_the_finished_tables(spark, feeds, whole_star, star, tmp_path, stop_before_commit):
@@ -101,6 +102,17 @@ def test_a_merge_moves_a_rental_and_leaves_other_months_alone(spark, star):
     assert set(table.read().inputFiles()) == merged
 
 
+def test_a_job_that_moves_to_another_car_changes_both_pointers(spark, star):
+    def load(cars, *jobs):
+        columns = ("maintenance_id", "car_id", "start_dttm", "changed_dttm")
+        job_feed = feed(spark, "maintenance_feed", *(dict(zip(columns, job)) for job in jobs))
+        dimensions.load_cars(star, {"car_feed": feed(spark, "car_feed", *cars), "maintenance_feed": job_feed})
+
+    load([{"car_id": 1}, {"car_id": 2}], (10, 1, day(1), day(1)), (11, 1, day(2), day(2)))
+    load([], (11, 2, day(2), day(3)))
+    assert_rows(star.read("dim_car").select("car_id", "maintenance_id"), [(1, 10), (2, 11)])
+
+
 def test_keys_are_repaired_once(spark, star):
     rentals = feed(spark, "rent_feed", {"rent_id": 1, "customer_id": 7, "car_id": 8}, {"rent_id": 2})
     customers, cars = feed(spark, "customer_feed", {"customer_id": 7}), feed(spark, "car_feed")

@@ -115,12 +115,14 @@ def test_a_batch_is_named_for_its_stream_and_number(site):
     assert Table(job.spark, str(job.folder / "output/rentals")).has_batch(f"{stream_id}/0")
 
 
-def test_without_a_bound_on_disorder_door_counts_take_any_order(site):
-    job = site(partial(doors.follow_door_counts, disorder=None, pace=Pace(state_partitions=2)), "door_feed")
-    for number in (90, 1, 90):
-        job.land("door_feed", signal(number, "opened", day(number)))
-        job.run()
-    assert_rows(job.read("door_counts"), [(day(1), None, 1, 0, 0), (day(90), None, 1, 0, 0)])
+def test_door_counts_lose_no_record_in_whatever_order_files_land(site):
+    job = site(partial(doors.follow_door_counts, pace=Pace(files_per_batch=1)), "door_feed")
+    for number in (90, 1, 90, 40):
+        too_late = signal(-number, "closed", day(number - 8), load_dttm=day(number))
+        job.land("door_feed", signal(number, "opened", day(number)), too_late)
+    job.run()
+    assert_rows(job.read("door_counts"), [(day(number), None, 1, 0, 0) for number in (1, 40, 90)])
+    assert_rows(job.read("late_signals").select("record_id"), [(-1,), (-40,), (-90,)])
 
 
 def test_a_stop_between_vault_tables_doubles_nothing(site, stop_before_commit):

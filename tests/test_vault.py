@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from martworks.operators.constraints import ConstraintError
-from martworks.plans.vault import load_vault
+from martworks.plans.star import load_star
+from martworks.plans.vault import load_vault, withdraw_deliveries
 from martworks.sources.dataset import Dataset, load_batches
 from martworks.sources.schemas import AUDIT
-from martworks.star import dimensions
 from martworks.star import model as star_model
+from martworks.star.reading import rentals_with, through_bridge
 from martworks.vault import model
+from martworks.vault.audit import rule_breaches
 from martworks.vault.loaders import load_table
+from martworks.vault.reading import link_effectivity
 from martworks.vault.to_star import publish_star
 from tests.building import Stopped, day, feed
 from tests.comparing import assert_rows, assert_same, file_states
@@ -38,6 +43,22 @@ def load(vault, spec, name, *rows):
     load_table(spec, vault, {name: feed(vault.spark, name, *rows)})
 
 
+def stored_tables(vault):
+    logs = {f"log of {spec.name}": vault.change_log(spec) for spec in model.STORED if isinstance(spec, model.VersionedSatellite)}
+    return {spec.name: vault.table(spec) for spec in model.STORED} | logs
+
+
+def stored_files(vault):
+    return {name: table.files() for name, table in stored_tables(vault).items()}
+
+
+def assert_same_vault(vault, expected):
+    for (name, table), wanted in zip(stored_tables(vault).items(), stored_tables(expected).values()):
+        # A current satellite's audit columns tell which batch brought its values, so they depend on the split.
+        by_batch = AUDIT if name.endswith("_info") else ()
+        assert_same(table.read().drop(*by_batch), wanted.read().drop(*by_batch))
+
+
 def test_stopped_and_replayed_batches_equal_one_load(spark, feeds, whole_vault, vault, tmp_path, stop_before_commit):
     early, late = load_batches(feeds, [datetime(2022, 11, 6, 1, 30)]).values()
     load_vault(spark, early, vault.folder, "early")
@@ -51,13 +72,79 @@ def test_stopped_and_replayed_batches_equal_one_load(spark, feeds, whole_vault,
     load_vault(spark, late, vault.folder, "late")
     assert {name: file_states(tmp_path / name) for name in finished} == finished
 
-    before_replay = {spec: vault.read(spec) for spec in model.TABLES}
+    assert_same_vault(vault, whole_vault)
+
+    before_replay = stored_files(vault)
     load_vault(spark, early, vault.folder, "early")
-    for spec, rows in before_replay.items():
-        assert_same(vault.read(spec), rows)
-        # A current satellite's audit columns tell which batch brought its values, so they depend on the split.
-        by_batch = AUDIT if isinstance(spec, model.CurrentSatellite) else ()
-        assert_same(rows.drop(*by_batch), whole_vault.read(spec).drop(*by_batch))
+    assert stored_files(vault) == before_replay
+
+
+def test_a_stopped_withdrawal_equals_never_loading_and_keeps_the_records_out(
+    spark, feeds, whole_vault, tmp_path, stop_before_commit
+):
+    withdrawal = model.Withdrawal("backfill", datetime(2022, 7, 1), datetime(2023, 3, 1))
+    remaining = {name: rows.where(~withdrawal.covers()) for name, rows in feeds.items()}
+    expected = load_vault(spark, remaining, str(tmp_path / "expected"), "all")
+    assert expected.read(model.DOOR_STATE).count() < whole_vault.read(model.DOOR_STATE).count()
+
+    folder = str(shutil.copytree(whole_vault.folder, tmp_path / "corrected"))
+    stop_before_commit(model.CAR_COST.name)
+    with pytest.raises(Stopped):
+        withdraw_deliveries(spark, feeds, folder, withdrawal)
+    vault = withdraw_deliveries(spark, feeds, folder, withdrawal)
+    assert_same_vault(vault, expected)
+    assert all(vault.read(spec).where(withdrawal.covers()).isEmpty() for spec in model.SATELLITES)
+
+    corrected = stored_files(vault)
+    withdraw_deliveries(spark, feeds, folder, withdrawal)
+    load_vault(spark, feeds, folder, "everything again")
+    assert stored_files(vault) == corrected
+
+
+def test_the_audit_counts_each_kind_of_damage(spark, whole_vault, tmp_path):
+    vault = model.Vault(spark, str(shutil.copytree(whole_vault.folder, tmp_path / "damaged")))
+    single_car = vault.read(model.RENT_CAR).groupBy("rent_id").count().where("count = 1").first().rent_id
+    for spec, doubled in ((model.CAR, "true"), (model.CUSTOMER_INFO, "true"), (model.RENT_CAR, f"rent_id = {single_car}")):
+        vault.table(spec).append(vault.read(spec).where(doubled).limit(1))
+
+    def move_one_end(spec, chosen, moved):
+        rows = vault.read(spec)
+        record_id = rows.where(chosen).first().record_id
+        end = F.expr(f"if(record_id = {record_id}, {moved}, valid_to_dttm)")
+        vault.table(spec).replace(rows.withColumn("valid_to_dttm", end))
+
+    lasting = "valid_to_dttm > valid_from_dttm + INTERVAL 1 SECOND"
+    move_one_end(model.CAR_COST, lasting, "valid_to_dttm - INTERVAL 1 MICROSECOND")
+    move_one_end(model.DOOR_STATE, lasting, "valid_to_dttm + INTERVAL 1 MICROSECOND")
+    move_one_end(model.CUSTOMER_ACTIVITY, "valid_to_dttm IS NULL", "valid_from_dttm + INTERVAL 1 DAY")
+
+    sound, damaged = ({row[:2]: row.breach_cnt for row in rule_breaches(each).collect()} for each in (whole_vault, vault))
+    assert {key: count - sound[key] for key, count in damaged.items() if count != sound[key]} == {
+        ("primary_key", "h_car"): 1,
+        ("primary_key", "s_customer_info"): 1,
+        ("exactly_one", "s_customer_info"): 1,
+        ("primary_key", "l_rent_car"): 1,
+        ("exactly_one", "l_rent_car"): 1,
+        ("seamless", "s_car_cost"): 1,
+        ("seamless", "s_rent_is_car_opened"): 1,
+        ("one_open_version", "s_customer_isactive"): 1,
+    }
+
+
+def test_a_late_correction_and_its_reversal_give_a_rental_three_periods(vault):
+    for batch in ([(8, 1), (8, 3)], [(9, 2)]):
+        rows = ({"rent_id": 1, "car_id": car, "changed_dttm": day(number), "record_id": number} for car, number in batch)
+        load(vault, model.RENT_CAR.history, "rent_feed", *rows)
+    expected = [(1, 8, day(1), day(2)), (1, 9, day(2), day(3)), (1, 8, day(3), None)]
+    assert_rows(link_effectivity(vault, model.RENT_CAR), expected)
+
+
+def test_a_renewal_or_a_lost_licence_ends_the_old_pair(vault):
+    for number, held in ((1, {7: 70, 8: 80}), (5, {7: 71, 8: None})):
+        rows = ({"customer_id": holder, "licence_id": licence, "changed_dttm": day(number)} for holder, licence in held.items())
+        load(vault, model.CUSTOMER_LICENCE.history, "customer_feed", *rows)
+    expected = [(7, 70, day(1), day(5)), (7, 71, day(5), None), (8, 80, day(1), day(5))]
+    assert_rows(link_effectivity(vault, model.CUSTOMER_LICENCE), expected)
 
 
 def test_a_key_missing_from_its_hub_fails_the_load(spark, feeds, whole_vault, vault):
@@ -96,14 +183,17 @@ def test_a_late_unpaid_row_does_not_undo_a_payment(vault):
 
 
 def test_derived_dimensions_equal_the_loaded_ones_where_both_models_know_them(spark, feeds, whole_vault, tmp_path):
-    derived, loaded = (star_model.Star(spark, str(tmp_path / name)) for name in ("derived", "loaded"))
+    derived = star_model.Star(spark, str(tmp_path / "derived"))
     publish_star(whole_vault, derived, at=datetime(2030, 1, 1))
-    dimensions.load_dimension(loaded, star_model.CUSTOMER, feeds)
-    dimensions.load_cars(loaded, feeds)
-
-    guessed = ("licence_id", "maintenance_id", "is_available")
-    for name in ("dim_customer", "dim_car"):
+    loaded = load_star(spark, feeds, str(tmp_path / "loaded"), "all", verify=False)
+    for name in star_model.PRIMARY_KEYS:
         assert sorted(derived.read(name).dtypes) == sorted(loaded.read(name).dtypes)
-        assert_same(derived.read(name).drop(*guessed), loaded.read(name).drop(*guessed))
+
+    only_in_star = ("is_available", "maintenance_type")
+    for name in ("dim_customer", "dim_licence", "dim_car", "dim_maintenance"):
+        assert_same(derived.read(name).drop(*only_in_star), loaded.read(name).drop(*only_in_star))
     assert derived.read("dim_car").where("is_available IS NOT NULL").isEmpty()
-    assert not derived.read("dim_car").where("maintenance_id IS NOT NULL").isEmpty()
+
+    opened = rentals_with(derived, "licence").where("car_open IS NOT NULL")
+    weights = through_bridge(derived, opened, star_model.OPENINGS).agg(F.sum("weight"))
+    assert_rows(weights, [(float(opened.count()),)])
