@@ -115,6 +115,7 @@ def minutes(text: str) -> timedelta:
 _OPTIONS = {
     str: {},
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]"},
@@ -161,19 +162,21 @@ def _report(result: Any) -> None:
         print(result)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, commands: Mapping[str, Callable[..., Any]] = COMMANDS, program: str = "martworks"
+) -> None:
     parser = argparse.ArgumentParser(
-        prog="martworks",
-        description="Run a warehouse job on Spark. @FILE reads options from a file, one per line.",
+        prog=program,
+        description="Run a job on Spark. @FILE reads options from a file, one per line.",
         fromfile_prefix_chars="@",
     )
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in commands.items():
         description = inspect.getdoc(job).replace("``", "")
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        _add_options(choices.add_parser(name, help=description.splitlines()[0], description=description), job)
 
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("martworks").setLevel(logging.INFO)
-    job = COMMANDS[options["command"]]
+    job = commands[options["command"]]
     _report(job(build_session(), **_arguments(job, options)))

@@ -23,9 +23,11 @@ def city_profiles(cells: DataFrame) -> DataFrame:
     in_order = Ordered.of(materialize(means).withColumn("basket", F.lit(0)), ["basket"], ["product_id"])
     products = in_order.with_running({"place": running_sum(F.lit(1))}).rows().fillna(0, ["place"])
     # Rounding hides the order in which the sums were taken, so equal input gives equal profiles.
-    entry = F.struct(F.col("place").cast("int").alias("place"), F.round(F.col("value") - F.col("mean"), 11).alias("by"))
-    cities = lookup(cells, products, ["product_id"]).groupBy("city_id").agg(F.sort_array(F.collect_list(entry)).alias("own"))
-    after_gaps = "transform(own, (e, i) -> array_append(array_repeat(0d, e.place - nvl(get(own, i - 1).place + 1, 0)), e.by))"
+    deviation = F.round(F.col("value") - F.col("mean"), 11).alias("deviation")
+    own = F.sort_array(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), deviation)))
+    cities = lookup(cells, products, ["product_id"]).groupBy("city_id").agg(own.alias("own"))
+    gap_before = "array_repeat(0d, cell.place - coalesce(get(own, i - 1).place + 1, 0))"
+    after_gaps = f"transform(own, (cell, i) -> array_append({gap_before}, cell.deviation))"
     last_gap = f"array_repeat(0d, {products.count() - 1} - element_at(own, -1).place)"
     return cities.selectExpr(
         "city_id", "bigint(size(own)) AS product_cnt", f"concat(flatten({after_gaps}), {last_gap}) AS profile"

@@ -79,8 +79,8 @@ def vault_delivery_rollback(spark: SparkSession, folder: str, withdrawal: Withdr
 
 def warehouse_sql_report(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Revenue by licence category after each of two loads, asked in plain SQL of the star derived from the vault."""
-    database, location, vault_folder = f"warehouse_{uuid4().hex}", scratch_path(spark, "sql"), scratch_path(spark, "vault")
-    star, reports = Star(spark, scratch_path(spark, "star")), []
+    database, location = f"warehouse_{uuid4().hex}", scratch_path(spark, "database")
+    vault_folder, star, reports = scratch_path(spark, "vault"), Star(spark, scratch_path(spark, "star")), []
     for number, (batch, feeds) in enumerate(load_batches(Dataset(spark, folder).feeds(), [cutoff]).items(), 1):
         publish_star(load_vault(spark, feeds, vault_folder, batch), star, DEFAULT_RATE_TIME)
         for tables in (vault_folder, star.folder):

@@ -68,7 +68,10 @@ _VAULT_ROWS = {
     "s_customer_isactive": f"({vault.SAT_CUSTOMER_ACTIVITY_LOAD})",
     "s_rent_is_car_opened": f"({vault.SAT_DOOR_STATE_LOAD})",
 }
-_VAULT_COSTS = {"s_car_cost": "cost_per_hour"} | dict.fromkeys(["s_rent_info", "s_maintenance_info", "s_customer_fine"], "cost")
+_VAULT_COSTS = {
+    "s_car_cost": "cost_per_hour",
+    **dict.fromkeys(["s_rent_info", "s_maintenance_info", "s_customer_fine"], "cost"),
+}
 
 VAULT_LOAD = _counts(_VAULT_ROWS)
 

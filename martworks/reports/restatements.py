@@ -24,7 +24,8 @@ def restatements(rent_feed: DataFrame) -> DataFrame:
     closes = materialize(loads.select("close_month").distinct())
     so_far = Window.partitionBy("rent_month").orderBy("close_month")
     # Figures stand until the month's next booking, or else through the last close.
-    last_close = F.coalesce(F.add_months(F.lead("close_month").over(so_far), -1), F.lit(closes.agg(F.max("close_month")).first()[0]))
+    (latest_close,) = closes.agg(F.max("close_month")).first()
+    last_close = F.coalesce(F.add_months(F.lead("close_month").over(so_far), -1), F.lit(latest_close))
     standing = _bookings(loads).select(
         "*",
         F.sum("rent_cnt_change").over(so_far).alias("rent_cnt"),

@@ -137,16 +137,17 @@ class Table:
         """Store rows in a new folder, and return its files with their sizes."""
         name = f"rows-{uuid4().hex}"
         folder = self._root / name
-        limit = {"maxRecordsPerFile": self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE))}
         dated = rows.withColumn(_MONTH, self._month())
         if self.sorted_by:
             # The hash lets a hot key span many tasks.
             ranged = dated.repartitionByRange(_MONTH, self.sorted_by, F.hash(*rows.columns))
-            ranged.sortWithinPartitions(_MONTH, self.sorted_by).write.options(**limit).parquet(folder.uri, partitionBy=_MONTH)
+            writer, target = ranged.sortWithinPartitions(_MONTH, self.sorted_by).write.partitionBy(_MONTH), folder
         elif self.by_month_of:
-            dated.hint("rebalance", _MONTH).write.options(**limit).parquet(folder.uri, partitionBy=_MONTH)
+            writer, target = dated.hint("rebalance", _MONTH).write.partitionBy(_MONTH), folder
         else:
-            rows.write.options(**limit).parquet((folder / f"{_MONTH}=0").uri)
+            writer, target = rows.write, folder / f"{_MONTH}=0"
+        rows_per_file = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE))
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(target.uri)
         if not (written := self._files_in(name)):
             folder.discard()
         return written

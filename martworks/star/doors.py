@@ -45,7 +45,9 @@ def _all_signals_of_touched_rentals(star: Star, door_feed: DataFrame) -> DataFra
     return arriving.unionByName(touched_rows(union_all(stored), arriving, ["rent_id"])) if stored else arriving
 
 
-def _store_events(star: Star, tables: Mapping[str, tuple[DataFrame, str]], door_feed: DataFrame, batch: str | None) -> None:
+def _store_events(
+    star: Star, tables: Mapping[str, tuple[DataFrame, str]], door_feed: DataFrame, batch: str | None
+) -> None:
     """Store the new and changed ones of each table's rows, which are named by their rental and the given key."""
 
     def store(name: str, rows: DataFrame, door_key: str) -> None:

@@ -80,7 +80,8 @@ def merge_rentals(table: Table, rent_feed: DataFrame, batch: str | None = None)
 def repaired_facts(facts: DataFrame, customers: DataFrame, cars: DataFrame) -> DataFrame:
     """The facts with an ``UNKNOWN`` key whose customer or car has arrived since, with that key resolved."""
     keys = F.struct(*_SOURCE_IDS)
-    waiting = facts.where(" OR ".join(f"{key} = {UNKNOWN} AND {sent} != {UNKNOWN}" for key, sent in _SOURCE_IDS.items()))
+    tests = [f"{key} = {UNKNOWN} AND {sent} != {UNKNOWN}" for key, sent in _SOURCE_IDS.items()]
+    waiting = facts.where(" OR ".join(tests))
     retried = resolve_keys(_unresolved(waiting.withColumn("_before", keys)), customers, cars)
     return retried.where(keys != F.col("_before")).drop("_before")
 

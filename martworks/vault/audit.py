@@ -48,7 +48,8 @@ def rule_breaches(vault: Vault) -> DataFrame:
         return rows.toDF("id", "rows").groupBy("id").agg(F.sum("rows").alias("rows")).where(breach)
 
     def without_one_open_version(spec: VersionedSatellite) -> DataFrame:
-        return vault.read(spec).groupBy(spec.hub.id).agg(F.count_if(F.isnull(VALID_TO)).alias("open")).where("open != 1")
+        counts = vault.read(spec).groupBy(spec.hub.id).agg(F.count_if(F.isnull(VALID_TO)).alias("open"))
+        return counts.where("open != 1")
 
     described = [spec for spec in SATELLITES if isinstance(spec, CurrentSatellite)]
     versioned = [spec for spec in SATELLITES if isinstance(spec, VersionedSatellite)]

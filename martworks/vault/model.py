@@ -234,9 +234,8 @@ class Vault:
 
     def record(self, withdrawal: Withdrawal) -> None:
         """Remember that these records are withdrawn."""
-        entries = [
-            [each.source_id, each.since.isoformat(), each.until.isoformat()] for each in {*self._withdrawals(), withdrawal}
-        ]
+        recorded = {*self._withdrawals(), withdrawal}
+        entries = [[each.source_id, each.since.isoformat(), each.until.isoformat()] for each in recorded]
         self._withdrawal_file().write_json(sorted(entries), overwrite=True)
 
     def admitted(self, feeds: Feeds) -> Feeds:

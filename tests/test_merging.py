@@ -27,7 +27,9 @@ def table(spark, tmp_path, configure):
     return stored
 
 
-@pytest.mark.parametrize(("ids", "rewritten"), [([450], 1), (range(950, 1010), 1), ([3, *range(950, 1010)], 2), ([2000], 0)])
+@pytest.mark.parametrize(
+    ("ids", "rewritten"), [([450], 1), (range(950, 1010), 1), ([3, *range(950, 1010)], 2), ([2000], 0)]
+)
 def test_only_the_files_that_hold_a_changed_key_are_rewritten(spark, table, ids, rewritten):
     before = set(table.files())
     upsert(table, changes(spark, ids, changed=6), ["id"])

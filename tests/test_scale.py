@@ -82,7 +82,7 @@ def test_a_batch_limits_the_scan_of_a_stored_table_to_its_ranges_of_ids(spark, s
 
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
-    [("geography_rollup", 1, 4), ("revenue_rollup", 2, 9), ("revenue_by_brand_and_category", 4, 11)],
+    [("geography_rollup", 1, 3), ("revenue_rollup", 2, 7), ("revenue_by_brand_and_category", 4, 11)],
 )
 def test_reports_take_few_scans_and_shuffles(spark, sample_tables, configure, name, scans, shuffles):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

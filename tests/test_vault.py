@@ -44,7 +44,8 @@ def load(vault, spec, name, *rows):
 
 
 def stored_tables(vault):
-    logs = {f"log of {spec.name}": vault.change_log(spec) for spec in model.STORED if isinstance(spec, model.VersionedSatellite)}
+    versioned = [spec for spec in model.STORED if isinstance(spec, model.VersionedSatellite)]
+    logs = {f"log of {spec.name}": vault.change_log(spec) for spec in versioned}
     return {spec.name: vault.table(spec) for spec in model.STORED} | logs
 
 
@@ -104,7 +105,8 @@ def test_a_stopped_withdrawal_equals_never_loading_and_keeps_the_records_out(
 def test_the_audit_counts_each_kind_of_damage(spark, whole_vault, tmp_path):
     vault = model.Vault(spark, str(shutil.copytree(whole_vault.folder, tmp_path / "damaged")))
     single_car = vault.read(model.RENT_CAR).groupBy("rent_id").count().where("count = 1").first().rent_id
-    for spec, doubled in ((model.CAR, "true"), (model.CUSTOMER_INFO, "true"), (model.RENT_CAR, f"rent_id = {single_car}")):
+    doubled_rows = {model.CAR: "true", model.CUSTOMER_INFO: "true", model.RENT_CAR: f"rent_id = {single_car}"}
+    for spec, doubled in doubled_rows.items():
         vault.table(spec).append(vault.read(spec).where(doubled).limit(1))
 
     def move_one_end(spec, chosen, moved):
@@ -118,7 +120,7 @@ def test_the_audit_counts_each_kind_of_damage(spark, whole_vault, tmp_path):
     move_one_end(model.DOOR_STATE, lasting, "valid_to_dttm + INTERVAL 1 MICROSECOND")
     move_one_end(model.CUSTOMER_ACTIVITY, "valid_to_dttm IS NULL", "valid_from_dttm + INTERVAL 1 DAY")
 
-    sound, damaged = ({row[:2]: row.breach_cnt for row in rule_breaches(each).collect()} for each in (whole_vault, vault))
+    sound, damaged = ({row[:2]: row[2] for row in rule_breaches(each).collect()} for each in (whole_vault, vault))
     assert {key: count - sound[key] for key, count in damaged.items() if count != sound[key]} == {
         ("primary_key", "h_car"): 1,
         ("primary_key", "s_customer_info"): 1,
@@ -133,15 +135,15 @@ def test_the_audit_counts_each_kind_of_damage(spark, whole_vault, tmp_path):
 
 def test_a_late_correction_and_its_reversal_give_a_rental_three_periods(vault):
     for batch in ([(8, 1), (8, 3)], [(9, 2)]):
-        rows = ({"rent_id": 1, "car_id": car, "changed_dttm": day(number), "record_id": number} for car, number in batch)
+        rows = ({"rent_id": 1, "car_id": car, "changed_dttm": day(at), "record_id": at} for car, at in batch)
         load(vault, model.RENT_CAR.history, "rent_feed", *rows)
     expected = [(1, 8, day(1), day(2)), (1, 9, day(2), day(3)), (1, 8, day(3), None)]
     assert_rows(link_effectivity(vault, model.RENT_CAR), expected)
 
 
 def test_a_renewal_or_a_lost_licence_ends_the_old_pair(vault):
-    for number, held in ((1, {7: 70, 8: 80}), (5, {7: 71, 8: None})):
-        rows = ({"customer_id": holder, "licence_id": licence, "changed_dttm": day(number)} for holder, licence in held.items())
+    for changed, held in ((day(1), [(7, 70), (8, 80)]), (day(5), [(7, 71), (8, None)])):
+        rows = ({"customer_id": holder, "licence_id": licence, "changed_dttm": changed} for holder, licence in held)
         load(vault, model.CUSTOMER_LICENCE.history, "customer_feed", *rows)
     expected = [(7, 70, day(1), day(5)), (7, 71, day(5), None), (8, 80, day(1), day(5))]
     assert_rows(link_effectivity(vault, model.CUSTOMER_LICENCE), expected)
