@@ -84,7 +84,8 @@ class Bags:
             np.minimum.at(earliest.ravel(), places.ravel(), times.ravel())
 
             going = np.flatnonzero(arrivals[-1] / cells < earliest.max(axis=1)[bag])
-            ticks, seeds, bag, cells, filled_cells = (array[going] for array in (arrivals[-1], seeds, bag, cells, filled_cells))
+            ticks = arrivals[-1, going]
+            seeds, bag, cells, filled_cells = (array[going] for array in (seeds, bag, cells, filled_cells))
             drawn += len(steps)
         return earliest
 

@@ -52,7 +52,8 @@ class BloomFilter:
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` may be in the filter, and those whose key surely is not. Neither is shuffled."""
-        probes = rows.select(F.struct("*").alias("row"), _word(key, self.word_cnt).alias("word"), _mask(key).alias("mask"))
+        word, mask = _word(key, self.word_cnt).alias("word"), _mask(key).alias("mask")
+        probes = rows.select(F.struct("*").alias("row"), word, mask)
         probed = probes.join(F.broadcast(self.words), "word", "left")
         held = F.expr("coalesce(bits, 0) & mask = mask")
         return probed.where(held).select("row.*"), probed.where(~held).select("row.*")

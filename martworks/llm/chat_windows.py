@@ -56,10 +56,10 @@ def format_windows(
         raise ValueError("history must be at least 0 and less than the budget")
     chapter_tokens = _BUDGETS_PER_CHAPTER * budget
     # A turn near the end of its chapter also goes to the next, as history.
-    reached = F.expr(f"explode(sequence(turn.start div {chapter_tokens}, (turn.start + {history}) div {chapter_tokens}))")
+    reached = f"sequence(turn.start div {chapter_tokens}, (turn.start + {history}) div {chapter_tokens})"
     chapters = (
         _with_prefix_sums(turns, count_tokens)
-        .withColumn("chapter", reached)
+        .withColumn("chapter", F.explode(F.expr(reached)))
         .groupBy("conv_id", "chapter")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("system").alias("system"))
     )
@@ -127,9 +127,10 @@ def transcript_digests(windows: DataFrame) -> DataFrame:
 
 def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each ``turn``, written out and placed on its conversation's token axis, beside the ``system`` turn."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), whole_text().alias("text"))
-    rows = rows.withColumn("tokens", count_tokens(escape(F.col("role"))) + count_tokens(escape(F.col("text"))) + MARKER_TOKENS)
+    role, text = F.coalesce(F.col("role").cast("string"), F.lit("")), whole_text()
+    tokens = count_tokens(escape(role)) + count_tokens(escape(text)) + MARKER_TOKENS
+    columns = {"unnumbered": F.isnull("turn"), "role": role, "text": text, "tokens": tokens}
+    rows = turns.select("conv_id", "turn", *(column.alias(name) for name, column in columns.items()))
     own = F.struct(*_ORDER, "tokens")
     sums = {"position": running_sum(F.lit(1)), "start": running_sum(F.col("tokens")), "opening": running_min(own)}
     placed = Ordered.of(rows, ["conv_id"], _ORDER).with_running(sums).rows().fillna(0, ["position", "start"])
@@ -146,7 +147,8 @@ def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]
 
     zero = F.lit(0).cast("long")
     system = F.when(F.col("opening.role") == "system", written(F.col("opening"), zero, zero))
-    return placed.select("conv_id", written(own, F.col("position"), F.col("start")).alias("turn"), system.alias("system"))
+    turn = written(own, F.col("position"), F.col("start"))
+    return placed.select("conv_id", turn.alias("turn"), system.alias("system"))
 
 
 def _spans(chapter_start: Column, budget: int, history: int) -> Column:
@@ -157,7 +159,8 @@ def _spans(chapter_start: Column, budget: int, history: int) -> Column:
         room = budget - F.least(system_end, turn["start"])
         earliest = F.least(turn["start"], F.greatest(turn["start"] - history, turn["end"] - room, system_end))
         shown_from = F.array_min(F.filter("turns.start", lambda start: start >= earliest))
-        return F.struct(shown_from.alias("shown_from"), turn["start"].alias("start"), (shown_from + room).alias("limit"))
+        limit = shown_from + room
+        return F.struct(shown_from.alias("shown_from"), turn["start"].alias("start"), limit.alias("limit"))
 
     def place(spans: Column, turn: Column) -> Column:
         fits = turn["end"] <= F.try_element_at(spans, F.lit(-1))["limit"]

@@ -18,7 +18,13 @@ def whole_text() -> Column:
 
 def identity() -> list[Column]:
     """Join keys that are never null, and that tell different texts under one id apart. A null id comes last."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"), F.hash(whole_text()).alias("version")]
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return [doc.alias("doc"), F.hash(whole_text()).alias("version")]
+
+
+def utf8_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``IDENTITY``, and its ``text`` as bytes."""
+    return docs.select(F.col("doc_id").cast("long"), *identity(), whole_text().cast("binary").alias("text"))
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:

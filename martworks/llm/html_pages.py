@@ -15,7 +15,7 @@ import xxhash
 
 # The two lowest bits of a token are its kind, and those from ROLE_SHIFT up are the same throughout a role.
 START, END, TEXT = 0, 1, 2
-ROLE_SHIFT = 34
+KIND, ROLE_SHIFT = 0b11, 34
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?"
@@ -46,19 +46,21 @@ _ENDED_BY_ANY = _HEADINGS | {"p", "head"}
 
 # Tags, and words in class names, ids and ARIA roles, by which a page marks what is not its article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 # A class name that starts so describes its element's surroundings or subject, not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 
 
 class Element(NamedTuple):
-    """``is_marked`` says that the page calls this very element its content, ``in_marked`` that it lies in one."""
+    """An element ``is_marked`` if the page calls it content. It may lie ``in_marked`` content, and in its title."""
 
     parent: int
     tag: str
@@ -79,8 +81,12 @@ class Block(NamedTuple):
 
 
 class _Tag(NamedTuple):
+    """A start tag: its ``label`` within a role, and the names by which it declares itself ``furniture``."""
+
+    name: str
     label: str
     furniture: frozenset[str]
+    is_empty: bool
     is_marked: bool
 
 
@@ -100,41 +106,44 @@ class Page:
             if text:
                 self._text.append(text := html.unescape(text))
                 self._linked += self._in_link and len(text)
-            if not name:
-                continue
-            if (name := name.lower())[0] == "/":
-                self._end_tag(name[1:])
-            else:
-                tag = known_tags.get((name, attributes)) or known_tags.setdefault((name, attributes), _read_tag(name, attributes))
-                self._start_tag(name, tag, name in _VOID or (name in ("svg", "math") and attributes.endswith("/")))
+            if name and name[0] == "/":
+                self._end_tag(name[1:].lower())
+            elif name:
+                if (name, attributes) not in known_tags:
+                    known_tags[name, attributes] = _read_tag(name.lower(), attributes)
+                self._start_tag(known_tags[name, attributes])
         self._end_block()
         while len(self._open) > 1:
             self._close()
 
-    def _start_tag(self, name: str, tag: _Tag, is_empty: bool) -> None:
-        if name in _INLINE and (is_empty or not (tag.furniture or self._open_tags[name])):
-            self._in_link |= name == "a"
+    def _start_tag(self, tag: _Tag) -> None:
+        if tag.name in _INLINE and (tag.is_empty or not (tag.furniture or self._open_tags[tag.name])):
+            self._in_link |= tag.name == "a"
             return
         self._end_block()
-        if is_empty:
+        if tag.is_empty:
             return
-        while self.elements[self._open[-1]].tag in _ENDED_BY.get(name, _ENDED_BY_ANY):
+        while self.elements[self._open[-1]].tag in _ENDED_BY.get(tag.name, _ENDED_BY_ANY):
             self._close()
-        at, label = self._open[-1], tag.label
-        parent = self.elements[at]
+        element = self._child(self._open[-1], tag)
+        self._open.append(len(self.elements))
+        self._open_tags[tag.name] += 1
+        self.elements.append(element)
+        self.tokens.append(element.role | START)
+
+    def _child(self, at: int, tag: _Tag) -> Element:
+        parent, label = self.elements[at], tag.label
         if label in ("div", "td"):
             # Boxes without a name can be told apart only by their place.
             self._siblings[at] += 1
             label += str(self._siblings[at])
         # An article's own header is furniture like any other, except for the headings in it.
-        in_title = parent.in_title or (parent.in_marked and not parent.is_furniture and tag.furniture == {"header"})
-        in_title &= tag.furniture <= {"header"}
-        is_furniture = (parent.is_furniture or bool(tag.furniture)) and name != "main" and not (in_title and name in _HEADINGS)
-        role = _role(label, parent.role)
-        self._open.append(len(self.elements))
-        self._open_tags[name] += 1
-        self.elements.append(Element(at, name, role, is_furniture, tag.is_marked, parent.in_marked or tag.is_marked, in_title))
-        self.tokens.append(role | START)
+        opens_title = parent.in_marked and not parent.is_furniture and bool(tag.furniture)
+        in_title = (parent.in_title or opens_title) and tag.furniture <= {"header"}
+        is_content = tag.name == "main" or (in_title and tag.name in _HEADINGS)
+        is_furniture = (parent.is_furniture or bool(tag.furniture)) and not is_content
+        in_marked = parent.in_marked or tag.is_marked
+        return Element(at, tag.name, _role(label, parent.role), is_furniture, tag.is_marked, in_marked, in_title)
 
     def _end_tag(self, name: str) -> None:
         self._in_link &= name != "a"
@@ -168,13 +177,16 @@ def _role(label: str, parent_role: int) -> int:
 
 
 def _read_tag(name: str, attributes: str) -> _Tag:
+    if name in ("html", "body"):
+        # Their names describe the single page, not a place in the layout.
+        return _Tag(name, name, frozenset(), False, False)
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))]
+    # The id of a heading is mostly made of its text.
+    furniture = _FURNITURE_TAGS & {name} | _FURNITURE_WORDS.intersection(() if name in _HEADINGS else words)
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        furniture |= {"hidden"}
+    is_empty = name in _VOID or (name in ("svg", "math") and attributes.endswith("/"))
     is_marked = name in ("article", "main") or values.get("role") in ("article", "main")
-    furniture = {name} & _FURNITURE_TAGS | (set() if name in ("html", "body") else _FURNITURE_WORDS.intersection(words))
-    if name not in ("html", "body") and ("hidden" in values or "display:none" in values.get("style", "").replace(" ", "")):
-        furniture.add("hidden")
-    # Pages of one layout differ in the names of their outermost elements more often than anywhere else.
-    label = name if is_marked or name in ("html", "body") else ".".join([name, *words])
-    return _Tag(label, frozenset(furniture), is_marked)
+    return _Tag(name, name if is_marked else ".".join([name, *words]), furniture, is_empty, is_marked)

@@ -4,13 +4,7 @@
    the same vector form an equivalence class.
 2. A class is valid if its tokens always come in the same order and it nests within the other classes.
    The valid classes, each under its parent, are the host's template.
-3. Text in a class belongs to the template, and the other text of its elements fills a *slot*. Slots
-   that hold links or the same few texts over and over are menus, notices and adverts.
-4. The article is the smallest box that holds most of the prose that the remaining slots carry on an average
-   page. So a short article is still found beside a long sidebar.
-
-What a page itself marks as furniture or as its content is believed. Where a host has too few pages for a
-template, each page's own prose stands in for the averages.
+3. The text that remains in the template's elements fills its *slots*, and the article is chosen among them.
 
 All statistics are aggregates over every page of a host, so no task holds a host's pages together.
 """
@@ -18,9 +12,8 @@ All statistics are aggregates over every page of a host, so no task holds a host
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 import xxhash
@@ -29,26 +22,33 @@ from pyspark.sql import functions as F
 
 from martworks.llm.batches import Columns, map_slices
 from martworks.llm.bloom import BloomFilter
-from martworks.llm.html_pages import ROLE_SHIFT, START, TEXT, Block, Page
+from martworks.llm.html_articles import MIN_PROSE_SHARE, Template
+from martworks.llm.html_pages import KIND, ROLE_SHIFT, START, Page
 from martworks.operators.joins import lookup
 from martworks.sources.scratch import materialize, materialized
 
 MAX_BROADCAST_TOKENS = 1_000_000
 
-_OUTLINES = "host string, page long, tokens array<long>, slots array<struct<token: long, prose: long, chars: long, content: int>>"
+_SLOTS = "array<struct<token: long, prose: long, chars: long, content: int>>"
+_OUTLINES = f"host string, page long, tokens array<long>, slots {_SLOTS}"
+_SIGHTINGS = "host string, vector long, parent long, pages long, broken long"
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
+# A few damaged pages must not cost a large host its template.
 _MAX_BROKEN_SHARE = 0.05
-# A slot is stock if its average content comes back this often, or if less than this share of it is prose.
-_STOCK_REPEATS, _MIN_PROSE_SHARE = 3, 0.2
-# A repeating class of this many elements is a list of records, such as comments or teasers, and counts less.
-_RECORD_ELEMENTS, _RECORD_WEIGHT = 3, 0.1
-# The shares of the weight that a box needs to be the article: as the page marks it, or within its parent.
-_MARKED_SHARE, _BOX_SHARE = 0.25, 0.6
-_BOXES = frozenset("article body center div html main section table tbody td tr".split())
+# A slot is stock if its average content comes back this often.
+_STOCK_REPEATS = 3
 
 _Decoded = TypeVar("_Decoded")
 
 
+class _Class(NamedTuple):
+    """Of two classes that cross, the lesser gives way."""
+
+    support: int
+    size: int
+    vector: int
+
+
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
     """One row per row of ``page_id``, ``url`` and ``html``, with the article's ``text`` in place of the markup.
 
@@ -57,9 +57,13 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     A class must occur on ``min_pages`` distinct pages and on ``min_share`` of its host's; copies of a page,
     and so repeated rows, count once.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
-    markup = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
-    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), markup.alias("html"))
+    url, markup = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("url", "html"))
+    hosted = pages.select(
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        F.lower(F.regexp_extract(url, _HOST, 1)).alias("host"),
+        markup.alias("html"),
+    )
     templates = deduce_templates(hosted, min_pages, min_share)
     return map_slices(_with_classes(hosted, templates), _extract, "page_id long, url string, text string")
 
@@ -71,67 +75,85 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
     counts its pages and ``total`` its occurrences. Its ``tokens`` are in page order, and those that start a
     slot have the slot's average ``prose`` and whether it ``is_stock``.
     """
-    outlines = map_slices(pages.select("host", "html"), _outline, _OUTLINES)
-    distinct = outlines.groupBy("host", "page").agg(F.min(F.struct("tokens", "slots")).alias("outline"))
+    parsed = map_slices(pages.select("host", "html"), _outline, _OUTLINES)
+    distinct = parsed.groupBy("host", "page").agg(F.min(F.struct("tokens", "slots")).alias("outline"))
     with materialized(distinct.select("host", "page", "outline.*")) as outlines:
-        classes = materialize(_equivalence_classes(outlines, min_pages, min_share))
-        schema = "host string, vector long, parent long, pages long, broken long"
-        sightings = map_slices(_with_classes(outlines.select("host", "tokens"), classes), _nesting, schema)
-        per_parent = sightings.groupBy("host", "vector", "parent").agg(F.sum("pages").alias("pages"), F.sum("broken").alias("broken"))
-        nesting = per_parent.groupBy("host", "vector").agg(
-            F.max(F.struct("pages", "parent"))["parent"].alias("parent"), F.sum("broken").alias("broken")
-        )
-        valid = classes.join(nesting, ["host", "vector"]).where(F.col("broken") <= _MAX_BROKEN_SHARE * F.col("support"))
-        return materialize(valid.drop("broken"))
+        frequent = _frequent_tokens(outlines, min_pages, min_share)
+        classes = materialize(_equivalence_classes(lookup(frequent, _slot_statistics(outlines), ["token"])))
+        nested = classes.join(_nesting(outlines, classes), ["host", "vector"])
+        return materialize(nested.where(F.col("broken") <= _MAX_BROKEN_SHARE * F.col("support")).drop("broken"))
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
     known_tags = {}
-    return (Page(markup, host, known_tags) for markup, host in zip(batch["html"].to_pylist(), batch["host"].to_pylist()))
+    for markup, host in zip(batch["html"].to_pylist(), batch["host"].to_pylist()):
+        yield Page(markup, host, known_tags)
 
 
 def _outline(batch: pa.RecordBatch) -> Columns:
     """Each page without its text: a hash of what it says, its tokens, and what fills each role."""
     hashes, tokens, slots = [], [], []
     for page in _parsed(batch):
-        fillings = defaultdict(lambda: [0, 0, 0])
+        fillings = defaultdict(lambda: (0, 0, 0))
         for block in page.blocks:
             if not (element := page.elements[block.element]).is_furniture:
                 prose, chars, content = fillings[element.role]
-                fillings[element.role] = prose + block.prose, chars + len(block.text), (content + block.token) % (2**31 - 1)
+                content = (content + block.token) % (2**31 - 1)
+                fillings[element.role] = prose + block.prose, chars + len(block.text), content
         hashes.append(xxhash.xxh3_64_intdigest(repr(list(fillings.values())).encode()) >> 1)
         tokens.append(page.tokens)
         slots.append([(role, *filling) for role, filling in fillings.items()])
     return {"host": batch["host"], "page": hashes, "tokens": tokens, "slots": slots}
 
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Tokens differ from host to host. A host's frequent ones are at most its average page's over ``min_share``."""
+def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """The vectors of a host's frequent tokens, which are at most its average page's tokens over ``min_share``."""
     supports = outlines.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
     recurring = BloomFilter.of(materialize(supports.where(F.col("count") >= min_pages)), "token")
-    occurrences, _ = recurring.split(outlines.select("host", "page", F.posexplode("tokens").alias("place", "token")), "token")
-    per_page = occurrences.groupBy("host", "page", "token").agg(F.count("*").alias("count"), F.min("place").alias("place"))
+    everywhere = outlines.select("host", "page", F.posexplode("tokens").alias("place", "token"))
+    occurrences, _ = recurring.split(everywhere, "token")
+    per_page = occurrences.groupBy("host", "page", "token").agg(
+        F.count("*").alias("count"), F.min("place").alias("place")
+    )
     vectors = per_page.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
         F.count("*").alias("support"),
         F.sum("count").alias("total"),
         F.sum("place").alias("place"),
     )
-    frequent = vectors.where(F.col("support") >= min_pages)
-    frequent = lookup(frequent, outlines.groupBy("host").count(), ["host"]).where(F.col("support") >= min_share * F.col("count"))
+    sized = lookup(vectors.where(F.col("support") >= min_pages), outlines.groupBy("host").count(), ["host"])
+    return sized.where(F.col("support") >= min_share * F.col("count"))
+
+
+def _slot_statistics(outlines: DataFrame) -> DataFrame:
+    comes_back = F.count_distinct("content") * _STOCK_REPEATS <= F.count("*")
+    is_menu = F.sum("prose") < MIN_PROSE_SHARE * F.sum("chars")
+    slots = outlines.select(F.inline("slots")).groupBy("token")
+    return slots.agg(F.avg("prose").alias("prose"), (comes_back | is_menu).alias("is_stock"))
+
 
-    is_stock = (F.count_distinct("content") * _STOCK_REPEATS <= F.count("*")) | (F.sum("prose") < _MIN_PROSE_SHARE * F.sum("chars"))
-    slots = outlines.select(F.inline("slots")).groupBy("token").agg(F.avg("prose").alias("prose"), is_stock.alias("is_stock"))
+def _equivalence_classes(tokens: DataFrame) -> DataFrame:
     key = ["host", "vector", "support", "total"]
-    roles = frequent.join(slots, "token", "left").groupBy(*key, F.shiftright("token", ROLE_SHIFT))
-    members = roles.agg(F.collect_list(F.struct("place", "token", "prose", "is_stock")).alias("tokens"))
+    member = F.struct("place", "token", "prose", "is_stock")
+    roles = tokens.groupBy(*key, F.shiftright("token", ROLE_SHIFT)).agg(F.collect_list(member).alias("tokens"))
     # Text that recurs without tags of its own is data that pages share, such as a quoted paragraph.
-    with_markup = members.where(f"exists(tokens, t -> t.token & 3 = {START})")
+    with_markup = roles.where(f"exists(tokens, t -> t.token & {KIND} = {START})")
     return with_markup.groupBy(*key).agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
 
 
+def _nesting(outlines: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each class, its usual ``parent`` and the number of pages on which it is ``broken``."""
+    sightings = map_slices(_with_classes(outlines.select("host", "tokens"), classes), _sightings, _SIGHTINGS)
+    per_parent = sightings.groupBy("host", "vector", "parent").agg(
+        F.sum("pages").alias("pages"), F.sum("broken").alias("broken")
+    )
+    return per_parent.groupBy("host", "vector").agg(
+        F.max(F.struct("pages", "parent"))["parent"].alias("parent"), F.sum("broken").alias("broken")
+    )
+
+
 def _with_classes(pages: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give each page the ``classes`` of its host: by broadcast if they are few, else by a join that splits hot hosts."""
+    """Give each page its host's ``classes``: by broadcast if they are few, else by a join that splits hot hosts."""
     per_host = classes.groupBy("host").agg(F.collect_list(F.struct(*classes.drop("host").columns)).alias("classes"))
     is_small = (classes.agg(F.sum(F.size("tokens"))).first()[0] or 0) <= MAX_BROADCAST_TOKENS
     return lookup(pages, F.broadcast(per_host) if is_small else per_host, ["host"])
@@ -146,103 +168,43 @@ def _per_host(batch: pa.RecordBatch, decode: Callable[[list[dict]], _Decoded]) -
         yield decoded[host]
 
 
-def _places(classes: list[dict]) -> dict[int, tuple[tuple[int, int, int], int]]:
-    """Each token's class, as its support, size and vector, and its rank in that class."""
+def _ranks(classes: list[dict]) -> dict[int, tuple[_Class, int]]:
+    """Each token's class, and its rank in that class."""
     return {
-        member["token"]: ((group["support"], len(group["tokens"]), group["vector"]), rank)
+        member["token"]: (_Class(group["support"], len(group["tokens"]), group["vector"]), rank)
         for group in classes
         for rank, member in enumerate(group["tokens"])
     }
 
 
-def _nesting(batch: pa.RecordBatch) -> Columns:
-    """Count the pages on which each class lies in each other, and those on which it is out of order or crosses one."""
+def _walk(tokens: Iterable[tuple[_Class, int]]) -> tuple[dict[_Class, int | None], set[_Class]]:
+    """For one page, the vector of the class around each class, and the classes that are out of order or cross."""
+    next_ranks, parents, broken = {}, {}, set()
+    for group, rank in tokens:
+        innermost = next(reversed(next_ranks), None)
+        if group not in next_ranks:
+            parents.setdefault(group, innermost and innermost.vector)
+        elif innermost != group:
+            broken.add(min(innermost, group))
+        if next_ranks.get(group, 0) != rank:
+            broken.add(group)
+        next_ranks[group] = rank + 1
+        if rank + 1 == group.size:
+            del next_ranks[group]
+    return parents, broken
+
+
+def _sightings(batch: pa.RecordBatch) -> Columns:
     pages, broken_pages = Counter(), Counter()
-    for host, tokens, places in zip(batch["host"].to_pylist(), batch["tokens"], _per_host(batch, _places)):
-        next_ranks, parents, broken = {}, {}, set()
-        for group, rank in filter(None, map(places.get, tokens.values.to_numpy().tolist())):
-            inner = next(reversed(next_ranks), None)
-            if group not in next_ranks:
-                parents.setdefault(group, inner and inner[2])
-            elif inner != group:
-                broken.add(min(inner, group))
-            if next_ranks.get(group, 0) != rank:
-                broken.add(group)
-            next_ranks[group] = rank + 1
-            if rank + 1 == group[1]:
-                del next_ranks[group]
+    for host, tokens, ranks in zip(batch["host"].to_pylist(), batch["tokens"], _per_host(batch, _ranks)):
+        parents, broken = _walk(filter(None, map(ranks.get, tokens.values.to_numpy().tolist())))
         for group, parent in parents.items():
-            pages[host, group[2], parent] += 1
-            broken_pages[host, group[2], parent] += group in broken
+            pages[host, group.vector, parent] += 1
+            broken_pages[host, group.vector, parent] += group in broken
     keys = {name: [key[at] for key in pages] for at, name in enumerate(("host", "vector", "parent"))}
     return {**keys, "pages": list(pages.values()), "broken": list(broken_pages.values())}
 
 
-@dataclass(frozen=True)
-class _Template:
-    """The tokens of fixed texts and stock slots, the average prose of the other slots, and the roles in records."""
-
-    fixed: set[int]
-    prose: dict[int, float]
-    in_records: set[int]
-
-    @classmethod
-    def of(cls, classes: list[dict]) -> _Template:
-        totals = {group["vector"]: group["total"] for group in classes}
-        template = cls(set(), {}, set())
-        for group in classes:
-            roles = {member["token"]: member["prose"] or 0.0 for member in group["tokens"] if member["token"] & 3 == START}
-            template.prose.update(roles)
-            template.fixed.update(member["token"] for member in group["tokens"] if member["is_stock"] or member["token"] & 3 == TEXT)
-            if len(roles) >= _RECORD_ELEMENTS and group["total"] > min(group["support"], totals.get(group["parent"], group["support"])):
-                template.in_records.update(roles)
-        return template
-
-
 def _extract(batch: pa.RecordBatch) -> Columns:
-    articles = map(_article, _parsed(batch), _per_host(batch, _Template.of))
-    return {"page_id": batch["page_id"], "url": batch["url"], "text": [" ".join(block.text for block in blocks) for blocks in articles]}
-
-
-def _article(page: Page, template: _Template) -> list[Block]:
-    def is_data(block: Block) -> bool:
-        element = page.elements[block.element]
-        if element.is_furniture or (element.in_marked and element.tag == "h1"):
-            return not element.is_furniture
-        is_menu = not element.in_marked and element.role not in template.prose and block.prose < _MIN_PROSE_SHARE * len(block.text)
-        return not (is_menu or block.token in template.fixed or element.role in template.fixed)
-
-    blocks = list(filter(is_data, page.blocks))
-    box = _article_box(page, _weights(page, blocks, template))
-    inside = {box}
-    inside.update(at for at, element in enumerate(page.elements) if element.parent in inside)
-    article = [block for block in blocks if block.element in inside]
-    headlines = [block for block in blocks if page.elements[block.element].tag == "h1" and block.element <= max(inside)]
-    if headlines and headlines[-1].element < box and not page.elements[box].is_marked:
-        return [headlines[-1], *article]
-    return article
-
-
-def _weights(page: Page, blocks: Sequence[Block], template: _Template) -> list[float]:
-    """For each element, the prose that the slots within it carry on an average page."""
-    roles = [page.elements[block.element].role for block in blocks]
-    counts, weights = Counter(roles), [0.0] * len(page.elements)
-    for block, role in zip(blocks, roles):
-        prose = template.prose[role] / counts[role] if role in template.prose else block.prose
-        weights[block.element] += prose * (_RECORD_WEIGHT if role in template.in_records else 1)
-    for at in range(len(weights) - 1, 0, -1):
-        weights[page.elements[at].parent] += weights[at]
-    return weights
-
-
-def _article_box(page: Page, weights: Sequence[float]) -> int:
-    """From the marked content or the whole page, step into single boxes for as long as one holds most weight."""
-    boxes = [at for at, element in enumerate(page.elements) if weights[at] and (element.tag in _BOXES or element.is_marked)]
-    repeats = Counter(page.elements[at].role for at in boxes)
-    marked = [at for at in boxes if page.elements[at].is_marked and weights[at] >= _MARKED_SHARE * weights[0]]
-    box = max(marked, key=lambda at: (page.elements[at].tag == "article", weights[at]), default=0)
-    for at in boxes:
-        element = page.elements[at]
-        if element.parent == box and page.elements[box].tag != "article" and repeats[element.role] == 1:
-            box = at if weights[at] >= _BOX_SHARE * weights[box] else box
-    return box
+    texts = [template.article(page) for page, template in zip(_parsed(batch), _per_host(batch, Template.of))]
+    return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}

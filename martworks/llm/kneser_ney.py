@@ -44,10 +44,10 @@ class BigramModel:
         return seen + self.backoff_weights[previous] * self.continuations[tokens]
 
 
-def class_models(keys: np.ndarray, counts: np.ndarray, in_class: np.ndarray, size: int) -> tuple[BigramModel, BigramModel]:
+def class_models(keys: np.ndarray, counts: np.ndarray, in_class: np.ndarray, size: int) -> list[BigramModel]:
     """The model of the counted bigrams that are ``in_class``, and that of the others."""
     shared = _continuation_probabilities(np.unique(keys), np.full(size, 1 / size))
-    return BigramModel.of(keys[in_class], counts[in_class], shared), BigramModel.of(keys[~in_class], counts[~in_class], shared)
+    return [BigramModel.of(keys[own], counts[own], shared) for own in (in_class, ~in_class)]
 
 
 def _continuation_probabilities(keys: np.ndarray, fallback: np.ndarray) -> np.ndarray:

@@ -115,10 +115,12 @@ def split_quotas(quotas: DataFrame, block_cnt: int, shard_cnt: int, seed: int) -
     def draw_next(urn: Column, source: Column) -> Column:
         """One source's count, given those before it: its blocks are the marked ones among what is left."""
         chance = F.xxhash64("low", "high", source["source_rank"], F.lit(seed))
-        drawn = F.array(_hypergeometric(urn["left"], source["quota"], urn["wanted"], chance))
-        return F.transform(
-            drawn, lambda count: _urn(urn["left"] - source["quota"], urn["wanted"] - count, F.array_append(urn["drawn"], count))
-        )[0]
+
+        def after(count: Column) -> Column:
+            return _urn(urn["left"] - source["quota"], urn["wanted"] - count, F.array_append(urn["drawn"], count))
+
+        # The array makes Spark evaluate the draw once, although it is used twice.
+        return F.transform(F.array(_hypergeometric(urn["left"], source["quota"], urn["wanted"], chance)), after)[0]
 
     full_urn = _urn(blocks_between("low", "high"), blocks_between("low", "middle"), F.array().cast("array<long>"))
     drawn = F.aggregate("shares", full_urn, draw_next)["drawn"]
@@ -132,7 +134,8 @@ def split_quotas(quotas: DataFrame, block_cnt: int, shard_cnt: int, seed: int) -
     nodes = quotas.selectExpr("0 AS low", f"{shard_cnt} AS high", shares)
     for level in range(1, (shard_cnt - 1).bit_length() + 1):
         nodes = nodes.withColumn("middle", F.expr("int((low + high) div 2)")).withColumn("drawn", drawn)
-        nodes = nodes.selectExpr(halves).where("low < high").withColumn("shares", F.expr("filter(shares, s -> s.quota > 0)"))
+        nodes = nodes.selectExpr(halves).where("low < high")
+        nodes = nodes.withColumn("shares", F.expr("filter(shares, s -> s.quota > 0)"))
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition("low")
     return nodes.selectExpr("low AS shard", "inline(shares)").repartition("shard", "source_rank")
@@ -156,9 +159,11 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("doc_cnt"))
         .withColumn("source_rank", F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1)
-        .withColumns({"weight": F.greatest(weight.cast("double"), F.lit(0.0)), "limit": F.col("source_size") * max_epochs})
+        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+        .withColumn("limit", F.col("source_size") * max_epochs)
         .withColumn("level", F.try_divide(F.sum("source_size").over(everything) * float(share) - before, open_weight))
-        .withColumn("target", F.least("limit", F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0))))
+        .withColumn("level", F.coalesce(F.max("level").over(everything), F.lit(0.0)))
+        .withColumn("target", F.least("limit", F.col("weight") * F.col("level")))
         .select("source", "source_rank", "source_size", "doc_cnt", "target")
     )
 
@@ -199,4 +204,5 @@ def _hypergeometric(total: Column, marked: Column, wanted: Column, chance: Colum
         contender = entry(so_far["log_odds"] - F.log(-F.log(uniform)), count)
         return state(so_far["log_odds"] + F.log(ratio), F.greatest(so_far["best"], contender))
 
-    return F.aggregate(F.sequence(fewest, most), state(F.lit(0.0), entry(F.lit(-math.inf), fewest)), step)["best"]["count"]
+    at_first = state(F.lit(0.0), entry(F.lit(-math.inf), fewest))
+    return F.aggregate(F.sequence(fewest, most), at_first, step)["best"]["count"]

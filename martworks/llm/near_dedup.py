@@ -25,7 +25,7 @@ from martworks.llm.arrays import scramble
 from martworks.llm.bag_minhash import Bags, similar_pairs, similarity_matrix
 from martworks.llm.batches import Columns, as_bytes, as_lists, map_slices
 from martworks.llm.bloom import BloomFilter
-from martworks.llm.documents import IDENTITY, identity, keep_chosen, whole_text
+from martworks.llm.documents import IDENTITY, keep_chosen, utf8_texts
 from martworks.operators.graphs import as_stars
 from martworks.operators.joins import lookup
 from martworks.sources.scratch import materialize, materialized
@@ -63,7 +63,7 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), *identity(), whole_text().cast("binary").alias("text"))
+    texts = utf8_texts(docs)
     sketches = materialize(map_slices(texts, partial(_sketch, likeness=likeness), _SKETCHES))
     named = sketches.where("doc_id IS NOT NULL")
     nodes = materialize(named.groupBy("bag", "size", "buckets").agg(F.min("doc_id").alias("node")))
@@ -72,12 +72,13 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     compared = followers.selectExpr("explode(array(node, leader)) AS node")
     wanted, _ = BloomFilter.of(compared, "node").split(texts.select(F.col("doc_id").alias("node"), "text"), "node")
     with materialized(wanted.join(compared.distinct(), "node", "left_semi").distinct()) as node_texts:
-        pairs = lookup(followers.join(node_texts, "node"), node_texts.toDF("leader", "leader_text"), ["leader"], "inner")
+        leader_texts = node_texts.toDF("leader", "leader_text")
+        pairs = lookup(followers.join(node_texts, "node"), leader_texts, ["leader"], "inner")
         led = as_stars(map_slices(pairs, partial(_verify, likeness=likeness), _LINKS))
         tiles = _tiles(followers, led).join(node_texts, "node").groupBy("leader", "row_block", "column_block")
         bridges = tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), _LINKS)
-        equal = lookup(named, nodes.select("bag", "node"), ["bag"], "inner").where("node < doc_id").select("doc_id", "node")
-        roots = as_stars(led.union(bridges).union(equal)).toDF("doc", "root")
+        equal = lookup(named, nodes.select("bag", "node"), ["bag"], "inner").where("node < doc_id")
+        roots = as_stars(led.union(bridges).union(equal.select("doc_id", "node"))).toDF("doc", "root")
 
     members = sketches.join(roots, "doc", "left").selectExpr("doc_id", *IDENTITY, "coalesce(root, doc_id) AS class_id")
     sized = lookup(members, members.groupBy("class_id").count().where("count > 1"), ["class_id"])
@@ -120,7 +121,8 @@ def _tiles(followers: DataFrame, roots: DataFrame) -> DataFrame:
     the rest. A tile is two blocks of which at least one holds strays.
     """
     classed = followers.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    loads = classed.groupBy("leader", "root").agg(F.sum((F.col("size") + _SHINGLES_PER_ROW) / _BLOCK_SHINGLES).alias("load"))
+    load = F.sum(F.col("size") + _SHINGLES_PER_ROW) / _BLOCK_SHINGLES
+    loads = classed.groupBy("leader", "root").agg(load.alias("load"))
     unsettled = loads.groupBy("leader").agg(
         F.max(F.struct("load", "root"))["root"].alias("largest"),
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
@@ -131,7 +133,8 @@ def _tiles(followers: DataFrame, roots: DataFrame) -> DataFrame:
     return (
         lookup(classed, unsettled.where("stray_blocks > 0"), ["leader"], "inner")
         .selectExpr("leader", "node", "root", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("leader", "node", "root", "least(block, partner) AS row_block", "greatest(block, partner) AS column_block")
+        .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
+        .drop("block", "partner")
     )
 
 

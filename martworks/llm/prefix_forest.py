@@ -80,7 +80,9 @@ class Forest:
                     yield query, np.flatnonzero(found)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, shape: ForestShape = ForestShape()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, count: int, shape: ForestShape = ForestShape()
+) -> DataFrame:
     """For each query the ``count`` rows found with the largest inner product, its own id excepted.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact
@@ -105,7 +107,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, shape
     found = shards.cogroup(blocks).applyInArrow(
         lambda shard, block: _search(shard, block, count, shape), "query_id long, vec_id long, score double"
     )
-    return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -127,12 +130,12 @@ def _hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
 
 def _by_dimension(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """The ids and the matrix of the vectors of each length."""
-    lengths = pc.list_value_length(table["embedding"])
-    parts = {length: table.filter(pc.equal(lengths, length)) for length in lengths.unique().to_pylist()}
-    return {
-        length: (part["vec_id"].to_numpy(), pc.list_flatten(part["embedding"]).to_numpy().astype(float).reshape(-1, length))
-        for length, part in parts.items()
-    }
+    lengths, parts = pc.list_value_length(table["embedding"]), {}
+    for length in lengths.unique().to_pylist():
+        rows = table.filter(pc.equal(lengths, length))
+        components = pc.list_flatten(rows["embedding"]).to_numpy().astype(float)
+        parts[length] = rows["vec_id"].to_numpy(), components.reshape(-1, length)
+    return parts
 
 
 def _norm_bands(vectors: np.ndarray) -> list[np.ndarray]:

@@ -32,7 +32,7 @@ from martworks.llm.arrays import (
     window_hashes,
 )
 from martworks.llm.batches import Columns, as_bytes, as_lists, map_slices
-from martworks.llm.documents import IDENTITY, identity, whole_text, with_findings
+from martworks.llm.documents import IDENTITY, utf8_texts, with_findings
 from martworks.operators.joins import lookup
 from martworks.sources.scratch import materialize
 
@@ -52,9 +52,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
     """
     if min(window, first_length) < 1:
         raise ValueError("window lengths must be positive")
-    texts = docs.select(F.col("doc_id").cast("long"), *identity(), whole_text().cast("binary").alias("text"))
+    texts = utf8_texts(docs)
     length = min(first_length, window)
-    candidates = _survivors(texts.select(*IDENTITY, F.expr("array(struct(0L AS start, text)) AS passages")), length, window)
+    whole = texts.select(*IDENTITY, F.expr("array(struct(0L AS start, text)) AS passages"))
+    candidates = _survivors(whole, length, window)
     while length < window and not candidates.isEmpty():
         length = min(2 * length, window)
         candidates = _survivors(candidates, length, window)
@@ -121,7 +122,8 @@ def _uncleared(batch: pa.RecordBatch, length: int, window: int) -> Columns:
     starts, ends = covered_spans(windows.starts[alive], window)
     parents = np.searchsorted(words.bounds, starts, "right") - 1
     shifts = batch["passages"].flatten().field("start").to_numpy()[parents] - words.bounds[parents]
-    texts = pa.array([words.data[low:high] for low, high in zip(words.starts[starts], words.ends[ends - 1])], pa.binary())
+    byte_spans = zip(words.starts[starts], words.ends[ends - 1])
+    texts = pa.array([words.data[low:high] for low, high in byte_spans], pa.binary())
     passages = pa.StructArray.from_arrays([starts + shifts, ends + shifts, texts], ["start", "end", "text"])
     per_row = np.bincount(windows.passage_rows[parents], minlength=len(batch))
     return {"doc": batch["doc"], "version": batch["version"], "passages": as_lists(passages, per_row)}

@@ -35,12 +35,14 @@ from martworks.llm.arrays import (
     span_hashes,
 )
 from martworks.llm.batches import Columns, arrow_schema, as_bytes, as_lists, in_small_batches, map_slices
-from martworks.llm.documents import IDENTITY, identity, whole_text, with_findings
+from martworks.llm.documents import IDENTITY, utf8_texts, with_findings
 from martworks.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from martworks.operators.joins import lookup
 from martworks.sources.scratch import materialize, materialized
 
-_HOME_BYTES = 4096
+_HOME_BYTES = 1 << 12
+# Pieces also end at these distances, so that a very long or periodic text cannot overfill a shard.
+_PIECE_BYTES = 1 << 16
 _SPANS = "array<struct<start: long, end: long>>"
 _RUNS = "doc long, version int, start long, end long, anchor long, occurrences long"
 _FINDINGS = f"piece binary, spans {_SPANS}, reports array<struct<start: long, hash: binary, repeated: boolean>>"
@@ -60,15 +62,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, shard_bytes: int =
     """
     if length < 1:
         raise ValueError("length must be positive")
-    texts = docs.select(F.col("doc_id").cast("long"), *identity(), whole_text().cast("binary").alias("text"))
+    texts = utf8_texts(docs)
     with materialized(map_slices(texts.drop("doc_id"), partial(_anchor_runs, length=length), _RUNS)) as runs:
         cuts = materialize(_piece_bounds(runs, crowd))
     with materialized(_pieces(texts, cuts, length)) as pieces:
         with materialized(_search_shards(pieces, length, shard_bytes)) as findings:
-            placed = lookup(pieces.select(*IDENTITY, "piece", "start"), _piece_spans(findings, length), ["piece"], "inner")
-            spans = F.expr("explode(transform(spans, s -> struct(start + s.start AS start, start + s.end AS end)))")
-            per_doc = placed.select(*IDENTITY, spans.alias("span")).groupBy(*IDENTITY)
-            removed = materialize(per_doc.agg(F.sort_array(F.collect_set("span")).alias("spans")))
+            removed = materialize(_document_spans(pieces, _piece_spans(findings, length)))
     return map_slices(with_findings(texts, removed, "left").select("doc_id", "text", "spans"), _cut, _RESULT)
 
 
@@ -109,17 +108,20 @@ def _piece_bounds(runs: DataFrame, crowd: int) -> DataFrame:
         F.sum("occurrences").alias("total"), F.when(F.count("*") <= crowd, F.min(block)).alias("home")
     )
     housed = lookup(runs.drop("occurrences"), homes.where("total > 1").drop("total"), ["anchor"], "inner")
-    in_order = housed.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(F.struct("start", "end", "home"))).alias("runs"))
-    return in_order.selectExpr(
+    label = F.struct("home", F.expr(f"start div {_PIECE_BYTES} AS stretch")).alias("label")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", label))).alias("runs")
+    continues = "get(runs, i - 1).end <=> run.start AND get(runs, i - 1).label = run.label"
+    is_continued = "get(runs, i + 1).start <=> run.end AND get(runs, i + 1).label = run.label"
+    return housed.groupBy(*IDENTITY).agg(in_order).selectExpr(
         *IDENTITY,
-        "filter(runs, (r, i) -> NOT (get(runs, i - 1).end <=> r.start AND get(runs, i - 1).home <=> r.home)) AS firsts",
-        "filter(runs, (r, i) -> NOT (get(runs, i + 1).start <=> r.end AND get(runs, i + 1).home <=> r.home)) AS lasts",
+        f"filter(runs, (run, i) -> NOT ({continues})) AS firsts",
+        f"filter(runs, (run, i) -> NOT ({is_continued})) AS lasts",
     )
 
 
 def _pieces(texts: DataFrame, cuts: DataFrame, length: int) -> DataFrame:
-    content = f"substring(text, int(a.start + 1), int(z.end - a.start + {length - 1}))"
-    pieces = f"inline(zip_with(firsts, lasts, (a, z) -> struct(a.start AS start, a.home AS home, {content} AS content)))"
+    content = f"substring(text, int(a.start + 1), int(z.end - a.start + {length - 1})) AS content"
+    pieces = f"inline(zip_with(firsts, lasts, (a, z) -> struct(a.start AS start, a.label.home AS home, {content})))"
     cut = with_findings(texts, cuts, "inner").selectExpr(*IDENTITY, pieces)
     return cut.withColumn("piece", F.unhex(F.substring(F.sha2("content", 256), 1, 32)))
 
@@ -193,6 +195,14 @@ def _piece_spans(findings: DataFrame, length: int) -> DataFrame:
     return spans.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _document_spans(pieces: DataFrame, piece_spans: DataFrame) -> DataFrame:
+    """Per document, the sorted spans of all its pieces. They may overlap."""
+    placed = lookup(pieces.select(*IDENTITY, "piece", "start"), piece_spans, ["piece"], "inner")
+    shifted = "transform(spans, s -> struct(start + s.start AS start, start + s.end AS end))"
+    spans = placed.selectExpr(*IDENTITY, f"explode({shifted}) AS span")
+    return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+
+
 def _cut(batch: pa.RecordBatch) -> Columns:
     texts, kept, removed = as_bytes(batch["text"]), [], []
     for text, spans in zip(texts, batch["spans"].to_pylist()):

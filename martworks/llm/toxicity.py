@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martworks.llm.arrays import HashTable, Words, offsets, owners, scramble, span_hashes, window_hashes
@@ -39,11 +39,16 @@ _STEM_BYTES = (4, 6, 8)
 # A term needs a likelihood-ratio statistic that chance gives once in 100,000 times, and this ratio of rates.
 _MIN_EVIDENCE, _MIN_RATE_RATIO = 19.5, 4.0
 
-_WITHOUT_SIGNS = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256))
+_ASCII_SIGNS = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256))
 # The signs of Latin-1 and the block of general punctuation, in UTF-8.
 _WIDE_SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 
 
+def _without_signs(text: bytes) -> bytes:
+    text = text.translate(_ASCII_SIGNS)
+    return _WIDE_SIGNS.sub(b" ", text) if b"\xc2" in text or b"\xe2" in text else text
+
+
 @dataclass(frozen=True)
 class _Terms:
     """For every word of several texts, the hashes of its beginnings and of the whole word, shortest first."""
@@ -53,11 +58,10 @@ class _Terms:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Terms:
-        plain = [text.translate(_WITHOUT_SIGNS) for text in as_bytes(pc.utf8_lower(texts))]
-        words = Words.of([_WIDE_SIGNS.sub(b" ", text) if b"\xc2" in text or b"\xe2" in text else text for text in plain])
-        sizes = words.ends - words.starts
+        words = Words.of([_without_signs(text) for text in as_bytes(pc.utf8_lower(texts))])
+        data, starts, sizes = words.data, words.starts, words.ends - words.starts
         # The beginning of a longer word is another term than the word with the same letters.
-        stems = [span_hashes(words.data, words.starts, np.minimum(sizes, stem)) + (sizes > stem) for stem in _STEM_BYTES]
+        stems = [span_hashes(data, starts, np.minimum(sizes, stem)) + (sizes > stem) for stem in _STEM_BYTES]
         return cls(words.counts(), [*stems, words.hashes()])
 
 
@@ -133,16 +137,21 @@ class ToxicityModel:
         return toxicity(F.make_valid_utf8(whole_text()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_terms: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_terms: int = 20_000
+) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_per_class`` ids of each class are used, chosen by hash, and the vocabulary has at most
     ``max_terms`` entries. Null ids and other labels are ignored, an id with both labels is toxic, and
     equal texts count once. Without examples of both classes, every score is 0.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    known = usable.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     class_sizes = {False: 0, True: 0} | dict(known.groupBy("toxic").count().collect())
-    chosen = union_all(_sample(known.where(F.col("toxic") == toxic), size, max_per_class) for toxic, size in class_sizes.items())
+    chosen = union_all(
+        _sample(known.where(F.col("toxic") == toxic), size, max_per_class) for toxic, size in class_sizes.items()
+    )
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.select("text", "toxic").distinct().withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
 
@@ -160,7 +169,8 @@ def _sample(ids: DataFrame, size: int, limit: int) -> DataFrame:
 
 def _arrays(rows: DataFrame) -> list[np.ndarray]:
     """The columns of a small table, in an order that does not depend on its partitions."""
-    return [column.to_numpy() for column in rows.toArrow().sort_by([(name, "ascending") for name in rows.columns]).columns]
+    table = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
+    return [column.to_numpy() for column in table.columns]
 
 
 def _first_uses(batch: pa.RecordBatch) -> Columns:
@@ -190,17 +200,25 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[_Vocabulary]:
         for name, toxic in (("toxic", True), ("ordinary", False))
     ]
     with materialized(contexts.groupBy("term").agg(*counts)) as terms:
-        totals = terms.agg(*(F.greatest(F.sum(name), F.lit(1)).alias(name) for name in terms.columns[1:])).first()
-        evidence = {f"evidence_{model}": _evidence(f"toxic_{model}", f"ordinary_{model}", totals) for model in _MODELS}
+        measures = [F.struct(*(measure(name).alias(name) for name in terms.columns[1:])) for measure in (F.sum, F.max)]
+        sums, peaks = terms.agg(*measures).first()
+        evidence = {}
+        for model in _MODELS:
+            # A class is as large as its uses, or as the texts that use its commonest term. Long texts mislead
+            # the one measure and short texts the other, so the median with 0 keeps what both support.
+            both = F.array(_evidence(model, sums), F.lit(0.0), _evidence(model, peaks))
+            evidence[f"evidence_{model}"] = F.sort_array(both)[1]
         strongest = F.greatest(*map(F.abs, evidence))
         telling = terms.withColumns(evidence).select("term", *evidence).where(strongest >= _MIN_EVIDENCE)
         hashes, *by_model = _arrays(telling.orderBy(strongest.desc(), "term").limit(max_terms))
     return [_Vocabulary.of(hashes, evidence) for evidence in by_model]
 
 
-def _evidence(toxic: str, ordinary: str, totals: dict[str, int]) -> Column:
+def _evidence(model: int, class_sizes: Row) -> Column:
     """The G statistic of a term's two counts, negative for an ordinary term; 0 unless its rates are far apart."""
-    rates = {name: F.col(name) / totals[name] for name in (toxic, ordinary)}
+    toxic, ordinary = f"toxic_{model}", f"ordinary_{model}"
+    totals = {name: class_sizes[name] or 1 for name in (toxic, ordinary)}
+    rates = {name: F.col(name) / total for name, total in totals.items()}
     pooled = (F.col(toxic) + F.col(ordinary)) / (totals[toxic] + totals[ordinary])
     parts = [F.when(rate > 0, F.col(name) * F.log(rate / pooled)).otherwise(0.0) for name, rate in rates.items()]
     far_apart = F.greatest(*rates.values()) >= _MIN_RATE_RATIO * F.least(*rates.values())
@@ -209,23 +227,25 @@ def _evidence(toxic: str, ordinary: str, totals: dict[str, int]) -> Column:
 
 def _bigram_counts(batch: pa.RecordBatch, vocabularies: Sequence[_Vocabulary]) -> Columns:
     terms = _Terms.of(batch["text"])
-    toxic, folds = (np.repeat(batch[name].to_numpy(zero_copy_only=False), terms.word_counts) for name in ("toxic", "fold"))
-    tallies = [
-        np.unique((2 * vocabulary.bigrams(terms) + toxic)[folds != model], return_counts=True)
-        for model, vocabulary in enumerate(vocabularies)
-    ]
-    keys, counts = (np.concatenate(parts) for parts in zip(*tallies))
-    return {"model": owners([len(keys) for keys, _ in tallies]), "bigram": keys // 2, "toxic": keys % 2 == 1, "count": counts}
+    words = pa.table(batch.select(["toxic", "fold"]).take(owners(terms.word_counts)))
+    tallies = []
+    for model, vocabulary in enumerate(vocabularies):
+        own = words.append_column("bigram", [vocabulary.bigrams(terms)]).filter(pc.not_equal(words["fold"], model))
+        tallies.append(own.group_by(["bigram", "toxic"], use_threads=False).aggregate([([], "count_all")]))
+    stacked = pa.concat_tables(tallies)
+    columns = {name: stacked[name].combine_chunks() for name in stacked.column_names}
+    return {"model": owners([len(tally) for tally in tallies]), **columns}
 
 
 def _contrasts(examples: DataFrame, vocabularies: Sequence[_Vocabulary]) -> list[_Contrast]:
-    schema = "model long, bigram long, toxic boolean, count long"
+    schema = "model long, bigram long, toxic boolean, count_all long"
     tallies = map_slices(examples, partial(_bigram_counts, vocabularies=vocabularies), schema)
-    models, keys, toxic, counts = _arrays(tallies.groupBy("model", "bigram", "toxic").agg(F.sum("count").alias("count")))
-    return [
-        _Contrast(vocabulary, *class_models(*(column[models == model] for column in (keys, counts, toxic)), vocabulary.size))
-        for model, vocabulary in enumerate(vocabularies)
-    ]
+    models, keys, toxic, counts = _arrays(tallies.groupBy("model", "bigram", "toxic").agg(F.sum("count_all")))
+    contrasts = []
+    for model, vocabulary in enumerate(vocabularies):
+        own = models == model
+        contrasts.append(_Contrast(vocabulary, *class_models(keys[own], counts[own], toxic[own], vocabulary.size)))
+    return contrasts
 
 
 def _unseen_ratios(batch: pa.RecordBatch, contrasts: Sequence[_Contrast]) -> Columns:

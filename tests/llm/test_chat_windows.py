@@ -78,7 +78,7 @@ def test_imitations_and_odd_rows_read_back_as_they_were(spark):
     imitations = ["".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(200)]
     in_order = {
         1: [(at, chance.choice(["assistant", text]), text) for at, text in enumerate(imitations)],
-        2: [(0, None, None), (1, "assistant", None), (2, "assistant", "a"), (2, "assistant", "a"), (2, "user", "b"), (None, "a", "z")],
+        2: [(0, None, None), (1, "assistant", None), *[(2, "assistant", "a")] * 2, (2, "user", "b"), (None, "a", "z")],
         3: [(0, "system", prose(3000, 1)), (1, "assistant", prose(30_000, 2)), (2, "assistant", "")],
         None: [(-1, "user", "no id")],
     }

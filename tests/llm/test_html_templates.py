@@ -27,6 +27,7 @@ def opaque_site(host, count):
         title, shared = prose(5, chance.random()), [prose(12, 1)] * (number % 3 == 0)
         paragraphs = [prose(3 if number == 0 else 60, chance.random()) for _ in range(chance.randint(1, 5))] + shared
         remarks = (prose(50, chance.random()) for _ in range(chance.randint(0, 6)))
+        thread = "".join(f'<div class="c"><div class="u">{said[:9]}</div><p>{said}</p></div>' for said in remarks)
         menu = "".join(f'<li><a href="/{at}">{prose(1, chance.random())}</a>' for at in range(6))
         markup = f"""
             <html><body><div class="k"><ul>{menu}</ul></div>
@@ -35,7 +36,7 @@ def opaque_site(host, count):
               <div class="x"><h1>{title}</h1><p>{"<p>".join(paragraphs)}
                 <div class="r">{prose(15, number % 3 + 10)}</div><div class="s">Tell your friends</div></div>
               <div class="y">{prose(30, chance.random())}</div>
-              <div class="z">{"".join(f'<div class="c"><div class="u">{said[:9]}</div><p>{said}</p></div>' for said in remarks)}</div>
+              <div class="z">{thread}</div>
             </div><div class="f">{prose(300, 3)}</div>"""
         yield (number, f"https://{host}/{number}", markup), " ".join([title, *paragraphs])
 
@@ -44,7 +45,8 @@ def opaque_site(host, count):
 def test_the_template_alone_finds_the_article(spark, monkeypatch, broadcast_tokens):
     monkeypatch.setattr(html_templates, "MAX_BROADCAST_TOKENS", broadcast_tokens)
     site = [*opaque_site("a.example.org", 30), *opaque_site("b.example.org", 12)]
-    assert_rows(extract_main_text(pages(spark, [row for row, _ in site])), [(*row[:2], article) for row, article in site])
+    found = extract_main_text(pages(spark, [row for row, _ in site]))
+    assert_rows(found, [(*row[:2], article) for row, article in site])
 
 
 def test_classes_nest_and_those_out_of_order_are_refused(spark):
@@ -61,7 +63,7 @@ def test_classes_nest_and_those_out_of_order_are_refused(spark):
 def test_single_and_odd_pages(spark):
     long = prose(40_000, 1)
     furniture = (
-        '<header>Site</header><nav>Menu</nav><aside>Side</aside><div class="cookie-notice">Cookies</div><form>Search</form>'
+        '<header>Site</header><nav>Menu</nav><aside>Side</aside><div class="cookie-notice">Hm</div><form>Find</form>'
         '<section id="comments"><article><p>First!</p></article></section><p hidden>Unseen</p><footer>Foot</footer>'
     )
     cases = [
@@ -72,8 +74,10 @@ def test_single_and_odd_pages(spark):
         (f"<main><article><header><h1>Title</h1><p>By me</p></header>Text{furniture}</article></main>", "Title Text"),
         ("just  text, 1 < 2", "just text, 1 < 2"),
         ("<P>A&amp;lt;&#233;&#x1F600;\n b<B>old</b><br>c<p>d</span></div> e", "A&lt;é😀 bold c d e"),
-        ('<title>T</title><script>a="</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">Kept<script>open', "Kept"),
-        ('<article>See <a href=x>this</a><span class="ad">Buy <span>it</span> now</span><svg/>too<img src=', "See this too"),
+        ('<title>T</title><script>a="</p>"</script><style>p{}</style>Kept<script>never closed', "Kept"),
+        ('<!-- <p>x --><p title="a>b">Kept<h2 id="related-work">too</h2>', "Kept too"),
+        ("<article>See<p><a href=x>this</a><svg/>too<img src=", "See this too"),
+        ('<p>Before <span class="ad">buy <span>it</span> now</span> after', "Before after"),
         ("<div>" * 3000 + "deep", "deep"),
         (f"<article><p>{long}</p></article>", long),
     ]
@@ -83,14 +87,22 @@ def test_single_and_odd_pages(spark):
     assert_rows(extract_main_text(pages(spark, rows + copies)), expected + [(None, None, "Same on every copy")] * 9)
 
 
-def test_the_query_returns_each_whole_article(spark, sample_tables):
-    expected = []
-    for page_id, url, markup in stored_rows(sample_tables, "pages", "page_id", "url", "html"):
+def stored_articles(folder):
+    for page_id, url, markup in stored_rows(folder, "pages", "page_id", "url", "html"):
         article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
+        yield page_id, url, " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def test_the_query_returns_each_whole_article(spark, sample_tables):
+    expected = [(*row, len(row[-1])) for row in stored_articles(sample_tables)]
     assert_rows(queries.html_main_text(spark, sample_tables), expected)
 
 
+def test_stored_pages_give_the_same_articles_with_all_telling_names_removed(spark, larger_tables):
+    nameless = F.regexp_replace("html", "<(/?)(?:nav|article|footer|div)[^>]*>", "<$1div>")
+    found = extract_main_text(queries.read_table(spark, larger_tables, "pages").withColumn("html", nameless))
+    assert_rows(found, stored_articles(larger_tables))
+
+
 def test_an_empty_table_has_no_text(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()

@@ -69,7 +69,8 @@ def test_shards_hold_the_reported_draws_whatever_the_layout_of_the_input(spark,
     for row in drawn:
         shards[row.partition].append(row.source)
     assert len(shards) == mix.shard_cnt > 2
-    assert all(len(set(sources)) > 3 and abs(len(sources) - len(drawn) / len(shards)) < 8 for sources in shards.values())
+    for sources in shards.values():
+        assert len(set(sources)) > 3 and abs(len(sources) - len(drawn) / len(shards)) < 8
 
     request.getfixturevalue("small_slices")
     again = mixed(documents(spark, reversed(rows)).repartition(5)).rows()
@@ -79,7 +80,8 @@ def test_shards_hold_the_reported_draws_whatever_the_layout_of_the_input(spark,
 def test_the_tree_deals_exact_disjoint_quotas_with_hypergeometric_spread(spark):
     quotas, shard_cnt = [30_000, 14_000, 6000, 3], 501
     total = sum(quotas)
-    shares = split_quotas(frame(spark, "source_rank int, quota bigint", list(enumerate(quotas))), total, shard_cnt, 0).collect()
+    sources = frame(spark, "source_rank int, quota bigint", list(enumerate(quotas)))
+    shares = split_quotas(sources, total, shard_cnt, 0).collect()
     counts = np.zeros((len(quotas), shard_cnt))
     for share in sorted(shares):
         assert share.first_slot == counts[share.source_rank].sum()

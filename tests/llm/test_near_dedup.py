@@ -34,7 +34,8 @@ def all_pairs_classes(rows):
             low, high = sorted((classes[one], classes[other]))
             classes = {doc_id: low if found == high else found for doc_id, found in classes.items()}
     sizes = Counter(classes[doc_id] for doc_id, _ in bags)
-    return [(doc_id, classes.get(doc_id), sizes[classes.get(doc_id)] or 1, classes.get(doc_id) == doc_id) for doc_id, _ in rows]
+    members = [(doc_id, classes.get(doc_id)) for doc_id, _ in rows]
+    return [(doc_id, class_id, sizes[class_id] or 1, class_id == doc_id) for doc_id, class_id in members]
 
 
 def drifting_copies(count, seed):
@@ -71,7 +72,8 @@ def test_classes_equal_those_of_all_pairs_even_in_tiny_tiles(spark, monkeypatch)
 
 def test_counts_matter_and_the_threshold_is_inclusive(spark):
     refrain = prose(10, 7) + " "
-    staying = [(1, prose(14, 1)), (3, prose(14, 3)), (4, prose(11, 3)), (5, refrain * 2), (6, refrain * 9), (None, refrain * 9)]
+    staying = [(1, prose(14, 1)), (3, prose(14, 3)), (4, prose(11, 3))]
+    staying += [(5, refrain * 2), (6, refrain * 9), (None, refrain * 9)]
     going = [(2, prose(12, 1).replace("a", "A")), (7, refrain * 10), staying[0]]
     assert_rows(drop_near_copies(documents(spark, staying + going)), documents(spark, staying).collect())
 

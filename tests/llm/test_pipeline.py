@@ -22,8 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_tables):
     marks = dict(stored_rows(sample_tables, "labels", "doc_id", "toxic"))
     stored = stored_rows(sample_tables, "documents", "doc_id", "text", "lang")
     rude = next(text for doc_id, text, lang in stored if marks.get(doc_id) and lang == "en")
-    planted = [(1, rude, "a"), (2, prose(200, 2), "a"), (3, prose(200, 2).replace("a", "A"), "b"), (4, prose(199, 2), "c")]
-    rows = planted + odd_documents()
+    copies = [(2, prose(200, 2), "a"), (3, prose(200, 2).replace("a", "A"), "b"), (4, prose(199, 2), "c")]
+    rows = [(1, rude, "a"), *copies, *odd_documents()]
     outputs = stage_outputs(spark, documents(spark, rows), sample_tables)
     ids = {name: Counter(row.doc_id for row in output) for name, output in outputs.items()}
 

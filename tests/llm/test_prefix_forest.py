@@ -53,7 +53,8 @@ def test_shards_and_blocks_merge_for_unequal_norms_and_a_hot_vector(spark):
 
 
 def test_the_query_finds_the_neighbours_of_every_twentieth_vector(spark, larger_tables):
-    vectors = np.array([vector for _, vector in sorted(stored_rows(larger_tables, "embeddings", "vec_id", "embedding"))])
+    stored = stored_rows(larger_tables, "embeddings", "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in sorted(stored)])
     result = queries.forest_neighbours(spark, larger_tables)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall(result.collect(), vectors, list(range(0, len(vectors), 20)), 20) > 0.9
@@ -61,8 +62,8 @@ def test_the_query_finds_the_neighbours_of_every_twentieth_vector(spark, larger_
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
-    usable = [(1, [1, 0]), (1, [1, 0]), (3, [2, 1]), (2, [2, -1]), (4, [-1, 0]), (4, [5, 0]), (5, [1, 1, 1]), (None, [9, 0])]
-    table = embeddings(spark, usable + list(enumerate(unusable, 10)))
+    usable = [(1, [1, 0]), (1, [1, 0]), (3, [2, 1]), (2, [2, -1]), (4, [-1, 0]), (4, [5, 0]), (5, [1, 1, 1])]
+    table = embeddings(spark, [*usable, (None, [9, 0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3, 4)"), 20)
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 

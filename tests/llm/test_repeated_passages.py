@@ -24,7 +24,8 @@ def patchwork(seed):
 
     def cut():
         start = chance.randrange(30)
-        return chance.choice(passages)[start : start + chance.randint(3, 25)] + words(chance.randint(0, 4), chance.random())
+        shared = chance.choice(passages)[start : start + chance.randint(3, 25)]
+        return shared + words(chance.randint(0, 4), chance.random())
 
     texts = (cut() + passages[0][:12] * (chance.random() < 0.7) + cut() + cut() for _ in range(60))
     return [(number, chance.choice([" ", " ", "\n", "  "]).join(text)) for number, text in enumerate(texts)]
@@ -64,7 +65,8 @@ def test_doubling_removes_what_brute_force_does(spark, window, first_length):
 
 
 def test_fifty_shared_words_go_and_forty_nine_stay(spark):
-    rows = [(1, prose(60, 1)), (2, f"start {prose(50, 1)} end"), (3, f"{prose(49, 1)} end {prose(60, 2)} {prose(60, 2)}")]
+    repeats_itself = f"{prose(49, 1)} end {prose(60, 2)} {prose(60, 2)}"
+    rows = [(1, prose(60, 1)), (2, f"start {prose(50, 1)} end"), (3, repeats_itself)]
     result = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0")
     assert_rows(result, [(2, "start end", 52, 50, [(1, 51)])])
 
@@ -81,9 +83,10 @@ def test_suffix_arrays_remove_what_brute_force_does_however_they_are_sharded(spa
 
 
 def test_the_byte_query_matches_brute_force(spark, small_tables):
+    rows = stored_rows(small_tables, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), span_cnt, hashlib.sha256(kept).hexdigest())
-        for doc_id, kept, size, span_cnt in without_repeated_bytes(stored_rows(small_tables, "documents", "doc_id", "text"), 400)
+        for doc_id, kept, size, span_cnt in without_repeated_bytes(rows, 400)
     ]
     assert any(span_cnt for *_, span_cnt, _ in expected)
     assert_rows(queries.suffix_array_dedup(spark, small_tables), expected)

@@ -55,7 +55,8 @@ def test_both_models_follow_the_formula_and_sum_to_one():
 
 
 def test_rude_words_count_in_any_case_inflected_and_at_the_very_end(spark, model):
-    toxic = [text(1000, ["“ZORBLAX!”", "Quux,", "wyzzle"]), text(1001, ["zorblaxes"] * 3), text(1002, size=9000) + " quux a" * 400]
+    rude_ending = text(1002, size=9000) + " quux a" * 400
+    toxic = [text(1000, ["“ZORBLAX!”", "Quux,", "wyzzle"]), text(1001, ["zorblaxes"] * 3), rude_ending]
     clean = [text(1003), text(1004, size=30_000), text(1005, size=3), "and a harmless refrain", "never seen before"]
     staying = [*enumerate(clean), *odd_documents()]
     result = model.drop_toxic(documents(spark, [*enumerate(toxic), *staying]), 0.7)
@@ -80,6 +81,7 @@ def test_the_query_is_accurate_on_held_out_labels(spark, larger_tables):
     scored = queries.toxicity_scores(spark, larger_tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
-    toxic, predicted = np.array([(truth[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in truth]).T
+    tested = [row for row in scored if row.held_out and row.doc_id in truth]
+    toxic, predicted = np.array([(truth[row.doc_id], row.predicted) for row in tested]).T
     # One in sixteen of the documents labelled toxic holds no rude word at all.
     assert predicted[toxic == 1].mean() > 0.9 and toxic[predicted == 1].mean() > 0.95
