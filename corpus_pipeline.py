@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.cli import main
 from martworks.llm import byte_bpe
 from martworks.llm.documents import whole_text
 from martworks.llm.exact_dedup import drop_copies
@@ -61,3 +62,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, *, tables: str, output: str) -> None:
+    """Run the pipeline on a folder of tables, and write the token ids to a new Parquet folder."""
+    run(spark, tables).write.parquet(output)
+
+
+if __name__ == "__main__":
+    main(commands={"build": build}, program="corpus_pipeline.py")
