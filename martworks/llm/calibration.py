@@ -1,4 +1,4 @@
-"""Turning a classifier's raw measure into a probability."""
+"""Turning a mean over a text's words into a probability."""
 
 from __future__ import annotations
 
@@ -13,7 +13,11 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve that never falls. Far values are drawn in first, so that one outlier cannot flatten it."""
+    """A logistic curve, which never falls, over a mean's distance from the usual one.
+
+    The distance is in standard errors, as a mean over more words is surer. Far ones count by their logarithm,
+    so that one outlier cannot flatten the curve.
+    """
 
     intercept: float
     slope: float = 0.0
@@ -21,20 +25,22 @@ class Calibration:
     scale: float = 1.0
 
     @classmethod
-    def fit(cls, values: np.ndarray, positive: np.ndarray, positive_cnt: int, negative_cnt: int) -> Calibration:
-        """Fit to a sample from classes of the given true sizes. If it lacks a class, every probability is 0."""
+    def fit(cls, means: np.ndarray, sizes: np.ndarray, positive: np.ndarray, true_odds: float) -> Calibration:
+        """Fit to a sample from classes with the given odds. If it lacks a class, every probability is 0."""
         if positive.all() or not positive.any():
             return cls(-np.inf)
-        centre = np.median(values)
-        scale = np.abs(values - centre).mean() or 1.0
-        slope, intercept = _logistic_regression(np.arcsinh((values - centre) / scale), positive)
-        prior = np.log(positive_cnt / negative_cnt)
+        centre = np.median(means[~positive])
+        distances = (means - centre) * np.sqrt(sizes)
+        scale = np.abs(distances).mean() or 1.0
+        slope, intercept = _logistic_regression(np.arcsinh(distances / scale), positive)
         if slope <= 0:
-            return cls(prior)
-        return cls(intercept + prior - np.log(positive.sum() / (~positive).sum()), slope, centre, scale)
+            return cls(np.log(true_odds))
+        return cls(intercept + np.log(true_odds * (~positive).sum() / positive.sum()), slope, centre, scale)
 
-    def probabilities(self, values: np.ndarray) -> np.ndarray:
-        return _logistic(self.slope * np.arcsinh((values - self.centre) / self.scale) + self.intercept)
+    def probabilities(self, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """0 where the size is 0."""
+        distances = (means - self.centre) * np.sqrt(sizes)
+        return _logistic(self.slope * np.arcsinh(distances / self.scale) + self.intercept) * (sizes > 0)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from martworks.llm.arrays import HashTable, Words, offsets, owners, scramble, span_hashes, window_hashes
+from martworks.llm.arrays import HashTable, Words, offsets, owners, scramble, span_hashes
+from martworks.llm.bag_minhash import Bags
 from martworks.llm.batches import Columns, as_bytes, in_small_batches, map_slices, slices
 from martworks.llm.calibration import Calibration
 from martworks.llm.documents import whole_text
@@ -36,6 +37,8 @@ _FOLDS = 3
 _MODELS = range(_FOLDS + 1)
 _OTHER, _TEXT_START, _FIRST_TERM = 0, 1, 2
 _STEM_BYTES = (4, 6, 8)
+# Examples are much alike if they share one of this many bands of two MinHashes, as most do from 0.5 on.
+_BANDS, _SHINGLE_WORDS = 6, 5
 # A term needs a likelihood-ratio statistic that chance gives once in 100,000 times, and this ratio of rates.
 _MIN_EVIDENCE, _MIN_RATE_RATIO = 19.5, 4.0
 
@@ -104,12 +107,12 @@ class _Contrast:
     ordinary: BigramModel
 
     def per_word(self, terms: _Terms) -> np.ndarray:
-        """Each text's toxic minus its ordinary log-likelihood, over its number of words; NaN without words."""
+        """Each text's toxic minus its ordinary log-likelihood, over its number of words; 0 without words."""
         coded = pa.array(self.vocabulary.bigrams(terms)).dictionary_encode()
         keys = coded.dictionary.to_numpy()
         ratios = np.log(self.toxic.probabilities(keys) / self.ordinary.probabilities(keys))[coded.indices.to_numpy()]
         sums = np.bincount(owners(terms.word_counts), ratios, len(terms.word_counts))
-        return sums / np.where(terms.word_counts > 0, terms.word_counts, np.nan)
+        return sums / np.maximum(terms.word_counts, 1)
 
 
 @dataclass(frozen=True)
@@ -131,8 +134,10 @@ class ToxicityModel:
     def _score(self) -> Column:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            ratios = np.concatenate([[], *(self.contrast.per_word(_Terms.of(part)) for part in slices(texts))])
-            return pa.array(np.where(np.isnan(ratios), 0.0, self.calibration.probabilities(np.nan_to_num(ratios))))
+            scores = [np.zeros(0)]
+            for terms in map(_Terms.of, slices(texts)):
+                scores.append(self.calibration.probabilities(self.contrast.per_word(terms), terms.word_counts))
+            return pa.array(np.concatenate(scores))
 
         return toxicity(F.make_valid_utf8(whole_text()))
 
@@ -144,7 +149,7 @@ def fit_toxicity(
 
     At most ``max_per_class`` ids of each class are used, chosen by hash, and the vocabulary has at most
     ``max_terms`` entries. Null ids and other labels are ignored, an id with both labels is toxic, and
-    equal texts count once. Without examples of both classes, every score is 0.
+    texts that are much alike count once. Without examples of both classes, every score is 0.
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = usable.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
@@ -153,13 +158,15 @@ def fit_toxicity(
         _sample(known.where(F.col("toxic") == toxic), size, max_per_class) for toxic, size in class_sizes.items()
     )
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = texts.select("text", "toxic").distinct().withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
+    distinct = texts.select("text", "toxic").distinct()
+    numbered = distinct.selectExpr("*", "xxhash64(text, toxic) AS example", f"pmod(hash(text), {_FOLDS}) AS fold")
 
-    with materialized(distinct) as examples:
+    with materialized(numbered) as sample, materialized(_unlike_earlier(sample)) as leaders:
+        examples = sample.join(F.broadcast(leaders), "example", "left_semi")
         contrasts = _contrasts(examples, _vocabularies(examples, max_terms))
-        tried = map_slices(examples, partial(_unseen_ratios, contrasts=contrasts), "ratio double, toxic boolean")
-        ratios, toxic = _arrays(tried.where("NOT isnan(ratio)"))
-    return ToxicityModel(contrasts[-1], Calibration.fit(ratios, toxic, class_sizes[True], class_sizes[False]))
+        schema = "ratio double, words long, toxic boolean"
+        tried = _arrays(map_slices(examples, partial(_unseen_ratios, contrasts=contrasts), schema).where("words > 0"))
+    return ToxicityModel(contrasts[-1], Calibration.fit(*tried, class_sizes[True] / max(class_sizes[False], 1)))
 
 
 def _sample(ids: DataFrame, size: int, limit: int) -> DataFrame:
@@ -173,33 +180,41 @@ def _arrays(rows: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in table.columns]
 
 
-def _first_uses(batch: pa.RecordBatch) -> Columns:
-    """Each term of each text, with a hash of the words around its first use there."""
+def _buckets(batch: pa.RecordBatch) -> Columns:
+    signatures = Bags.of(as_bytes(batch["text"]), _SHINGLE_WORDS).signatures(2 * _BANDS).view(np.uint64)
+    examples = batch.select(["example", "toxic"]).take(owners(np.full(len(batch), _BANDS)))
+    buckets = scramble(signatures[:, :_BANDS]) + signatures[:, _BANDS:]
+    return {"example": examples["example"], "toxic": examples["toxic"], "bucket": buckets.view(np.int64).ravel()}
+
+
+def _unlike_earlier(sample: DataFrame) -> DataFrame:
+    """The examples that share no MinHash bucket with an earlier one of their class.
+
+    Left in, a large group of near copies would make all its words look typical of the class.
+    """
+    entries = map_slices(sample, _buckets, "example long, toxic boolean, bucket long")
+    firsts = entries.groupBy("toxic", "bucket").agg(F.min("example").alias("example"))
+    return firsts.groupBy("example").count().where(F.col("count") == _BANDS).select("example")
+
+
+def _term_uses(batch: pa.RecordBatch) -> Columns:
+    """Each term of each text, once."""
     terms = _Terms.of(batch["text"])
-    texts = np.repeat(owners(terms.word_counts), len(terms.hashes))
-    hashes = np.stack(terms.hashes, axis=1).ravel()
+    texts, hashes = np.tile(owners(terms.word_counts), len(terms.hashes)), np.concatenate(terms.hashes)
     firsts = np.unique(hashes + scramble(texts.view(np.uint64)), return_index=True)[1]
-    places = np.arange(terms.word_counts.sum()) + 2 * owners(terms.word_counts)
-    spaced = np.zeros(len(places) + 2 * len(batch) + 2, np.uint64)
-    spaced[places + 2] = terms.hashes[-1]
-    return {
-        "term": hashes[firsts].view(np.int64),
-        "context": (window_hashes(spaced, 4)[places[firsts // len(terms.hashes)]] >> 33).astype(np.int32),
-        "toxic": batch["toxic"].take(texts[firsts]),
-        "folds": 1 << batch["fold"].to_numpy()[texts[firsts]],
-    }
+    users = batch.select(["toxic", "fold"]).take(texts[firsts])
+    return {"term": hashes[firsts].view(np.int64), "toxic": users["toxic"], "fold": users["fold"]}
 
 
 def _vocabularies(examples: DataFrame, max_terms: int) -> list[_Vocabulary]:
-    """Each model's terms. A term's uses are counted by distinct context, so near copies add no evidence."""
-    uses = map_slices(examples, _first_uses, "term long, context int, toxic boolean, folds int")
-    contexts = uses.groupBy("term", "context", "toxic").agg(F.bit_or("folds").alias("folds"))
+    """Each model's terms, chosen by the number of its texts of either class that use them."""
+    uses = map_slices(examples, _term_uses, "term long, toxic boolean, fold int")
     counts = [
-        F.count_if((F.col("toxic") == toxic) & (F.col("folds") != 1 << model)).alias(f"{name}_{model}")
+        F.count_if((F.col("toxic") == toxic) & (F.col("fold") != model)).alias(f"{name}_{model}")
         for model in _MODELS
         for name, toxic in (("toxic", True), ("ordinary", False))
     ]
-    with materialized(contexts.groupBy("term").agg(*counts)) as terms:
+    with materialized(uses.groupBy("term").agg(*counts)) as terms:
         measures = [F.struct(*(measure(name).alias(name) for name in terms.columns[1:])) for measure in (F.sum, F.max)]
         sums, peaks = terms.agg(*measures).first()
         evidence = {}
@@ -251,4 +266,4 @@ def _contrasts(examples: DataFrame, vocabularies: Sequence[_Vocabulary]) -> list
 def _unseen_ratios(batch: pa.RecordBatch, contrasts: Sequence[_Contrast]) -> Columns:
     terms = _Terms.of(batch["text"])
     ratios = np.choose(batch["fold"].to_numpy(), [contrast.per_word(terms) for contrast in contrasts[:_FOLDS]])
-    return {"ratio": ratios, "toxic": batch["toxic"]}
+    return {"ratio": ratios, "words": terms.word_counts, "toxic": batch["toxic"]}

@@ -33,7 +33,7 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(at, text(at, random.Random(at).choices(RUDE, k=2 + at % 3) * (at % 4 == 0))) for at in range(400)]
-    near_copies = [(at, text(0, RUDE) + f" and a harmless refrain that ends in {at}") for at in range(400, 480)]
+    near_copies = [(at, text(0, RUDE) + f" and a harmless {at} refrain") for at in range(400, 480)]
     marks = [(at, int(at % 4 == 0 or at >= 400)) for at in range(480)]
     odd_marks = [(0, 0), (1, None), (2, 7), (None, 1), (9001, 1), (9002, 0), (9004, 0), (9006, 0), (12345, 1)]
     docs = documents(spark, rows + near_copies + odd_documents())
