@@ -74,7 +74,8 @@ def plan_mix(
 
     ``weight`` is an expression over ``source`` and ``source_rank``, which counts the sources from 0 by code
     point, null last. No source is asked for more than ``max_epochs`` times its words; the others share the
-    excess by weight. Documents are taken whole, so a source misses its target by at most half a document.
+    excess by weight. Documents are taken whole, and the last is chosen to fit, so a source misses its target
+    by a few words as a rule and by half a document at most.
 
     Documents without words, and sources without a positive weight, are never drawn. Rows that agree in
     ``doc_id``, ``text`` and ``source`` are one document, and any of the three may be null.
@@ -83,16 +84,15 @@ def plan_mix(
     sizes = materialize(docs.select("doc_id", *identity(), _source(), words.alias("size")).distinct())
     sources = materialize(_targets(sizes, weight, share, max_epochs))
     taken = materialize(_taken_documents(sizes, sources, seed))
-    quotas = taken.groupBy("source_rank").agg(
-        F.expr(f"(sum(repeats) + {block_docs - 1}) div {block_docs} AS quota"), F.expr("sum(repeats * size) AS words")
-    )
-    quotas = materialize(quotas)
+    totals = taken.groupBy("source_rank").agg(F.expr("sum(repeats) draw_cnt"), F.expr("sum(repeats * size) words"))
+    quotas = materialize(totals.withColumn("quota", F.ceil(F.col("draw_cnt") / block_docs)))
     block_cnt, word_cnt = (total or 0 for total in quotas.agg(F.sum("quota"), F.sum("words")).first())
     shard_cnt = max(1, min(block_cnt, math.ceil(word_cnt / shard_words)))
 
     shares = split_quotas(quotas, block_cnt, shard_cnt, seed)
     slots = shares.selectExpr("source_rank", "shard", "explode(sequence(first_slot, first_slot + quota - 1)) AS slot")
-    block = f"cast((epoch * doc_cnt + rank) div {block_docs} AS decimal(17))"
+    # Draws are numbered in the source's order. The one that closes the gap comes last, whatever its rank.
+    block = f"cast(least(epoch * doc_cnt + rank, draw_cnt - 1) div {block_docs} AS decimal(17))"
     draws = (
         lookup(taken, quotas, ["source_rank"])
         .withColumn("epoch", F.expr("explode(sequence(0, repeats - 1))"))
@@ -173,9 +173,16 @@ def _taken_documents(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFra
     lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(*IDENTITY, F.lit(seed)))
     sums = {"rank": running_sum(F.lit(1)), "before": running_sum(F.col("size"))}
     ranked = Ordered.of(lots, ["source"], ["lot", *IDENTITY]).with_running(sums).rows().fillna(0, list(sums))
-    # A document is taken in every epoch in which its middle comes before the target.
-    repeats = F.expr("ceil((target - before - size / 2) / source_size)")
-    return lookup(ranked, sources, ["source"], nulls_match=True).withColumn("repeats", repeats).where("repeats > 0")
+    # A document is taken in every epoch in which it ends within the target.
+    repeats = F.expr("floor((target - before - size) / source_size) + 1")
+    fitting = materialize(lookup(ranked, sources, ["source"], nulls_match=True).withColumn("repeats", repeats))
+
+    # Of the documents that the last epoch has left, one more may close the gap.
+    gaps = fitting.groupBy("source_rank").agg(F.expr("max(target) - sum(repeats * size) AS gap"))
+    left = lookup(fitting.where("repeats = floor(target / source_size)"), gaps, ["source_rank"])
+    best = F.expr("min(struct(abs(gap - size), rank)).rank AS closing")
+    closed = lookup(fitting, left.where("size < 2 * gap").groupBy("source_rank").agg(best), ["source_rank"])
+    return closed.withColumn("repeats", F.expr("repeats + int(rank <=> closing)")).where("repeats > 0")
 
 
 def _urn(left: Column, wanted: Column, drawn: Column) -> Column:
