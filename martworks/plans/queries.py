@@ -87,4 +87,5 @@ def warehouse_sql_report(spark: SparkSession, folder: str, cutoff: datetime = DE
             declare_stored_tables(spark, tables=tables, database=database, location=location)
         report = spark.sql(REVENUE_BY_LICENCE_CATEGORY.format(star=database))
         reports.append(materialize(report.select(F.lit(number).alias("batch_no"), "*")))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
     return union_all(reports)

@@ -17,7 +17,7 @@ from martworks.functions.arithmetic import money_total
 from martworks.functions.times import month_start
 from martworks.operators.bridges import with_weights
 from martworks.operators.history import VALID_FROM, VALID_TO, valid_at
-from martworks.operators.rows import current, latest
+from martworks.operators.rows import filled, latest
 from martworks.session import run_concurrently
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.star import model as star_model
@@ -26,7 +26,6 @@ from martworks.star.fact import resolve_keys, with_door_groups
 from martworks.vault import model
 from martworks.vault.model import Link, Vault
 from martworks.vault.reading import link_effectivity
-from martworks.vault.staging import link_sightings
 
 
 def newest_partners(pairs: DataFrame, link: Link) -> DataFrame:
@@ -130,12 +129,18 @@ def publish_star(vault: Vault, star: star_model.Star, at: datetime) -> None:
 
 def reconcile(rent_feed: DataFrame) -> DataFrame:
     """Per month, the rentals and revenue that the vault assigns to another customer or car than the star."""
-    compared = current(rent_feed, "rent_id", "customer_id", "car_id", "cost", "start_rent_dttm")
-    for link in (model.RENT_CUSTOMER, model.RENT_CAR):
-        picked = f"vault_{link.right.id}"
-        picks = newest_partners(link_sightings(link, {link.feed: rent_feed}), link).toDF("rent_id", picked)
-        differs = ~F.col(link.right.id).eqNullSafe(F.col(picked))
-        compared = compared.join(picks, "rent_id", "left").withColumn(f"{link.right.entity}_differs", differs)
+    # One scan gives each rental's latest state, and the first load of each of its pairs.
+    groupings = [["rent_id"], ["rent_id", "customer_id"], ["rent_id", "car_id"]]
+    state = F.struct(*CHANGE_ORDER, "customer_id", "car_id", "cost", "start_rent_dttm")
+    sightings = (
+        filled(rent_feed, "rent_id")
+        .withColumn("state", state)
+        .groupingSets(groupings, "rent_id", "customer_id", "car_id")
+        .agg(F.min("load_dttm").alias("load_dttm"), F.max("state").alias("state"))
+    )
+    differs = "NOT max(state).{0}_id <=> max(if({0}_id IS NULL, NULL, struct(load_dttm, {0}_id))).{0}_id AS {0}_differs"
+    flags = [F.expr(differs.format(entity)) for entity in ("customer", "car")]
+    compared = sightings.groupBy("rent_id").agg(F.max("state").alias("state"), *flags).select("*", "state.*")
     return compared.groupBy(month_start("start_rent_dttm").alias("rent_month")).agg(
         F.count("*").alias("rent_cnt"),
         F.count_if("customer_differs").alias("customer_diff_cnt"),

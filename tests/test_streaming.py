@@ -9,11 +9,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martworks.sources import sql
+from martworks.sources.dataset import Dataset
 from martworks.sources.table import Table
 from martworks.streaming import doors, marts, pickups, rentals
 from martworks.streaming.runner import Pace
 from tests.building import day, feed
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 class Site:
@@ -208,3 +210,39 @@ def test_pickups_match_whichever_side_comes_first_and_across_a_month_end(site, s
     job.land("door_feed", signal(7, "opened", day(10)))
     job.run()
     assert_rows(job.read("pickups"), matched)
+
+
+def test_awkward_feeds_in_unordered_files_give_what_sql_does(spark, odd_tables, tmp_path):
+    landing = {name: str(tmp_path / name) for name in ("rent_feed", "door_feed")}
+    for name, folder in landing.items():
+        Dataset(spark, odd_tables).table(name).repartition(3).write.parquet(folder)
+    options = {"output": str(tmp_path / "output"), "pace": Pace(files_per_batch=1)}
+    running = [
+        rentals.follow_rentals(spark, rent_feed=landing["rent_feed"], **options),
+        doors.follow_door_counts(spark, door_feed=landing["door_feed"], **options),
+        doors.follow_open_cars(spark, door_feed=landing["door_feed"], **options),
+    ]
+    for query in running:
+        query.awaitTermination()
+
+    records, is_late = "(SELECT DISTINCT * FROM door_feed)", "load_dttm > changed_dttm + INTERVAL 7 DAYS"
+    closed_later = f"""
+        SELECT 1 FROM {sql.DOOR_EVENTS} later WHERE later.rent_id = e.rent_id AND later.opened_or_closed = 'closed'
+        AND (later.changed_dttm, later.record_id) >= (e.changed_dttm, e.record_id)"""
+    expected = [
+        ("rentals", ["rent_id", "record_id"], f"SELECT rent_id, record_id FROM {sql.RENTALS}"),
+        ("late_signals", ["record_id"], f"SELECT record_id FROM {records} WHERE {is_late}"),
+        (
+            "door_counts",
+            ["hour_start", "place", "opened_cnt + closed_cnt + other_cnt AS n"],
+            f"""SELECT date_trunc('hour', changed_dttm) AS hour_start, place, count(*) AS n
+                FROM {records} WHERE NOT {is_late} GROUP BY ALL""",
+        ),
+        (
+            "cars_left_open",
+            ["rent_id", "signal_cnt AS n"],
+            f"SELECT rent_id, count(*) AS n FROM {sql.DOOR_EVENTS} e WHERE NOT EXISTS ({closed_later}) GROUP BY ALL",
+        ),
+    ]
+    for name, columns, statement in expected:
+        assert_matches_sql(Table(spark, f"{tmp_path}/output/{name}").read().selectExpr(*columns), statement, odd_tables)
