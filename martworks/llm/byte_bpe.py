@@ -90,7 +90,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
         text_bounds = offsets(sizes[uses])[offsets([len(part) for part in pieces])]
         return as_lists(ids[ranges(starts[uses], sizes[uses])], np.diff(text_bounds))
 
-    return in_small_batches(docs).withColumn(name, token_ids(F.make_valid_utf8(whole_text())))
+    # Spark would copy a deterministic function into each expression that uses the ids, and encode as often.
+    return in_small_batches(docs).withColumn(name, token_ids.asNondeterministic()(F.make_valid_utf8(whole_text())))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
