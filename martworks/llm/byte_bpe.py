@@ -18,16 +18,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.arrays import HashTable, offsets, ranges
 from martworks.llm.batches import as_lists, in_small_batches
 from martworks.llm.documents import whole_text
-
-# Contractions, then runs of letters, digits or other signs with their leading space, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from martworks.llm.pieces import split_pieces
 
 _PADDING = -1
 _NO_MERGE = np.iinfo(np.int32).max
@@ -73,22 +70,20 @@ class Vocabulary:
         return self.merges.get(_pair_keys(left, right).ravel(), _NO_MERGE).reshape(left.shape)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, name: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, name: str = "token_ids") -> DataFrame:
     """Add the token ids of each row's whole ``text`` as the column ``name``, replacing one of that name.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as
-    U+FFFD. ``pattern`` must have no capturing group.
+    U+FFFD.
     """
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
-        pieces = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-        coded = pa.chunked_array(pieces, pa.string()).combine_chunks().cast(pa.binary()).dictionary_encode()
+        pieces, text_bounds = split_pieces(texts.to_pylist())
+        coded = pieces.cast(pa.binary()).dictionary_encode()
         ids, starts, sizes = _encode_pieces(coded.dictionary, vocabulary)
         uses = coded.indices.to_numpy()
-        text_bounds = offsets(sizes[uses])[offsets([len(part) for part in pieces])]
-        return as_lists(ids[ranges(starts[uses], sizes[uses])], np.diff(text_bounds))
+        return as_lists(ids[ranges(starts[uses], sizes[uses])], np.diff(offsets(sizes[uses])[text_bounds]))
 
     # Spark would copy a deterministic function into each expression that uses the ids, and encode as often.
     return in_small_batches(docs).withColumn(name, token_ids.asNondeterministic()(F.make_valid_utf8(whole_text())))
