@@ -24,6 +24,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits. Eight significant ones are beyond Unicode already.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Tags that do not break a line, tags without content, and the open tags that each start tag ends.
 _INLINE = frozenset(
@@ -104,7 +106,7 @@ class Page:
         parts = _MARKUP.split(markup)
         for text, name, attributes in zip(parts[::4], [*parts[2::4], None], [*parts[3::4], None]):
             if text:
-                self._text.append(text := html.unescape(text))
+                self._text.append(text := _decoded(text) if "&" in text else text)
                 self._linked += self._in_link and len(text)
             if name and name[0] == "/":
                 self._end_tag(name[1:].lower())
@@ -172,6 +174,10 @@ class Page:
         self._text, self._linked = [], 0
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
+
+
 def _role(label: str, parent_role: int) -> int:
     return xxhash.xxh3_64_intdigest(label.encode(), parent_role) >> 3 << 2
 

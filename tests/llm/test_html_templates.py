@@ -78,6 +78,7 @@ def test_single_and_odd_pages(spark):
         ('<!-- <p>x --><p title="a>b">Kept<h2 id="related-work">too</h2>', "Kept too"),
         ("<article>See<p><a href=x>this</a><svg/>too<img src=", "See this too"),
         ('<p>Before <span class="ad">buy <span>it</span> now</span> after', "Before after"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 3000 + "deep", "deep"),
         (f"<article><p>{long}</p></article>", long),
     ]
