@@ -18,6 +18,7 @@ from martworks.functions.times import epoch_micros
 from martworks.operators.history import build_history
 from martworks.operators.joins import having_key_in, lacking_key_in
 from martworks.operators.rows import filled, latest
+from martworks.session import is_small
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.scratch import materialized
 from martworks.sources.table import FILE_NAME_SQL, Table
@@ -34,21 +35,26 @@ def key_ranges(changes: DataFrame, key: str) -> Column:
     The key is an id or a timestamp.
     """
     is_time = dict(changes.dtypes)[key] == "timestamp_ntz"
-    number = (epoch_micros(key) if is_time else F.col(key)).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
-    spans = sorted(row[1:] for row in filled(changes, key).groupBy(band).agg(F.min(key), F.max(key)).collect())
+    number = epoch_micros(key) if is_time else F.col(key)
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_E_FOLD)
+    spans = sorted(row[1:] for row in filled(changes, key).groupBy(band).agg(F.min(number), F.max(number)).collect())
     if not spans:
         return F.lit(False)
     widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _MAX_RANGES - 1]
-    literal = "TIMESTAMP_NTZ '{}'" if is_time else "{}L"
+    literal = "TIMESTAMP_NTZ '1970-01-01' + {}L * INTERVAL '0.000001' SECOND" if is_time else "{}L"
     test = f"`{key}` >= {literal} AND `{key}` <= {literal}"
     cuts = pairwise([0, *sorted(widest), len(spans)])
     return F.expr(" OR ".join(test.format(spans[first][0], spans[end - 1][1]) for first, end in cuts))
 
 
+def near_keys(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows within a batch's ``key_ranges``, or all of them if they are too few to be worth skipping."""
+    return stored if is_small(stored) else stored.where(key_ranges(changes, key))
+
+
 def touched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch. Files sorted by the first key column are mostly skipped."""
-    return having_key_in(stored.where(key_ranges(changes, keys[0])), changes, keys)
+    return having_key_in(near_keys(stored, changes, keys[0]), changes, keys)
 
 
 def unlike_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:

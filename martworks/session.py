@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_STEPS = 8
+SMALL_BYTES_SETTING, SMALL_BYTES = "spark.martworks.smallBytes", 16 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +28,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's cautious estimate is so low that an extra job would cost more than it could save."""
+    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
+
+
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent steps side by side, so that small tables do not leave the cluster idle.
 

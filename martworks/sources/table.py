@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martworks.session import is_small
 from martworks.sources.files import Location
 
 ROWS_PER_FILE_SETTING, ROWS_PER_FILE = "spark.martworks.rowsPerFile", 1_000_000
@@ -139,8 +140,9 @@ class Table:
         folder = self._root / name
         dated = rows.withColumn(_MONTH, self._month())
         if self.sorted_by:
-            # The hash lets a hot key span many tasks.
-            ranged = dated.repartitionByRange(_MONTH, self.sorted_by, F.hash(*rows.columns))
+            # The hash lets a hot key span many tasks. Few rows need no ranges, and so no job to sample them.
+            order = [_MONTH, self.sorted_by, F.hash(*rows.columns)]
+            ranged = dated.repartition(_MONTH) if is_small(rows) else dated.repartitionByRange(*order)
             writer, target = ranged.sortWithinPartitions(_MONTH, self.sorted_by).write.partitionBy(_MONTH), folder
         elif self.by_month_of:
             writer, target = dated.hint("rebalance", _MONTH).write.partitionBy(_MONTH), folder

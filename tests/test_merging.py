@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from martworks.operators.merging import append_unseen, key_ranges, replace_keys, upsert
+from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources import table as storage
 from martworks.sources.table import KEPT_VERSIONS_SETTING, ROWS_PER_FILE_SETTING, Table
 from tests.building import day, frame
@@ -19,8 +22,8 @@ def changes(spark, ids, changed):
 
 @pytest.fixture
 def table(spark, tmp_path, configure):
-    """A thousand keys in ten files."""
-    configure({ROWS_PER_FILE_SETTING: "100"})
+    """A thousand keys in ten files, handled as a large table would be."""
+    configure({ROWS_PER_FILE_SETTING: "100", SMALL_BYTES_SETTING: "0"})
     stored = Table(spark, str(tmp_path), sorted_by="id")
     upsert(stored, changes(spark, range(1000), changed=5), ["id"])
     assert len(stored.files()) == 10
@@ -56,6 +59,16 @@ def test_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark):
     assert_rows(passed.select("id"), [(key,) for key in ids[1:]])
 
 
+def test_ranges_of_times_do_not_depend_on_the_time_zone(spark):
+    def times(*moments):
+        return frame(spark, "at timestamp_ntz", [(moment,) for moment in moments])
+
+    # The first does not exist in the zone of the test session.
+    wanted = [datetime(2022, 3, 13, 2, 30, 0, 1), datetime(1, 1, 2), datetime(9999, 12, 30)]
+    passed = times(*wanted, day(400)).where(key_ranges(times(*wanted, None), "at"))
+    assert passed.count() == 3 and passed.where("year(at) = 2023").isEmpty()
+
+
 def test_a_long_run_keeps_few_files_and_removes_only_its_own(spark, tmp_path, configure, monkeypatch):
     configure({KEPT_VERSIONS_SETTING: "2"})
     monkeypatch.setattr(storage, "_MAX_SMALL_WRITES", 3)

@@ -14,6 +14,7 @@ from martworks.operators.history import build_history
 from martworks.operators.joins import lookup
 from martworks.operators.merging import touched_rows
 from martworks.operators.ordered import Ordered, running_sum
+from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources.dataset import Dataset
 from tests.comparing import executed_plan, planned
 
@@ -72,7 +73,7 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_tables, confi
 
 
 def test_a_batch_limits_the_scan_of_a_stored_table_to_its_ranges_of_ids(spark, sample_tables, configure):
-    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    configure({"spark.sql.maxMetadataStringLength": "5000", SMALL_BYTES_SETTING: "0"})
     stored = Dataset(spark, sample_tables).table("door_feed")
     batch = spark.range(500_000, 500_004).union(spark.range(5, 6)).toDF("rent_id")
     plan = planned(touched_rows(stored, batch, ["rent_id"]))
@@ -82,7 +83,12 @@ def test_a_batch_limits_the_scan_of_a_stored_table_to_its_ranges_of_ids(spark, s
 
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
-    [("geography_rollup", 1, 3), ("revenue_rollup", 2, 7), ("revenue_by_brand_and_category", 4, 11)],
+    [
+        ("geography_rollup", 1, 3),
+        ("revenue_rollup", 2, 7),
+        ("revenue_by_brand_and_category", 4, 11),
+        ("vault_star_reconciliation", 1, 3),
+    ],
 )
 def test_reports_take_few_scans_and_shuffles(spark, sample_tables, configure, name, scans, shuffles):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
