@@ -24,9 +24,10 @@ from martworks.llm.arrays import ranges
 from martworks.operators.ranking import top_rows
 from martworks.sources.scratch import materialize
 
-# An entry of the sorted array is its tree, its hash string and its row, from the highest bits to the lowest.
-_TREE_BITS, _HASH_BITS, _ROW_BITS = 10, 32, 20
-_ROWS_PER_PRODUCT = 256
+# An entry of a tree is a hash string followed by the number of its row.
+_HASH_BITS, _ROW_BITS = 32, 30
+# Work is done in parts of these sizes, which stay in a processor's cache.
+_ROWS_PER_PRODUCT, _KEYS_PER_SEARCH = 256, 8192
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,10 @@ class ForestShape:
 
 @dataclass(frozen=True)
 class Forest:
+    """``entries`` has one sorted row per tree."""
+
     planes: np.ndarray
     entries: np.ndarray
-    row_cnt: int
 
     @classmethod
     def of(cls, vectors: np.ndarray, trees: int, seed: int) -> Forest:
@@ -55,30 +57,50 @@ class Forest:
         strings = _hash_strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)]), planes)
         strings |= np.arange(len(vectors))
         strings.sort()
-        return cls(planes[:-1], strings.ravel(), len(vectors))
+        return cls(planes[:-1], strings)
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each query's number with at least ``wanted`` rows, or all if there are fewer, in ascending order."""
-        wanted = min(wanted, self.row_cnt)
-        strings = _hash_strings(queries / np.abs(queries).max(axis=1, keepdims=True), self.planes)
-        lows = np.searchsorted(self.entries, strings)
-        highs = lows.copy()
-        mismatch = np.minimum(*(self.entries.take(at, mode="clip") ^ strings for at in (lows - 1, lows)))
-
-        waiting = np.ones(len(queries), bool)
-        for ignored_bits in range(_ROW_BITS, _ROW_BITS + _HASH_BITS + 1):
-            matching = (mismatch >> ignored_bits == 0) & waiting
-            prefixes = strings[matching] >> ignored_bits << ignored_bits
-            lows[matching] = np.searchsorted(self.entries, prefixes)
-            highs[matching] = np.searchsorted(self.entries, prefixes + (1 << ignored_bits))
-            sizes = highs - lows
+        row_cnt = self.entries.shape[1]
+        wanted = min(wanted, row_cnt)
+        strings = _hash_strings(queries, self.planes)
+        roots = np.broadcast_to(np.arange(len(strings))[:, None] * row_cnt, strings.shape)
+        lows = self._find(roots, strings)
+        depths = self._next_depths(roots, strings, lows, lows)
+
+        sizes, waiting = np.zeros_like(lows), np.ones(len(queries), bool)
+        for depth in range(depths.max(), -1, -1):
+            growing, span = np.nonzero((depths == depth) & waiting), 1 << (_HASH_BITS + _ROW_BITS - depth)
+            low, high = (self._find(roots[growing], (strings[growing] & -span) + end) for end in (0, span))
+            lows[growing], sizes[growing] = low, high - low
+            depths[growing] = self._next_depths(roots[growing], strings[growing], low, high)
             for query in np.flatnonzero(waiting & (sizes.sum(axis=0) >= wanted)):
-                found = np.zeros(self.row_cnt, bool)
-                found[self.entries[ranges(lows[:, query], sizes[:, query])] & ((1 << _ROW_BITS) - 1)] = True
+                found = np.zeros(row_cnt, bool)
+                found[self.entries.take(ranges(lows[:, query], sizes[:, query])) & ((1 << _ROW_BITS) - 1)] = True
                 if np.count_nonzero(found) >= wanted:
                     waiting[query] = False
                     yield query, np.flatnonzero(found)
 
+    def _next_depths(self, roots: np.ndarray, strings: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """The longest prefix that each string shares with an entry outside its range; -1 if there is none."""
+        depths = np.full(strings.shape, -1, np.int8)
+        for beside, exists in ((lows - 1, lows > roots), (highs, highs < roots + self.entries.shape[1])):
+            unequal_bits = np.frexp((self.entries.take(beside, mode="clip") ^ strings) >> _ROW_BITS)[1]
+            np.maximum(depths, _HASH_BITS - unequal_bits, out=depths, where=exists)
+        return depths
+
+    def _find(self, roots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Where each key belongs in the tree that starts at its root, by many binary searches in step."""
+        entries, places = self.entries.ravel(), roots.flatten()
+        for start in range(0, keys.size, _KEYS_PER_SEARCH):
+            at, sought = (values[start : start + _KEYS_PER_SEARCH] for values in (places, keys.ravel()))
+            remaining = self.entries.shape[1]
+            while half := remaining // 2:
+                at += (entries[half:].take(at) < sought) * half
+                remaining -= half
+            at += entries.take(at) < sought
+        return places.reshape(keys.shape)
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, count: int, shape: ForestShape = ForestShape()
@@ -92,8 +114,8 @@ def nearest_neighbours(
     non-finite component. Only vectors of the same length are compared. A repeated id counts once, with
     its smallest vector.
     """
-    if count < 1 or shape.trees > 1 << _TREE_BITS or 2 * shape.shard_rows > 1 << _ROW_BITS:
-        raise ValueError("count must be positive, with at most 1024 trees and 524,288 rows per shard")
+    if count < 1:
+        raise ValueError("count must be positive")
     indexed, asking = materialize(_usable(vectors)), materialize(_usable(queries))
     shard_cnt = max(math.ceil(indexed.count() / shape.shard_rows), 1)
     block_cnt = max(math.ceil(asking.count() / shape.block_queries), 1)
@@ -123,7 +145,6 @@ def _hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
         part = slice(start, start + _ROWS_PER_PRODUCT)
         strings[:, part] = np.packbits(vectors[part].astype(np.float32) @ planes > 0, axis=1).view(">u4").T
-    strings |= np.arange(len(strings))[:, None] << _HASH_BITS
     strings <<= _ROW_BITS
     return strings
 
@@ -149,17 +170,27 @@ def _search(shard: pa.Table, block: pa.Table, count: int, shape: ForestShape) ->
     indexed, asking = _by_dimension(shard), _by_dimension(block)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for dimension in indexed.keys() & asking.keys():
-        query_ids, queries = asking[dimension]
-        for band in _norm_bands(indexed[dimension][1]):
-            ids, vectors = (column[band] for column in indexed[dimension])
-            forest = Forest.of(vectors, shape.trees, shape.seed)
-            for query, rows in forest.candidates(queries, max(shape.candidates, count + 1)):
-                rows = rows[ids[rows] != query_ids[query]]
-                # Unlike a matrix product, this adds up every row alike, so equal vectors tie exactly.
-                scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), queries[query])
-                if len(rows) > count:
-                    good = scores >= np.partition(scores, -count)[-count]
-                    rows, scores = rows[good], scores[good]
-                best = np.lexsort((ids[rows], -scores))[:count]
-                found.append((np.full(len(best), query_ids[query]), ids[rows[best]], scores[best]))
+        ids, vectors = indexed[dimension]
+        for band in _norm_bands(vectors):
+            found += _best_candidates(ids[band], vectors[band], *asking[dimension], count, shape)
     return pa.table([np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+def _best_candidates(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, shape: ForestShape
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each query, its id beside the ids and scores of its best candidates."""
+    # Single precision sets aside the candidates that are behind by more than its rounding could explain.
+    rough_vectors = (vectors / np.abs(vectors).max()).astype(np.float32)
+    rough_queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+    margin = (vectors.shape[1] + 2) ** 2 * np.finfo(np.float32).eps
+    forest = Forest.of(vectors, shape.trees, shape.seed)
+    for query, rows in forest.candidates(rough_queries, max(shape.candidates, count + 1)):
+        rows = rows[ids[rows] != query_ids[query]]
+        if len(rows) > count:
+            rough = rough_vectors.take(rows, axis=0) @ rough_queries[query]
+            rows = rows[rough >= np.partition(rough, -count)[-count] - margin]
+        # Unlike a matrix product, this adds up every row alike, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", vectors[rows], queries[query])
+        best = np.lexsort((ids[rows], -scores))[:count]
+        yield np.full(len(best), query_ids[query]), ids[rows[best]], scores[best]
