@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from martworks.llm.documents import IDENTITY, identity, whole_text
 from martworks.operators.joins import lookup
-from martworks.operators.ordered import Ordered, running_sum
 from martworks.sources.scratch import materialize
 
 _DOCUMENT = (*IDENTITY, "source")
@@ -83,7 +82,7 @@ def plan_mix(
     words = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long")
     sizes = materialize(docs.select("doc_id", *identity(), _source(), words.alias("size")).distinct())
     sources = materialize(_targets(sizes, weight, share, max_epochs))
-    taken = materialize(_taken_documents(sizes, sources, seed))
+    taken = materialize(_taken_documents(_in_drawing_order(sizes, sources, seed)))
     totals = taken.groupBy("source_rank").agg(F.expr("sum(repeats) draw_cnt"), F.expr("sum(repeats * size) words"))
     quotas = materialize(totals.withColumn("quota", F.ceil(F.col("draw_cnt") / block_docs)))
     block_cnt, word_cnt = (total or 0 for total in quotas.agg(F.sum("quota"), F.sum("words")).first())
@@ -168,14 +167,28 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
     )
 
 
-def _taken_documents(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """The drawn documents, with their ``rank`` in the source's order and their number of ``repeats``."""
-    lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(*IDENTITY, F.lit(seed)))
-    sums = {"rank": running_sum(F.lit(1)), "before": running_sum(F.col("size"))}
-    ranked = Ordered.of(lots, ["source"], ["lot", *IDENTITY]).with_running(sums).rows().fillna(0, list(sums))
+def _in_drawing_order(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each document with words, with its ``rank`` in its source from 0 and the words ``through`` its end.
+
+    A source is dealt into as many piles as a pile has documents, so no window holds more than its square root.
+    """
+    dealt = (
+        lookup(sizes.where("size > 0"), sources, ["source"], nulls_match=True)
+        .withColumn("lot", F.xxhash64(*IDENTITY, F.lit(seed)))
+        .withColumn("pile", F.expr("pmod(lot, ceil(sqrt(doc_cnt)))"))
+    )
+    pile, in_source = ["source_rank", "pile"], Window.partitionBy("source_rank").orderBy("pile")
+    piles = dealt.groupBy(pile).agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
+    earlier = piles.withColumns({name: F.sum(name).over(in_source) - F.col(name) for name in ("docs", "words")})
+    in_pile = Window.partitionBy(pile).orderBy("lot", *IDENTITY)
+    rank, through = F.col("docs") + F.row_number().over(in_pile) - 1, F.col("words") + F.sum("size").over(in_pile)
+    return dealt.join(earlier, pile).withColumns({"rank": rank, "through": through})
+
+
+def _taken_documents(ordered: DataFrame) -> DataFrame:
+    """The drawn documents with their number of ``repeats``."""
     # A document is taken in every epoch in which it ends within the target.
-    repeats = F.expr("floor((target - before - size) / source_size) + 1")
-    fitting = materialize(lookup(ranked, sources, ["source"], nulls_match=True).withColumn("repeats", repeats))
+    fitting = materialize(ordered.withColumn("repeats", F.expr("floor((target - through) / source_size) + 1")))
 
     # Of the documents that the last epoch has left, one more may close the gap.
     gaps = fitting.groupBy("source_rank").agg(F.expr("max(target) - sum(repeats * size) AS gap"))

@@ -52,7 +52,7 @@ def test_the_query_meets_its_targets(spark, sample_tables):
     assert_no_python(report)
 
 
-def test_shards_hold_the_reported_draws_whatever_the_layout_of_the_input(spark, rows, request):
+def test_shards_hold_the_reported_draws_whatever_the_layout_of_the_input(spark, rows, configure):
     def mixed(docs):
         return plan_mix(docs, F.col("source_rank") % 3 + 1, block_docs=2, shard_words=20_000)
 
@@ -72,7 +72,7 @@ def test_shards_hold_the_reported_draws_whatever_the_layout_of_the_input(spark,
     for sources in shards.values():
         assert len(set(sources)) > 3 and abs(len(sources) - len(drawn) / len(shards)) < 8
 
-    request.getfixturevalue("small_slices")
+    configure({"spark.sql.shuffle.partitions": "3"})
     again = mixed(documents(spark, reversed(rows)).repartition(5)).rows()
     assert again.withColumn("partition", F.spark_partition_id()).collect() == drawn
 
