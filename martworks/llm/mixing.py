@@ -151,9 +151,9 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
     These levels rise as long as that is true and fall after, so the greatest is the right one.
     """
     everything = Window.partitionBy()
-    filling = everything.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source_rank")
-    before = F.coalesce(F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
+    full_at = F.try_divide("limit", "weight")
+    before = F.sum("limit").over(everything.orderBy(full_at.asc_nulls_last(), "source_rank")) - F.col("limit")
+    open_weight = F.sum("weight").over(everything.orderBy(full_at.desc_nulls_first(), F.desc("source_rank")))
     return (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("doc_cnt"))
