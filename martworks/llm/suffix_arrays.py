@@ -30,7 +30,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     order = buckets.induce(leftmost[np.argsort(text[leftmost], kind="stable")])
     by_substring = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
     ranks = _substring_ranks(text, leftmost, by_substring)
-    return buckets.induce(leftmost[by_substring if ranks.max() + 1 == len(ranks) else suffix_array(ranks)])
+    all_differ = int(ranks.max()) + 1 == len(ranks)
+    return buckets.induce(leftmost[by_substring if all_differ else suffix_array(ranks)])
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
