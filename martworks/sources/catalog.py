@@ -68,7 +68,8 @@ def declare_stored_tables(spark: SparkSession, *, tables: str, database: str, lo
     require_apart(spark, location, [tables])
     declare_database(spark, database, location)
     root = Location(spark, tables)
-    stored = {name: table for name in root.names() if (table := Table(spark, (root / name).uri)).exists}
+    names = [name for name in root.names() if not name.startswith(("_", "."))]
+    stored = {name: table for name in names if (table := Table(spark, (root / name).uri)).exists}
 
     def declare(name: str) -> str:
         files, view, folder = qualified(database, f"{name}_files"), qualified(database, name), (root / name).uri
