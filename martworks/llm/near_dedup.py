@@ -3,7 +3,7 @@
 No bucket is capped, and none is expanded into pairs:
 
 1. Equal bags are collapsed into one node.
-2. The smallest node of a bucket leads it, and every other node is verified against its leaders. That
+2. The most central node of a bucket leads it, and every other node is verified against its leaders. That
    settles all pairs, and joins most of a large group, in linear work.
 3. Where the followers of a leader still lie in different classes, those outside the largest class are
    compared with all the others, in tiles of bounded size. A tile returns only the links that join classes.
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.arrays import scramble
@@ -100,18 +100,25 @@ def _sketch(batch: pa.RecordBatch, likeness: Likeness) -> Columns:
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
-    """Each node with every other node that is the smallest of one of its buckets."""
+    """Each node with every other node that leads one of its buckets.
+
+    The leader is the member that meets most others in all its buckets. In a group of variants that is the
+    original or one close to it, which leads nearly all of the group's buckets and is similar to most members.
+    """
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
-    led = lookup(entries, leaders.where("count > 1"), ["bucket"], "inner")
-    return led.where("leader < node").select("leader", "node", "size").distinct()
+    shared = materialize(lookup(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner"))
+    standing = F.struct(F.sum("count").over(Window.partitionBy("node")).alias("met"), "node")
+    leaders = shared.withColumn("standing", standing).groupBy("bucket").agg(F.max("standing")["node"].alias("leader"))
+    led = lookup(shared, leaders, ["bucket"], "inner")
+    return led.where("leader != node").select("leader", "node", "size").distinct()
 
 
 def _verify(batch: pa.RecordBatch, likeness: Likeness) -> Columns:
     texts = pa.concat_arrays([batch["text"], batch["leader_text"]]).dictionary_encode()
     bags = Bags.of(as_bytes(texts.dictionary), likeness.shingle_words)
     linked = batch.filter(similar_pairs(bags, *texts.indices.to_numpy().reshape(2, -1), likeness.threshold))
-    return {"high": linked["node"], "low": linked["leader"]}
+    ends = linked["node"].to_numpy(), linked["leader"].to_numpy()
+    return {"high": np.maximum(*ends), "low": np.minimum(*ends)}
 
 
 def _tiles(followers: DataFrame, roots: DataFrame) -> DataFrame:
