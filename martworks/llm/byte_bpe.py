@@ -79,11 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, name: str = "token_ids") ->
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        pieces, text_bounds = split_pieces(texts.to_pylist())
-        coded = pieces.cast(pa.binary()).dictionary_encode()
-        ids, starts, sizes = _encode_pieces(coded.dictionary, vocabulary)
-        uses = coded.indices.to_numpy()
-        return as_lists(ids[ranges(starts[uses], sizes[uses])], np.diff(offsets(sizes[uses])[text_bounds]))
+        return _encoded(texts, vocabulary)
 
     # Spark would copy a deterministic function into each expression that uses the ids, and encode as often.
     return in_small_batches(docs).withColumn(name, token_ids.asNondeterministic()(F.make_valid_utf8(whole_text())))
@@ -94,15 +90,47 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", name
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(vocabulary.tokens)))
-        tokens = vocabulary.tokens.take(pc.if_else(known, flat, None))
-        joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        return _decoded(lists, vocabulary)
 
     return in_small_batches(rows).withColumn(name, decoded(ids))
 
 
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and in ``round_trips`` whether they decode to the text.
+
+    One Python worker does both, where ``decode`` after ``encode`` takes two for each task.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, round_trips: boolean>")
+    def verified(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, vocabulary)
+        round_trips = pc.equal(_decoded(ids, vocabulary), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, round_trips], ["ids", "round_trips"])
+
+    return (
+        in_small_batches(docs)
+        .withColumn("token_ids", verified.asNondeterministic()(F.make_valid_utf8(whole_text())))
+        .withColumn("round_trips", F.col("token_ids.round_trips"))
+        .withColumn("token_ids", F.col("token_ids.ids"))
+    )
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    pieces, text_bounds = split_pieces(texts.to_pylist())
+    coded = pieces.cast(pa.binary()).dictionary_encode()
+    ids, starts, sizes = _encode_pieces(coded.dictionary, vocabulary)
+    uses = coded.indices.to_numpy()
+    return as_lists(ids[ranges(starts[uses], sizes[uses])], np.diff(offsets(sizes[uses])[text_bounds]))
+
+
+def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    flat = lists.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(vocabulary.tokens)))
+    tokens = vocabulary.tokens.take(pc.if_else(known, flat, None))
+    joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.int64) << 32 | right).view(np.uint64)
 

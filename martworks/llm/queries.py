@@ -87,7 +87,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability of being toxic, the verdict, and whether its label was held out."""
+    """Each document's probability of being toxic, the prediction, and whether its label was held out."""
     scored = toxicity_model(spark, folder).with_scores(read_table(spark, folder, "documents"))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))

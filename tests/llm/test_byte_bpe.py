@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martworks.llm import queries
-from martworks.llm.byte_bpe import Vocabulary, decode, encode
+from martworks.llm.byte_bpe import Vocabulary, decode, encode, encode_verified
 from martworks.llm.pieces import SPLIT_PATTERN, split_pieces
 from tests.comparing import assert_rows, planned
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows
@@ -84,6 +84,13 @@ def test_the_query_digests_what_the_library_encodes(spark, vocabulary, sample_ta
     assert_rows(result, expected)
 
 
+def test_verified_encoding_gives_the_same_ids_in_one_worker(spark, vocabulary):
+    result = encode_verified(documents(spark, odd_documents()), vocabulary).select("doc_id", "token_ids", "round_trips")
+    ids_of = library_encoder(vocabulary)
+    assert_rows(result, [(doc_id, ids_of(text or ""), True) for doc_id, text in odd_documents()])
+    assert planned(result).count("ArrowEvalPython") == planned(result).count("verified(") == 1
+
+
 def test_null_and_unknown_ids_decode_to_null(spark):
     lists = spark.sql("VALUES array(104, 105), array(), NULL, array(1, NULL), array(256), array(-1)").toDF("ids")
     assert [row.decoded for row in decode(lists, Vocabulary.of(BYTES), "ids").collect()] == [b"hi", b"", *[None] * 4]
