@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from martworks.cli import main
 from martworks.llm import byte_bpe
-from martworks.llm.documents import whole_text
 from martworks.llm.exact_dedup import drop_copies
 from martworks.llm.near_dedup import drop_near_copies
 from martworks.llm.queries import TOXIC_FROM, multilingual_vocabulary, read_table, rotating_mix, toxicity_model
@@ -40,11 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per row, repeats too, with its token ids and whether they decode to its text. Null has no ids."""
-    vocabulary = multilingual_vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
-    round_trips = F.col("decoded") == whole_text().cast("binary")
-    n_tokens = F.size("token_ids").cast("long")
-    return decoded.select("doc_id", "source", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    encoded = byte_bpe.encode_verified(docs.select("doc_id", "source", "text"), multilingual_vocabulary())
+    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
