@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, Any]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # The working arrays take many times the bytes of their text, and should still fit a processor's cache.
 SLICE_BYTES = 1 << 18
 
