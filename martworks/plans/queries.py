@@ -65,8 +65,8 @@ def vault_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTO
     """Load the whole vault up to the cutoff and then the rest, and count the rows of its 18 stored tables."""
     output = scratch_path(spark, "vault")
     initial, increment = load_batches(Dataset(spark, folder).feeds(), [cutoff]).values()
-    load_vault(spark, initial, output, batch="initial")
-    return vault_row_counts(load_vault(spark, increment, output, batch="increment"))
+    load_vault(spark, initial, output, batch="initial", link_histories=False)
+    return vault_row_counts(load_vault(spark, increment, output, batch="increment", link_histories=False))
 
 
 def vault_delivery_rollback(spark: SparkSession, folder: str, withdrawal: Withdrawal = DEFAULT_WITHDRAWAL) -> DataFrame:

@@ -15,15 +15,18 @@ from martworks.vault.withdrawals import withdraw
 _HUB_RULE = "every link and satellite key must be in its hub"
 
 
-def load_vault(spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify: bool = True) -> Vault:
+def load_vault(
+    spark: SparkSession, feeds: Feeds, folder: str, batch: str, verify: bool = True, link_histories: bool = True
+) -> Vault:
     """Load one batch of the six feeds on top of the vault in ``folder``.
 
     ``batch`` names these rows: run again under the same name, the load keeps the tables that it had
     finished and does only the rest. Replaying an older batch changes nothing. ``verify`` checks that the
-    batch's keys are in their hubs.
+    batch's keys are in their hubs. A vault from which no star is derived can do without ``link_histories``;
+    the choice must be the same for all its batches.
     """
     vault = Vault(spark, folder)
-    load_tables(vault, STORED, feeds, batch)
+    load_tables(vault, STORED if link_histories else TABLES, feeds, batch)
     if verify:
         require_none(keys_without_hub(vault, feeds), _HUB_RULE)
     return vault
