@@ -8,15 +8,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.times import instant, last_date_before, midnight, months_through
-from martworks.operators.ordered import Ordered
+from martworks.operators.joins import having_key_in
+from martworks.operators.ordered import Ordered, by_key_size, without_copies
 from martworks.operators.rows import latest
+from martworks.sources.schemas import CHANGE_ORDER
 
 VALID_FROM = "valid_from_dttm"
 VALID_TO = "valid_to_dttm"
+IS_NEW, IS_VERSION = "_is_new", "_is_version"
 
 
 def build_history(
@@ -39,6 +42,42 @@ def build_history(
     )
 
 
+def changes_and_versions(
+    changes: DataFrame, keys: Sequence[str], tracked: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """The unseen changes and the whole ``build_history`` of their keys, in ranges of keys from one shuffle.
+
+    ``changes`` marks those that arrive with ``IS_NEW``, and holds all known ones of their non-null keys. In the
+    result that mark is left on one copy of each change that was not known. A row with ``IS_VERSION`` stands
+    for the version from its ``changed_dttm`` to its ``valid_to_dttm``. A row may have both marks.
+    """
+    order = list(dict.fromkeys([*CHANGE_ORDER, *tracked, *carried]))
+
+    def in_one_sort(rows: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        earlier, whole = (window.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+        changed, state, counts = F.col("changed_dttm"), F.struct(*tracked), F.col("_ends_instant")
+        ends_instant = changed.isNotNull() & ~changed.eqNullSafe(F.lead(changed).over(window))
+        state_before = F.last(F.when(counts, state), ignorenulls=True).over(earlier)
+        return (
+            without_copies(rows, keys, order, [IS_NEW])
+            .withColumns({"_ends_instant": ends_instant, "_has_news": F.max(IS_NEW).over(whole)})
+            .where("_has_news")
+            .withColumn(IS_VERSION, counts & ~state.eqNullSafe(state_before))
+            .where(f"{IS_NEW} OR {IS_VERSION}")
+            .withColumn(VALID_TO, F.expr(f"lead(if({IS_VERSION}, changed_dttm, NULL)) IGNORE NULLS").over(window))
+            .drop("_ends_instant", "_has_news")
+        )
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        news = rows.groupBy(*keys, *order).agg(F.min(IS_NEW).alias(IS_NEW)).where(IS_NEW)
+        versions = build_history(having_key_in(rows, news, keys), keys, tracked, carried)
+        marked = versions.withColumnRenamed(VALID_FROM, "changed_dttm").withColumn(IS_VERSION, F.lit(True))
+        return news.unionByName(marked, allowMissingColumns=True)
+
+    return by_key_size(changes.select(*keys, *order, IS_NEW), keys, in_one_sort, in_slices)
+
+
 def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The one version per key that held at ``moment``, for the keys that had begun."""
     at = instant(moment)

@@ -8,16 +8,17 @@ where it was.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martworks.functions.times import epoch_micros
-from martworks.operators.history import build_history
+from martworks.operators.history import IS_NEW, IS_VERSION, VALID_FROM, VALID_TO, changes_and_versions
 from martworks.operators.joins import having_key_in, lacking_key_in
-from martworks.operators.rows import filled, latest
+from martworks.operators.rows import filled, latest, union_all
+from martworks.operators.sieve import sieve
 from martworks.session import is_small
 from martworks.sources.schemas import CHANGE_ORDER
 from martworks.sources.scratch import materialized
@@ -34,27 +35,44 @@ def key_ranges(changes: DataFrame, key: str) -> Column:
     It is a few ranges that leave out the widest gaps, so one late row adds only a range of its own.
     The key is an id or a timestamp.
     """
-    is_time = dict(changes.dtypes)[key] == "timestamp_ntz"
-    number = epoch_micros(key) if is_time else F.col(key)
+    return _within(_spans(changes, [key]), changes, key)
+
+
+def _is_time(rows: DataFrame, key: str) -> bool:
+    return dict(rows.dtypes)[key] == "timestamp_ntz"
+
+
+def _spans(changes: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """Per band of the first key column, ascending: its least and greatest value, and a rough ``key_cnt``."""
+    number = epoch_micros(keys[0]) if _is_time(changes, keys[0]) else F.col(keys[0])
     band = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_E_FOLD)
-    spans = sorted(row[1:] for row in filled(changes, key).groupBy(band).agg(F.min(number), F.max(number)).collect())
+    key_cnt = F.approx_count_distinct(F.xxhash64(*keys), rsd=0.15).alias("key_cnt")
+    bands = filled(changes, keys[0]).groupBy(band.alias("band")).agg(F.min(number), F.max(number), key_cnt)
+    return sorted(bands.drop("band").collect())
+
+
+def _within(spans: Sequence[Row], changes: DataFrame, key: str) -> Column:
     if not spans:
         return F.lit(False)
     widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _MAX_RANGES - 1]
-    literal = "TIMESTAMP_NTZ '1970-01-01' + {}L * INTERVAL '0.000001' SECOND" if is_time else "{}L"
+    literal = "TIMESTAMP_NTZ '1970-01-01' + {}L * INTERVAL '0.000001' SECOND" if _is_time(changes, key) else "{}L"
     test = f"`{key}` >= {literal} AND `{key}` <= {literal}"
     cuts = pairwise([0, *sorted(widest), len(spans)])
     return F.expr(" OR ".join(test.format(spans[first][0], spans[end - 1][1]) for first, end in cuts))
 
 
-def near_keys(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows within a batch's ``key_ranges``, or all of them if they are too few to be worth skipping."""
-    return stored if is_small(stored) else stored.where(key_ranges(changes, key))
+def near_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows of a batch's keys and of a few others, unshuffled. All of them if they are too few to skip."""
+    return stored if is_small(stored) else _near(stored, changes.select(*keys), _spans(changes, keys))
+
+
+def _near(stored: DataFrame, keys: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    return sieve(stored.where(_within(spans, keys, keys.columns[0])), keys, sum(span.key_cnt for span in spans))[0]
 
 
 def touched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch. Files sorted by the first key column are mostly skipped."""
-    return having_key_in(near_keys(stored, changes, keys[0]), changes, keys)
+    return having_key_in(near_keys(stored, changes, keys), changes, keys)
 
 
 def unlike_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,21 +87,47 @@ def replace_keys(
     if not table.files():
         table.replace(rows, batch)
         return
-    with materialized(rows) as added:
+    with materialized(rows.drop(*table.derived), tight=True) as added:
         gone = added.select(*keys) if removed is None else added.select(*keys).union(removed.select(*keys))
-        placed = table.read().selectExpr(*keys, f"{FILE_NAME_SQL} AS _file")
-        files = [file for (file,) in touched_rows(placed, gone, keys).select("_file").distinct().collect()]
-        merged = added.unionByName(lacking_key_in(table.read_files(files), gone, keys)) if files else added
-        table.replace_files(files, merged.select(*table.schema.names), batch)
+        _exchange(table, gone, added, batch)
+
+
+def _exchange(table: Table, gone: DataFrame, added: DataFrame, batch: str | None, arranged: bool = False) -> None:
+    """Drop the rows with a key of ``gone`` and store the ``added`` ones. Both frames are read several times.
+
+    A few late keys can reach every file of a large table. Its other rows are in order already, so they go
+    from file to file, and only those that a sieve cannot tell from the keys are shuffled.
+    """
+    keys, stored = gone.columns, table.read()
+    columns = [name for name in stored.columns if name not in table.derived]
+    spans = None if is_small(stored) else _spans(gone, keys)
+    files, loose, in_place = set(), [], []
+    if table.files():
+        placed = stored.selectExpr(*keys, f"{FILE_NAME_SQL} AS _file")
+        touched = having_key_in(placed if spans is None else _near(placed, gone, spans), gone, keys)
+        files = {file for (file,) in touched.select("_file").distinct().collect()}
+    copied = set() if spans is None else files - table.fragments()
+    doubtful = [table.read_files(sorted(files - copied)).select(*columns)] if files - copied else []
+    if copied:
+        near, far = sieve(table.read_files(sorted(copied)).select(*columns), gone, sum(span.key_cnt for span in spans))
+        doubtful.append(near)
+        in_place.append(far)
+    if doubtful:
+        loose.append(lacking_key_in(union_all(doubtful), gone, keys))
+    (in_place if arranged and not is_small(added) else loose).append(added)
+    if loose:
+        in_place.append(table.arranged(union_all(loose)))
+    table.replace_files(files, union_all(in_place).select(*columns), batch, arranged=True)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
     """Keep the latest change per non-null key; one that arrives late never replaces a newer one."""
     if table.has_batch(batch):
         return
+    changes = changes.drop(*table.derived)
     candidates = changes.withColumn("_stored", F.lit(False))
     if table.exists:
-        stored = touched_rows(table.read(), changes, keys)
+        stored = touched_rows(table.read(), changes, keys).drop(*table.derived)
         candidates = candidates.unionByName(stored.withColumn("_stored", F.lit(True)))
     columns = [name for name in candidates.columns if name not in keys]
     winners = latest(candidates, keys, columns, order=[*CHANGE_ORDER, "_stored"])
@@ -95,7 +139,7 @@ def unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not table.exists:
         return rows
     # Narrowing the table to the batch's keys first lets a small batch pass without shuffling the table.
-    seen = touched_rows(table.read().select(*keys), rows, keys)
+    seen = near_keys(table.read(), rows, keys).select(*keys)
     return rows.join(seen, list(keys), "left_anti").select(*rows.columns)
 
 
@@ -112,29 +156,29 @@ def merge_history(
     keys: Sequence[str],
     tracked: Sequence[str],
     carried: Sequence[str] = (),
-    finish: Callable[[DataFrame], DataFrame] = lambda versions: versions,
     batch: str | None = None,
 ) -> None:
     """Apply new and late changes to a history, with the same result as building it from all changes.
 
     The history alone is not enough for that: A on days 1 and 3 is one version, yet a late B on day 2
     must give A, B, A. So every change is kept once in ``log``, and the keys with an unseen change are rebuilt
-    from there. The log is written last, so after a stop those changes are still unseen. ``finish`` may add
-    columns to the rebuilt versions, which then need not pass through the shuffles.
+    from there. The log is written last, so after a stop those changes are still unseen.
     """
     if log.has_batch(batch):
         return
     changes = filled(changes, *keys).select(*dict.fromkeys([*keys, *CHANGE_ORDER, *tracked, *carried]))
-    if not log.exists:
-        if not history.has_batch(batch):
-            history.replace(finish(build_history(changes, keys, tracked, carried)), batch)
-        log.append(changes.distinct(), batch)
-        return
-    with materialized(unseen(log, changes.distinct(), [*keys, *CHANGE_ORDER])) as fresh:
+    marked = changes.withColumn(IS_NEW, F.lit(True))
+    if log.exists:
+        marked = marked.unionByName(near_keys(log.read(), changes, keys).withColumn(IS_NEW, F.lit(False)))
+    with materialized(changes_and_versions(marked, keys, tracked, carried), tight=True) as merged:
+        since = F.col("changed_dttm").alias(VALID_FROM)
+        versions = merged.where(IS_VERSION).select(*keys, since, VALID_TO, *tracked, *carried)
         if not history.has_batch(batch):
-            logged = touched_rows(log.read(), fresh, keys).unionByName(fresh)
-            replace_keys(history, finish(build_history(logged, keys, tracked, carried)), keys, batch)
-        log.append(fresh, batch)
+            if log.exists and history.exists:
+                _exchange(history, versions.select(*keys), versions, batch, arranged=True)
+            else:
+                history.replace(versions, batch, arranged=True)
+        log.append(merged.where(IS_NEW).select(*changes.columns), batch, arranged=True)
 
 
 def with_outcome(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.history import build_history
-from martworks.operators.merging import append_unseen, merge_history, replace_keys, touched_rows, upsert
+from martworks.operators.merging import append_unseen, merge_history, near_keys, replace_keys, upsert
 from martworks.operators.rows import latest
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
@@ -79,7 +79,6 @@ def _load_versions(spec: VersionedSatellite, vault: Vault, feeds: Feeds, batch:
         keys=spec.subject,
         tracked=spec.columns,
         carried=_CARRIED,
-        finish=partial(stage, hubs=spec.hubs),
         batch=batch,
     )
 
@@ -96,7 +95,7 @@ def _load_current(spec: CurrentSatellite, vault: Vault, feeds: Feeds, batch: str
         unchanged = F.col("change_hash") == F.col("stored.change_hash")
         # A newer change with equal attributes still moves the stored position, or an older one could win later.
         rows = (
-            rows.join(touched_rows(table.read(), feeds[spec.feed], [key]).select(key, before), key, "left")
+            rows.join(near_keys(table.read(), feeds[spec.feed], [key]).select(key, before), key, "left")
             .where(F.isnull("stored") | (F.struct(*CHANGE_ORDER) > F.col("stored.change")))
             .withColumns({name: F.when(unchanged, F.col(f"stored.{name}")).otherwise(F.col(name)) for name in AUDIT})
             .drop("stored")

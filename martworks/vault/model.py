@@ -7,12 +7,14 @@ A table's ``key`` names one of its rows, and its ``subject`` the feed columns wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.hashing import fingerprint, surrogate_key
 from martworks.functions.times import instant
 from martworks.operators.history import VALID_FROM
 from martworks.sources.dataset import Feeds
@@ -201,6 +203,12 @@ LINK_HISTORIES = tuple(link.history for link in LINKS)
 STORED = (*LINK_HISTORIES, *TABLES)
 
 
+def hashes(hubs: Sequence[Hub], attributes: Sequence[str] = ()) -> dict[str, Column]:
+    """The surrogate key of each hub and, if there are ``attributes``, their ``change_hash``."""
+    keys = {hub.sk: surrogate_key(hub.entity, F.col(hub.id)) for hub in hubs}
+    return keys | {"change_hash": fingerprint(*attributes)} if attributes else keys
+
+
 @dataclass(frozen=True)
 class Withdrawal:
     """The records that one source delivered from the load time ``since`` up to, not including, ``until``."""
@@ -223,14 +231,16 @@ class Vault:
 
     def table(self, spec: Spec) -> Table:
         by_month_of = spec.by_month_of if isinstance(spec, Satellite) else None
-        return Table(self.spark, f"{self.folder}/{spec.name}", by_month_of, sorted_by=spec.key[0])
+        hubs = [spec] if isinstance(spec, Hub) else spec.hubs
+        derived = hashes(hubs, spec.columns if isinstance(spec, CurrentSatellite) else ())
+        return Table(self.spark, f"{self.folder}/{spec.name}", by_month_of, spec.key[0], derived)
 
     def change_log(self, spec: VersionedSatellite) -> Table:
         """All changes behind a versioned satellite, from which late ones are merged in."""
         return Table(self.spark, f"{self.folder}/change_logs/{spec.name}", sorted_by=spec.hub.id)
 
     def read(self, spec: Spec) -> DataFrame:
-        return self.table(spec).read()
+        return Table(self.spark, f"{self.folder}/{spec.name}").read()
 
     def record(self, withdrawal: Withdrawal) -> None:
         """Remember that these records are withdrawn."""

@@ -5,19 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martworks.functions.hashing import fingerprint, surrogate_key
 from martworks.operators.rows import earliest, union_all
 from martworks.sources.dataset import Feeds
 from martworks.sources.schemas import AUDIT
-from martworks.vault.model import Hub, Link
+from martworks.vault.model import Hub, Link, hashes
 
 
 def stage(rows: DataFrame, hubs: Sequence[Hub], attributes: Sequence[str] = ()) -> DataFrame:
     """Add the surrogate key of each hub and, if there are ``attributes``, their ``change_hash``."""
-    keyed = rows.withColumns({hub.sk: surrogate_key(hub.entity, F.col(hub.id)) for hub in hubs})
-    return keyed.withColumn("change_hash", fingerprint(*attributes)) if attributes else keyed
+    return rows.withColumns(hashes(hubs, attributes))
 
 
 def hub_sightings(hub: Hub, feeds: Feeds) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.arithmetic import MONEY, count_total, money_total
-from martworks.operators.joins import having_key_in
-from martworks.operators.merging import replace_keys
+from martworks.operators.merging import replace_keys, touched_rows
 from martworks.operators.rows import stack, union_all
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
@@ -36,7 +35,7 @@ def _rebuild(vault: Vault, faulty: Feeds, remaining: Feeds, batch: str, spec: Sp
     if not table.exists or table.has_batch(batch):
         return
     touched = union_all(faulty[name].select(*spec.subject) for name in spec.feeds)
-    theirs = {name: having_key_in(remaining[name], touched, spec.subject) for name in spec.feeds}
+    theirs = {name: touched_rows(remaining[name], touched, spec.subject) for name in spec.feeds}
     if isinstance(spec, VersionedSatellite):
         replace_keys(vault.change_log(spec), changes_of(spec, theirs).distinct(), spec.subject, batch, touched)
     replace_keys(table, rows_of(spec, theirs), spec.subject, batch, touched)

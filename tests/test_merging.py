@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from martworks.operators.merging import append_unseen, key_ranges, replace_keys, upsert
+from martworks.operators.history import build_history
+from martworks.operators.merging import append_unseen, key_ranges, merge_history, replace_keys, upsert
+from martworks.operators.ordered import LARGE_KEY_ROWS_SETTING
 from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources import table as storage
 from martworks.sources.table import KEPT_VERSIONS_SETTING, ROWS_PER_FILE_SETTING, Table
 from tests.building import day, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same, planned
+from tests.shuffles import shuffled_rows, watch_writes
 
 
 def changes(spark, ids, changed):
@@ -92,3 +96,33 @@ def test_a_writer_that_has_fallen_far_behind_fails(spark, tmp_path, configure):
         table.append(spark.range(1))
     with pytest.raises(FileExistsError):
         stale.append(spark.range(1))
+
+
+def test_rows_that_stay_in_a_rewritten_file_are_not_shuffled(spark, table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "100m"})
+    shuffled = watch_writes(monkeypatch, shuffled_rows)
+    replace_keys(table, changes(spark, range(0, 1000, 100), changed=6), ["id"])
+    assert 0 < sum(shuffled) < 150
+    assert_rows(table.read().select("id", "value"), [(key, 5 if key % 100 else 6) for key in range(1000)])
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100m"
+
+
+def test_derived_columns_are_computed_after_the_shuffle(spark, tmp_path, monkeypatch):
+    plans = watch_writes(monkeypatch, planned)
+    table = Table(spark, str(tmp_path), sorted_by="id", derived={"code": F.hex("id")})
+    table.replace(spark.range(10, 12))
+    assert plans[0].index("hex(") < plans[0].index("Exchange")
+    assert_rows(table.read(), [(10, "A"), (11, "B")])
+
+
+def test_a_history_of_small_and_large_keys_merges_like_a_rebuild(spark, tmp_path, configure):
+    configure({SMALL_BYTES_SETTING: "0", LARGE_KEY_ROWS_SETTING: "20"})
+    pick = random.Random(1).choice
+    times = [None, *map(day, range(6))]
+    rows = [(pick([0] * 10 + [*range(60)]), pick(times), number, pick([1, 2, None])) for number in range(400)]
+    schema = "id bigint, changed_dttm timestamp_ntz, record_id bigint, value int"
+    history, log = (Table(spark, str(tmp_path / name), sorted_by="id") for name in ("history", "log"))
+    for batch in (rows[:250] + rows[:30], rows[200:] + rows[380:]):
+        merge_history(history, log, frame(spark, schema, batch), ["id"], ["value"], ["record_id"])
+    assert_rows(log.read(), rows)
+    assert_same(history.read(), build_history(frame(spark, schema, rows), ["id"], ["value"], ["record_id"]))
