@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup
+from martworks.operators.ordered import by_key_size, without_copies
 
 
-def with_weights(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add an equal ``weight`` to the members of each group, so that a group's weights sum to 1."""
-    return lookup(members, members.groupBy(*group).agg((1 / F.count("*")).alias("weight")), group)
+def with_weights(members: DataFrame, group: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Add an equal ``weight`` to the members of each non-null group, so that a group's weights sum to 1.
+
+    With ``distinct``, copies of a member are dropped first. The rows come in ranges of groups, from one shuffle.
+    """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        if distinct:
+            rows = without_copies(rows, group, [name for name in rows.columns if name not in group] or group)
+        has_group = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in group))
+        return rows.withColumn("weight", F.when(has_group, 1 / F.count("*").over(Window.partitionBy(*group))))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        rows = rows.distinct() if distinct else rows
+        return lookup(rows, rows.groupBy(*group).agg((1 / F.count("*")).alias("weight")), group)
+
+    return by_key_size(members, group, by_window, by_join)
 
 
 def allocate(facts: DataFrame, amount: Column, members: DataFrame, group: str, by: Sequence[str]) -> DataFrame:

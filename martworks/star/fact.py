@@ -6,13 +6,17 @@ its customer or car arrives after the rental.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup
 from martworks.operators.merging import replace_keys, touched_rows, unlike_stored, upsert
-from martworks.operators.rows import current
+from martworks.operators.rows import current, filled, mentions
+from martworks.session import is_small
 from martworks.sources.schemas import CHANGE_ORDER
+from martworks.sources.scratch import materialize
 from martworks.sources.table import Table
 from martworks.star.model import DOOR_SIDES, UNKNOWN
 
@@ -28,13 +32,25 @@ def current_rentals(changes: DataFrame) -> DataFrame:
     return current(changes, "rent_id", *RENTAL, *CHANGE_ORDER)
 
 
-def resolve_keys(rentals: DataFrame, customers: DataFrame, cars: DataFrame) -> DataFrame:
-    """Turn each customer and car id that is null, or absent from ``customers`` or ``cars``, into ``UNKNOWN``."""
+def resolve_keys(
+    rentals: DataFrame, customers: DataFrame, cars: DataFrame, named_in: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Turn each customer and car id that is null, or absent from ``customers`` or ``cars``, into ``UNKNOWN``.
+
+    ``named_in`` are inputs that hold every id of the rentals. If they are large, the absent ids are listed from
+    them first. Those are usually few enough for Spark to broadcast, which spares the rentals two shuffles.
+    """
     for key, members in (("customer_id", customers), ("car_id", cars)):
-        known = members.select(key).distinct().withColumn("_known", F.lit(True))
-        resolved = F.when(F.col("_known"), F.col(key)).otherwise(UNKNOWN)
-        matched = lookup(rentals, known, [key])
-        rentals = matched.withColumns({_SOURCE_IDS[key]: F.col(key), key: resolved}).drop("_known")
+        naming = [rows for rows in named_in if key in rows.columns]
+        if all(map(is_small, naming)):
+            listed, is_known = members.select(key).distinct(), F.isnotnull("_listed")
+        else:
+            named = filled(mentions(key, *naming), key).distinct()
+            listed = materialize(named.join(members.select(key), key, "left_anti"))
+            is_known = F.isnull("_listed") & F.isnotnull(key)
+        resolved = F.when(is_known, F.col(key)).otherwise(UNKNOWN)
+        matched = lookup(rentals, listed.withColumn("_listed", F.lit(True)), [key])
+        rentals = matched.withColumns({_SOURCE_IDS[key]: F.col(key), key: resolved}).drop("_listed")
     return rentals
 
 
@@ -53,7 +69,7 @@ def with_door_groups(rentals: DataFrame, signals: DataFrame) -> DataFrame:
 
 def build_fact(changes: DataFrame, signals: DataFrame, customers: DataFrame, cars: DataFrame) -> DataFrame:
     """The fact rows of the rentals in ``changes``, given all their door signals."""
-    return resolve_keys(with_door_groups(current_rentals(changes), signals), customers, cars)
+    return resolve_keys(with_door_groups(current_rentals(changes), signals), customers, cars, [changes])
 
 
 def rebuild_rentals(

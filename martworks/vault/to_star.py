@@ -34,9 +34,9 @@ def newest_partners(pairs: DataFrame, link: Link) -> DataFrame:
 
 
 def _described(vault: Vault, satellite: model.Satellite) -> DataFrame:
-    """The keys of a hub that a satellite describes, with its columns."""
+    """The keys of a hub that a satellite describes, with its columns. They meet by id, as hashes are bulky."""
     hub = satellite.hub
-    return vault.read(hub).select(hub.sk, hub.id).join(vault.read(satellite).drop(hub.id), hub.sk)
+    return vault.read(hub).select(hub.id).join(vault.read(satellite), hub.id)
 
 
 def _with_present_partner(rows: DataFrame, vault: Vault, link: Link) -> DataFrame:
@@ -95,15 +95,16 @@ def door_bridge(vault: Vault, side: star_model.DoorSide) -> DataFrame:
 def rentals(vault: Vault) -> DataFrame:
     """The fact. Its door group keys are null unless the vault holds door states."""
     rows = _described(vault, model.RENT_INFO)
-    for link in (model.RENT_CUSTOMER, model.RENT_CAR):
-        rows = rows.join(newest_partners(vault.read(link), link), "rent_id", "left")
+    links = {link: vault.read(link) for link in (model.RENT_CUSTOMER, model.RENT_CAR)}
+    for link, pairs in links.items():
+        rows = rows.join(newest_partners(pairs, link), "rent_id", "left")
     periods = ("rent_start_dttm AS start_rent_dttm", "rent_end_dttm AS end_rent_dttm")
     rows = rows.selectExpr("rent_id", "customer_id", "car_id", "rent_cost AS cost", *periods, *CHANGE_ORDER)
     if vault.table(model.DOOR_STATE).exists:
         rows = with_door_groups(rows, vault.read(model.DOOR_STATE))
     else:
         rows = rows.withColumns({side.group_key: F.lit(None).cast("bigint") for side in star_model.DOOR_SIDES})
-    return resolve_keys(rows, vault.read(model.CUSTOMER_INFO), vault.read(model.CAR_INFO))
+    return resolve_keys(rows, vault.read(model.CUSTOMER_INFO), vault.read(model.CAR_INFO), list(links.values()))
 
 
 def publish_star(vault: Vault, star: star_model.Star, at: datetime) -> None:
@@ -118,11 +119,13 @@ def publish_star(vault: Vault, star: star_model.Star, at: datetime) -> None:
         **{side.dimension: (model.DOOR_STATE, partial(door_dimension, side=side)) for side in star_model.DOOR_SIDES},
         **{side.bridge: (model.DOOR_STATE, partial(door_bridge, side=side)) for side in star_model.DOOR_SIDES},
     }
+    # The door states are stored in ranges of rentals, and the weights are worked out in such ranges.
+    arranged = {name for side in star_model.DOOR_SIDES for name in (side.dimension, side.bridge)}
 
     def publish(name: str) -> None:
         satellite, derive = derivations[name]
         if vault.table(satellite).exists:
-            star.table(name).replace(derive(vault))
+            star.table(name).replace(derive(vault), arranged=name in arranged)
 
     run_concurrently(vault.spark, [partial(publish, name) for name in derivations])
 

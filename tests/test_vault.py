@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martworks.operators.constraints import ConstraintError
 from martworks.plans.star import load_star
 from martworks.plans.vault import load_vault, withdraw_deliveries
+from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources.dataset import Dataset, load_batches
 from martworks.sources.schemas import AUDIT
 from martworks.star import model as star_model
@@ -19,9 +20,10 @@ from martworks.vault import model
 from martworks.vault.audit import rule_breaches
 from martworks.vault.loaders import load_table
 from martworks.vault.reading import link_effectivity
-from martworks.vault.to_star import publish_star
+from martworks.vault.to_star import publish_star, rentals
 from tests.building import Stopped, day, feed
-from tests.comparing import assert_rows, assert_same, file_states
+from tests.comparing import assert_rows, assert_same, file_states, planned
+from tests.shuffles import watch_writes
 
 
 @pytest.fixture(scope="module")
@@ -199,3 +201,14 @@ def test_derived_dimensions_equal_the_loaded_ones_where_both_models_know_them(sp
     opened = rentals_with(derived, "licence").where("car_open IS NOT NULL")
     weights = through_bridge(derived, opened, star_model.OPENINGS).agg(F.sum("weight"))
     assert_rows(weights, [(float(opened.count()),)])
+
+
+def test_deriving_the_star_shuffles_no_hashes_or_door_states(spark, whole_vault, tmp_path, configure, monkeypatch):
+    expected = rentals(whole_vault)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_BYTES_SETTING: "0"})
+    writes = watch_writes(monkeypatch, lambda rows: (rows.columns, planned(rows)))
+    star = star_model.Star(spark, str(tmp_path))
+    publish_star(whole_vault, star, at=datetime(2030, 1, 1))
+    assert not [plan for _, plan in writes if "hashpartitioning(rent_sk" in plan]
+    assert ["Exchange" in plan for columns, plan in writes if {"rent_id", "place"} <= set(columns)] == [False, False]
+    assert_same(star.read(star_model.FACT), expected)
