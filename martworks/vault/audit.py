@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from martworks.operators.constraints import key_violations, orphans, period_problems
 from martworks.operators.history import VALID_FROM, VALID_TO
 from martworks.operators.merging import key_ranges
-from martworks.operators.rows import mentions, row_counts, stack, union_all
+from martworks.operators.rows import filled, mentions, row_counts, stack, union_all
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
 from martworks.vault import model
@@ -30,11 +31,25 @@ def keys_without_hub(vault: Vault, batch: Feeds | None = None) -> DataFrame:
     def missing_from(hub: Hub) -> DataFrame:
         wanted = key_ranges(mentions(hub.id, *(batch[name] for name in hub.feeds)), hub.id) if batch else F.lit(True)
         its_children = {spec.name: rows.where(wanted) for spec, rows in children.items() if hub in spec.hubs}
-        return orphans(vault.read(hub).where(wanted), its_children, hub.sk)
+        keys = vault.read(hub).where(wanted)
+        missing = orphans(keys, its_children, hub.sk)
+        return missing.limit(0) if _ids_agree(hub, keys, its_children.values()) else missing
 
     return union_all(run_concurrently(vault.spark, [partial(missing_from, hub) for hub in HUBS]))
 
 
+def _ids_agree(hub: Hub, keys: DataFrame, children: Iterable[DataFrame]) -> bool:
+    """Whether each surrogate key is the hash of its id, and the hub has each of those ids.
+
+    Then it has each surrogate key too, which is shown without shuffling any of these long texts.
+    """
+    sound_id = F.when(F.col(hub.sk) == model.hashes([hub])[hub.sk], F.col(hub.id)).alias("id")
+    ids = union_all(
+        filled(rows, hub.sk).select(sound_id, F.lit(rows is keys).alias("in_hub")) for rows in (keys, *children)
+    )
+    return ids.groupBy("id").agg(F.bool_or("in_hub").alias("in_hub")).where("id IS NULL OR NOT in_hub").count() == 0
+
+
 def rule_breaches(vault: Vault) -> DataFrame:
     """Per ``rule_name`` and table, the number of keys or versions that break the rule.
 

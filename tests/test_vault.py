@@ -14,10 +14,11 @@ from martworks.plans.vault import load_vault, withdraw_deliveries
 from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources.dataset import Dataset, load_batches
 from martworks.sources.schemas import AUDIT
+from martworks.sources.table import Table
 from martworks.star import model as star_model
 from martworks.star.reading import rentals_with, through_bridge
 from martworks.vault import model
-from martworks.vault.audit import rule_breaches
+from martworks.vault.audit import keys_without_hub, rule_breaches
 from martworks.vault.loaders import load_table
 from martworks.vault.reading import link_effectivity
 from martworks.vault.to_star import publish_star, rentals
@@ -212,3 +213,13 @@ def test_deriving_the_star_shuffles_no_hashes_or_door_states(spark, whole_vault,
     assert not [plan for _, plan in writes if "hashpartitioning(rent_sk" in plan]
     assert ["Exchange" in plan for columns, plan in writes if {"rent_id", "place"} <= set(columns)] == [False, False]
     assert_same(star.read(star_model.FACT), expected)
+
+
+def test_surrogate_keys_are_shuffled_only_when_one_is_in_doubt(spark, whole_vault, tmp_path):
+    assert "Exchange" not in planned(keys_without_hub(whole_vault))
+
+    vault = model.Vault(spark, str(shutil.copytree(whole_vault.folder, tmp_path / "damaged")))
+    # The corrupt key is made up for the test. Its id is one that the hub has.
+    corrupt = vault.read(model.CAR_INFO).limit(1).withColumn("car_sk", F.lit("corrupt"))
+    Table(spark, f"{vault.folder}/{model.CAR_INFO.name}").append(corrupt)
+    assert_rows(keys_without_hub(vault), [("s_car_info", "car_sk", "corrupt", 1)])
