@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.operators.bridges import with_weights
-from martworks.operators.merging import replace_keys, touched_rows, unlike_stored
-from martworks.operators.ordered import Ordered
+from martworks.operators.merging import near_keys, replace_keys, touched_rows, unlike_stored
+from martworks.operators.ordered import Ordered, by_key_size, without_copies
 from martworks.operators.rows import filled, union_all
 from martworks.session import run_concurrently
 from martworks.sources.schemas import CHANGE_ORDER, CLOSED, OPENED
@@ -48,26 +48,44 @@ def _all_signals_of_touched_rentals(star: Star, door_feed: DataFrame) -> DataFra
 def _store_events(
     star: Star, tables: Mapping[str, tuple[DataFrame, str]], door_feed: DataFrame, batch: str | None
 ) -> None:
-    """Store the new and changed ones of each table's rows, which are named by their rental and the given key."""
+    """Store the new and changed ones of each table's rows, which are named by their rental and the given key.
+
+    The rows come in ranges of rentals, so a first load writes them as they are.
+    """
 
     def store(name: str, rows: DataFrame, door_key: str) -> None:
         table = star.table(name)
-        if table.exists:
-            rentals = door_feed.select(F.col("rent_id").alias(table.sorted_by))
-            rows = unlike_stored(rows, touched_rows(table.read(), rentals, [table.sorted_by]))
+        if not table.exists:
+            table.replace(rows, batch, arranged=True)
+            return
+        rentals = door_feed.select(F.col("rent_id").alias(table.sorted_by))
+        rows = unlike_stored(rows, near_keys(table.read(), rentals, [table.sorted_by]))
         replace_keys(table, rows, [table.sorted_by, door_key], batch)
 
     run_concurrently(star.spark, [partial(store, name, *content) for name, content in tables.items()])
 
 
+def _with_ends(signals: DataFrame) -> DataFrame:
+    """Each event once, with the time of its rental's next event, in ranges of rentals from one shuffle."""
+
+    def in_one_sort(rows: DataFrame) -> DataFrame:
+        events = without_copies(rows, ["rent_id"], [*CHANGE_ORDER, "opened_or_closed", "place"])
+        following = F.lead("changed_dttm").over(Window.partitionBy("rent_id").orderBy(*CHANGE_ORDER))
+        return events.withColumn("valid_to_dttm", following)
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        events = Ordered.of(rows.distinct(), ["rent_id"], CHANGE_ORDER, sized_by=rows.select("rent_id"))
+        return events.with_next("valid_to_dttm", F.col("changed_dttm")).rows()
+
+    return by_key_size(signals, ["rent_id"], in_one_sort, in_slices)
+
+
 def load_door_dimensions(star: Star, door_feed: DataFrame, batch: str | None = None) -> None:
     """Merge a batch into both dimensions. An event's state holds until the rental's next event of either kind."""
     pending = [side for side in DOOR_SIDES if not star.table(side.dimension).has_batch(batch)]
     if not pending:
         return
-    signals = _all_signals_of_touched_rentals(star, door_feed)
-    events = Ordered.of(signals.distinct(), ["rent_id"], CHANGE_ORDER, sized_by=signals.select("rent_id"))
-    with materialized(events.with_next("valid_to_dttm", F.col("changed_dttm")).rows()) as periods:
+    with materialized(_with_ends(_all_signals_of_touched_rentals(star, door_feed)), tight=True) as periods:
         tables = {}
         for side in pending:
             rows = periods.where(F.col("opened_or_closed") == side.state).selectExpr(
@@ -95,5 +113,5 @@ def load_door_bridges(star: Star, door_feed: DataFrame, batch: str | None = None
         )
         if bridge.exists:
             members = members.unionByName(touched_rows(bridge.read().drop("weight"), members, [side.group_key]))
-        tables[side.bridge] = (with_weights(members.distinct(), [side.group_key]), side.door_key)
+        tables[side.bridge] = (with_weights(members, [side.group_key], distinct=True), side.door_key)
     _store_events(star, tables, door_feed, batch)

@@ -9,10 +9,11 @@ import pytest
 from martworks.operators.constraints import ConstraintError
 from martworks.plans.star import load_star
 from martworks.sources.dataset import Dataset, load_batches
-from martworks.star import dimensions, fact, model
+from martworks.star import dimensions, doors, fact, model
 from martworks.star.reading import rentals_with
 from tests.building import Stopped, day, feed
 from tests.comparing import assert_rows, assert_same, file_states
+from tests.shuffles import shuffled_rows, watch_writes
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +125,22 @@ def test_keys_are_repaired_once(spark, star):
     fact.repair_keys(table, customers, cars)
     assert table.read().inputFiles() == repaired
     assert_rows(table.read().select("rent_id", "customer_id", "car_id"), [(1, 7, -1), (2, -1, -1)])
+
+
+@pytest.mark.parametrize("load", [doors.load_door_dimensions, doors.load_door_bridges])
+def test_a_first_load_shuffles_each_door_signal_once(spark, star, monkeypatch, load):
+    signals = [
+        {"rent_id": number // 4, "opened_or_closed": ("opened", "closed")[number % 2], "record_id": number}
+        for number in range(40)
+    ]
+    shuffled = watch_writes(monkeypatch, shuffled_rows)
+    load(star, feed(spark, "door_feed", *signals))
+    assert sum(shuffled) == len(signals)
+
+
+def test_rentals_with_many_signals_get_the_same_periods_and_weights(feeds, whole_star, star, small_slices):
+    doors.load_door_dimensions(star, feeds["door_feed"])
+    doors.load_door_bridges(star, feeds["door_feed"])
+    for side in model.DOOR_SIDES:
+        for name in (side.dimension, side.bridge):
+            assert_same(star.read(name), whole_star.read(name))
