@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.times import end_micros, epoch_micros
+from martworks.operators.grouping import per_key
 from martworks.operators.ordered import Ordered, running_max
 from martworks.operators.rows import filled, stack
 
@@ -29,14 +30,13 @@ def key_violations(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
     ``row_cnt`` counts their rows, and ``distinct_row_cnt`` those that differ in the ``identity`` columns.
     """
     has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    return (
-        rows.groupBy(*keys, *(name for name in identity if name not in keys))
-        .count()
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("row_cnt"), F.count("*").alias("distinct_row_cnt"))
-        .withColumn("has_null", has_null)
-        .where("has_null OR row_cnt > 1")
-    )
+    others = [name for name in identity if name not in keys]
+    counts = per_key(rows, [*keys, *others], F.count("*").alias("row_cnt"))
+    if others:
+        counts = counts.groupBy(*keys).agg(F.sum("row_cnt").alias("row_cnt"), F.count("*").alias("distinct_row_cnt"))
+    else:
+        counts = counts.withColumn("distinct_row_cnt", F.lit(1).cast("bigint"))
+    return counts.withColumn("has_null", has_null).where("has_null OR row_cnt > 1")
 
 
 def orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from martworks.catalogue import QUERIES
 from martworks.functions.times import instant
 from martworks.operators import periods
+from martworks.operators.constraints import key_violations
 from martworks.operators.history import build_history
 from martworks.operators.joins import lookup
 from martworks.operators.merging import touched_rows
-from martworks.operators.ordered import Ordered, running_sum
+from martworks.operators.ordered import ROWS_PER_TASK_SETTING, Ordered, running_sum
 from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources.dataset import Dataset
-from tests.comparing import executed_plan, planned
+from tests.comparing import assert_rows, executed_plan, planned
 
 ROWS = 90_000
 
@@ -120,3 +121,11 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables):
 def test_no_nested_loops_and_no_python(spark, sample_tables, name):
     plan = planned(QUERIES[name](spark, sample_tables))
     assert not [operator for operator in ("Cartesian", "NestedLoop", "Python", "Pandas") if operator in plan]
+
+
+def test_a_key_check_takes_more_tasks_for_more_rows_and_counts_a_hot_key(skewed, configure):
+    configure({SMALL_BYTES_SETTING: "0", ROWS_PER_TASK_SETTING: "2000"})
+    violations = key_violations(skewed, ["key"])
+    assert violations.rdd.getNumPartitions() > ROWS / 3000
+    assert_rows(violations, [(0, ROWS // 3, 1, False)])
+    assert_rows(key_violations(skewed, ["key"], identity=["id"]), [(0, ROWS // 3, ROWS // 3, False)])
