@@ -7,12 +7,13 @@ from datetime import datetime
 import pytest
 
 from martworks.operators.constraints import ConstraintError
-from martworks.plans.star import load_star
+from martworks.plans.star import broken_keys, load_star
+from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources.dataset import Dataset, load_batches
 from martworks.star import dimensions, doors, fact, model
 from martworks.star.reading import rentals_with
 from tests.building import Stopped, day, feed
-from tests.comparing import assert_rows, assert_same, file_states
+from tests.comparing import assert_rows, assert_same, file_states, planned
 from tests.shuffles import shuffled_rows, watch_writes
 
 
@@ -144,3 +145,10 @@ def test_rentals_with_many_signals_get_the_same_periods_and_weights(feeds, whole
     for side in model.DOOR_SIDES:
         for name in (side.dimension, side.bridge):
             assert_same(star.read(name), whole_star.read(name))
+
+
+def test_the_keys_of_a_large_star_are_verified_in_tasks_of_bounded_size(whole_star, configure):
+    configure({SMALL_BYTES_SETTING: "0"})
+    broken = broken_keys(whole_star)
+    assert "Exchange hashpartitioning" not in planned(broken)
+    assert_rows(broken, [])
