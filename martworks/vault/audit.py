@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.constraints import key_violations, orphans, period_problems
+from martworks.operators.grouping import per_key
 from martworks.operators.history import VALID_FROM, VALID_TO
 from martworks.operators.merging import key_ranges
 from martworks.operators.rows import filled, mentions, row_counts, stack, union_all
@@ -60,10 +61,10 @@ def rule_breaches(vault: Vault) -> DataFrame:
 
     def miscounted(hub: Hub, spec: Spec, breach: str) -> DataFrame:
         rows = vault.read(spec).select(hub.id, F.lit(1)).union(vault.read(hub).select(hub.id, F.lit(0)))
-        return rows.toDF("id", "rows").groupBy("id").agg(F.sum("rows").alias("rows")).where(breach)
+        return per_key(rows.toDF("id", "rows"), ["id"], F.sum("rows").alias("rows")).where(breach)
 
     def without_one_open_version(spec: VersionedSatellite) -> DataFrame:
-        counts = vault.read(spec).groupBy(spec.hub.id).agg(F.count_if(F.isnull(VALID_TO)).alias("open"))
+        counts = per_key(vault.read(spec), [spec.hub.id], F.count_if(F.isnull(VALID_TO)).alias("open"))
         return counts.where("open != 1")
 
     described = [spec for spec in SATELLITES if isinstance(spec, CurrentSatellite)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import datetime
 
@@ -223,3 +224,10 @@ def test_surrogate_keys_are_shuffled_only_when_one_is_in_doubt(spark, whole_vaul
     corrupt = vault.read(model.CAR_INFO).limit(1).withColumn("car_sk", F.lit("corrupt"))
     Table(spark, f"{vault.folder}/{model.CAR_INFO.name}").append(corrupt)
     assert_rows(keys_without_hub(vault), [("s_car_info", "car_sk", "corrupt", 1)])
+
+
+def test_the_audit_of_a_large_vault_counts_keys_in_tasks_of_bounded_size(whole_vault, configure):
+    configure({SMALL_BYTES_SETTING: "0"})
+    hashed_by = re.findall(r"Exchange hashpartitioning\((\w+)", planned(rule_breaches(whole_vault)))
+    # Beside the totals per table, only the sorts of the three histories leave their task size to Spark.
+    assert sorted(key for key in hashed_by if key != "table_name") == ["car_id", "customer_id", "rent_id"]
