@@ -10,6 +10,7 @@ from martworks.identity.queries import customer_fuzzy_matches
 from martworks.sources.dataset import Dataset
 from tests.building import feed
 from tests.comparing import assert_rows
+from tests.shuffles import shuffled_rows
 
 BORN = date(1980, 2, 29)
 
@@ -83,3 +84,10 @@ def test_with_documents_hidden_names_find_most_of_the_accounts_they_tie(spark, l
     second_accounts = {account for account, master in master_of.items() if account != master}
     assert len({row.customer_id for row in confirmed}) >= 0.85 * len(second_accounts)
     assert len(confirmed) >= 0.75 * len(found)
+
+
+def test_names_that_resemble_no_other_are_not_shuffled_once_per_signature(spark):
+    loners = [("Konstantin Weber", date(1700 + number, 1, 1)) for number in range(200)]
+    found = matches(spark, ("Marta Lind", BORN), ("Mrta Lind", BORN), *loners)
+    assert 0 < shuffled_rows(found) < 4 * len(loners)
+    assert_rows(found, [(1, 0)])
