@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.joins import lookup
+from martworks.operators.bounded_joins import bounded_lookup
 from martworks.star.model import CAR, CUSTOMER, FACT, FACT_COLUMNS, LICENCE, MAINTENANCE, UNKNOWN, DoorSide, Star
 
 # Role: its dimension, and the role whose row points to it, if that is not the fact itself.
@@ -17,31 +17,40 @@ PATHS = {
 }
 
 
+def _path_to(role: str | None) -> list[str]:
+    return [] if role is None else [*_path_to(PATHS[role][1]), role]
+
+
 def rentals_with(star: Star, *roles: str) -> DataFrame:
     """The fact with a struct column for each role, ready to be grouped by ``car.brand`` or ``licence.category``.
 
     Only the dimensions on the way to those roles are joined, and no rental is dropped or doubled.
     """
+    wanted = list(dict.fromkeys(step for role in roles for step in _path_to(role)))
 
-    def attach(facts: DataFrame, role: str) -> DataFrame:
-        if role in facts.columns:
-            return facts
-        dimension, parent = PATHS[role]
-        facts, pointer = (attach(facts, parent), f"{parent}.{dimension.key}") if parent else (facts, dimension.key)
-        key = F.col(dimension.key)
-        members = star.read(dimension.name).where(key != UNKNOWN).select(key.alias("_key"), F.struct("*").alias(role))
-        return lookup(facts.withColumn("_key", F.col(pointer)), members, ["_key"]).drop("_key")
+    def attach(stored: DataFrame, row_id: str, parent: str | None) -> DataFrame:
+        """Dimensions are joined to each other first, so the fact moves once per path and not once per step."""
+        rows = stored
+        for role in wanted:
+            dimension, pointed_from = PATHS[role]
+            if pointed_from == parent:
+                key = dimension.key
+                members = star.read(dimension.name).where(F.col(key) != UNKNOWN).withColumn(role, F.struct("*"))
+                reached = attach(members, key, role)
+                structs = reached.select(key, *(name for name in wanted if name in reached.columns))
+                rows = bounded_lookup(rows, structs, key, row_id, sized_by=(stored, members))
+        return rows
 
-    rentals = star.read(FACT).select(*FACT_COLUMNS)
-    for role in roles:
-        rentals = attach(rentals, role)
-    return rentals
+    return attach(star.read(FACT).select(*FACT_COLUMNS), "rent_id", None).select(*FACT_COLUMNS, *wanted)
 
 
 def through_bridge(star: Star, rentals: DataFrame, side: DoorSide) -> DataFrame:
     """One row per rental and door event of one side, with the event's ``place`` and ``weight``.
 
     Multiply a measure of the rental by the weight before adding it up, or it counts once per event.
+    ``rentals`` has at most one row per row of the star's fact.
     """
-    places = star.read(side.dimension).select(side.door_key, "place")
-    return lookup(star.read(side.bridge).join(places, side.door_key), rentals, [side.group_key], "inner")
+    bridge, places = star.read(side.bridge), star.read(side.dimension).select(side.door_key, "place")
+    events = bounded_lookup(bridge, places, side.door_key, side.group_key, "inner")
+    events = events.select(side.door_key, *events.drop(side.door_key).columns)
+    return bounded_lookup(events, rentals, side.group_key, side.door_key, "inner", (bridge, star.read(FACT)))

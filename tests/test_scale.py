@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martworks.catalogue import QUERIES
 from martworks.functions.times import instant
 from martworks.operators import periods
+from martworks.operators.bounded_joins import bounded_lookup
 from martworks.operators.constraints import key_violations
 from martworks.operators.history import build_history
 from martworks.operators.joins import lookup
@@ -129,3 +130,23 @@ def test_a_key_check_takes_more_tasks_for_more_rows_and_counts_a_hot_key(skewed,
     assert violations.rdd.getNumPartitions() > ROWS / 3000
     assert_rows(violations, [(0, ROWS // 3, 1, False)])
     assert_rows(key_violations(skewed, ["key"], identity=["id"]), [(0, ROWS // 3, ROWS // 3, False)])
+
+
+@pytest.mark.parametrize("row_cnt", [ROWS, 4 * ROWS])
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_the_tasks_of_a_bounded_lookup_do_not_grow_with_the_rows_or_a_hot_key(spark, configure, row_cnt, hot_key):
+    configure({ROWS_PER_TASK_SETTING: "10000"})
+    rows = spark.range(row_cnt).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    joined = bounded_lookup(rows, spark.range(row_cnt).selectExpr("id AS key", "-id AS value"), "key", "id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == row_cnt and max(sizes) < 20_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_bounded_lookup_equals_a_plain_one_on_hot_null_absent_and_repeated_keys(spark, configure, small_slices, how):
+    configure({ROWS_PER_TASK_SETTING: "100"})
+    rows = spark.range(600).selectExpr("id", "int(array(0, 1, -1, NULL, id)[int(id % 5)]) AS key")
+    table = spark.range(400).selectExpr("id AS value", "nullif(id % 399, 9) AS key")
+    joined, expected = bounded_lookup(rows, table, "key", "id", how), lookup(rows, table, ["key"], how)
+    assert joined.dtypes == expected.dtypes
+    assert_rows(joined, expected.collect())

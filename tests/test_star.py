@@ -7,13 +7,14 @@ from datetime import datetime
 import pytest
 
 from martworks.operators.constraints import ConstraintError
+from martworks.operators.ordered import ROWS_PER_TASK_SETTING
 from martworks.plans.star import broken_keys, load_star
 from martworks.session import SMALL_BYTES_SETTING
 from martworks.sources.dataset import Dataset, load_batches
 from martworks.star import dimensions, doors, fact, model
-from martworks.star.reading import rentals_with
+from martworks.star.reading import PATHS, rentals_with, through_bridge
 from tests.building import Stopped, day, feed
-from tests.comparing import assert_rows, assert_same, file_states, planned
+from tests.comparing import assert_rows, assert_same, executed_plan, file_states, planned
 from tests.shuffles import shuffled_rows, watch_writes
 
 
@@ -152,3 +153,16 @@ def test_the_keys_of_a_large_star_are_verified_in_tasks_of_bounded_size(whole_st
     broken = broken_keys(whole_star)
     assert "Exchange hashpartitioning" not in planned(broken)
     assert_rows(broken, [])
+
+
+@pytest.mark.parametrize("side", model.DOOR_SIDES, ids=lambda side: side.state)
+def test_tables_of_many_rows_are_not_broadcast_however_small_their_files(whole_star, configure, side):
+    def events():
+        return through_bridge(whole_star, rentals_with(whole_star, *PATHS), side)
+
+    expected = events().collect()
+    configure({ROWS_PER_TASK_SETTING: "40"})
+    bounded = events()
+    assert "BroadcastHashJoin" not in executed_plan(bounded)
+    assert expected
+    assert_rows(bounded, expected)
