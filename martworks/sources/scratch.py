vault_delivery_rollback: share feed scans between tables

Symptom: Backing out a few deliveries read the whole feeds about twenty times over.
Evidence: Each of the 22 tables and 7 change logs filtered the feeds for the withdrawn keys and joined them for the remaining records, again in every job. At sf0.01 the query read 1,073,984 rows in 401 scans and 551 stages.
Fix: Pick the withdrawn keys out of each feed once, and the remaining records of their ids once, into scratch tables that the satellites, links and logs are rebuilt from.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3446 -> 1664 s, shuffle 4.22 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 6.31 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10511 -> 5966 s, shuffle 27.26 -> 23.42 GB, spill 0.00 -> 0.00 GB, read 50.39 -> 37.61 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 575 -> 369 MB; with hot keys, at 1 GB of input CPU 2294 -> 1874 s, shuffle 6.38 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 7.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martworks.session import run_concurrently
 from martworks.sources.files import Location
 
 # Parquet options that store neighbouring ids and times as differences, and hex digits in half a byte.
@@ -16,6 +19,7 @@ TIGHT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _own_folders: dict[tuple[str, str], str] = {}
+_Name = TypeVar("_Name")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +66,14 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None, tight: bool
         Location(spark, path).discard()
 
 
+@contextmanager
+def all_materialized(spark: SparkSession, frames: Mapping[_Name, DataFrame]) -> Iterator[dict[_Name, DataFrame]]:
+    """Several frames ``materialized`` side by side, under the same names."""
+    with ExitStack() as scratch:
+        steps = [partial(scratch.enter_context, materialized(rows)) for rows in frames.values()]
+        yield dict(zip(frames, run_concurrently(spark, steps)))
+
+
 def _stored(rows: DataFrame, path: str, spark: SparkSession, tight: bool = False) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
         rows.write.options(**(TIGHT_PARQUET if tight else {})).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,32 +13,66 @@ from martworks.operators.merging import replace_keys, touched_rows
 from martworks.operators.rows import stack, union_all
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
+from martworks.sources.scratch import all_materialized
 from martworks.vault.loaders import changes_of, rows_of
-from martworks.vault.model import STORED, Spec, Vault, VersionedSatellite, Withdrawal
+from martworks.vault.model import STORED, CurrentSatellite, Link, Spec, Vault, VersionedSatellite, Withdrawal
 
 _COSTS = ("cost", "cost_per_hour", "rent_cost")
+# The feeds that a table is made from, and the id that its keys begin with.
+_Origin = tuple[tuple[str, ...], str]
 
 
 def withdraw(vault: Vault, feeds: Feeds, withdrawal: Withdrawal) -> None:
     """Rebuild every key that a withdrawn record touches from the remaining records of ``feeds``.
 
-    The withdrawal is recorded first, so from then on no load lets those records in again.
+    The withdrawal is recorded first, so from then on no load lets those records in again. Their keys are picked
+    out of each feed once, and so are the remaining records of their ids, for all the tables that need them.
     """
     vault.record(withdrawal)
-    faulty = {name: feed.where(withdrawal.covers()) for name, feed in feeds.items()}
-    rebuild = partial(_rebuild, vault, faulty, vault.admitted(feeds), repr(withdrawal))
-    run_concurrently(vault.spark, [partial(rebuild, spec) for spec in STORED])
+    batch, remaining = repr(withdrawal), vault.admitted(feeds)
+    pending = [spec for spec in STORED if (table := vault.table(spec)).exists and not table.has_batch(batch)]
+    with (
+        all_materialized(vault.spark, _withdrawn_keys(pending, feeds, withdrawal)) as faulty,
+        all_materialized(vault.spark, _records_of_touched_ids(pending, faulty, remaining)) as shared,
+    ):
+        rebuild = partial(_rebuild, vault, faulty, remaining, shared, batch)
+        run_concurrently(vault.spark, [partial(rebuild, spec) for spec in pending])
 
 
-def _rebuild(vault: Vault, faulty: Feeds, remaining: Feeds, batch: str, spec: Spec) -> None:
-    table = vault.table(spec)
-    if not table.exists or table.has_batch(batch):
-        return
+def _withdrawn_keys(specs: Sequence[Spec], feeds: Feeds, withdrawal: Withdrawal) -> Feeds:
+    """The withdrawn records, cut down to the columns that tell which rows of these tables they touch."""
+    subjects = {name: {column for spec in specs if name in spec.feeds for column in spec.subject} for name in feeds}
+    is_withdrawn = withdrawal.covers()
+    return {name: feeds[name].where(is_withdrawn).select(*sorted(keys)) for name, keys in subjects.items() if keys}
+
+
+def _origin(spec: Spec) -> _Origin:
+    return spec.feeds, spec.subject[0]
+
+
+def _records_of_touched_ids(specs: Sequence[Spec], faulty: Feeds, remaining: Feeds) -> dict[_Origin, DataFrame]:
+    """Per feed and id that a satellite describes, the remaining records of the ids withdrawn from that feed."""
+    satellites = {_origin(spec): spec for spec in specs if isinstance(spec, CurrentSatellite | VersionedSatellite)}
+    return {
+        origin: touched_rows(remaining[spec.feed], faulty[spec.feed], spec.subject)
+        for origin, spec in satellites.items()
+    }
+
+
+def _rebuild(
+    vault: Vault, faulty: Feeds, remaining: Feeds, shared: Mapping[_Origin, DataFrame], batch: str, spec: Spec
+) -> None:
     touched = union_all(faulty[name].select(*spec.subject) for name in spec.feeds)
-    theirs = {name: touched_rows(remaining[name], touched, spec.subject) for name in spec.feeds}
+    if (records := shared.get(_origin(spec))) is None:
+        theirs = {name: touched_rows(remaining[name], touched, spec.subject) for name in spec.feeds}
+    elif isinstance(spec, Link):
+        # The other pairs of a touched id are carried over.
+        theirs = {spec.feed: touched_rows(records, touched, spec.subject)}
+    else:
+        theirs = dict.fromkeys(spec.feeds, records)
     if isinstance(spec, VersionedSatellite):
         replace_keys(vault.change_log(spec), changes_of(spec, theirs).distinct(), spec.subject, batch, touched)
-    replace_keys(table, rows_of(spec, theirs), spec.subject, batch, touched)
+    replace_keys(vault.table(spec), rows_of(spec, theirs), spec.subject, batch, touched)
 
 
 def differences(before: Mapping[Spec, DataFrame], vault: Vault) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Watching what Spark shuffles."""
+"""Watching what Spark reads and shuffles."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import Any
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 
 def shuffled_rows(result: DataFrame) -> int:
@@ -27,3 +27,22 @@ def watch_writes(monkeypatch: pytest.MonkeyPatch, look: Callable[[DataFrame], An
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     return seen
+
+
+def watch_scans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """Counts the scans of files with a given text in their path, in all frames written or collected from now on."""
+    scans, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def note(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        relations = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+        scans.extend(" ".join(leaf.relation().inputFiles()) for leaf in relations)
+
+    def watched(rows: DataFrame) -> list[Row]:
+        note(rows)
+        return collect(rows)
+
+    watch_writes(monkeypatch, note)
+    monkeypatch.setattr(frame_type, "collect", watched)
+    return lambda path: sum(path in files for files in scans)

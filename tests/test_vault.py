@@ -20,12 +20,13 @@ from martworks.star import model as star_model
 from martworks.star.reading import rentals_with, through_bridge
 from martworks.vault import model
 from martworks.vault.audit import keys_without_hub, rule_breaches
-from martworks.vault.loaders import load_table
+from martworks.vault.loaders import load_table, load_tables
 from martworks.vault.reading import link_effectivity
 from martworks.vault.to_star import publish_star, rentals
+from martworks.vault.withdrawals import withdraw
 from tests.building import Stopped, day, feed
 from tests.comparing import assert_rows, assert_same, file_states, planned
-from tests.shuffles import watch_writes
+from tests.shuffles import watch_scans, watch_writes
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +107,38 @@ def test_a_stopped_withdrawal_equals_never_loading_and_keeps_the_records_out(
     assert stored_files(vault) == corrected
 
 
+def test_the_tables_of_a_withdrawal_share_their_scans_of_the_feeds(spark, feeds, whole_vault, tmp_path, monkeypatch):
+    folder = str(shutil.copytree(whole_vault.folder, tmp_path / "corrected"))
+    scans_of = watch_scans(spark, monkeypatch)
+    withdraw_deliveries(spark, feeds, folder, model.Withdrawal("backfill", day(1), day(500)))
+    # One for the withdrawn keys, one for all satellites and links, and one for each hub that has other feeds too.
+    assert [scans_of(f"/{name}.parquet") for name in ("door_feed", "rent_feed", "maintenance_feed")] == [3, 5, 3]
+
+
+@pytest.mark.parametrize("small_bytes", ["0", "16000000"])
+def test_a_withdrawal_copes_with_null_ids_and_copies_and_leaves_other_pairs_alone(spark, vault, configure, small_bytes):
+    configure({SMALL_BYTES_SETTING: small_bytes})
+
+    def rent_feed(*records):
+        names = ("record_id", "rent_id", "car_id", "source_id")
+        rows = ({**dict(zip(names, record)), "changed_dttm": day(record[0])} for record in records)
+        return {"rent_feed": feed(spark, "rent_feed", *rows)}
+
+    sound = [(2, 1, 8, "app"), (2, 1, 8, "app"), (5, None, 7, "app"), (6, 3, None, "app")]
+    faulty = [(3, 1, 9, "bad"), (3, 1, 9, "bad"), (4, 2, 9, "bad"), (7, None, 7, "bad"), (8, 3, None, "bad")]
+    straggler = (1, 1, 8, "app")
+    specs = [model.RENT_CAR, model.RENT_CAR.history, model.RENT_INFO]
+    load_tables(vault, specs, rent_feed(*sound, *faulty))
+    load_tables(vault, specs, rent_feed(straggler))
+
+    for source_id in ("absent", "bad"):
+        withdraw(vault, rent_feed(*sound, *faulty, straggler), model.Withdrawal(source_id, day(1), day(9)))
+    assert_rows(vault.read(model.RENT_CAR).select("rent_id", "car_id", "load_dttm"), [(1, 8, day(2))])
+    assert_rows(link_effectivity(vault, model.RENT_CAR), [(1, 8, day(1), None)])
+    assert_rows(vault.read(model.RENT_INFO).select("rent_id", "record_id"), [(1, 2), (3, 6)])
+    assert_rows(vault.change_log(model.RENT_CAR.history).read().select("record_id"), [(1,), (2,), (6,)])
+
+
 def test_the_audit_counts_each_kind_of_damage(spark, whole_vault, tmp_path):
     vault = model.Vault(spark, str(shutil.copytree(whole_vault.folder, tmp_path / "damaged")))
     single_car = vault.read(model.RENT_CAR).groupBy("rent_id").count().where("count = 1").first().rent_id
