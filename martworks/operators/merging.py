vault_delivery_rollback: rewrite files with fewer scans

Symptom: Replacing a few keys of a stored table read the new rows and the old files again at every step.
Evidence: Rebuilt rows were written to scratch and rescanned for keys that the caller already had. A large table was scanned once to find its files and again for the same rows that pass the sieve. At sf0.01 the query read 583,024 rows in 391 scans and 518 stages.
Fix: The rewrite works from what it already has: the withdrawn keys, so rebuilt rows go straight to the write, and the sieved rows of a large table, kept from the scan that finds its files.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3446 -> 1664 s, shuffle 4.22 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 6.31 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10511 -> 5966 s, shuffle 27.26 -> 23.42 GB, spill 0.00 -> 0.00 GB, read 50.39 -> 37.61 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 575 -> 369 MB; with hot keys, at 1 GB of input CPU 2294 -> 1874 s, shuffle 6.38 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 7.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,6 +9,7 @@ where it was.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
@@ -67,7 +68,11 @@ def near_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _near(stored: DataFrame, keys: DataFrame, spans: Sequence[Row]) -> DataFrame:
-    return sieve(stored.where(_within(spans, keys, keys.columns[0])), keys, sum(span.key_cnt for span in spans))[0]
+    return _near_and_far(stored, keys, spans)[0]
+
+
+def _near_and_far(stored: DataFrame, keys: DataFrame, spans: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
+    return sieve(stored, keys, sum(span.key_cnt for span in spans), _within(spans, keys, keys.columns[0]))
 
 
 def touched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,43 +86,54 @@ def unlike_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def replace_keys(
-    table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None, removed: DataFrame | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    batch: str | None = None,
+    removed: DataFrame | None = None,
+    rebuilt: bool = False,
 ) -> None:
-    """Put ``rows`` in the place of the stored rows with the same non-null keys, or with a key of ``removed``."""
+    """Put ``rows`` in the place of the stored rows with the same non-null keys, or with a key of ``removed``.
+
+    Rows that were ``rebuilt`` for the keys of ``removed`` have no other keys, so they are needed only for the write.
+    """
     if not table.files():
         table.replace(rows, batch)
-        return
-    with materialized(rows.drop(*table.derived), tight=True) as added:
-        gone = added.select(*keys) if removed is None else added.select(*keys).union(removed.select(*keys))
-        _exchange(table, gone, added, batch)
+    elif rebuilt:
+        _exchange(table, removed.select(*keys), rows.drop(*table.derived), batch)
+    else:
+        with materialized(rows.drop(*table.derived), tight=True) as added:
+            gone = added.select(*keys) if removed is None else added.select(*keys).union(removed.select(*keys))
+            _exchange(table, gone, added, batch)
 
 
 def _exchange(table: Table, gone: DataFrame, added: DataFrame, batch: str | None, arranged: bool = False) -> None:
-    """Drop the rows with a key of ``gone`` and store the ``added`` ones. Both frames are read several times.
+    """Drop the rows with a key of ``gone``, which is read several times, and store the ``added`` ones.
 
-    A few late keys can reach every file of a large table. Its other rows are in order already, so they go
-    from file to file, and only those that a sieve cannot tell from the keys are shuffled.
+    A few late keys can reach every file of a large table. One scan sets aside the rows that a sieve cannot tell
+    from the keys; they name the files to rewrite, and only they are shuffled. The other rows of those files are
+    in order already, so they go from file to file.
     """
     keys, stored = gone.columns, table.read()
     columns = [name for name in stored.columns if name not in table.derived]
     spans = None if is_small(stored) else _spans(gone, keys)
     files, loose, in_place = set(), [], []
-    if table.files():
-        placed = stored.selectExpr(*keys, f"{FILE_NAME_SQL} AS _file")
-        touched = having_key_in(placed if spans is None else _near(placed, gone, spans), gone, keys)
-        files = {file for (file,) in touched.select("_file").distinct().collect()}
-    copied = set() if spans is None else files - table.fragments()
-    doubtful = [table.read_files(sorted(files - copied)).select(*columns)] if files - copied else []
-    if copied:
-        near, far = sieve(table.read_files(sorted(copied)).select(*columns), gone, sum(span.key_cnt for span in spans))
-        doubtful.append(near)
-        in_place.append(far)
-    if doubtful:
-        loose.append(lacking_key_in(union_all(doubtful), gone, keys))
-    (in_place if arranged and not is_small(added) else loose).append(added)
-    if loose:
-        in_place.append(table.arranged(union_all(loose)))
-    table.replace_files(files, union_all(in_place).select(*columns), batch, arranged=True)
+    with ExitStack() as scratch:
+        if table.files():
+            placed = stored.select(*columns, F.expr(FILE_NAME_SQL).alias("_file"))
+            near = placed if spans is None else scratch.enter_context(materialized(_near(placed, gone, spans)))
+            files = {file for (file,) in having_key_in(near, gone, keys).select("_file").distinct().collect()}
+        copied = set() if spans is None else files - table.fragments()
+        doubtful = [table.read_files(sorted(files - copied)).select(*columns)] if files - copied else []
+        if copied:
+            doubtful.append(near.where(F.col("_file").isin(copied)).select(*columns))
+            in_place.append(_near_and_far(table.read_files(sorted(copied)).select(*columns), gone, spans)[1])
+        if doubtful:
+            loose.append(lacking_key_in(union_all(doubtful), gone, keys))
+        (in_place if arranged and not is_small(added) else loose).append(added)
+        if loose:
+            in_place.append(table.arranged(union_all(loose)))
+        table.replace_files(files, union_all(in_place).select(*columns), batch, arranged=True)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:

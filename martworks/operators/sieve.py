@@ -7,7 +7,7 @@ keys for that size only let more rows through to the exact step that follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BLOCKS = 1 << 19
@@ -17,15 +17,18 @@ _KEYS_PER_BLOCK = 20
 _BITS = {f"_word_{at}": f"shiftleft(1L, int(shiftright(_hash, {6 * at}) & 63))" for at in range(4)}
 
 
-def sieve(rows: DataFrame, keys: DataFrame, key_cnt: int) -> tuple[DataFrame, DataFrame]:
+def sieve(rows: DataFrame, keys: DataFrame, key_cnt: int, within: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be a row of ``keys``, and those whose key surely is not.
 
     ``key_cnt`` is roughly the number of distinct keys. All rows of one key end up on the same side.
+    ``within`` is a test that all of ``keys`` pass, by which the scan of the first side can skip rows.
     """
     block = F.expr(f"pmod(shiftright(_hash, 24), {min(key_cnt // _KEYS_PER_BLOCK + 1, MAX_BLOCKS)})")
     digest = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in keys.dtypes)).alias("_hash")
     words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()]
     blocks = keys.select(digest).groupBy(block.alias("_block")).agg(*words)
     probed = rows.select("*", digest).join(F.broadcast(blocks), block == F.col("_block"), "left")
-    held = " AND ".join(f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in _BITS.items())
-    return probed.where(held).select(*rows.columns), probed.where(f"NOT ({held})").select(*rows.columns)
+    held = F.expr(" AND ".join(f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in _BITS.items()))
+    if within is not None:
+        held &= within
+    return probed.where(held).select(*rows.columns), probed.where(~held.eqNullSafe(True)).select(*rows.columns)

@@ -71,8 +71,9 @@ def _rebuild(
     else:
         theirs = dict.fromkeys(spec.feeds, records)
     if isinstance(spec, VersionedSatellite):
-        replace_keys(vault.change_log(spec), changes_of(spec, theirs).distinct(), spec.subject, batch, touched)
-    replace_keys(vault.table(spec), rows_of(spec, theirs), spec.subject, batch, touched)
+        changes = changes_of(spec, theirs).distinct()
+        replace_keys(vault.change_log(spec), changes, spec.subject, batch, touched, rebuilt=True)
+    replace_keys(vault.table(spec), rows_of(spec, theirs), spec.subject, batch, touched, rebuilt=True)
 
 
 def differences(before: Mapping[Spec, DataFrame], vault: Vault) -> DataFrame:

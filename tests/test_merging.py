@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from martworks.operators import sieve
 from martworks.operators.history import build_history
 from martworks.operators.merging import append_unseen, key_ranges, merge_history, replace_keys, upsert
 from martworks.operators.ordered import LARGE_KEY_ROWS_SETTING
@@ -16,7 +17,7 @@ from martworks.sources import table as storage
 from martworks.sources.table import KEPT_VERSIONS_SETTING, ROWS_PER_FILE_SETTING, Table
 from tests.building import day, frame
 from tests.comparing import assert_rows, assert_same, planned
-from tests.shuffles import shuffled_rows, watch_writes
+from tests.shuffles import shuffled_rows, watch_scans, watch_writes
 
 
 def changes(spark, ids, changed):
@@ -107,6 +108,31 @@ def test_rows_that_stay_in_a_rewritten_file_are_not_shuffled(spark, table, confi
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100m"
 
 
+def test_a_rewritten_file_is_scanned_twice_and_rebuilt_rows_once(spark, table, tmp_path_factory, monkeypatch):
+    source = Table(spark, str(tmp_path_factory.mktemp("source")))
+    source.replace(changes(spark, [450], changed=6))
+    before, removed = set(table.files()), changes(spark, [450, 451], changed=6)
+    scans_of = watch_scans(spark, monkeypatch)
+    replace_keys(table, source.read(), ["id"], removed=removed, rebuilt=True)
+    (rewritten,) = before - set(table.files())
+    # The other scans are one of the rebuilt rows and two of the few stored rows that were set aside.
+    assert (scans_of(rewritten), scans_of(".parquet")) == (2, 5)
+
+
+def test_a_rewrite_keeps_null_keys_copies_and_keys_that_only_pass_the_sieve(spark, tmp_path, configure, monkeypatch):
+    configure({ROWS_PER_FILE_SETTING: "100", SMALL_BYTES_SETTING: "0"})
+    # So small a sieve lets many other keys through, within the ranges of the batch and outside them.
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
+    ids, changed = [None, None, *range(400), *range(0, 400, 3)], [*range(20, 120, 2), *range(330, 380)]
+    table = Table(spark, str(tmp_path), sorted_by="id")
+    table.replace(changes(spark, ids, changed=5))
+    before = set(table.files())
+    replace_keys(table, changes(spark, changed, changed=6), ["id"], removed=changes(spark, [None, 3, 3], changed=6))
+    kept = [(key, 5) for key in ids if key not in (*changed, 3)]
+    assert_rows(table.read().select("id", "value"), kept + [(key, 6) for key in changed])
+    assert before & set(table.files())
+
+
 def test_derived_columns_are_computed_after_the_shuffle(spark, tmp_path, monkeypatch):
     plans = watch_writes(monkeypatch, planned)
     table = Table(spark, str(tmp_path), sorted_by="id", derived={"code": F.hex("id")})
