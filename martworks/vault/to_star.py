@@ -7,6 +7,7 @@ correction goes back to an earlier partner. What only the star knows is null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -20,6 +21,7 @@ from martworks.operators.history import VALID_FROM, VALID_TO, valid_at
 from martworks.operators.rows import filled, latest
 from martworks.session import run_concurrently
 from martworks.sources.schemas import CHANGE_ORDER
+from martworks.sources.table import Table
 from martworks.star import model as star_model
 from martworks.star.dimensions import with_latest_job, with_unknown_member
 from martworks.star.fact import resolve_keys, with_door_groups
@@ -63,14 +65,14 @@ def maintenance_dimension(vault: Vault) -> DataFrame:
     return _members(jobs, star_model.MAINTENANCE, maintenance_type="string")
 
 
-def car_dimension(vault: Vault, at: datetime) -> DataFrame:
-    """The cars with their rates at ``at``."""
+def car_dimension(vault: Vault, at: datetime, jobs: DataFrame | None = None) -> DataFrame:
+    """The cars with their rates at ``at``. ``jobs`` is the ``maintenance_dimension``, if that is stored already."""
     rates = valid_at(vault.read(model.CAR_COST), at).select("car_sk", "cost_per_hour")
     rated = _described(vault, model.CAR_INFO).join(rates, "car_sk", "left")
     cars = with_unknown_member(_members(rated, star_model.CAR, is_available="boolean"), "car_id")
     if not vault.table(model.MAINTENANCE_INFO).exists:
         return cars.withColumn("maintenance_id", F.lit(None).cast("bigint"))
-    return with_latest_job(cars, maintenance_dimension(vault))
+    return with_latest_job(cars, maintenance_dimension(vault) if jobs is None else jobs)
 
 
 def fine_dimension(vault: Vault) -> DataFrame:
@@ -87,8 +89,10 @@ def door_dimension(vault: Vault, side: star_model.DoorSide) -> DataFrame:
     )
 
 
-def door_bridge(vault: Vault, side: star_model.DoorSide) -> DataFrame:
-    members = door_dimension(vault, side).selectExpr(f"rent_id AS {side.group_key}", side.door_key, VALID_FROM)
+def door_bridge(vault: Vault, side: star_model.DoorSide, periods: DataFrame | None = None) -> DataFrame:
+    """Each rental's periods in one door state. ``periods`` is the ``door_dimension``, if that is stored already."""
+    periods = door_dimension(vault, side) if periods is None else periods
+    members = periods.selectExpr(f"rent_id AS {side.group_key}", side.door_key, VALID_FROM)
     return with_weights(members, [side.group_key])
 
 
@@ -108,26 +112,38 @@ def rentals(vault: Vault) -> DataFrame:
 
 
 def publish_star(vault: Vault, star: star_model.Star, at: datetime) -> None:
-    """Replace each table of the star whose satellite the vault holds. The cars get their rates at ``at``."""
-    derivations = {
-        star_model.FACT: (model.RENT_INFO, rentals),
-        star_model.CUSTOMER.name: (model.CUSTOMER_INFO, customer_dimension),
-        star_model.LICENCE.name: (model.LICENCE_INFO, licence_dimension),
-        star_model.CAR.name: (model.CAR_INFO, partial(car_dimension, at=at)),
-        star_model.MAINTENANCE.name: (model.MAINTENANCE_INFO, maintenance_dimension),
-        star_model.FINE.name: (model.CUSTOMER_FINE, fine_dimension),
-        **{side.dimension: (model.DOOR_STATE, partial(door_dimension, side=side)) for side in star_model.DOOR_SIDES},
-        **{side.bridge: (model.DOOR_STATE, partial(door_bridge, side=side)) for side in star_model.DOOR_SIDES},
-    }
-    # The door states are stored in ranges of rentals, and the weights are worked out in such ranges.
-    arranged = {name for side in star_model.DOOR_SIDES for name in (side.dimension, side.bridge)}
-
-    def publish(name: str) -> None:
-        satellite, derive = derivations[name]
-        if vault.table(satellite).exists:
-            star.table(name).replace(derive(vault), arranged=name in arranged)
-
-    run_concurrently(vault.spark, [partial(publish, name) for name in derivations])
+    """Replace each table of the star whose satellite the vault holds. The cars get their rates at ``at``.
+
+    The cars and the bridges each build on another table, and read that from the star once it is replaced.
+    """
+
+    def publish(
+        name: str, satellite: model.Satellite, derive: Callable[[Vault], DataFrame], arranged: bool = False
+    ) -> Table | None:
+        if not vault.table(satellite).exists:
+            return None
+        table = star.table(name)
+        table.replace(derive(vault), arranged=arranged)
+        return table
+
+    def publish_cars() -> None:
+        jobs = publish(star_model.MAINTENANCE.name, model.MAINTENANCE_INFO, maintenance_dimension)
+        publish(star_model.CAR.name, model.CAR_INFO, partial(car_dimension, at=at, jobs=jobs.read() if jobs else None))
+
+    def publish_doors(side: star_model.DoorSide) -> None:
+        # The door states are stored in ranges of rentals, and the weights are worked out in such ranges.
+        if doors := publish(side.dimension, model.DOOR_STATE, partial(door_dimension, side=side), arranged=True):
+            publish(side.bridge, model.DOOR_STATE, partial(door_bridge, side=side, periods=doors.read()), arranged=True)
+
+    steps = [
+        partial(publish, star_model.FACT, model.RENT_INFO, rentals),
+        partial(publish, star_model.CUSTOMER.name, model.CUSTOMER_INFO, customer_dimension),
+        partial(publish, star_model.LICENCE.name, model.LICENCE_INFO, licence_dimension),
+        partial(publish, star_model.FINE.name, model.CUSTOMER_FINE, fine_dimension),
+        publish_cars,
+        *(partial(publish_doors, side) for side in star_model.DOOR_SIDES),
+    ]
+    run_concurrently(vault.spark, steps)
 
 
 def reconcile(rent_feed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from martworks.vault import model
 from martworks.vault.audit import keys_without_hub, rule_breaches
 from martworks.vault.loaders import load_table, load_tables
 from martworks.vault.reading import link_effectivity
-from martworks.vault.to_star import publish_star, rentals
+from martworks.vault.to_star import car_dimension, door_bridge, maintenance_dimension, publish_star, rentals
 from martworks.vault.withdrawals import withdraw
 from tests.building import Stopped, day, feed
 from tests.comparing import assert_rows, assert_same, file_states, planned
@@ -249,6 +249,27 @@ def test_deriving_the_star_shuffles_no_hashes_or_door_states(spark, whole_vault,
     assert_same(star.read(star_model.FACT), expected)
 
 
+def test_the_cars_and_bridges_build_on_the_stored_dimensions(spark, whole_vault, tmp_path, monkeypatch):
+    star, at = star_model.Star(spark, str(tmp_path)), datetime(2030, 1, 1)
+    scans_of = watch_scans(spark, monkeypatch)
+    publish_star(whole_vault, star, at)
+    # The door states are read for their two dimensions and for the fact.
+    assert [scans_of(f"/{spec.name}/") for spec in (model.DOOR_STATE, model.MAINTENANCE_INFO)] == [3, 1]
+    assert_same(star.table(star_model.CAR.name).read(), car_dimension(whole_vault, at))
+    for side in star_model.DOOR_SIDES:
+        assert_same(star.read(side.bridge), door_bridge(whole_vault, side))
+
+
+def test_cars_do_not_point_to_jobs_that_another_vault_left_in_the_star(spark, whole_vault, vault, tmp_path_factory):
+    star, at = star_model.Star(spark, str(tmp_path_factory.mktemp("star"))), datetime(2030, 1, 1)
+    star.table(star_model.MAINTENANCE.name).replace(maintenance_dimension(whole_vault))
+    car_id = star.read(star_model.MAINTENANCE.name).dropna(subset=["car_id", "start_dttm"]).first().car_id
+    cars = feed(spark, "car_feed", *({"car_id": each} for each in (car_id, car_id, None)))
+    load_tables(vault, [model.CAR, model.CAR_INFO, model.CAR_COST], {"car_feed": cars})
+    publish_star(vault, star, at)
+    assert_rows(star.read(star_model.CAR.name).select("car_id", "maintenance_id"), [(car_id, None)])
+
+
 def test_surrogate_keys_are_shuffled_only_when_one_is_in_doubt(spark, whole_vault, tmp_path):
     assert "Exchange" not in planned(keys_without_hub(whole_vault))
 
