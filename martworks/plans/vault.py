@@ -26,9 +26,11 @@ def load_vault(
     the choice must be the same for all its batches.
     """
     vault = Vault(spark, folder)
+    is_increment = any(vault.table(spec).exists for spec in TABLES)
     load_tables(vault, STORED if link_histories else TABLES, feeds, batch)
     if verify:
-        require_none(keys_without_hub(vault, feeds), _HUB_RULE)
+        # A new vault holds nothing but this batch, so the batch's ranges of ids would leave nothing out.
+        require_none(keys_without_hub(vault, feeds if is_increment else None), _HUB_RULE)
     return vault
 
 

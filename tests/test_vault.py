@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks.operators.constraints import ConstraintError
+from martworks.plans import vault as vault_plans
 from martworks.plans.star import load_star
 from martworks.plans.vault import load_vault, withdraw_deliveries
 from martworks.session import SMALL_BYTES_SETTING
@@ -192,6 +193,18 @@ def test_a_key_missing_from_its_hub_fails_the_load(spark, feeds, whole_vault, va
         load_vault(spark, feeds, vault.folder, "all")
 
 
+def test_a_first_load_is_verified_without_reading_the_feeds_again(spark, feeds, whole_vault, vault, monkeypatch):
+    def lose_a_car(*_):
+        shutil.copytree(whole_vault.folder, vault.folder, dirs_exist_ok=True)
+        vault.table(model.CAR).replace(whole_vault.read(model.CAR).where("car_id != 1"))
+
+    monkeypatch.setattr(vault_plans, "load_tables", lose_a_car)
+    scans_of = watch_scans(spark, monkeypatch)
+    with pytest.raises(ConstraintError, match="car_sk"):
+        load_vault(spark, feeds, vault.folder, "all")
+    assert scans_of("_feed.parquet") == 0
+
+
 def test_every_table_has_surrogate_keys_and_audit_columns(whole_vault):
     assert len(model.TABLES) == 18
     for spec in model.TABLES:
