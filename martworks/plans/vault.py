@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators.constraints import require_none
 from martworks.operators.rows import row_counts
+from martworks.session import is_plain_table
 from martworks.sources.dataset import Feeds
+from martworks.sources.scratch import all_materialized
 from martworks.vault.audit import keys_without_hub
 from martworks.vault.loaders import load_tables
 from martworks.vault.model import STORED, TABLES, Vault, Withdrawal
@@ -27,10 +29,14 @@ def load_vault(
     """
     vault = Vault(spark, folder)
     is_increment = any(vault.table(spec).exists for spec in TABLES)
-    load_tables(vault, STORED if link_histories else TABLES, feeds, batch)
-    if verify:
-        # A new vault holds nothing but this batch, so the batch's ranges of ids would leave nothing out.
-        require_none(keys_without_hub(vault, feeds if is_increment else None), _HUB_RULE)
+    # Each table's merge reads an increment several times, so one that is cut from longer feeds is cut only once.
+    cut = {name: rows for name, rows in feeds.items() if is_increment and not is_plain_table(rows)}
+    with all_materialized(spark, cut) as staged:
+        feeds = {**feeds, **staged}
+        load_tables(vault, STORED if link_histories else TABLES, feeds, batch)
+        if verify:
+            # A new vault holds nothing but this batch, so the batch's ranges of ids would leave nothing out.
+            require_none(keys_without_hub(vault, feeds if is_increment else None), _HUB_RULE)
     return vault
 
 

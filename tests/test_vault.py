@@ -205,6 +205,25 @@ def test_a_first_load_is_verified_without_reading_the_feeds_again(spark, feeds,
     assert scans_of("_feed.parquet") == 0
 
 
+def test_an_increment_is_cut_from_each_feed_once(spark, feeds, whole_vault, vault, monkeypatch):
+    early, late = load_batches(feeds, [day(300)]).values()
+    load_vault(spark, early, vault.folder, "early", verify=False)
+    scans_of = watch_scans(spark, monkeypatch)
+    load_vault(spark, late, vault.folder, "late")
+    assert {name: scans_of(f"/{name}.parquet") for name in feeds} == dict.fromkeys(feeds, 1)
+    assert_same_vault(vault, whole_vault)
+
+
+def test_an_empty_increment_in_files_of_its_own_is_read_in_place(
+    spark, whole_vault, empty_tables, tmp_path, monkeypatch
+):
+    folder = str(shutil.copytree(whole_vault.folder, tmp_path / "vault"))
+    delivered = Dataset(spark, empty_tables).feeds()
+    written = watch_writes(monkeypatch, lambda rows: rows.columns)
+    assert stored_files(load_vault(spark, delivered, folder, "nothing")) == stored_files(whole_vault)
+    assert not [name for name, rows in delivered.items() if rows.columns in written]
+
+
 def test_every_table_has_surrogate_keys_and_audit_columns(whole_vault):
     assert len(model.TABLES) == 18
     for spec in model.TABLES:
