@@ -184,9 +184,15 @@ def merge_history(
         return
     changes = filled(changes, *keys).select(*dict.fromkeys([*keys, *CHANGE_ORDER, *tracked, *carried]))
     marked = changes.withColumn(IS_NEW, F.lit(True))
-    if log.exists:
-        marked = marked.unionByName(near_keys(log.read(), changes, keys).withColumn(IS_NEW, F.lit(False)))
-    with materialized(changes_and_versions(marked, keys, tracked, carried), tight=True) as merged:
+    with ExitStack() as scratch:
+        if log.exists:
+            logged = log.read()
+            known = near_keys(logged, changes, keys)
+            if not is_small(logged):
+                # These rows are sampled twice before their shuffle, which would scan the whole log each time.
+                known = scratch.enter_context(materialized(known))
+            marked = marked.unionByName(known.withColumn(IS_NEW, F.lit(False)))
+        merged = scratch.enter_context(materialized(changes_and_versions(marked, keys, tracked, carried), tight=True))
         since = F.col("changed_dttm").alias(VALID_FROM)
         versions = merged.where(IS_VERSION).select(*keys, since, VALID_TO, *tracked, *carried)
         if not history.has_batch(batch):

@@ -152,3 +152,14 @@ def test_a_history_of_small_and_large_keys_merges_like_a_rebuild(spark, tmp_path
         merge_history(history, log, frame(spark, schema, batch), ["id"], ["value"], ["record_id"])
     assert_rows(log.read(), rows)
     assert_same(history.read(), build_history(frame(spark, schema, rows), ["id"], ["value"], ["record_id"]))
+
+
+def test_a_large_log_is_scanned_once_for_a_batch_with_copies_and_null_keys(spark, tmp_path, configure, monkeypatch):
+    configure({SMALL_BYTES_SETTING: "0"})
+    history, log = (Table(spark, str(tmp_path / name), sorted_by="id") for name in ("history", "log"))
+    merge_history(history, log, changes(spark, range(3), changed=5), ["id"], ["value"])
+    scans_of = watch_scans(spark, monkeypatch)
+    merge_history(history, log, changes(spark, [1, 1, None], changed=4), ["id"], ["value"])
+    assert scans_of(f"{tmp_path}/log/") == 1
+    merge_history(history, log, changes(spark, [], changed=6), ["id"], ["value"])
+    assert_rows(history.read(), [(1, day(4), day(5), 4), *((key, day(5), None, 5) for key in range(3))])
