@@ -150,19 +150,25 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str | N
     replace_keys(table, winners.where("NOT _stored").select(*changes.columns), keys, batch)
 
 
-def unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, one per non-null key, whose key is not stored yet."""
+def unseen(table: Table, rows: DataFrame, keys: Sequence[str], named_in: DataFrame | None = None) -> DataFrame:
+    """Those of ``rows``, one per non-null key, whose key is not stored yet.
+
+    If they are costly to compute, pass ``named_in``: an input that holds all their keys, which is then read
+    in their place to narrow the table.
+    """
     if not table.exists:
         return rows
     # Narrowing the table to the batch's keys first lets a small batch pass without shuffling the table.
-    seen = near_keys(table.read(), rows, keys).select(*keys)
+    seen = near_keys(table.read(), rows if named_in is None else named_in, keys).select(*keys)
     return rows.join(seen, list(keys), "left_anti").select(*rows.columns)
 
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+def append_unseen(
+    table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None, named_in: DataFrame | None = None
+) -> None:
     """Append the ``unseen`` rows. Stored rows are never altered."""
     if not table.has_batch(batch):
-        table.append(unseen(table, rows, keys), batch)
+        table.append(unseen(table, rows, keys, named_in), batch)
 
 
 def merge_history(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martworks.operators.history import build_history
 from martworks.operators.merging import append_unseen, merge_history, near_keys, replace_keys, upsert
-from martworks.operators.rows import latest
+from martworks.operators.rows import filled, latest, union_all
 from martworks.session import run_concurrently
 from martworks.sources.dataset import Feeds
 from martworks.sources.schemas import AUDIT, CHANGE_ORDER
@@ -62,7 +62,8 @@ def load_table(spec: Spec, vault: Vault, feeds: Feeds, batch: str | None = None)
 @load_table.register(Hub)
 @load_table.register(Link)
 def _load_keys(spec: Hub | Link, vault: Vault, feeds: Feeds, batch: str | None = None) -> None:
-    append_unseen(vault.table(spec), rows_of(spec, feeds), spec.key, batch)
+    named = union_all(feeds[name].select(*spec.key) for name in spec.feeds if name in feeds)
+    append_unseen(vault.table(spec), rows_of(spec, feeds), spec.key, batch, filled(named, *spec.key))
 
 
 @load_table.register(EventSatellite)

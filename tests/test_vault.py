@@ -239,6 +239,17 @@ def test_a_hub_only_ever_gains_files_and_keeps_the_first_sighting(vault):
     assert stored < set(vault.read(model.CAR).inputFiles())
 
 
+def test_a_batch_for_a_large_link_is_grouped_once_despite_null_ends_and_copies(vault, configure, monkeypatch):
+    configure({SMALL_BYTES_SETTING: "0"})
+    load(vault, model.RENT_CAR, "rent_feed", {"rent_id": 1, "car_id": 8})
+    plans = watch_writes(monkeypatch, planned)
+    pairs = [(1, 8), (1, 9), (1, 9), (2, None), (None, 8)]
+    load(vault, model.RENT_CAR, "rent_feed", *({"rent_id": rent_id, "car_id": car_id} for rent_id, car_id in pairs))
+    # One grouping is a partial and a final aggregate.
+    assert [plan.count("Aggregate(key=[rent_id") + plan.count("Aggregate(keys=[rent_id") for plan in plans] == [2]
+    assert_rows(vault.read(model.RENT_CAR).select("rent_id", "car_id"), [(1, 8), (1, 9)])
+
+
 def test_a_repeat_keeps_the_audit_columns_and_still_outdates_older_changes(vault):
     for number, residence in ((1, "Aston"), (3, "Aston"), (2, "Brill")):
         row = {"customer_id": 7, "residence": residence, "changed_dttm": day(number), "record_id": number}
